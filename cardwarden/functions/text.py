@@ -31,7 +31,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_date_token(token: Column) -> Column:
     """Read the ``DDMMYYYY`` of a file name."""
-    return parse_date(F.concat_ws("-", F.substr(token, F.lit(5)), token.substr(3, 2), token.substr(1, 2)))
+    return parse_date(F.concat_ws("-", token.substr(5, 4), token.substr(3, 2), token.substr(1, 2)))
 
 
 def parse_serial_date(number: Column) -> Column:
@@ -44,28 +44,22 @@ def parse_serial_date(number: Column) -> Column:
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """Split one delimited record into its fields and undo their quoting.
-
-    Unlike ``from_csv`` this keeps the true number of fields. A quote that does not enclose a whole field is data.
-    """
+    """Split one delimited record into its fields, still quoted. Unlike ``from_csv`` this keeps their true number."""
     mark = re.escape(separator)
     fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({_QUOTED}|[^{mark}]*+){mark}"))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, mark, -1))
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, mark, -1))
 
 
-def join_fields(fields: Column, separator: str) -> Column:
-    """Write fields as one delimited record, quoting only those that hold the separator or a quote."""
+def unquote(field: Column) -> Column:
+    """The value of a field. A quote that does not enclose the whole field is part of the value."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
-    def quote(field: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.contains(separator) | field.contains('"'), quoted).otherwise(field)
 
-    return F.array_join(F.transform(fields, quote), separator)
+def quote(value: Column, separator: str) -> Column:
+    """A value as a field, quoted only if it holds the separator or a quote."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.contains(separator) | value.contains('"'), quoted).otherwise(value)
 
 
 def full_name(last_name: str, first_name: str, patronymic: str) -> Column:

@@ -13,14 +13,17 @@ def judge_new_keys(staged: DataFrame, key: str, loaded_keys: DataFrame) -> DataF
 
     A key that ``loaded_keys`` lacks is loaded by the first batch whose rows for it all agree. The result has that
     row with ``loads`` true, and a row with ``loads`` false for each batch before it, in which the key conflicted.
-    Repeats collapse before the shuffle, which leaves a key at most one row per batch.
+    Repeats collapse before the shuffle, which leaves a key at most one row per batch. Only the loaded keys within
+    the range of the staged ones are read, so where keys grow with time the scan skips the files of old days.
     """
+    lowest, highest = staged.agg(F.min(key), F.max(key)).first()
+    in_range = loaded_keys.toDF(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     values = F.struct(*(column for column in staged.columns if column not in (key, "batch_date")))
     offers = (
         staged.where(F.col(key).isNotNull())
         .groupBy(key, "batch_date")
         .agg(F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("loads"))
-        .join(loaded_keys.toDF(key), key, "left_anti")
+        .join(in_range, key, "left_anti")
     )
     loading_batch = F.min(F.when(F.col("loads"), F.col("batch_date"))).over(Window.partitionBy(key))
     return (

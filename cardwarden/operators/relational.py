@@ -1,4 +1,4 @@
-"""Joins, unions and top-k per group."""
+"""Joins, unions, projections and top-k per group."""
 
 from __future__ import annotations
 
@@ -56,6 +56,15 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return top_per_group(rows, group, order, 1, "_place").drop("_place")
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are costly to compute.
+
+    The optimizer moves a filter below a projection by copying the projected expressions into it, once for every
+    mention. It cannot do that with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def batch_dates(rows: DataFrame) -> list[date]:
     """The business dates that occur in ``rows``, ascending. The calendar bounds the list, not the data volume."""
     return sorted(row.batch_date for row in rows.select("batch_date").distinct().collect())

@@ -14,14 +14,12 @@ from cardwarden.plans.loading import (
     TRANSACTION_LOADER,
     HistoryLoader,
     Loader,
-    load_date,
     load_masters,
     update_report,
 )
 from cardwarden.plans.staging import CLAIMED_FILES, STAGING_OUTPUTS, claim_files, stage_day
 from cardwarden.runtime import run_together
-from cardwarden.sources.files import list_files
-from cardwarden.sources.inbox import archive_files, complete_dates, parse_business_date
+from cardwarden.sources.inbox import archive_files, complete_dates, delivered_files, parse_business_date
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import FRAUD_REPORT, MASTER_TABLES, WAREHOUSE_TABLES
 
@@ -71,20 +69,27 @@ class DailyJob:
                 if on_step:
                     on_step(name)
                 carry_out()
-        archive_files(self.warehouse.read_load(CLAIMED_FILES, day.isoformat()), self.inbox, self.archive)
+        self._archive(day)
 
     def due_dates(self) -> list[date]:
-        """The dates to run, ascending: the last one begun, to finish it if need be, and later complete deliveries."""
-        last_begun = self._begun_dates()[-1:]
-        delivered = complete_dates(list_files(self.warehouse.spark, self.inbox))
-        return [*last_begun, *(day for day in delivered if day > max(last_begun, default=date.min))]
+        """The dates to run, ascending: an unfinished one if there is one, and all later complete deliveries."""
+        begun = self._begun_dates()
+        delivered = complete_dates(delivered_files(self.warehouse.spark, self.inbox))
+        return [*self._unfinished_dates(), *(day for day in delivered if not begun or day > begun[-1])]
 
     def catch_up(self) -> None:
+        """Run all due dates, after finishing the archiving of the last date in case that was cut short."""
+        if not self._unfinished_dates():
+            for day in self._begun_dates()[-1:]:
+                self._archive(day)
         for day in self.due_dates():
             self.run(day)
 
     def _begun_dates(self) -> list[date]:
-        return [load_date(load) for load in self.warehouse.loads(CLAIMED_FILES)]
+        return [date.fromisoformat(load) for load in self.warehouse.loads(CLAIMED_FILES)]
+
+    def _unfinished_dates(self) -> list[date]:
+        return [day for day in self._begun_dates()[-1:] if not self.warehouse.has(FRAUD_REPORT, day.isoformat())]
 
     def _check_order(self, day: date) -> None:
         begun = self._begun_dates()
@@ -92,9 +97,12 @@ class DailyJob:
             return
         if day < begun[-1]:
             raise OutOfOrder(f"{day} is earlier than {begun[-1]}, which has been begun already")
-        if not self.warehouse.has(FRAUD_REPORT, begun[-1].isoformat()):
+        if self._unfinished_dates():
             raise OutOfOrder(f"{begun[-1]} is unfinished and must be run again before {day}")
 
+    def _archive(self, day: date) -> None:
+        archive_files(self.warehouse.read_load(CLAIMED_FILES, day.isoformat()), self.inbox, self.archive)
+
     def _create_tables(self) -> None:
         for table in DAILY_TABLES:
             self.warehouse.create(table)

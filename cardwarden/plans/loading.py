@@ -58,7 +58,7 @@ class Loader:
         """Apply the staged batches that are later than the target's last load, as one load named after the last."""
         staged = warehouse.read(self.source)
         if done := warehouse.loads(self.target):
-            staged = staged.where(F.col("batch_date") > load_date(done[-1]))
+            staged = staged.where(F.col("batch_date") > date.fromisoformat(done[-1]))
         if through:
             staged = staged.where(F.col("batch_date") <= through)
         if dates := batch_dates(staged):
@@ -109,11 +109,6 @@ HISTORY_LOADER = HistoryLoader(STAGED_TERMINALS, TERMINAL_HISTORY, apply_snapsho
 CLOSE_ON_SIGHT_LOADER = HistoryLoader(STAGED_TERMINALS, TERMINAL_HISTORY, apply_snapshots_closing_on_sight)
 
 
-def load_date(load_id: str) -> date:
-    """The business date that a load is named after."""
-    return date.fromisoformat(load_id.partition(".")[0])
-
-
 def load_masters(warehouse: Warehouse, master_dir: str, day: date) -> None:
     """Replace cards, accounts and cardholders with the tables in ``master_dir``, once per business date."""
     warehouse.publish_all(day.isoformat(), {table: table.read(warehouse.spark, master_dir) for table in MASTER_TABLES})

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.runtime import cached, run_together
 from cardwarden.sources import transaction_files, workbooks
-from cardwarden.sources.files import list_files
-from cardwarden.sources.inbox import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, feed_files, readiness
+from cardwarden.sources.inbox import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, delivered_files, readiness
 from cardwarden.sources.scans import FileSet
 from cardwarden.sources.transaction_files import REJECTED_LINES
 from cardwarden.sources.warehouse import Warehouse
@@ -32,8 +31,7 @@ def claim_files(warehouse: Warehouse, inbox: str, day: date) -> None:
     """
     if warehouse.has(CLAIMED_FILES, day.isoformat()):
         return
-    visible = list_files(warehouse.spark, inbox).where(~F.col("file_path").rlike(r"(\A|/)[_.]"))
-    with cached(feed_files(visible).where(F.col("batch_date") == day)) as files:
+    with cached(delivered_files(warehouse.spark, inbox).where(F.col("batch_date") == day)) as files:
         counts = readiness(files).first()
         missing = [feed.pattern(day) for feed in FEEDS if not (counts and counts[feed.count_column])]
         if missing:
@@ -53,7 +51,7 @@ def stage_day(warehouse: Warehouse, inbox: str, day: date) -> None:
 
 
 def _stage_transactions(warehouse: Warehouse, inbox: str, day: date) -> None:
-    parsed = transaction_files.parse_lines(FileSet(warehouse.spark, inbox, TRANSACTION_FEED.pattern(day)).lines())
+    parsed = transaction_files.parse_files(FileSet(warehouse.spark, inbox, TRANSACTION_FEED.pattern(day)))
     warehouse.publish_all(
         day.isoformat(),
         {STAGED_TRANSACTIONS: transaction_files.accepted(parsed), REJECTED_LINES: transaction_files.rejected(parsed)},

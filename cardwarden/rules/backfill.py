@@ -100,7 +100,7 @@ def _guesses(facts: DataFrame) -> DataFrame:
     block = Window.partitionBy(*CARD_BLOCK)
     attempts = attempts_in_blocks(facts, SPAN, ["batch_date"]).withColumn("first_batch", F.min("batch_date").over(block))
     # Every run that sees any part of a block sees its first batch, so what those rows spoil is spoiled in all runs.
-    undecided = screen(attempts, SPAN, witness=F.col("batch_date") == F.col("first_batch"))
+    undecided = screen(attempts, SPAN, MIN_CHAIN_LEN, witness=F.col("batch_date") == F.col("first_batch"))
     revisions = (
         undecided.withColumn("batches", F.sort_array(F.collect_set("batch_date").over(block)))
         .select("*", F.posexplode("batches").alias("revision", "known_from"))

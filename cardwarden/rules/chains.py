@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import TICK
@@ -46,15 +46,18 @@ def attempts_in_blocks(facts: DataFrame, span: timedelta, carry: Sequence[str] =
     )
 
 
-def _through_slot(offset: int):
+def _through_slot(offset: int) -> WindowSpec:
     return Window.partitionBy(*CARD_BLOCK).orderBy("slot").rangeBetween(Window.unboundedPreceding, offset)
 
 
+def _slots_reached(span: timedelta) -> int:
+    """How many slots past its own a row's span can touch."""
+    return -(-span // (span // _SLOTS_PER_SPAN))
+
+
 def _within_reach(attempts: DataFrame, of: Column, span: timedelta) -> DataFrame:
-    """Keep the slots that the span of a marked row can touch."""
-    reach = -(-span // (span // _SLOTS_PER_SPAN))
     latest = F.max(F.when(of, F.col("slot"))).over(_through_slot(0))
-    return attempts.withColumn("in_reach", F.col("slot") - latest <= reach).where("in_reach").drop("in_reach")
+    return attempts.withColumn("slots_since", F.col("slot") - latest).where(f"slots_since <= {_slots_reached(span)}")
 
 
 def near_anchors(attempts: DataFrame, span: timedelta) -> DataFrame:
@@ -62,39 +65,32 @@ def near_anchors(attempts: DataFrame, span: timedelta) -> DataFrame:
     return _within_reach(attempts.withColumn("slot", period_of_tick(span // _SLOTS_PER_SPAN)), F.col("is_anchor"), span)
 
 
-def screen(attempts: DataFrame, span: timedelta, witness: Column | None = None) -> DataFrame:
-    """Drop chains that are certainly spoiled, and the rows only they need, which on a busy card is most of them.
+def screen(attempts: DataFrame, span: timedelta, min_chain_len: int, witness: Column | None = None) -> DataFrame:
+    """Drop the chains that are certainly too short or spoiled, and the rows that only they need.
 
     The two slots after an anchor's own lie wholly inside its span. A smaller success in the first and any smaller
-    attempt in the second prove a success that is not last. Only rows for which ``witness`` holds serve as proof.
-    Chains that are not dropped keep all their anchors and followers.
+    attempt in the second prove a success that is not last, which settles nearly every chain of a busy card. Only
+    rows for which ``witness`` holds serve as proof. Chains that stay keep all their anchors and followers.
     """
     usable = F.col("amt").isNotNull() if witness is None else F.col("amt").isNotNull() & witness
     # The greatest such entry is the least amount of the latest slot.
-    entry = F.struct("slot", (-F.col("amt")).alias("minus_amt"))
-    proven = (
-        (F.col("success.slot") == F.col("slot") + 1)
-        & (F.col("later.slot") == F.col("slot") + 2)
-        & (-F.least("success.minus_amt", "later.minus_amt") < F.col("amt"))
-    )
+    entry = F.expr("struct(slot, -amt AS minus_amt)")
+    neighbourhood = {
+        "success": F.max(F.when(usable & F.col("passed"), entry)).over(_through_slot(1)),
+        "later": F.max(F.when(usable, entry)).over(_through_slot(2)),
+        "nearby": F.count("*").over(_through_slot(_slots_reached(span))) - F.count("*").over(_through_slot(-1)),
+    }
+    spoiled = "success.slot = slot + 1 AND later.slot = slot + 2 AND -least(success.minus_amt, later.minus_amt) < amt"
+    too_short = f"nearby / 2 * (nearby - 1) < {min_chain_len}"
     judged = (
         near_anchors(attempts, span)
-        .withColumns(
-            {
-                "success": F.max(F.when(usable & F.col("passed"), entry)).over(_through_slot(1)),
-                "later": F.max(F.when(usable, entry)).over(_through_slot(2)),
-            }
-        )
-        .withColumn("spoiled", F.col("is_anchor") & proven.eqNullSafe(True))
-        .drop("success", "later")
+        .withColumns(neighbourhood)
+        .withColumn("hopeless", F.expr(f"(is_anchor AND ({spoiled} OR {too_short})) IS TRUE"))
     )
     by_time = Window.partitionBy(*CARD_BLOCK).orderBy("tick")
-    chain_spoiled = F.max(F.when(F.col("spoiled"), F.col("tick"))).over(up_to(by_time)).eqNullSafe(F.col("tick"))
-    return (
-        _within_reach(judged, F.col("is_anchor") & ~F.col("spoiled"), span)
-        .withColumn("is_anchor", F.col("is_anchor") & ~chain_spoiled)
-        .drop("spoiled")
-    )
+    chain_is_hopeless = F.expr("max(IF(hopeless, tick, NULL))").over(up_to(by_time)).eqNullSafe(F.col("tick"))
+    needed = _within_reach(judged, F.expr("is_anchor AND NOT hopeless"), span)
+    return needed.withColumn("is_anchor", F.col("is_anchor") & ~chain_is_hopeless)
 
 
 def cell_totals(attempts: DataFrame, span: timedelta, scope: Sequence[str] = CARD_BLOCK) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.relational import skew_join
@@ -43,7 +43,7 @@ def expired_uses(facts: DataFrame, owners: DataFrame) -> DataFrame:
 def documents_about_to_expire(facts: DataFrame, owners: DataFrame, today: date, horizon_days: int = 30) -> DataFrame:
     """The passports and accounts in use that end within the horizon, with the activity that would then be flagged."""
 
-    def document(kind: str, number: str, valid_to: str):
+    def document(kind: str, number: str, valid_to: str) -> Column:
         return F.struct(
             F.lit(kind).alias("document"), F.col(number).alias("document_num"), F.col(valid_to).alias("valid_to")
         )

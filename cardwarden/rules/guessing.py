@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
@@ -27,6 +27,7 @@ from cardwarden.rules.chains import (
     qualifies,
     screen,
 )
+from cardwarden.runtime import materialize
 
 SPAN = timedelta(minutes=20)
 MIN_CHAIN_LEN = 3
@@ -52,7 +53,7 @@ def guessing_hits(
 
     ``chains`` counts those chains and ``first_start`` is the earliest start. ``carry`` names more columns to keep.
     """
-    cells = cell_totals(screen(attempts_in_blocks(facts, span, carry), span), span)
+    cells = cell_totals(screen(attempts_in_blocks(facts, span, carry), span, min_chain_len), span)
     newest_first = Window.partitionBy(*CARD_BLOCK).orderBy(F.desc("tick"))
     first_start = F.min(F.when(qualifies(min_chain_len), F.col("trans_date"))).over(up_to(newest_first, span))
     per_block = (
@@ -74,7 +75,8 @@ def chain_steps(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = M
     An anchor's followers in a cell are those ranked 1 to ``pairs`` there. Joining on the rank produces exactly
     the rows of the result, and no pair that would be thrown away.
     """
-    cells = cell_totals(screen(attempts_in_blocks(facts, span, ["oper_result"]), span), span)
+    attempts = screen(attempts_in_blocks(facts, span, ["oper_result"]), span, min_chain_len)
+    cells = materialize(cell_totals(attempts, span).where(F.col("role") != CANDIDATE), "chain_cells")
     chains = chains_and_candidates(cells).where(qualifies(min_chain_len)).select(*CARD_BLOCK, "tick", "chain_len")
     anchors = (
         cells.where((F.col("role") == ANCHOR) & (F.col("pairs") > 0))
@@ -115,7 +117,8 @@ def threshold_sweep(
 
     def findings(minutes: int) -> DataFrame:
         span = timedelta(minutes=minutes)
-        rows = chains_and_candidates(cell_totals(screen(attempts, span), span)).withColumn("min_chain_len", each_length)
+        cells = cell_totals(screen(attempts, span, min(min_chain_lens)), span)
+        rows = chains_and_candidates(cells).withColumn("min_chain_len", each_length)
         return rows.select(
             F.lit(minutes).alias("span_minutes"),
             "min_chain_len",
@@ -148,7 +151,7 @@ def falling_amount_hits(facts: DataFrame, span: timedelta = SPAN, rejections: in
     )
     in_order = Window.partitionBy(*CARD_BLOCK).orderBy("trans_date", "trans_id")
 
-    def back(column: str, steps: int):
+    def back(column: str, steps: int) -> Column:
         return F.lag(column, steps).over(in_order) if steps else F.col(column)
 
     pattern = F.col("is_home") & F.col("passed") & (back("trans_date", rejections) >= F.col("trans_date") - span)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -14,6 +15,8 @@ from cardwarden.runtime import materialize, unique_name
 from cardwarden.sources.paths import Folder
 from cardwarden.tables import text_limit
 
+URL_SETTING = "spark.cardwarden.export.url"
+
 _SQL_TYPES = {"timestamp_ntz": "timestamp", "int": "integer", "double": "double precision"}
 
 
@@ -37,9 +40,17 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession, folder: str) -> Database:
+        """The database that the session's ``URL_SETTING`` names, or else an ``embedded`` one in ``folder``."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else cls.embedded(spark, folder)
+
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
         """A new Derby database in a local folder. Only this process can open it, so it serves local mode alone."""
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING} to a JDBC URL")
         home = Folder(spark, folder)
         home.create()
         path = home.qualified.removeprefix("file:")

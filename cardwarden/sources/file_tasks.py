@@ -10,16 +10,34 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 
-from pyarrow import fs
+from pyarrow import RecordBatch, fs
 
-_READ_SIZE = 8 << 20
+_BUFFER_SIZE = 1 << 20
+
+
+def rows_in(batches: Iterable[RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
 class SharedFolder:
-    """Files addressed by their path relative to a folder that all executors can reach."""
+    """Files addressed by their path relative to a folder that all executors can reach. It connects on first use."""
 
     def __init__(self, uri: str):
-        self.system, self.base = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self._uri = uri.replace("s3a://", "s3://", 1)
+        self._location = None
+
+    def _locate(self) -> tuple[fs.FileSystem, str]:
+        self._location = self._location or fs.FileSystem.from_uri(self._uri)
+        return self._location
+
+    @property
+    def system(self) -> fs.FileSystem:
+        return self._locate()[0]
+
+    @property
+    def base(self) -> str:
+        return self._locate()[1]
 
     def resolve(self, path: str) -> str:
         if path.startswith("/") or ".." in path.split("/"):
@@ -38,7 +56,7 @@ class SharedFolder:
     def sha256(self, path: str) -> str:
         digest = hashlib.sha256()
         with self.system.open_input_stream(self.resolve(path), compression=None) as stream:
-            while chunk := stream.read(_READ_SIZE):
+            while chunk := stream.read(_BUFFER_SIZE):
                 digest.update(chunk)
         return digest.hexdigest()
 
@@ -47,7 +65,7 @@ class SharedFolder:
         target = self.resolve(path)
         partial = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.partial")
         self.system.create_dir(posixpath.dirname(target))
-        with self.system.open_output_stream(partial, compression=None) as stream:
+        with self.system.open_output_stream(partial, compression=None, buffer_size=_BUFFER_SIZE) as stream:
             for chunk in chunks:
                 stream.write(chunk)
         self.system.move(partial, target)

@@ -7,38 +7,44 @@ Spark's own sources cannot do these: they pass over empty files, and they choose
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardwarden.sources import file_tasks
-from cardwarden.sources.file_tasks import SharedFolder
+from cardwarden.sources.file_tasks import SharedFolder, rows_in
 from cardwarden.sources.paths import Folder
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Spread files over all cores. Their rows are so small that adaptive execution would put them in one task."""
+def spread(files: DataFrame) -> DataFrame:
+    """Spread files over all cores. Handling one costs far more than its row's size tells adaptive execution."""
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
 
 
-def _for_each(files: DataFrame, folder: str, action: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
-    """Call ``action(folder, *row)`` in the tasks and gather the rows it returns."""
-    uri, names = Folder(files.sparkSession, folder).uri, StructType.fromDDL(ddl).fieldNames()
+def flat_map_files(files: DataFrame, action: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+    """Call ``action(*row)`` for each file in the tasks, and gather the rows it returns."""
+    schema = StructType.fromDDL(ddl)
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_in(batches):
+            if results := list(action(*row)):
+                yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shared = SharedFolder(uri)
-        for batch in batches:
-            results = [result for row in batch.itertuples(index=False) for result in action(shared, *row)]
-            yield pd.DataFrame(results, columns=names, dtype=object)
+    return files.mapInArrow(run, schema)
 
-    return files.mapInPandas(run, ddl)
+
+def _for_each(files: DataFrame, folder: str, action: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+    return flat_map_files(files, partial(action, SharedFolder(Folder(files.sparkSession, folder).uri)), ddl)
 
 
 def _execute(effects: DataFrame) -> None:
@@ -51,16 +57,16 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     start = spark.range(1, numPartitions=1)
     top_level = _for_each(start, folder, lambda shared, _: shared.entries("", recursive=False), ddl)
 
-    def descend(shared: SharedFolder, path: str, size: float) -> Iterable[tuple]:
-        return shared.entries(path, recursive=True) if pd.isna(size) else [(path, int(size))]
+    def descend(shared: SharedFolder, path: str, size: int | None) -> Iterable[tuple]:
+        return shared.entries(path, recursive=True) if size is None else [(path, size)]
 
-    return _for_each(_spread(top_level), folder, descend, ddl).where(F.col("size_bytes").isNotNull())
+    return _for_each(spread(top_level), folder, descend, ddl).where(F.col("size_bytes").isNotNull())
 
 
 def with_checksums(listing: DataFrame, folder: str) -> DataFrame:
     """Add the ``sha256`` of each file to the result of ``list_files``."""
     return _for_each(
-        _spread(listing.select("file_path", "size_bytes")),
+        spread(listing.select("file_path", "size_bytes")),
         folder,
         lambda shared, path, size: [(path, size, shared.sha256(path))],
         "file_path string, size_bytes bigint, sha256 string",
@@ -75,7 +81,7 @@ def write_files(files: DataFrame, folder: str) -> None:
         return [(path,)]
 
     Folder(files.sparkSession, folder).create()
-    _execute(_for_each(files.select("file_path", "file_bytes"), folder, write, "file_path string"))
+    _execute(_for_each(spread(files.select("file_path", "file_bytes")), folder, write, "file_path string"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -85,28 +91,26 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     """
     target = Folder(lines.sparkSession, folder)
     target.create()
-    uri = target.uri
+    shared = SharedFolder(target.uri)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shared = SharedFolder(uri)
-        pieces = (piece for batch in batches for piece in batch.groupby("file_path", sort=False)["line"])
-        for path, run in groupby(pieces, key=itemgetter(0)):
-            shared.write(path, (("\n".join(texts) + "\n").encode() for _, texts in run))
-            yield pd.DataFrame({"file_path": [path]})
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, rows in groupby(rows_in(batches), key=itemgetter(0)):
+            shared.write(path, (line + b"\n" for _, line in rows))
+            yield pa.record_batch({"file_path": [path]})
 
-    ordered = _spread(lines).sortWithinPartitions("file_path", "line_no").select("file_path", "line")
-    _execute(ordered.mapInPandas(write, "file_path string"))
+    ordered = spread(lines).sortWithinPartitions("file_path", "line_no")
+    _execute(ordered.select("file_path", F.col("line").cast("binary")).mapInArrow(write, "file_path string"))
 
 
 def move_files(moves: DataFrame, folder: str, new_folder: str) -> int:
     """Move each ``file_path`` to its ``new_path`` in ``new_folder``, and count the files that moved."""
     target = Folder(moves.sparkSession, new_folder)
     target.create()
-    uri = target.uri
+    destination = SharedFolder(target.uri)
     outcomes = _for_each(
-        _spread(moves.select("file_path", "new_path")),
+        spread(moves.select("file_path", "new_path")),
         folder,
-        lambda shared, path, new_path: [(shared.move(path, SharedFolder(uri), new_path),)],
+        lambda shared, path, new_path: [(shared.move(path, destination, new_path),)],
         "moved boolean",
     )
     return outcomes.where("moved").count()

@@ -68,6 +68,11 @@ def feed_files(files: DataFrame, *feeds: Feed) -> DataFrame:
     return named.where(F.col("batch_date").isNotNull())
 
 
+def delivered_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``feed_files`` of a folder, leaving out the hidden subfolders that Spark's readers do not enter."""
+    return feed_files(list_files(spark, inbox).where(~F.col("file_path").rlike(r"(\A|/)[_.]")))
+
+
 def readiness(listing: DataFrame) -> DataFrame:
     """Per date token in a listing of ``file_path`` and ``size_bytes``: its files, and whether it can be run."""
     counts = [F.count_if(feed.matches(F.col("file_path"))).alias(feed.count_column) for feed in FEEDS]

@@ -14,7 +14,7 @@ from cardwarden.operators.relational import batch_dates
 from cardwarden.runtime import materialize, work_folder
 from cardwarden.sources import catalog, inbox, transaction_files, workbooks
 from cardwarden.sources.database import Database
-from cardwarden.sources.files import list_files, with_checksums, write_lines
+from cardwarden.sources.files import list_files, spread, with_checksums, write_lines
 from cardwarden.sources.scans import FileSet
 from cardwarden.sources.transaction_files import REJECTED_LINES
 from cardwarden.sources.warehouse import ONLY_LOAD, Warehouse
@@ -28,12 +28,12 @@ def batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.readiness(inbox.stored_listing(INBOX_FILES.read(spark, data_dir)))
 
 
-def _transaction_lines(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    return FileSet(spark, inbox.restore_inbox(spark, data_dir, root), inbox.TRANSACTION_FEED.pattern()).lines()
+def _transaction_files(spark: SparkSession, data_dir: str, root: str) -> FileSet:
+    return FileSet(spark, inbox.restore_inbox(spark, data_dir, root), inbox.TRANSACTION_FEED.pattern())
 
 
 def _parse_and_quarantine(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    parsed = transaction_files.parse_lines(_transaction_lines(warehouse.spark, data_dir, warehouse.root))
+    parsed = transaction_files.parse_files(_transaction_files(warehouse.spark, data_dir, warehouse.root))
     warehouse.publish(REJECTED_LINES, ONLY_LOAD, transaction_files.rejected(parsed))
     return parsed
 
@@ -53,13 +53,13 @@ def transaction_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a comma-separated twin of every transaction file, and return the written lines."""
     root = work_folder(spark, "convert")
-    write_lines(transaction_files.as_comma_separated(_transaction_lines(spark, data_dir, root)), f"{root}/csv")
+    write_lines(transaction_files.as_comma_separated(_transaction_files(spark, data_dir, root)), f"{root}/csv")
     written = FileSet(spark, f"{root}/csv", "*.csv").lines()
     return written.selectExpr("file_path AS csv_path", "line_no", "line AS csv_line")
 
 
 def _read_workbooks(spark: SparkSession, data_dir: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    parsed = materialize(parse(INBOX_FILES.read(spark, data_dir)), "sheets")
+    parsed = materialize(parse(spread(INBOX_FILES.read(spark, data_dir))), "sheets")
     Warehouse.for_run(spark, "workbooks").publish(workbooks.UNREADABLE_FILES, ONLY_LOAD, workbooks.unreadable(parsed))
     return workbooks.readable(parsed)
 
@@ -95,10 +95,10 @@ def archive_consumed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_staging_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Append the staged transactions to a relational table and read it back; over-long rows go to a quarantine.
 
-    Without ``database`` an embedded one is used, which works in local mode only.
+    The default is the database at ``spark.cardwarden.export.url`` or, in local mode only, an embedded one.
     """
     warehouse = Warehouse.for_run(spark, "export")
-    database = database or Database.embedded(spark, warehouse.root)
+    database = database or Database.configured(spark, warehouse.root)
     staged = STAGED_TRANSACTIONS.read(spark, data_dir)
     too_long = database.too_long(staged)
     warehouse.publish(OVERLONG_ROWS, ONLY_LOAD, staged.where(too_long))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -42,16 +42,20 @@ class FileSet:
         """``file_path`` and ``file_bytes``."""
         return self._whole(self._load(self.spark.read.format("binaryFile")))
 
-    def lines(self) -> DataFrame:
-        """One row per physical line: ``file_path``, ``line_no`` from 1, ``line`` without its line feed, and the
-        file's first non-blank line as ``header`` with its number ``header_no``."""
+    def lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
+        """One row per physical line: ``file_path``, ``line_no`` from 1, and ``line`` without its line feed.
+
+        ``header_no`` is the number of the file's first non-blank line. The columns of ``per_file`` may use that
+        line as ``header``, and are computed once per file instead of once per line.
+        """
+        per_file = dict(per_file or {})
         files = self._load(self.spark.read.format("binaryFile"))
         is_large = F.col("_metadata.file_size") > self.whole_file_limit
-        lines = lines_of_contents(self._whole(files.where(~is_large)))
+        lines = _lines_of_contents(self._whole(files.where(~is_large)), per_file)
         if files.where(is_large).isEmpty():
             return lines
         text = self._load(self.spark.read.format("text").option("lineSep", "\n")).where(is_large)
-        return lines.unionByName(_lines_of_splits(text, relative_path(self.spark, self.folder)))
+        return lines.unionByName(_lines_of_splits(text, relative_path(self.spark, self.folder), per_file))
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
         paths = [self.folder] if self.only is None else [f"{self.folder}/{path}" for path in self.only]
@@ -71,26 +75,23 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def lines_of_contents(files: DataFrame) -> DataFrame:
-    """``FileSet.lines`` for files given as ``file_path`` and ``file_bytes``."""
-    text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    body = F.when(F.col("text").startswith(_BYTE_ORDER_MARK), F.substr("text", F.lit(2))).otherwise(F.col("text"))
+def _lines_of_contents(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    text = F.col("text")
+    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     # What follows the last line feed is a line only if it is not empty.
     line_count = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
-    header_no = F.array_position(F.transform("lines", is_blank), False)
     return (
-        files.select("file_path", text.alias("text"))
-        .select("file_path", F.split(body, "\n").alias("pieces"))
-        .select("file_path", F.slice("pieces", 1, line_count).alias("lines"))
-        .withColumn("header_no", header_no)
-        .withColumn("header", F.get("lines", (F.col("header_no") - 1).cast("int")))
-        .select("file_path", "header", "header_no", F.posexplode_outer("lines").alias("position", "line"))
-        .where(F.col("line").isNotNull())
-        .select("file_path", (F.col("position") + 1).cast("long").alias("line_no"), "line", "header", "header_no")
+        files.withColumn("text", F.make_valid_utf8(F.col("file_bytes").cast("string")))
+        .withColumn("pieces", F.split(body, "\n"))
+        .withColumn("header_no", F.array_position(F.transform("pieces", is_blank), False))
+        .withColumn("header", F.get("pieces", (F.col("header_no") - 1).cast("int")))
+        .withColumns(per_file)
+        .select("file_path", "header_no", *per_file, F.posexplode(F.slice("pieces", 1, line_count)).alias("at", "line"))
+        .selectExpr("file_path", "at + 1L AS line_no", "line", "header_no", *per_file)
     )
 
 
-def _lines_of_splits(text: DataFrame, file_path: Column) -> DataFrame:
+def _lines_of_splits(text: DataFrame, file_path: Column, per_file: dict[str, Column]) -> DataFrame:
     """Number the lines within each split, then shift the numbers by the sizes of the file's earlier splits."""
     split = ["file_path", "split_start"]
     scanned = text.select(
@@ -110,6 +111,7 @@ def _lines_of_splits(text: DataFrame, file_path: Column) -> DataFrame:
         .withColumn("offset", F.sum("size").over(whole_file.orderBy("split_start")) - F.col("size"))
         .withColumn("head", F.min(F.when(F.col("first").isNotNull(), header)).over(whole_file))
         .select(*split, "offset", "head.*")
+        .withColumns(per_file)
     )
     line_no = (F.col("offset") + F.col("place")).alias("line_no")
-    return numbered.join(splits, split).select("file_path", line_no, "line", "header", "header_no")
+    return numbered.join(splits, split).select("file_path", line_no, "line", "header_no", *per_file)

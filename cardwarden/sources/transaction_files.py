@@ -6,12 +6,13 @@ the lines of ``FileSet.lines`` are parsed with column expressions instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.text import join_fields, parse_amount, parse_timestamp, split_fields
-from cardwarden.sources.inbox import TRANSACTION_FEED, feed_files
-from cardwarden.sources.scans import is_blank, without_carriage_return
+from cardwarden.functions.text import parse_amount, parse_timestamp, quote, split_fields, unquote
+from cardwarden.operators.relational import computed_once
+from cardwarden.sources.inbox import file_date
+from cardwarden.sources.scans import FileSet, is_blank, without_carriage_return
 from cardwarden.tables import STAGED_TRANSACTIONS, Table
 
 SEPARATOR = ";"
@@ -22,37 +23,34 @@ REJECTED_LINES = Table(
 )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The non-blank lines of the feed's files, as ``raw_line`` and split into ``fields``."""
-    return (
-        feed_files(lines, TRANSACTION_FEED)
-        .where(~is_blank(F.col("line")))
+def _records(files: FileSet, separator: str, **per_file: Column) -> DataFrame:
+    """The non-blank lines of the files that name a real date, as ``raw_line`` and split into ``fields``."""
+    lines = (
+        files.lines({"batch_date": file_date(), **per_file})
+        .where(F.col("batch_date").isNotNull() & ~is_blank(F.col("line")))
         .withColumn("raw_line", without_carriage_return(F.col("line")))
-        .withColumn("fields", split_fields(F.col("raw_line"), SEPARATOR))
     )
+    return computed_once(lines, {"fields": split_fields(F.col("raw_line"), separator)})
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_files(files: FileSet, separator: str = SEPARATOR) -> DataFrame:
     """Type every data line by its own file's header. ``reason`` says why a line cannot be loaded, or is null."""
-    names = split_fields(without_carriage_return(F.col("header")), SEPARATOR)
-    texts = {
-        column: F.nullif(F.get("fields", (F.array_position("names", column) - 1).cast("int")), F.lit(""))
-        for column in FEED_COLUMNS
-    }
-    typed = {"time": parse_timestamp(F.col("transaction_date")), "money": parse_amount(F.col("amount"))}
+    names = F.transform(split_fields(without_carriage_return(F.col("header")), separator), unquote)
+    places = F.transform(F.lit(list(FEED_COLUMNS)), lambda name: (F.array_position(names, name) - 1).cast("int"))
+    records = _records(files, separator, places=places, width=F.size(names)).where("line_no > header_no")
+
+    fields = computed_once(records, {name: F.expr(f"get(fields, places[{n}])") for n, name in enumerate(FEED_COLUMNS)})
+    texts = fields.withColumns({name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in FEED_COLUMNS})
+    typed = computed_once(
+        texts, {"time": parse_timestamp(F.col("transaction_date")), "money": parse_amount(F.col("amount"))}
+    )
     reason = (
-        F.when(F.size("fields") != F.size("names"), "field_count")
+        F.when(F.size("fields") != F.col("width"), "field_count")
         .when(F.col("transaction_date").isNotNull() & F.col("time").isNull(), "bad_timestamp")
         .when(F.col("amount").isNotNull() & F.col("money").isNull(), "bad_amount")
     )
-    return (
-        _records(lines.where(F.col("line_no") > F.col("header_no")))
-        .withColumn("names", names)
-        .withColumns(texts)
-        .withColumns(typed)
-        .withColumns({"reason": reason, "transaction_date": F.col("time"), "amount": F.col("money")})
-        .select(*FEED_COLUMNS, *REJECTED_LINES.columns)
-    )
+    judged = typed.withColumns({"reason": reason, "transaction_date": F.col("time"), "amount": F.col("money")})
+    return judged.select(*FEED_COLUMNS, *REJECTED_LINES.columns)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -63,10 +61,8 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_LINES.columns)
 
 
-def as_comma_separated(lines: DataFrame) -> DataFrame:
+def as_comma_separated(files: FileSet) -> DataFrame:
     """The lines of each file's ``.csv`` twin: the same fields, header and invalid records included."""
-    return _records(lines).select(
-        F.regexp_replace("file_path", r"\.txt\z", ".csv").alias("file_path"),
-        "line_no",
-        join_fields(F.col("fields"), ",").alias("line"),
-    )
+    line = F.array_join(F.transform("fields", lambda field: quote(unquote(field), ",")), ",")
+    records = _records(files, SEPARATOR, twin=F.regexp_replace("file_path", r"\.txt\z", ".csv"))
+    return records.select(F.col("twin").alias("file_path"), "line_no", line.alias("line"))

@@ -9,7 +9,7 @@ The file system must rename folders atomically, and a table must have one writer
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -94,6 +94,13 @@ class Warehouse:
         """The rows of one load as they were published, withdrawals included."""
         return self.spark.read.schema(_stored_ddl(table)).parquet(self._load_path(table, load_id))
 
+    def register_views(self, tables: Iterable[Table]) -> None:
+        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        if not Folder(self.spark, self.root).exists():
+            raise FileNotFoundError(f"there is no warehouse at {self.root}")
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def follow(self, table: Table) -> DataFrame:
         """A stream of the table's loads. Each load arrives whole, within one micro-batch."""
         self.create(table)

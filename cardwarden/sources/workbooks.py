@@ -5,15 +5,16 @@ A workbook is a compressed archive and cannot be split, but the format limits a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from datetime import date
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import parse_date, parse_serial_date
 from cardwarden.sources import xlsx
+from cardwarden.sources.files import flat_map_files
 from cardwarden.sources.inbox import BLACKLIST_FEED, TERMINAL_FEED, Feed, feed_files
 from cardwarden.sources.xlsx import UNREADABLE, read_columns
 from cardwarden.tables import Table
@@ -29,19 +30,13 @@ def _sheet_rows(files: DataFrame, feed: Feed, names: Sequence[str]) -> DataFrame
     """One row per sheet row, with arrays in the order of ``names``; one row with an ``error`` per damaged file."""
     ddl = "file_path string, batch_date date, row_no bigint, texts array<string>, numeric array<boolean>, error string"
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, day, content in batch.itertuples(index=False):
-                try:
-                    rows = [(path, day, row_no, *zip(*cells), None) for row_no, cells in read_columns(content, names)]
-                except UNREADABLE as error:
-                    rows = [(path, day, None, None, None, f"{type(error).__name__}: {error}")]
-                if rows:
-                    yield pd.DataFrame(rows, dtype=object)
-
-    # Parsing costs far more than the compressed size suggests, so the files are spread over all cores first.
-    workbooks = feed_files(files, feed).select("file_path", "batch_date", "file_bytes")
-    return workbooks.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path").mapInPandas(parse, ddl)
+    def parse(path: str, day: date, content: bytes) -> list[tuple]:
+        try:
+            return [(path, day, row_no, *zip(*cells), None) for row_no, cells in read_columns(content, names)]
+        except UNREADABLE as error:
+            return [(path, day, None, None, None, f"{type(error).__name__}: {error}")]
+
+    return flat_map_files(feed_files(files, feed).select("file_path", "batch_date", "file_bytes"), parse, ddl)
 
 
 def parse_terminal_workbooks(files: DataFrame) -> DataFrame:

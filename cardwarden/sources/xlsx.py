@@ -44,20 +44,21 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     with package.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _string(item: Element) -> str:
-    text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
+def _string(item: Element, space: str) -> str:
+    """Plain text or formatted runs, without phonetic hints."""
+    text = "".join(holder.findtext(f"{space}t", "") for holder in (item, *item.findall(f"{space}r")))
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _cell(cell: Element, shared: list[str]) -> Cell:
-    kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+def _cell(cell: Element, space: str, shared: list[str]) -> Cell:
+    kind, value = cell.get("t", "n"), cell.findtext(f"{space}v")
     if kind == "inlineStr":
-        value = "".join(map(_string, cell.iterfind("{*}is")))
+        value = "".join(_string(item, space) for item in cell.findall(f"{space}is"))
     elif value and kind == "s":
         value = shared[int(value)]
     elif value and kind == "b":
@@ -77,15 +78,17 @@ def _rows(package: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, Cell]]]:
     workbook = _links(package, "")["officeDocument"]
     parts = _links(package, workbook)
     first_sheet = ElementTree.fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+    space = first_sheet.tag.removesuffix("sheet")
     (link_id,) = (value for name, value in first_sheet.items() if name.endswith("}id"))
-    shared = list(map(_string, _elements(package, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
+    items = _elements(package, parts["sharedStrings"], f"{space}si") if "sharedStrings" in parts else ()
+    shared = [_string(item, space) for item in items]
 
     row_no = 0
-    for row in _elements(package, parts[link_id], "row"):
+    for row in _elements(package, parts[link_id], f"{space}row"):
         row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(f"{space}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            if (value := _cell(cell, shared)) != _EMPTY:
+            if (value := _cell(cell, space, shared)) != _EMPTY:
                 cells[column] = value
         if cells:
             yield row_no, cells

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.plans.loading import Loader
 from cardwarden.sources import transaction_files
-from cardwarden.sources.inbox import TRANSACTION_FEED
+from cardwarden.sources.inbox import TRANSACTION_FEED, archive_files, feed_files
 from cardwarden.sources.scans import FileSet, relative_path
 from cardwarden.sources.transaction_files import REJECTED_LINES
 from cardwarden.sources.warehouse import Warehouse
@@ -20,27 +21,34 @@ TRACED_STAGING = Table(STAGED_TRANSACTIONS.name, f"{STAGED_TRANSACTIONS.ddl}, fi
 _FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_inbox(warehouse: Warehouse, inbox: str, files_per_batch: int = 10_000) -> DataStreamWriter:
-    """Stage each transaction file once, as it appears. Files must be moved into the inbox whole.
+def watch_inbox(
+    warehouse: Warehouse, inbox: str, archive: str | None = None, files_per_batch: int = 10_000
+) -> DataStreamWriter:
+    """Stage each transaction file once, as it appears, and then move it to ``archive`` if one is given.
 
-    The stream carries only the names of new files. Reading them as a batch lets a large one be split over tasks.
+    Files must be moved into the inbox whole. The stream carries only their names, at most ``files_per_batch`` at a
+    time; reading them as a batch lets a large one be split over tasks.
     """
     spark = warehouse.spark
-    arrivals = spark.readStream.format("binaryFile").schema(_FILE_DDL).load(
+    reader = spark.readStream.format("binaryFile").schema(_FILE_DDL)
+    arrivals = reader.load(
         inbox,
         recursiveFileLookup=True,
         pathGlobFilter=TRANSACTION_FEED.pattern(),
         maxFilesPerTrigger=files_per_batch,
         maxFileAge="36500d",
-    )
+    ).select(relative_path(spark, inbox).alias("file_path"))
 
     def stage(files: DataFrame, load_id: str) -> None:
         if paths := [row.file_path for row in files.collect()]:
-            parsed = transaction_files.parse_lines(FileSet(spark, inbox, only=paths).lines())
+            parsed = transaction_files.parse_files(FileSet(spark, inbox, only=paths))
             good, bad = transaction_files.accepted(parsed), transaction_files.rejected(parsed)
             warehouse.publish_all(load_id, {REJECTED_LINES: bad, TRACED_STAGING: good})
+            if archive:
+                consumed = spark.range(1, numPartitions=1).select(F.explode(F.lit(paths)).alias("file_path"))
+                archive_files(feed_files(consumed), inbox, archive)
 
-    return each_batch(arrivals.select(relative_path(spark, inbox).alias("file_path")), warehouse, [TRACED_STAGING], stage)
+    return each_batch(arrivals, warehouse, [TRACED_STAGING], stage)
 
 
 def load_continuously(staged: DataFrame, warehouse: Warehouse, loader: Loader) -> DataStreamWriter:

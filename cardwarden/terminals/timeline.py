@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.clock import BEGINNING, TICK, moment
 from cardwarden.functions.measures import success_amount
 from cardwarden.operators.relational import skew_join
+from cardwarden.runtime import materialize
 from cardwarden.terminals.history import is_deleted
 from cardwarden.terminals.snapshots import ATTRIBUTES
 
@@ -63,11 +64,13 @@ def terminal_timeline(history: DataFrame) -> DataFrame:
 def with_terminal_version(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Add to every fact its terminal's ``state``, attributes and ``effective_from`` at the fact's time.
 
-    ``state`` is null for a terminal without history. A fact without a time has no version.
+    ``state`` is null for a terminal without history. A fact without a time has no version. The timeline is stored
+    first: Spark then knows its size, and does not shuffle the facts if it is small enough to broadcast.
     """
+    timeline = materialize(terminal_timeline(history), "terminal_timeline")
     at = F.coalesce("trans_date", moment(BEGINNING))
     during = (at >= F.col("period_from")) & (F.col("period_until").isNull() | (at < F.col("period_until")))
-    return skew_join(facts, terminal_timeline(history), "terminal", "left", during).drop("period_from", "period_until")
+    return skew_join(facts, timeline, "terminal", "left", during).drop("period_from", "period_until")
 
 
 def latest_cities(history: DataFrame) -> DataFrame:
