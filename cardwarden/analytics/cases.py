@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwarden.functions.clock import TICK
 from cardwarden.functions.measures import money_total, success_amount
-from cardwarden.operators.relational import top_per_group
+from cardwarden.operators.relational import skew_join, top_per_group
 from cardwarden.rules import subjects
+from cardwarden.runtime import materialize
 from cardwarden.terminals.timeline import latest_cities
 
 HIT_COLUMNS = {
@@ -61,6 +65,28 @@ def passport_profiles(hits: DataFrame, report: DataFrame) -> DataFrame:
     return profiles.join(reported, "passport", "left").fillna(False, "reported_before")
 
 
+def points_of_compromise(
+    hits: DataFrame, facts: DataFrame, look_back: timedelta = timedelta(days=7), min_victims: int = 2
+) -> DataFrame:
+    """The terminals that cards used in the ``look_back`` before they were first attacked, by ``guessing_hits``.
+
+    ``lift`` is the share of a terminal's cards that are such victims, divided by that share over all terminals.
+    """
+    attacked = hits.groupBy("card_num").agg(F.min("first_start").alias("attacked_at"))
+    shortly_before = F.col("trans_date").between(F.col("attacked_at") - look_back, F.col("attacked_at") - TICK)
+    terminals = materialize(
+        skew_join(facts.dropna(subset=["card_num", "terminal"]), attacked, "card_num", "left", shortly_before)
+        .groupBy("terminal", "card_num")
+        .agg(F.max("attacked_at").alias("attacked_at"))
+        .groupBy("terminal")
+        .agg(F.count("attacked_at").alias("victim_cards"), F.count("*").alias("card_count")),
+        "terminal_victims",
+    )
+    usual_share = terminals.agg(F.sum("victim_cards") / F.sum("card_count")).first()[0]
+    lift = F.try_divide(F.col("victim_cards") / F.col("card_count"), F.lit(usual_share))
+    return terminals.where(F.col("victim_cards") >= min_victims).withColumn("lift", lift)
+
+
 def worst_terminals(hits: DataFrame, facts: DataFrame, history: DataFrame, per_city: int = 10) -> DataFrame:
     """The terminals of each city with the most ``hits``, going by the city of their latest version."""
     terminals = (

@@ -33,6 +33,12 @@ def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.worst_terminals(hits, facts, TERMINAL_HISTORY.read(spark, data_dir))
 
 
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals that several cards used in the week before amount guessing began on them, as leads to a skimmer."""
+    facts = TRANSACTIONS.read(spark, data_dir)
+    return cases.points_of_compromise(guessing_hits(facts), facts)
+
+
 def latest_transaction_per_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passport's newest transaction over all its cards."""
     return activity.latest_per_passport(TRANSACTIONS.read(spark, data_dir), read_owners(spark, data_dir))

@@ -36,6 +36,17 @@ SELECT terminal_city, row_number() OVER (PARTITION BY terminal_city ORDER BY hit
     terminal_id, hits, transactions, hits / transactions AS hit_share
 FROM counted WHERE hits > 0 QUALIFY place <= 10"""
 
+COMMON_PURCHASE_POINTS = f"""{WITH_RULES},
+attacked AS (SELECT card_num, min(first_start) AS began FROM guesses GROUP BY ALL),
+counted AS (
+    SELECT terminal,
+        count(DISTINCT card_num) FILTER (trans_date < began AND trans_date + INTERVAL 7 DAY >= began) AS victim_cards,
+        count(DISTINCT card_num) AS card_count
+    FROM facts LEFT JOIN attacked USING (card_num) WHERE terminal NOT NULL GROUP BY ALL
+)
+SELECT *, victim_cards / card_count / (SELECT sum(victim_cards) / sum(card_count) FROM counted) AS lift
+FROM counted WHERE victim_cards >= 2"""
+
 LATEST_TRANSACTION_PER_PASSPORT = f"""{WITH_RULES}
 SELECT DISTINCT ON (passport) passport, trans_id, trans_date, card_num, amt, oper_result,
     count(DISTINCT trans_id) OVER (PARTITION BY passport) AS transactions

@@ -97,6 +97,11 @@ def load_transaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, TRANSACTION_LOADER).read(TRANSACTIONS)
 
 
+def quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged transactions and return the rows set aside for a missing or conflicting id."""
+    return _caught_up(spark, data_dir, TRANSACTION_LOADER).read(TRANSACTION_LOADER.quarantine)
+
+
 def load_blacklist_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged passports that are new, keeping each one's first date, and return the whole blacklist."""
     return _caught_up(spark, data_dir, BLACKLIST_LOADER).read(BLACKLIST)

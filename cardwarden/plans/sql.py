@@ -30,10 +30,10 @@ new_passports AS (
 _NEW_VERSION = f"""b.day_no, b.terminal_id, b.terminal_type, b.terminal_city, b.terminal_address, b.run_time, {OPEN},
     0::smallint"""
 
-# `states` holds the whole history after each number of snapshots.
+# `states` holds the whole history after each number of snapshots. An empty history is one row without an id.
 _STATES_CTE = f"""
 states AS (
-    SELECT 0::bigint AS applied, * FROM dwh_dim_terminals_hist
+    FROM (SELECT 0::bigint AS applied) LEFT JOIN dwh_dim_terminals_hist ON true
     UNION ALL (
         SELECT days.day_no, a.terminal_id, a.terminal_type, a.terminal_city, a.terminal_address, effective_from,
             IF(effective_to = {OPEN} AND (b.day_no IS NULL OR NOT {SAME_ATTRIBUTES}),
@@ -50,7 +50,7 @@ states AS (
 
 _CLOSE_ON_SIGHT_STATES_CTE = f"""
 states AS (
-    SELECT 0::bigint AS applied, * FROM dwh_dim_terminals_hist
+    FROM (SELECT 0::bigint AS applied) LEFT JOIN dwh_dim_terminals_hist ON true
     UNION ALL (
         SELECT days.day_no, a.terminal_id, a.terminal_type, a.terminal_city, a.terminal_address, effective_from,
             IF(effective_to = {OPEN}
@@ -67,7 +67,8 @@ states AS (
     )
 )"""
 
-_LAST_STATE = "(SELECT * EXCLUDE (applied) FROM states WHERE applied = (SELECT count(*) FROM days))"
+_STATE_AFTER = "SELECT * EXCLUDE (applied) FROM states WHERE terminal_id NOT NULL AND applied ="
+_LAST_STATE = f"({_STATE_AFTER} (SELECT count(*) FROM days))"
 
 FRAUD_REPORT = f"""{WITH_RULES}
 FROM rep_fraud UNION ALL FROM findings ANTI JOIN rep_fraud USING (passport, event_type)"""
@@ -100,14 +101,18 @@ WHERE found.report_dt::date IN (FROM later)"""
 
 LOAD_TRANSACTION_FACTS = f"WITH {FIRST_OFFERS_CTE} FROM dwh_fact_transactions UNION ALL FROM new_facts"
 
+QUARANTINED_TRANSACTIONS = f"""WITH {FIRST_OFFERS_CTE}
+SELECT *, IF(transaction_id IS NULL, 'null_key', 'conflicting_key') AS reason FROM stg_transactions s
+WHERE NOT EXISTS (FROM dwh_fact_transactions WHERE trans_id = transaction_id)
+    AND NOT EXISTS (FROM new_facts n WHERE trans_id = transaction_id AND n.batch_date <= s.batch_date)"""
+
 LOAD_BLACKLIST_FACTS = f"""WITH {_NEW_PASSPORTS_CTE}
 FROM dwh_fact_passport_blacklist UNION ALL SELECT passport, entry_date FROM new_passports"""
 
 LOAD_MASTER_DATA = f"WITH {OWNERS_CTE} FROM owners"
 
 TERMINAL_HISTORY_MERGE = f"""WITH RECURSIVE {SNAPSHOTS_CTE}, {_STATES_CTE}
-SELECT {END_AS_TEXT}
-FROM (SELECT * EXCLUDE (applied) FROM states WHERE applied = (SELECT least(count(*), 1) FROM days))"""
+SELECT {END_AS_TEXT} FROM ({_STATE_AFTER} (SELECT least(count(*), 1) FROM days))"""
 
 TERMINAL_HISTORY_REPLAY = f"WITH RECURSIVE {SNAPSHOTS_CTE}, {_STATES_CTE} SELECT {END_AS_TEXT} FROM {_LAST_STATE}"
 
@@ -119,7 +124,7 @@ WITH RECURSIVE {FIRST_OFFERS_CTE}, {_NEW_PASSPORTS_CTE}, {SNAPSHOTS_CTE}, {_STAT
 steps AS (
     SELECT batch_date, a.applied IS NULL AS inserted, a.effective_to != b.effective_to AS closed,
         NOT EXISTS (FROM snapshots s WHERE s.day_no = b.applied AND s.terminal_id = b.terminal_id) AS absent
-    FROM states b JOIN days ON day_no = b.applied
+    FROM states b JOIN days ON day_no = b.applied AND b.terminal_id NOT NULL
     LEFT JOIN states a
         ON a.applied + 1 = b.applied AND a.terminal_id = b.terminal_id AND a.effective_from = b.effective_from
 ),

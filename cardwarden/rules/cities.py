@@ -66,6 +66,20 @@ def newest_in_flagged_hours(facts: DataFrame, history: DataFrame) -> DataFrame:
     return hours.where("flagged").select("card_num", "newest.*")
 
 
+def false_alarms(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """The flagged card hours in which, by each terminal's version at the time, the card provably stayed in one city."""
+    hours = (
+        with_terminal_version(facts_in_flagged_hours(facts, history), history)
+        .groupBy("card_num", "hour_start", "city_count")
+        .agg(
+            F.min("terminal_city").alias("city"),
+            F.count("*").alias("transactions"),
+            F.expr("min(terminal_city) = max(terminal_city) AND count(terminal_city) = count(*)").alias("stayed"),
+        )
+    )
+    return hours.where("stayed").drop("stayed")
+
+
 def city_hops(facts: DataFrame, history: DataFrame, span: timedelta = HOUR) -> DataFrame:
     """Transactions at most ``span`` after one on the same card in another city, with the latest such one.
 

@@ -93,6 +93,11 @@ def multi_city_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.city_hops(TRANSACTIONS.read(spark, data_dir), TERMINAL_HISTORY.read(spark, data_dir))
 
 
+def multi_city_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card hours that the city rule flags only because a terminal was moved, for analysts to close unread."""
+    return cities.false_alarms(TRANSACTIONS.read(spark, data_dir), TERMINAL_HISTORY.read(spark, data_dir))
+
+
 def reject_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many smaller attempts followed each rejection, and whether they look like amount guessing."""
     return guessing.chain_summaries(TRANSACTIONS.read(spark, data_dir))

@@ -126,6 +126,11 @@ FROM located a JOIN located b USING (card_num)
 WHERE a.terminal_city != b.terminal_city AND b.trans_date BETWEEN a.trans_date - INTERVAL 1 HOUR AND a.trans_date
 ORDER BY b.trans_date DESC, b.trans_id DESC"""
 
+MULTI_CITY_FALSE_ALARMS = f"""{WITH_RULES}, {LOCATED_CTE}
+SELECT city_facts.card_num, hour_start, city_count, any_value(terminal_city) AS city, count(*) AS transactions
+FROM city_facts JOIN located USING (trans_id)
+GROUP BY ALL HAVING count(DISTINCT terminal_city) = 1 AND bool_and(terminal_city NOT NULL)"""
+
 REJECT_CHAINS = f"""{WITH_RULES}
 SELECT * EXCLUDE (run, minutes), chain_len >= 3 AND early_successes = 0 AS qualifies FROM chains"""
 

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cardwarden.runtime import build_session
+from cardwarden.sources.warehouse import Warehouse
 from tests.support.hostile import write_hostile_bank
 
 
@@ -37,3 +38,23 @@ def large_dir():
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory):
     return write_hostile_bank(tmp_path_factory.mktemp("hostile"), seed=1)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def apply(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
