@@ -15,6 +15,7 @@ from cardwarden.functions.measures import (
     newest_fact,
     success_amount,
 )
+from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.relational import skew_join, union_all
 from cardwarden.operators.time_blocks import split_into_blocks, total_between, up_to
 from cardwarden.rules.guessing import SPAN
@@ -30,9 +31,15 @@ def velocity(facts: DataFrame) -> DataFrame:
         "trans_id",
         "card_num",
         "trans_date",
-        is_reject().alias("rejected"),
+        F.lit(1).alias("weight"),
+        is_reject().cast("int").alias("rejected"),
         F.when(is_success(), F.col("amt")).alias("paid"),
     )
+    crowd = Crowd.among(facts, "card_num", "trans_date")
+    return crowd.over_sums(uses, _trailing_activity, "trans_date", ["weight", "rejected", "paid"])
+
+
+def _trailing_activity(uses: DataFrame) -> DataFrame:
     # The use before may lie any number of blocks back, so each block is handed its time in a row that sorts first.
     block_ends = uses.groupBy("card_num", period_number("trans_date", _VELOCITY_BLOCK).alias("block")).agg(
         F.max("trans_date").alias("last_use")
@@ -47,9 +54,9 @@ def velocity(facts: DataFrame) -> DataFrame:
             "trans_id",
             "card_num",
             "trans_date",
-            total_between(F.count("is_home"), by_time, -SPAN).alias("count_20m"),
-            total_between(F.count_if("rejected"), by_time, -SPAN).alias("rejects_20m"),
-            total_between(F.count("is_home"), by_time, -HOUR).alias("count_60m"),
+            total_between(F.sum("weight"), by_time, -SPAN).alias("count_20m"),
+            total_between(F.sum("rejected"), by_time, -SPAN).alias("rejects_20m"),
+            total_between(F.sum("weight"), by_time, -HOUR).alias("count_60m"),
             total_between(F.sum("paid"), by_time, -HOUR).cast(MONEY_TOTAL).alias("success_amount_60m"),
             F.max("trans_date").over(up_to(by_time, -TICK)).alias("previous_date"),
             "is_home",

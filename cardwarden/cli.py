@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     stored.add_argument("--opening", help="folder of existing <table>.parquet data that the warehouse continues")
     shown = argparse.ArgumentParser(add_help=False)
-    shown.add_argument("--output", help="new folder for the whole result as Parquet; otherwise the first rows are shown")
+    shown.add_argument("--output", help="new folder for the whole result as Parquet, instead of showing it")
     shown.add_argument("--rows", type=int, default=20, help="number of rows to show")
 
     parser = argparse.ArgumentParser(prog="cardwarden", description=__doc__)

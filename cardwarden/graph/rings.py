@@ -17,7 +17,7 @@ from cardwarden.functions.measures import has_card_and_time
 from cardwarden.graph.risk import reported_cards
 from cardwarden.operators.components import connected_components
 from cardwarden.operators.relational import skew_join
-from cardwarden.operators.time_blocks import split_into_blocks
+from cardwarden.operators.time_blocks import split_for_lag
 from cardwarden.rules.guessing import guessing_hits
 from cardwarden.runtime import materialize
 
@@ -29,20 +29,20 @@ def partner_cards(
     visits = facts.where(has_card_and_time() & F.col("terminal").isNotNull())
     visits = visits.select("terminal", "trans_date", "trans_id", "card_num")
     in_queue = Window.partitionBy("terminal", "block").orderBy("trans_date", "trans_id")
-    before = F.col("before")
+    meets = (F.col("before.card_num") != F.col("card_num")) & (F.col("before.trans_date") >= F.col("trans_date") - gap)
+    both = ("card_num", "before.card_num")
     pairs = (
-        split_into_blocks(visits, "trans_date", 12 * gap, look_back=gap)
+        split_for_lag(visits, "terminal", "trans_date", "trans_id", 1, gap)
         .withColumn("before", F.lag(F.struct("card_num", "trans_date")).over(in_queue))
-        .where(F.col("is_home") & (before.card_num != F.col("card_num")) & (before.trans_date >= F.col("trans_date") - gap))
-        .groupBy(
-            F.least("card_num", before.card_num).alias("card_num"), F.greatest("card_num", before.card_num).alias("partner")
-        )
+        .where(F.col("is_home") & meets)
+        .groupBy(F.least(*both).alias("card_num"), F.greatest(*both).alias("partner"))
         .agg(F.count("*").alias("meetings"), F.count_distinct("terminal").alias("terminals"))
         .where(F.col("terminals") >= min_terminals)
     )
     uses = visits.groupBy("card_num").count()
+    matters = F.col("meetings") >= min_share * F.col("uses")
     for side in ("card_num", "partner"):
-        pairs = skew_join(pairs, uses.toDF(side, "uses"), side, "left_semi", F.col("meetings") >= min_share * F.col("uses"))
+        pairs = skew_join(pairs, uses.toDF(side, "uses"), side, "left_semi", matters)
     return pairs
 
 
@@ -61,9 +61,10 @@ def fraud_rings(partners: DataFrame, facts: DataFrame, owners: DataFrame, report
     ring_owners = materialize(skew_join(owners, cards, "card_num", "left_semi"), "ring_owners")
     holders = ring_owners.select("card_num", "client_id").distinct()
     first_cards = holders.groupBy("client_id").agg(F.min("card_num").alias("partner"))
-    edges = partners.select("card_num", "partner").unionByName(skew_join(holders, first_cards, "client_id").drop("client_id"))
+    same_client = skew_join(holders, first_cards, "client_id").drop("client_id")
+    edges = partners.select("card_num", "partner").unionByName(same_client)
 
-    guesses = guessing_hits(skew_join(facts, cards, "card_num", "left_semi"))
+    guesses = guessing_hits(materialize(skew_join(facts, cards, "card_num", "left_semi"), "ring_facts"))
     members = materialize(
         cards.join(connected_components(edges).toDF("card_num", "ring_id"), "card_num")
         .join(reported_cards(ring_owners, report).withColumn("reported", F.lit(True)), "card_num", "left")

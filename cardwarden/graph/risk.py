@@ -11,7 +11,8 @@ from cardwarden.runtime import materialize
 
 def reported_cards(owners: DataFrame, report: DataFrame) -> DataFrame:
     """The distinct cards that have an owner whose passport is in the report."""
-    return skew_join(owners, report.select("passport").distinct(), "passport", "left_semi").select("card_num").distinct()
+    reported = report.select("passport").distinct()
+    return skew_join(owners, reported, "passport", "left_semi").select("card_num").distinct()
 
 
 def terminal_risk(facts: DataFrame, flagged_cards: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:

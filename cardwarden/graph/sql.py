@@ -4,7 +4,8 @@ from cardwarden.rules.sql import OWNERS_CTE
 
 _LINKS_CTE = """
 clients AS (
-    SELECT client_id, bool_or(EXISTS (FROM dwh_fact_passport_blacklist b WHERE b.passport_num = c.passport_num)) AS listed
+    SELECT client_id,
+        bool_or(EXISTS (FROM dwh_fact_passport_blacklist b WHERE b.passport_num = c.passport_num)) AS listed
     FROM cardholders c WHERE client_id NOT NULL GROUP BY ALL
 ),
 held AS (

@@ -33,12 +33,12 @@ def train_classifier(
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias(label))
     training = union_all([examples.select(label, *numeric, *categorical), prior]).fillna(0, list(numeric))
-    hashers = [FeatureHasher(inputCols=list(categorical), outputCol="categories", numFeatures=1024)] if categorical else []
-    stages = [
-        *hashers,
-        VectorAssembler(inputCols=[*numeric, *(hasher.getOutputCol() for hasher in hashers)], outputCol="features"),
-        LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4),
-    ]
+    stages, inputs = [], list(numeric)
+    if categorical:
+        stages.append(FeatureHasher(inputCols=list(categorical), outputCol="categories", numFeatures=1024))
+        inputs.append("categories")
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
+    stages.append(LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4))
     Pipeline(stages=stages).fit(training.withColumn("label", F.col(label).cast("double"))).save(path)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cardwarden.functions.clock import TICK, moment
 from cardwarden.functions.measures import is_reject, is_success
 from cardwarden.models.classifier import apply_classifier, log_amount, train_classifier
-from cardwarden.operators.relational import skew_join
+from cardwarden.operators.crowding import Crowd
+from cardwarden.operators.relational import skew_join, union_all
 from cardwarden.operators.time_blocks import split_into_blocks, total_between
 from cardwarden.rules.guessing import SPAN
 from cardwarden.runtime import materialize
@@ -40,7 +41,17 @@ def _with_track_record(rows: DataFrame, decided: DataFrame, key: str, prefix: st
         F.try_divide(amount_sum, amounts).alias("usual"),
     )
     joined = skew_join(rows, records, key, "left", F.col("record_day") == F.to_date("trans_date"))
-    return joined.withColumn(f"{prefix}_amount_excess", F.col("log_amount") - F.col("usual")).drop("record_day", "usual")
+    return joined.withColumn(f"{prefix}_amount_excess", F.expr("log_amount - usual")).drop("record_day", "usual")
+
+
+def _with_recent_results(rows: DataFrame) -> DataFrame:
+    """Add how many of the card's transactions were rejected and passed just before this one: 0, 1, 2 or many."""
+    by_time = Window.partitionBy("card_num", "block").orderBy("tick")
+    recent = {
+        f"recent_{name}": F.least(total_between(F.sum(name), by_time, -SPAN, -TICK), F.lit(_MANY))
+        for name in ("rejects", "successes")
+    }
+    return split_into_blocks(rows, "trans_date", 3 * SPAN, look_back=SPAN).withColumns(recent).where("is_home")
 
 
 def reject_features(facts: DataFrame) -> DataFrame:
@@ -48,18 +59,12 @@ def reject_features(facts: DataFrame) -> DataFrame:
     decided = facts.where(F.col("trans_date").isNotNull() & (is_success() | is_reject())).withColumns(
         {"rejected": is_reject(), "log_amount": log_amount()}
     )
-    by_time = Window.partitionBy("card_num", "block").orderBy("tick")
-
-    def recent(outcome: str):
-        counted = F.count_if(F.expr(outcome) & F.col("card_num").isNotNull())
-        return F.least(total_between(counted, by_time, -SPAN, -TICK), F.lit(_MANY))
-
-    rows = (
-        split_into_blocks(decided, "trans_date", 6 * SPAN, look_back=SPAN)
-        .withColumns({"recent_rejects": recent("rejected"), "recent_successes": recent("NOT rejected")})
-        .where("is_home")
-        .withColumns({"hour": F.hour("trans_date"), "amount_band": F.floor(2 * F.col("log_amount"))})
-    )
+    tallies = {"rejects": F.col("rejected").cast("int"), "successes": (~F.col("rejected")).cast("int")}
+    on_cards = decided.where(F.col("card_num").isNotNull()).withColumns(tallies)
+    crowd = Crowd.among(facts, "card_num", "trans_date")
+    on_cards = crowd.over_sums(on_cards, _with_recent_results, "trans_date", list(tallies))
+    rows = union_all([on_cards, decided.where(F.col("card_num").isNull())])
+    rows = rows.withColumns({"hour": F.hour("trans_date"), "amount_band": F.floor(2 * F.col("log_amount"))})
     rows = _with_track_record(_with_track_record(rows, decided, "card_num", "card"), decided, "terminal", "terminal")
     categories = (F.col(name).cast("string") for name in CATEGORICAL)
     return rows.select("trans_id", "trans_date", "rejected", *NUMERIC, *categories)

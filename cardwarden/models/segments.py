@@ -49,7 +49,7 @@ def learn_segments(habits: DataFrame, path: str, segments: int = 5, starts: int
         ),
     ]
     with cached(PipelineModel(scaling).transform(habits).select("features")) as points:
-        learners = (KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment") for seed in range(starts))
+        learners = (KMeans(k=segments, seed=n, maxIter=100, tol=1e-3, predictionCol="segment") for n in range(starts))
         fitted = run_together(habits.sparkSession, *(partial(learner.fit, points) for learner in learners))
     PipelineModel([*scaling, min(fitted, key=lambda model: model.summary.trainingCost)]).save(path)
 

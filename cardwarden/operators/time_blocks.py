@@ -13,10 +13,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardwarden.functions.clock import TICK, ticks
+from cardwarden.functions.clock import HOUR, TICK, ticks
+from cardwarden.operators.crowding import Crowd
+from cardwarden.operators.ordering import with_running_totals
 
 NO_TIME = timedelta(0)
 
+_ROWS_PER_BLOCK = 1000
+
 
 def split_into_blocks(
     rows: DataFrame, time: str, block: timedelta, look_back: timedelta = NO_TIME, look_ahead: timedelta = NO_TIME
@@ -30,6 +34,27 @@ def split_into_blocks(
     )
 
 
+def split_for_lag(rows: DataFrame, key: str, time: str, tiebreak: str, steps: int, span: timedelta) -> DataFrame:
+    """Add ``block`` and ``is_home`` so that a row's block holds its ``steps`` predecessors within ``span``.
+
+    Order within an instant matters here, so a crowded key cannot be reduced. It is cut by row number instead.
+    """
+
+    def by_time(part: DataFrame) -> DataFrame:
+        return split_into_blocks(part, time, max(3 * span, HOUR), look_back=span).drop("tick")
+
+    def by_row_number(part: DataFrame) -> DataFrame:
+        own, following = (f"(row_no + {ahead}) div {_ROWS_PER_BLOCK}" for ahead in (0, steps))
+        return (
+            with_running_totals(part, [key, time, tiebreak], {"row_no": F.lit(1)})
+            .withColumn("block", F.expr(f"explode(sequence({own}, {following}))"))
+            .withColumn("is_home", F.expr(f"block = {own}"))
+            .drop("row_no")
+        )
+
+    return Crowd.among(rows, key, time).route(rows, by_time, by_row_number)
+
+
 def period_of_tick(length: timedelta, shift: timedelta = NO_TIME) -> Column:
     """The number of the period of the given length that holds ``tick`` moved by ``shift``."""
     return F.expr(f"(tick + {shift // TICK}) div {length // TICK}")

@@ -23,7 +23,8 @@ def _history_entries(before: DataFrame, after: DataFrame, staged: DataFrame) ->
     versions = after.join(earlier, list(VERSION_KEY), "left")
     closed = versions.where(~is_open() & ~F.col("was_open").eqNullSafe(False))
     listed_that_day = F.col("batch_date") == F.to_date("effective_to")
-    absent = skew_join(closed, staged.select("terminal_id", "batch_date").distinct(), "terminal_id", "left_anti", listed_that_day)
+    listed = staged.select("terminal_id", "batch_date").distinct()
+    absent = skew_join(closed, listed, "terminal_id", "left_anti", listed_that_day)
     return [
         _entries(versions.where(F.col("was_open").isNull()), "inserted", "effective_from"),
         _entries(closed, "closed", "effective_to"),

@@ -21,6 +21,7 @@ from cardwarden.rules.chains import (
     cell_totals,
     chains_and_candidates,
     chains_behind,
+    condensed,
     screen,
 )
 from cardwarden.rules.cities import in_card_hours, terminal_cities
@@ -98,7 +99,8 @@ def _city_hops(facts: DataFrame, history: DataFrame, runs: Column) -> DataFrame:
 def _guesses(facts: DataFrame) -> DataFrame:
     """Judge each card's time block once per batch that changed it; for most blocks that is once."""
     block = Window.partitionBy(*CARD_BLOCK)
-    attempts = attempts_in_blocks(facts, SPAN, ["batch_date"]).withColumn("first_batch", F.min("batch_date").over(block))
+    attempts = attempts_in_blocks(condensed(facts, MIN_CHAIN_LEN, ["batch_date"]), SPAN, ["batch_date"])
+    attempts = attempts.withColumn("first_batch", F.min("batch_date").over(block))
     # Every run that sees any part of a block sees its first batch, so what those rows spoil is spoiled in all runs.
     undecided = screen(attempts, SPAN, MIN_CHAIN_LEN, witness=F.col("batch_date") == F.col("first_batch"))
     revisions = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import HOUR, hour_start
 from cardwarden.functions.measures import has_card_and_time, newest_fact
+from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.relational import skew_join
 from cardwarden.operators.time_blocks import split_into_blocks, up_to
 from cardwarden.terminals.timeline import with_terminal_version
@@ -81,16 +82,24 @@ def false_alarms(facts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def city_hops(facts: DataFrame, history: DataFrame, span: timedelta = HOUR) -> DataFrame:
-    """Transactions at most ``span`` after one on the same card in another city, with the latest such one.
-
-    That one is either the card's newest transaction so far or, if the newest is in the same city, the one just
-    before the card last changed city. Both are running maxima, so no pairs are formed.
-    """
+    """Transactions at most ``span`` after one on the same card in another city, with the latest such one."""
     located = (
         with_terminal_version(facts.where(has_card_and_time()), history)
         .where(F.col("terminal_city").isNotNull())
         .selectExpr("trans_id", "card_num", "trans_date", "terminal_city AS city")
     )
+    crowd = Crowd.among(facts, "card_num", "trans_date")
+
+    def by_instant(rows: DataFrame) -> DataFrame:
+        last_visits = rows.groupBy("card_num", "trans_date", "city").agg(F.max("trans_id").alias("trans_id"))
+        return crowd.hand_back(rows, _hops(last_visits, span), ["trans_date", "city"])
+
+    return crowd.route(located, lambda rows: _hops(rows, span), by_instant)
+
+
+def _hops(located: DataFrame, span: timedelta) -> DataFrame:
+    """The other transaction is the card's newest so far or, if that is in the same city, the one just before the
+    card last changed city. Both are running maxima, so no pairs are formed."""
     block = Window.partitionBy("card_num", "block")
     so_far = up_to(block.orderBy("tick"))
     visit = F.struct("trans_date", "trans_id", "city")

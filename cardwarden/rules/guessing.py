@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
+from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.relational import union_all
-from cardwarden.operators.time_blocks import split_into_blocks, up_to
+from cardwarden.operators.time_blocks import split_for_lag, up_to
 from cardwarden.rules.chains import (
     ANCHOR,
+    ATTEMPT_COLUMNS,
     CANDIDATE,
     CARD_BLOCK,
     FOLLOWER,
@@ -23,6 +25,8 @@ from cardwarden.rules.chains import (
     cell_totals,
     chains_and_candidates,
     chains_behind,
+    condensed,
+    deciding_attempts,
     near_anchors,
     qualifies,
     screen,
@@ -47,12 +51,31 @@ def chain_summaries(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int
 
 
 def guessing_hits(
-    facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = MIN_CHAIN_LEN, carry: Sequence[str] = ()
+    facts: DataFrame,
+    span: timedelta = SPAN,
+    min_chain_len: int = MIN_CHAIN_LEN,
+    carry: Sequence[str] = (),
+    crowd: Crowd | None = None,
 ) -> DataFrame:
     """The successes, of any amount, within ``span`` after the start of a qualifying chain on their card.
 
     ``chains`` counts those chains and ``first_start`` is the earliest start. ``carry`` names more columns to keep.
+    Unless ``crowd`` names the crowded cards, the facts are probed for them first.
     """
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return _hits(rows, span, min_chain_len, carry)
+
+    def by_instant(rows: DataFrame) -> DataFrame:
+        hit_instants = _hits(deciding_attempts(rows, min_chain_len), span, min_chain_len, [*carry, "stands_for"])
+        results = hit_instants.where("stands_for > 0").drop("stands_for")
+        return crowd.hand_back(rows.where(is_success()), results, ["trans_date"])
+
+    crowd = crowd or Crowd.among(facts, "card_num", "trans_date")
+    return crowd.route(facts.select(*dict.fromkeys([*ATTEMPT_COLUMNS, *carry])), directly, by_instant)
+
+
+def _hits(facts: DataFrame, span: timedelta, min_chain_len: int, carry: Sequence[str]) -> DataFrame:
     cells = cell_totals(screen(attempts_in_blocks(facts, span, carry), span, min_chain_len), span)
     newest_first = Window.partitionBy(*CARD_BLOCK).orderBy(F.desc("tick"))
     first_start = F.min(F.when(qualifies(min_chain_len), F.col("trans_date"))).over(up_to(newest_first, span))
@@ -111,19 +134,20 @@ def threshold_sweep(
     facts: DataFrame, span_minutes: Sequence[int] = (5, 10, 20, 30), min_chain_lens: Sequence[int] = (2, 3, 4, 5)
 ) -> DataFrame:
     """Count chains, hits and cards under every setting. All settings share one shuffle of the transactions."""
-    attempts = attempts_in_blocks(facts, timedelta(minutes=max(span_minutes)))
+    longest = timedelta(minutes=max(span_minutes))
+    attempts = attempts_in_blocks(condensed(facts, max(min_chain_lens)), longest, ["stands_for"])
     each_length = F.explode(F.lit(list(min_chain_lens)))
     min_chain_len = F.col("min_chain_len")
 
     def findings(minutes: int) -> DataFrame:
         span = timedelta(minutes=minutes)
         cells = cell_totals(screen(attempts, span, min(min_chain_lens)), span)
-        rows = chains_and_candidates(cells).withColumn("min_chain_len", each_length)
+        rows = chains_and_candidates(cells, carry=["stands_for"]).withColumn("min_chain_len", each_length)
         return rows.select(
             F.lit(minutes).alias("span_minutes"),
             "min_chain_len",
             "card_num",
-            "candidate.trans_id",
+            "candidate",
             qualifies(min_chain_len).alias("is_chain"),
             (chains_behind(span, min_chain_len, (*CARD_BLOCK, "min_chain_len")) > 0).alias("is_hit"),
         ).where("is_chain OR is_hit")
@@ -135,11 +159,13 @@ def threshold_sweep(
     )
     return (
         union_all([*map(findings, span_minutes), settings])
+        .groupBy("span_minutes", "min_chain_len", "card_num", "candidate")
+        .agg(F.count_if("is_chain").alias("chains"))
         .groupBy("span_minutes", "min_chain_len")
         .agg(
-            F.count_if("is_chain").alias("chains"),
-            F.count_distinct(F.when(F.col("is_hit"), F.col("trans_id"))).alias("hit_transactions"),
-            F.count_distinct(F.when(F.col("is_hit"), F.col("card_num"))).alias("hit_cards"),
+            F.sum("chains").alias("chains"),
+            F.coalesce(F.sum("candidate.stands_for"), F.lit(0)).alias("hit_transactions"),
+            F.count_distinct(F.when(F.col("candidate").isNotNull(), F.col("card_num"))).alias("hit_cards"),
         )
     )
 
@@ -158,7 +184,7 @@ def falling_amount_hits(facts: DataFrame, span: timedelta = SPAN, rejections: in
     for steps in range(1, rejections + 1):
         pattern &= back("rejected", steps) & (back("amt", steps) > back("amt", steps - 1))
     return (
-        split_into_blocks(attempts, "trans_date", 6 * span, look_back=span)
+        split_for_lag(attempts, "card_num", "trans_date", "trans_id", rejections, span)
         .select(
             *("trans_id", "card_num", "trans_date", "amt"),
             back("trans_id", rejections).alias("first_trans_id"),

@@ -30,7 +30,7 @@ lines AS (
     SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS record_no,
         [IF(regexp_full_match(f, '"([^"]|"")*"'), replace(f[2:-2], '""', '"'), f)
             FOR f IN regexp_extract_all(raw_line || ';', '("(?:[^"]|"")*"|[^;]*);', 1)] AS fields
-    FROM (SELECT file_path, batch_date, generate_subscripts(pieces, 1) AS line_no, unnest(pieces) AS raw_line FROM texts)
+    FROM (SELECT * EXCLUDE (pieces), generate_subscripts(pieces, 1) AS line_no, unnest(pieces) AS raw_line FROM texts)
     WHERE raw_line != ''
 )"""
 

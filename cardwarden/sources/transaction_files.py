@@ -33,6 +33,10 @@ def _records(files: FileSet, separator: str, **per_file: Column) -> DataFrame:
     return computed_once(lines, {"fields": split_fields(F.col("raw_line"), separator)})
 
 
+def _value_or_null(field: Column) -> Column:
+    return F.when(~field.isin("", '""'), unquote(field))
+
+
 def parse_files(files: FileSet, separator: str = SEPARATOR) -> DataFrame:
     """Type every data line by its own file's header. ``reason`` says why a line cannot be loaded, or is null."""
     names = F.transform(split_fields(without_carriage_return(F.col("header")), separator), unquote)
@@ -40,7 +44,7 @@ def parse_files(files: FileSet, separator: str = SEPARATOR) -> DataFrame:
     records = _records(files, separator, places=places, width=F.size(names)).where("line_no > header_no")
 
     fields = computed_once(records, {name: F.expr(f"get(fields, places[{n}])") for n, name in enumerate(FEED_COLUMNS)})
-    texts = fields.withColumns({name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in FEED_COLUMNS})
+    texts = fields.withColumns({name: _value_or_null(F.col(name)) for name in FEED_COLUMNS})
     typed = computed_once(
         texts, {"time": parse_timestamp(F.col("transaction_date")), "money": parse_amount(F.col("amount"))}
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.functions.clock import HOUR
+from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.relational import first_per_group, null_safe_join, skew_join, union_all
 from cardwarden.rules.cities import flagged_hours, newest_in_flagged_hours
 from cardwarden.rules.findings import FINDING_KEY, Rulebook, newest_first, newest_per_card
@@ -69,7 +70,8 @@ def _revise_guessing_alerts(arrivals: Arrivals) -> None:
     """A hit depends on the transactions within one span of it. So an arrival can change hits up to one span away,
     and judging those takes the transactions up to two spans away."""
     warehouse = arrivals.warehouse
-    current = guessing_hits(arrivals.with_neighbours(SPAN, reach=2)).withColumn(WITHDRAWN, F.lit(False))
+    crowd = Crowd.among(arrivals.days_around(SPAN), "card_num", "trans_date")
+    current = guessing_hits(arrivals.with_neighbours(SPAN, reach=2), crowd=crowd).withColumn(WITHDRAWN, F.lit(False))
     stored = warehouse.read(GUESSING_ALERTS, before=arrivals.load_id).withColumn(WITHDRAWN, F.lit(True))
     in_doubt = arrivals.near(current.unionByName(stored), SPAN, reach=1)
     warehouse.publish(GUESSING_ALERTS, arrivals.load_id, first_per_group(in_doubt, ["trans_id"], [F.asc(WITHDRAWN)]))

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.clock import period_number
+from cardwarden.functions.clock import BEGINNING, HOUR, period_number
 from cardwarden.functions.measures import has_card_and_time
 from cardwarden.operators.relational import skew_join
 from cardwarden.sources.warehouse import Warehouse
@@ -49,10 +49,18 @@ class Arrivals:
         touched = self.facts.select("card_num", F.explode(F.sequence(own_period - reach, own_period + reach)).alias("no"))
         return skew_join(rows, touched.distinct(), "card_num", "left_semi", own_period == F.col("no"))
 
+    def days_around(self, margin: timedelta) -> DataFrame:
+        """The logged transactions of all days that come within ``margin`` of an arrival."""
+        days = set()
+        for hour in self._hours:
+            start = BEGINNING + hour * HOUR
+            days.update(range((start - margin).toordinal(), (start + HOUR + margin).toordinal() + 1))
+        return self.warehouse.read(FACT_LOG).where(F.col("trans_day").isin([*map(date.fromordinal, sorted(days))]))
+
     def with_neighbours(self, period: timedelta, reach: int = 0) -> DataFrame:
         """All logged transactions ``near`` the arrivals, the arrivals included."""
-        margin = period * (reach + 1)
-        first, last = (F.to_date(F.col("trans_date") + shift) for shift in (-margin, margin))
-        spans = self.facts.select(first.alias("first"), last.alias("last")).distinct().collect()
-        days = {date.fromordinal(n) for span in spans for n in range(span.first.toordinal(), span.last.toordinal() + 1)}
-        return self.near(self.warehouse.read(FACT_LOG).where(F.col("trans_day").isin(sorted(days))), period, reach)
+        return self.near(self.days_around(period * (reach + 1)), period, reach)
+
+    @cached_property
+    def _hours(self) -> list[int]:
+        return [row[0] for row in self.facts.select(period_number("trans_date", HOUR)).distinct().collect()]

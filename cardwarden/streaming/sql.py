@@ -60,6 +60,7 @@ FROM uses ASOF JOIN starts ON uses.card_num = starts.card_num AND trans_date >=
 
 STREAM_TERMINAL_REJECT_RATES = """
 SELECT terminal, time_bucket(INTERVAL 20 MINUTE, trans_date) - to_minutes(back) AS period_start,
-    count(*) AS transactions, count(*) FILTER (oper_result = 'REJECT') AS rejects, rejects / transactions AS reject_share
+    count(*) AS transactions, count(*) FILTER (oper_result = 'REJECT') AS rejects,
+    rejects / transactions AS reject_share
 FROM (SELECT *, unnest([0, 20, 40]) AS back FROM dwh_fact_transactions)
 WHERE terminal NOT NULL AND trans_date NOT NULL GROUP BY 1, 2 HAVING rejects >= 3"""

@@ -34,9 +34,9 @@ def _outcomes(history: DataFrame, staged: DataFrame, dates: Sequence[date]) -> D
     Arrays hold one entry per snapshot at most. A value differs from some stored version exactly if it differs from
     the least or the greatest stored value, so those two stand in for all versions.
     """
+    extremes = (F.struct(*(pick(name).alias(name) for name in ATTRIBUTES)) for pick in (F.min, F.max))
     stored = history.groupBy("terminal_id").agg(
-        F.array(*(F.struct(*(pick(name).alias(name) for name in ATTRIBUTES)) for pick in (F.min, F.max))).alias("known"),
-        F.bool_or(is_open()).alias("was_open"),
+        F.array(*extremes).alias("known"), F.bool_or(is_open()).alias("was_open")
     )
     listed = (
         clean_snapshots(staged, dates)

@@ -88,7 +88,8 @@ unplaced AS (
         AND terminal IN (SELECT terminal_id FROM dwh_dim_terminals_hist)
 )
 SELECT terminal,
-    CASE WHEN v.terminal_id IS NULL THEN 'not_yet_opened' WHEN v.deleted_flg = 1 THEN 'deleted' ELSE 'ended' END AS state,
+    CASE WHEN v.terminal_id IS NULL THEN 'not_yet_opened' WHEN v.deleted_flg = 1 THEN 'deleted'
+        ELSE 'ended' END AS state,
     count(*) AS transactions, count(DISTINCT card_num) AS card_count,
     coalesce(sum(amt) FILTER (oper_result = 'SUCCESS'), 0)::decimal(28,2) AS success_amount,
     min(trans_date) AS first_seen, max(trans_date) AS last_seen

@@ -29,7 +29,8 @@ _ARROW_TYPES = {
 def arrow_table(table, rows):
     """Rows are tuples, of which trailing columns may be left out, or dicts."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, table.ddl.split(", ")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, table, rows):
@@ -67,6 +68,7 @@ def transaction_file(lines, header=";".join(FEED_COLUMNS), end="\n"):
 
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -75,7 +77,7 @@ def _links(*targets):
         f'<Relationship Id="rId{number}" Type="{_LINK_TYPES}/{kind}" Target="{target}"/>'
         for number, (kind, target) in enumerate(targets, start=1)
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
+    return f'<Relationships {_PACKAGE}>{links}</Relationships>'
 
 
 def workbook_of_xml(rows_xml, strings_xml=""):

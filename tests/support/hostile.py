@@ -16,7 +16,7 @@ from cardwarden.sources.workbooks import TERMINAL_COLUMNS
 from tests.support.builders import transaction_file, workbook, write_bank
 
 # The last one runs through an hour that daylight saving skips in the test session's zone.
-_BUSY_TIMES = [datetime(2024, 2, 13, 22, 30), datetime(2024, 2, 14, 23), datetime(2024, 2, 17, 9), datetime(2024, 3, 10, 1)]
+_BUSY_TIMES = [datetime(2024, *start) for start in ((2, 13, 22, 30), (2, 14, 23), (2, 17, 9), (3, 10, 1))]
 _CITIES = ["Ёлкино", "Ёлкино", "Ёлкино", "ёлкино", "Ёлкино ", "Яр & <Ко>", "Zed", "Ｚ", "\U0001d419"]
 _RESULTS = ["REJECT"] * 6 + ["SUCCESS"] * 4 + ["success", "SUCCESS ", "TIMEOUT"]
 _DAYS = [date(2024, 2, day) for day in (13, 14, 15, 17, 18, 21, 22, 25)] + [date(2024, 3, day) for day in (10, 22, 23)]
@@ -57,7 +57,8 @@ class _Maker(random.Random):
 
     def attributes(self):
         address = self.choice(["1 Main St"] * 6 + ["д" * 257])
-        return self.maybe(self.choice(["POS", "POS", "ATM"]), 0.2), self.maybe(self.choice(_CITIES), 0.2), self.maybe(address, 0.2)
+        values = self.choice(["POS", "POS", "ATM"]), self.choice(_CITIES), address
+        return tuple(self.maybe(value, 0.2) for value in values)
 
     def history(self):
         versions = []
@@ -89,7 +90,8 @@ class _Maker(random.Random):
             if self.random() < 0.3:
                 row = row | dict(self.sample(list(self.operation().items()), 2))
             renamed = {"transaction_id": self.maybe(row["trans_id"]), "transaction_date": row["trans_date"]}
-            rows.append(row | renamed | {"amount": row["amt"], "batch_date": date(2024, 2, self.choice([21, 22, 24, 28]))})
+            batch_date = date(2024, 2, self.choice([21, 22, 24, 28]))
+            rows.append(row | renamed | {"amount": row["amt"], "batch_date": batch_date})
         return self.with_repeats(rows)
 
     def text_file(self):
@@ -134,7 +136,7 @@ class _Maker(random.Random):
 
     def cardholder(self):
         name = [self.maybe(self.choice(["Азъ", "Буки", "", "Веди "]), 0.2) for _ in range(3)]
-        passport, phone = (self.choice([self.key(prefix, count)] * 19 + [""]) for prefix, count in (("p", 60), ("+", 90)))
+        passport, phone = (self.choice([key] * 19 + [""]) for key in (self.key("p", 60), self.key("+", 90)))
         return self.key("k", 60), *name, None, passport, self.day(), phone
 
 
@@ -157,7 +159,7 @@ def write_hostile_bank(folder, seed):
         tables.ACCOUNTS: make.with_repeats([(make.key("a", 48), make.day(), make.key("k", 64)) for _ in range(80)]),
         tables.CARDHOLDERS: make.with_repeats([make.cardholder() for _ in range(85)]),
         tables.FRAUD_REPORT: make.with_repeats(
-            [(make.time(), make.key("p", 60, 0.2), "a b c", None, make.choice(ALL_RULES), make.time()) for _ in range(25)]
+            [(make.time(), make.key("p", 60, 0.2), "a b c", None, rule, make.time()) for rule in ALL_RULES * 5]
         ),
         tables.RUN_LOG: [
             (n, make.choice(steps), make.choice(["success"] * 6 + ["failed", "Failed"]), make.time(), make.time())

@@ -92,7 +92,7 @@ def test_runs_that_fail_between_writes_end_like_unbroken_ones(spark, hostile_dir
         rows = job.warehouse.read(table)
         rows = with_end_as_text(rows) if table == tables.TERMINAL_HISTORY else rows
         assert assert_matches_sql(rows, expected, f"FROM {table.name}") > 0
-    final_paths = {path for (path,) in expected.execute(f"SELECT final_path FROM ({ARCHIVE_CONSUMED_FILES})").fetchall()}
+    final_paths = {row[2] for row in expected.execute(ARCHIVE_CONSUMED_FILES).fetchall()}
     assert set(read_folder(tmp_path / "files")) == final_paths | {f"inbox/{path}" for path in late_file}
     assert [row[0] for row in rows_of(job.warehouse.read(UNREADABLE_FILES))] == ["c/terminals_02032024.xlsx"]
     assert job.due_dates() == []
@@ -121,7 +121,8 @@ def test_staging_counts(spark, hostile_dir):
     counts = " UNION ALL ".join(
         f"SELECT '{table.name}' AS table_name, batch_date, count(*) AS row_count, "
         f"count(DISTINCT {tables.SUBJECT_COLUMN[table]}) AS distinct_keys, "
-        f"{'sum(amount)' if 'amount' in table.ddl else 'NULL'}::decimal(28,2) AS amount_sum FROM {table.name} GROUP BY 2"
+        f"{'sum(amount)' if 'amount' in table.ddl else 'NULL'}::decimal(28,2) AS amount_sum "
+        f"FROM {table.name} GROUP BY batch_date"
         for table in tables.STAGING_TABLES
     )
     assert assert_matches_sql(queries.load_to_staging(spark, hostile_dir), expected_warehouse(hostile_dir), counts) == 5

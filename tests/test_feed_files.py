@@ -16,6 +16,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sheets import blacklist_rows, terminal_rows
 
 DAY = date(2024, 3, 1)
+PATTERN = inbox.TRANSACTION_FEED.pattern()
 
 
 def stored(spark, files):
@@ -23,14 +24,15 @@ def stored(spark, files):
 
 
 def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
+    reordered = '\ufeff"amount";extra;oper_type\r\n\r\n12.5;x;"a;""b"""\r\n1;2\r\nz;;\r\n"";;'
     files = {
         "a/transactions_01032024.txt": transaction_file(["0001;2024-03-01 10:00:00;1046,40;c ;ОПЛАТА;SUCCESS;T1"]),
-        "b/transactions_01032024.txt": '\ufeff"amount";extra;oper_type\r\n\r\n12.5;x;"a;""b"""\r\n1;2\r\nz;;\r\n"";;'.encode(),
+        "b/transactions_01032024.txt": reordered.encode(),
         "b/transactions_30022024.txt": transaction_file(["1;;;;;;"]),
         "b/old_transactions_01032024.txt": transaction_file(["1;;;;;;"]),
     }
     first, second = list(files)[:2]
-    parsed = transaction_files.parse_files(FileSet(spark, write_folder(tmp_path, files), inbox.TRANSACTION_FEED.pattern()))
+    parsed = transaction_files.parse_files(FileSet(spark, write_folder(tmp_path, files), PATTERN))
     assert_same_rows(
         rows_of(transaction_files.accepted(parsed)),
         [
@@ -47,18 +49,18 @@ def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
 
 def test_a_file_split_over_tasks_reads_like_a_whole_one(spark, tmp_path, hostile_dir, settings):
     folder = inbox.restore_inbox(spark, hostile_dir, str(tmp_path / "with space"))
-    write_folder(folder, {"late header/transactions_01032024.txt": b"\n" * 3000 + b"amount\n" + b"1\rx\n2\n" * 2000 + b"3"})
-    pattern = inbox.TRANSACTION_FEED.pattern()
-    whole = rows_of(transaction_files.parse_files(FileSet(spark, folder, pattern)))
+    late_header = b"\n" * 3000 + b"amount\n" + b"1\rx\n2\n" * 2000 + b"3"
+    write_folder(folder, {"d/transactions_01032024.txt": late_header})
+    whole = rows_of(transaction_files.parse_files(FileSet(spark, folder, PATTERN)))
 
     settings({"spark.sql.files.maxPartitionBytes": "2500"})
-    split = transaction_files.parse_files(FileSet(spark, folder, pattern, whole_file_limit=5000))
+    split = transaction_files.parse_files(FileSet(spark, folder, PATTERN, whole_file_limit=5000))
     assert len(whole) > 4000
     assert_same_rows(rows_of(split), whole)
 
 
 def test_converted_files_hold_the_same_rows(spark, tmp_path, hostile_dir):
-    originals = FileSet(spark, inbox.restore_inbox(spark, hostile_dir, str(tmp_path)), inbox.TRANSACTION_FEED.pattern())
+    originals = FileSet(spark, inbox.restore_inbox(spark, hostile_dir, str(tmp_path)), PATTERN)
     write_lines(transaction_files.as_comma_separated(originals), str(tmp_path / "csv"))
 
     def typed(files, separator):
@@ -84,7 +86,8 @@ def test_terminal_cells_survive_the_trip_and_damaged_workbooks_give_no_rows(spar
         "empty/terminals_01032024.xlsx": b"",
         "xml/terminals_01032024.xlsx": workbook_of_xml("<row><c><v>1</v></c></row>" * 2 + "<row>"),
     }
-    parsed = workbooks.parse_terminal_workbooks(stored(spark, good | damaged | {"terminals_01032024.xlsx": workbook([])}))
+    blank = {"terminals_01032024.xlsx": workbook([])}
+    parsed = workbooks.parse_terminal_workbooks(stored(spark, good | damaged | blank))
     cells = [(2, "007", None, " Яр & <Ко> ", None), (4, None, None, None, None), (5, "12", None, None, '"д. 1"')]
     assert_same_rows(rows_of(workbooks.readable(parsed)), [(path, *row, DAY) for path in good for row in cells])
     assert {row[0] for row in rows_of(workbooks.unreadable(parsed))} == set(damaged)

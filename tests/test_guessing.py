@@ -34,7 +34,7 @@ STARTS = (NOON, NOON + timedelta(minutes=117))
 
 @pytest.fixture(scope="module")
 def outcomes(spark):
-    rows = [row for name, (script, *_) in CASES.items() for at in STARTS for row in attempts(f"{name} {at}", script, at)]
+    rows = [row for name in CASES for at in STARTS for row in attempts(f"{name} {at}", CASES[name][0], at)]
     facts = frame(spark, TRANSACTIONS, rows)
     return [rows_of(find(facts).select("card_num", "amt")) for find in (guessing_hits, falling_amount_hits)]
 

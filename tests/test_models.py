@@ -101,9 +101,9 @@ def test_departures_from_a_cards_habits_score_highest(spark, tmp_path):
         for card, (amount, terminal, shift) in habits.items()
         for day in range(80)
     ]
-    facts += [fact("amount", 5, "modest", 90_000), fact("city", 5, "lavish", 90_000), fact("day_part", 5, "night owl", 3000)]
-    facts += [fact("no card", 5, None, None)]
-    history = [(terminal, "POS", f"city of {terminal}", "", datetime(2020, 1, 1), OPEN_END) for terminal in ("T1", "T2")]
+    facts += [fact("amount", 5, "modest", 90_000), fact("city", 5, "lavish", 90_000)]
+    facts += [fact("day_part", 5, "night owl", 3000), fact("no card", 5, None, None)]
+    history = [(terminal, "POS", terminal, "", datetime(2020, 1, 1), OPEN_END) for terminal in ("T1", "T2")]
     data_dir = write_bank(tmp_path, {tables.TRANSACTIONS: facts, tables.TERMINAL_HISTORY: history})
 
     scored = queries.transaction_anomaly_scores(spark, data_dir).toArrow().to_pandas()
@@ -121,18 +121,17 @@ def test_every_odd_transaction_gets_a_finite_score(spark, hostile_dir):
 def test_planted_rings_are_found_among_ordinary_traffic(spark, tmp_path):
     chance = random.Random(9)
     crowd = [f"card {number}" for number in range(300)]
-    facts = [
-        fact(f"noise {n}", chance.uniform(0, 30_000), chance.choice(["pooled", *chance.sample(crowd, 2)]), terminal=f"T{n % 60}")
-        for n in range(6000)
-    ]
-    gangs = {"reported": ["a1", "a2", "a3"], "same client": ["a4", "a5"], "guessing": ["b1", "b2"], "honest": ["c1", "c2"]}
-    for gang, cards in gangs.items():
+    users = (chance.choice(["pooled", *chance.sample(crowd, 2)]) for _ in range(6000))
+    facts = [fact(f"noise {n}", chance.uniform(0, 30_000), card, terminal=f"T{n % 60}") for n, card in enumerate(users)]
+    # One gang has a reported member, one shares a client with it, one guesses amounts, and one is honest.
+    gangs = [["a1", "a2", "a3"], ["a4", "a5"], ["b1", "b2"], ["c1", "c2"]]
+    for cards in gangs:
         for outing in range(3):
             start, terminal = chance.uniform(0, 30_000), f"T{chance.randrange(20) * 3 + outing}"
-            facts += [fact(f"{gang} {outing} {card}", start + n, card, terminal=terminal) for n, card in enumerate(cards)]
+            facts += [fact(f"{outing} {card}", start + n, card, terminal=terminal) for n, card in enumerate(cards)]
     facts += attempts("b1", "R100@0 R90@2 R80@4 S70@6", NOON - timedelta(days=1))
 
-    everyone = ["pooled", *crowd, *(card for cards in gangs.values() for card in cards)]
+    everyone = ["pooled", *crowd, *(card for cards in gangs for card in cards)]
     contents = {
         tables.TRANSACTIONS: facts,
         tables.CARDS: [(card, card) for card in everyone if card != "b2"],

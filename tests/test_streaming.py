@@ -41,7 +41,7 @@ def minutes(count):
     return NOON + timedelta(minutes=count)
 
 
-def test_a_spoiled_chain_makes_the_report_fall_back_and_then_withdraw(spark, warehouse, landing, one_client, monkeypatch):
+def test_spoiled_chains_make_the_report_fall_back_and_withdraw(spark, warehouse, landing, one_client, monkeypatch):
     def reported_times():
         facts = landing.follow(tables.TRANSACTIONS)
         drain(warehouse, behaviour.live_report(facts, warehouse, Rulebook.read(spark, one_client)))
@@ -132,7 +132,8 @@ def test_one_delivery_per_batch_gives_the_same_result(
     spark, warehouse, hostile_dir, monkeypatch, source, job, fixed, target, expected
 ):
     monkeypatch.setattr(micro_batches, "COMPACT_EVERY", 3)
-    replay(warehouse, {source: source.read(spark, hostile_dir)}, lambda rows: job(rows, warehouse, *fixed), deliveries=9)
+    sources = {source: source.read(spark, hostile_dir)}
+    replay(warehouse, sources, lambda rows: job(rows, warehouse, *fixed), deliveries=9)
     stored = warehouse.read(target).drop("last_day")
     stored = with_end_as_text(stored) if target == tables.TERMINAL_HISTORY else stored
     assert_matches_sql(stored, connect(hostile_dir), expected)
