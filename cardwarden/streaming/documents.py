@@ -54,7 +54,9 @@ def expiry_alerts(facts: DataFrame, warehouse: Warehouse, owners: DataFrame) ->
     return each_batch(facts, warehouse, [EXPIRY_ALERTS], update)
 
 
-def blacklist_matches(facts: DataFrame, entries: DataFrame, warehouse: Warehouse, owners: DataFrame) -> DataStreamWriter:
+def blacklist_matches(
+    facts: DataFrame, entries: DataFrame, warehouse: Warehouse, owners: DataFrame
+) -> DataStreamWriter:
     """Keep ``BLACKLIST_MATCHES`` from two streams, whichever of a transaction and its entry arrives first."""
     passports = card_passports(warehouse.keep(OWNERS, owners))
 

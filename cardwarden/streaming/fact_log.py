@@ -46,8 +46,9 @@ class Arrivals:
     def near(self, rows: DataFrame, period: timedelta, reach: int = 0) -> DataFrame:
         """The ``rows`` whose card has an arrival at most ``reach`` periods away from their own period."""
         own_period = period_number("trans_date", period)
-        touched = self.facts.select("card_num", F.explode(F.sequence(own_period - reach, own_period + reach)).alias("no"))
-        return skew_join(rows, touched.distinct(), "card_num", "left_semi", own_period == F.col("no"))
+        in_reach = F.explode(F.sequence(own_period - reach, own_period + reach))
+        touched = self.facts.select("card_num", in_reach.alias("touched_period")).distinct()
+        return skew_join(rows, touched, "card_num", "left_semi", own_period == F.col("touched_period"))
 
     def days_around(self, margin: timedelta) -> DataFrame:
         """The logged transactions of all days that come within ``margin`` of an arrival."""
