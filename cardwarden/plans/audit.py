@@ -30,8 +30,8 @@ class Attempt:
         self._batch_date = batch_date
         self._steps_begun = 0
         self._last_reading = datetime.min
-        earlier = warehouse.read(AUDIT_LOG).where(F.col("batch_date") == batch_date)
-        self.number = (earlier.agg(F.max("attempt")).first()[0] or 0) + 1
+        earlier = (load.split("_") for load in warehouse.loads(AUDIT_LOG))
+        self.number = 1 + max((int(attempt) for day, attempt, _ in earlier if day == batch_date.isoformat()), default=0)
 
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
@@ -56,4 +56,4 @@ class Attempt:
         labels = map(F.lit, (self._batch_date, self.number, self._steps_begun, name, status))
         one_row = self._warehouse.spark.range(1, numPartitions=1)
         row = one_row.select(*labels, moment(started), moment(ended), F.lit(error)).toDF(*AUDIT_LOG.columns)
-        self._warehouse.publish(AUDIT_LOG, f"{ended:%Y%m%dT%H%M%S%f}_{self._batch_date}_{self._steps_begun}", row)
+        self._warehouse.publish(AUDIT_LOG, f"{self._batch_date}_{self.number:04}_{self._steps_begun}", row)

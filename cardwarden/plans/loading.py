@@ -48,7 +48,7 @@ class Loader:
 
     @property
     def quarantine(self) -> Table:
-        return Table(self.source.name.replace("stg_", "quarantine_"), f"{self.source.ddl}, reason string")
+        return Table(self.source.name.replace("stg_", "quarantine_"), f"{self.source.ddl}, reason string", sparse=True)
 
     def load(self, warehouse: Warehouse, staged: DataFrame, load_id: str, dates: Sequence[date] | None = None) -> None:
         """Apply whole batches as one load. ``dates`` are their business dates, by default those that have rows."""

@@ -5,11 +5,21 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.operators.relational import union_labelled
 from cardwarden.runtime import cached, run_together
 from cardwarden.sources import transaction_files, workbooks
-from cardwarden.sources.inbox import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, delivered_files, readiness
+from cardwarden.sources.inbox import (
+    BLACKLIST_FEED,
+    FEEDS,
+    TERMINAL_FEED,
+    TRANSACTION_FEED,
+    Feed,
+    delivered_files,
+    readiness,
+)
 from cardwarden.sources.scans import FileSet
 from cardwarden.sources.transaction_files import REJECTED_LINES
 from cardwarden.sources.warehouse import Warehouse
@@ -31,12 +41,12 @@ def claim_files(warehouse: Warehouse, inbox: str, day: date) -> None:
     """
     if warehouse.has(CLAIMED_FILES, day.isoformat()):
         return
-    with cached(delivered_files(warehouse.spark, inbox).where(F.col("batch_date") == day)) as files:
+    with cached(delivered_files(warehouse.spark, inbox).where(F.col("batch_date") == day).hint("rebalance")) as files:
         counts = readiness(files).first()
         missing = [feed.pattern(day) for feed in FEEDS if not (counts and counts[feed.count_column])]
         if missing:
             raise IncompleteDelivery(f"{inbox} has no {' and no '.join(missing)}")
-        warehouse.publish(CLAIMED_FILES, day.isoformat(), files.hint("rebalance"))
+        warehouse.publish(CLAIMED_FILES, day.isoformat(), files)
 
 
 def stage_day(warehouse: Warehouse, inbox: str, day: date) -> None:
@@ -59,17 +69,19 @@ def _stage_transactions(warehouse: Warehouse, inbox: str, day: date) -> None:
 
 
 def _stage_workbooks(warehouse: Warehouse, inbox: str, day: date) -> None:
-    terminal_files = FileSet(warehouse.spark, inbox, TERMINAL_FEED.pattern(day)).contents()
-    blacklist_files = FileSet(warehouse.spark, inbox, BLACKLIST_FEED.pattern(day)).contents()
-    with (
-        cached(workbooks.parse_terminal_workbooks(terminal_files)) as terminals,
-        cached(workbooks.parse_blacklist_workbooks(blacklist_files)) as blacklist,
-    ):
+    def contents(feed: Feed) -> DataFrame:
+        return FileSet(warehouse.spark, inbox, feed.pattern(day)).contents()
+
+    feeds = {
+        "terminals": workbooks.parse_terminal_workbooks(contents(TERMINAL_FEED)),
+        "blacklist": workbooks.parse_blacklist_workbooks(contents(BLACKLIST_FEED)),
+    }
+    with cached(union_labelled("feed", feeds).hint("rebalance")) as parsed:
         warehouse.publish_all(
             day.isoformat(),
             {
-                STAGED_TERMINALS: workbooks.readable(terminals),
-                STAGED_BLACKLIST: workbooks.readable(blacklist),
-                UNREADABLE_FILES: workbooks.unreadable(terminals).unionByName(workbooks.unreadable(blacklist)),
+                STAGED_TERMINALS: workbooks.readable(parsed.where("feed = 'terminals'")),
+                STAGED_BLACKLIST: workbooks.readable(parsed.where("feed = 'blacklist'")),
+                UNREADABLE_FILES: workbooks.unreadable(parsed),
             },
         )

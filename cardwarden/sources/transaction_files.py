@@ -19,7 +19,7 @@ SEPARATOR = ";"
 FEED_COLUMNS = ("transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal")
 
 REJECTED_LINES = Table(
-    "quarantine_lines", "file_path string, line_no bigint, batch_date date, reason string, raw_line string"
+    "quarantine_lines", "file_path string, line_no bigint, batch_date date, reason string, raw_line string", sparse=True
 )
 
 

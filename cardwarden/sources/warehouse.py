@@ -32,7 +32,7 @@ _OPENING_TABLES = {table.name for table in BANK_TABLES}
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under ``root``. Load ids must sort in the order in which they are written.
+    """The tables under ``root``. A table's loads take effect in the order of their ids.
 
     ``opening`` may name a folder of the bank's tables as ``<table>.parquet``. It counts as their first load and is
     only read, so a warehouse can take over from existing tables without copying them.
@@ -116,7 +116,8 @@ class Warehouse:
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in table.schema]
         if table.mode is Mode.UPSERT:
             columns.append(f"{WITHDRAWN if WITHDRAWN in rows.columns else 'false'} IS TRUE AS {WITHDRAWN}")
-        rows.selectExpr(*columns).write.parquet(f"{self._path(table)}/{folder_name}")
+        stored = rows.selectExpr(*columns)
+        (stored.hint("rebalance") if table.sparse else stored).write.parquet(f"{self._path(table)}/{folder_name}")
 
     def _scan(self, table: Table, loads: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{_stored_ddl(table)}, load_id string").option("basePath", self._path(table))

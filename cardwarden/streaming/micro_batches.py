@@ -46,7 +46,8 @@ def each_batch(
 def drain(warehouse: Warehouse, job: DataStreamWriter) -> None:
     """Start a job from its checkpoint, process all that has arrived, and stop."""
     with default_settings(warehouse.spark, STATE_SETTINGS):
-        job.trigger(availableNow=True).start().awaitTermination()
+        query = job.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def delivery_slices(rows: DataFrame, deliveries: int) -> list[Column]:

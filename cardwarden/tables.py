@@ -20,12 +20,16 @@ class Mode(Enum):
 
 @dataclass(frozen=True)
 class Table:
-    """A table definition. ``key`` identifies a row of an upserted table."""
+    """A table definition. ``key`` identifies a row of an upserted table.
+
+    A ``sparse`` table gets a few rows from each of many tasks, and these are gathered into full files when written.
+    """
 
     name: str
     ddl: str
     mode: Mode = Mode.APPEND
     key: tuple[str, ...] = ()
+    sparse: bool = False
 
     @cached_property
     def schema(self) -> StructType:
