@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 TICK = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 BEGINNING = datetime(1, 1, 1)
 # The end of a version that is still in force, and the time of day stamped on a business date's run.

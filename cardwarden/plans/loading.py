@@ -6,6 +6,7 @@ repeated after a failure at any point.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -40,7 +41,7 @@ DATED_BLACKLIST = Table(BLACKLIST.name, f"{BLACKLIST.ddl}, batch_date date")
 
 
 @dataclass(frozen=True)
-class Loader:
+class Loader(ABC):
     """Moves the rows of the staging table ``source`` into ``target``."""
 
     source: Table
@@ -50,9 +51,9 @@ class Loader:
     def quarantine(self) -> Table:
         return Table(self.source.name.replace("stg_", "quarantine_"), f"{self.source.ddl}, reason string", sparse=True)
 
+    @abstractmethod
     def load(self, warehouse: Warehouse, staged: DataFrame, load_id: str, dates: Sequence[date] | None = None) -> None:
         """Apply whole batches as one load. ``dates`` are their business dates, by default those that have rows."""
-        raise NotImplementedError
 
     def catch_up(self, warehouse: Warehouse, through: date | None = None) -> None:
         """Apply the staged batches that are later than the target's last load, as one load named after the last."""

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from pyarrow import RecordBatch, fs
 
 _BUFFER_SIZE = 1 << 20
+_UNFINISHED = ".unfinished"
 
 
 def rows_in(batches: Iterable[RecordBatch]) -> Iterator[tuple]:
@@ -45,10 +46,11 @@ class SharedFolder:
         return posixpath.join(self.base, path)
 
     def entries(self, path: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        """The path and size of what lies in a subfolder; a folder's size is None."""
+        """The path and size of what lies in a subfolder; a folder's size is None. Unfinished writes are left out."""
         selector = fs.FileSelector(self.resolve(path), allow_not_found=True, recursive=recursive)
         for entry in self.system.get_file_info(selector):
-            yield posixpath.relpath(entry.path, self.base), entry.size if entry.is_file else None
+            if not (entry.base_name.startswith(".") and entry.base_name.endswith(_UNFINISHED)):
+                yield posixpath.relpath(entry.path, self.base), entry.size if entry.is_file else None
 
     def holds(self, path: str) -> bool:
         return self.system.get_file_info(self.resolve(path)).is_file
@@ -63,7 +65,7 @@ class SharedFolder:
     def write(self, path: str, chunks: Iterable[bytes]) -> None:
         """Write under a hidden name and then rename, so that no reader meets half a file."""
         target = self.resolve(path)
-        partial = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.partial")
+        partial = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}{_UNFINISHED}")
         self.system.create_dir(posixpath.dirname(target))
         with self.system.open_output_stream(partial, compression=None, buffer_size=_BUFFER_SIZE) as stream:
             for chunk in chunks:

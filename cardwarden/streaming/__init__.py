@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables up to date as rows arrive.
 
-Transactions arrive days late and must still count, so no job drops rows behind a watermark unless asked to.
+Transactions arrive days late and must still count, so no job drops rows behind a watermark.
 Each job function returns a ``DataStreamWriter``; the caller picks the trigger and starts it. Every job needs a
 warehouse of its own, which holds its tables and its checkpoint.
 """

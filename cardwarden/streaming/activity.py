@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardwarden.functions.clock import period_number
+from cardwarden.functions.clock import HOUR, period_number
 from cardwarden.functions.measures import has_card_and_time, is_reject, success_amount
 from cardwarden.operators.relational import skew_join, union_all
 from cardwarden.sources.warehouse import WITHDRAWN, Warehouse
@@ -31,6 +31,8 @@ REJECT_BURSTS = Table(
 )
 
 _TOTALS = ("transactions", "rejects", "success_amount")
+_SLIDE = timedelta(minutes=20)
+_PERIODS_PER_ENTRY = 12
 
 
 def card_sessions(facts: DataFrame, warehouse: Warehouse, gap: timedelta = timedelta(minutes=20)) -> DataStreamWriter:
@@ -89,14 +91,25 @@ def _session_changes(stored: DataFrame, fragments: DataFrame, gap: timedelta) ->
 def reject_bursts(facts: DataFrame, warehouse: Warehouse, min_rejects: int = 3) -> DataStreamWriter:
     """Keep ``REJECT_BURSTS``: the hours, starting every 20 minutes, in which a terminal rejected ``min_rejects``.
 
-    The counts are Spark aggregation state, one entry per terminal and period whatever the traffic.
+    The counts are Spark aggregation state, whose size depends on terminals and time but not on traffic. Reading
+    and writing an entry costs far more than its width, so each entry counts for twelve consecutive periods.
     """
+
+    def counts(number: int) -> Column:
+        inside = F.col("slot").between(number, number + HOUR // _SLIDE - 1)
+        return F.struct(F.col("window.start") + number * _SLIDE, F.count_if(inside), F.count_if(inside & is_reject()))
+
+    stride = _PERIODS_PER_ENTRY * _SLIDE
+    entry = F.window("trans_date", f"{(stride - _SLIDE + HOUR).seconds} seconds", f"{stride.seconds} seconds")
     periods = (
         facts.dropna(subset=["terminal", "trans_date"])
-        .groupBy("terminal", F.window("trans_date", "60 minutes", "20 minutes"))
-        .agg(F.count("*").alias("transactions"), F.count_if(is_reject()).alias("rejects"))
+        .withColumn("window", entry)
+        .withColumn("slot", period_number("trans_date", _SLIDE) - period_number("window.start", _SLIDE))
+        .groupBy("terminal", "window")
+        .agg(F.array(*map(counts, range(_PERIODS_PER_ENTRY))).alias("periods"))
+        .select("terminal", F.inline("periods").alias("period_start", "transactions", "rejects"))
         .where(F.col("rejects") >= min_rejects)
-        .withColumns({"period_start": F.col("window.start"), "reject_share": F.col("rejects") / F.col("transactions")})
+        .withColumn("reject_share", F.col("rejects") / F.col("transactions"))
     )
 
     def update(changed: DataFrame, load_id: str) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardwarden.functions.clock import HOUR
 from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.relational import first_per_group, null_safe_join, skew_join, union_all
 from cardwarden.rules.cities import flagged_hours, newest_in_flagged_hours
@@ -51,7 +50,7 @@ def multi_city_alerts(facts: DataFrame, warehouse: Warehouse, history: DataFrame
     """Keep ``CITY_ALERTS``: the clock hours that have seen one card in several cities."""
 
     def update(batch: DataFrame, load_id: str) -> None:
-        touched_hours = Arrivals.record(warehouse, batch, load_id).with_neighbours(HOUR)
+        touched_hours = Arrivals.record(warehouse, batch, load_id).with_neighbours()
         warehouse.publish(CITY_ALERTS, load_id, flagged_hours(touched_hours, history))
 
     return each_batch(facts, warehouse, [CITY_ALERTS], update)
@@ -70,10 +69,10 @@ def _revise_guessing_alerts(arrivals: Arrivals) -> None:
     """A hit depends on the transactions within one span of it. So an arrival can change hits up to one span away,
     and judging those takes the transactions up to two spans away."""
     warehouse = arrivals.warehouse
-    crowd = Crowd.among(arrivals.days_around(SPAN), "card_num", "trans_date")
-    current = guessing_hits(arrivals.with_neighbours(SPAN, reach=2), crowd=crowd).withColumn(WITHDRAWN, F.lit(False))
+    crowd = Crowd.among(arrivals.days_around(2 * SPAN), "card_num", "trans_date")
+    current = guessing_hits(arrivals.with_neighbours(2 * SPAN), crowd=crowd).withColumn(WITHDRAWN, F.lit(False))
     stored = warehouse.read(GUESSING_ALERTS, before=arrivals.load_id).withColumn(WITHDRAWN, F.lit(True))
-    in_doubt = arrivals.near(current.unionByName(stored), SPAN, reach=1)
+    in_doubt = arrivals.near(current.unionByName(stored), SPAN)
     warehouse.publish(GUESSING_ALERTS, arrivals.load_id, first_per_group(in_doubt, ["trans_id"], [F.asc(WITHDRAWN)]))
 
 
@@ -87,7 +86,7 @@ def live_report(facts: DataFrame, warehouse: Warehouse, rulebook: Rulebook) -> D
         _revise_guessing_alerts(arrivals)
 
         # Hits of the other four rules are never undone, so new ones only compete with the stored row.
-        hops = newest_in_flagged_hours(arrivals.with_neighbours(HOUR), rulebook.history)
+        hops = newest_in_flagged_hours(arrivals.with_neighbours(), rulebook.history)
         lasting = [as_evidence(newest_per_card(arrivals.facts), ANY_USE), as_evidence(newest_per_card(hops), CITY_HOP)]
 
         # A passport with a revised guessing alert loses its stored row and is judged afresh from its live alerts.

@@ -1,21 +1,22 @@
 """The transactions a stream has seen, kept so that a late row can be judged together with its old neighbours.
 
 The log is a Parquet table sorted by day rather than executor state, since nothing can ever be evicted from it.
-A micro-batch reads only the row groups of the days it touches, and keeps only the touched periods of its cards.
+A micro-batch reads only the row groups of the days it touches, and keeps only the touched stretches of its cards.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.clock import BEGINNING, HOUR, period_number
+from cardwarden.functions.clock import BEGINNING, HOUR, TICK, hour_start, period_number
 from cardwarden.functions.measures import has_card_and_time
 from cardwarden.operators.relational import skew_join
+from cardwarden.operators.time_blocks import NO_TIME
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import Table
 
@@ -43,25 +44,34 @@ class Arrivals:
     def facts(self) -> DataFrame:
         return self.warehouse.read_load(FACT_LOG, self.load_id)
 
-    def near(self, rows: DataFrame, period: timedelta, reach: int = 0) -> DataFrame:
-        """The ``rows`` whose card has an arrival at most ``reach`` periods away from their own period."""
-        own_period = period_number("trans_date", period)
-        in_reach = F.explode(F.sequence(own_period - reach, own_period + reach))
-        touched = self.facts.select("card_num", in_reach.alias("touched_period")).distinct()
-        return skew_join(rows, touched, "card_num", "left_semi", own_period == F.col("touched_period"))
+    def near(self, rows: DataFrame, margin: timedelta = NO_TIME) -> DataFrame:
+        """The ``rows`` within ``margin`` of a touched stretch of their card.
+
+        A stretch is the clock hours from a card's first to its last arrival of one day.
+        """
+        stretches = (
+            self.facts.groupBy("card_num", "trans_day")
+            .agg(
+                (hour_start(F.min("trans_date")) - margin).alias("since"),
+                (hour_start(F.max("trans_date")) + (HOUR + margin - TICK)).alias("until"),
+            )
+            .selectExpr("card_num", "since", "until", "explode(sequence(date(since), date(until))) AS day")
+        )
+        inside = F.expr("date(trans_date) = day AND trans_date >= since AND trans_date <= until")
+        return skew_join(rows, stretches, "card_num", "left_semi", inside)
 
     def days_around(self, margin: timedelta) -> DataFrame:
-        """The logged transactions of all days that come within ``margin`` of an arrival."""
+        """The logged transactions of all days that come within ``margin`` of a touched stretch."""
         days = set()
-        for hour in self._hours:
-            start = BEGINNING + hour * HOUR
-            days.update(range((start - margin).toordinal(), (start + HOUR + margin).toordinal() + 1))
+        for start in self._hours:
+            days.update(range((start - margin).toordinal(), (start + HOUR + margin - TICK).toordinal() + 1))
         return self.warehouse.read(FACT_LOG).where(F.col("trans_day").isin([*map(date.fromordinal, sorted(days))]))
 
-    def with_neighbours(self, period: timedelta, reach: int = 0) -> DataFrame:
+    def with_neighbours(self, margin: timedelta = NO_TIME) -> DataFrame:
         """All logged transactions ``near`` the arrivals, the arrivals included."""
-        return self.near(self.days_around(period * (reach + 1)), period, reach)
+        return self.near(self.days_around(margin), margin)
 
     @cached_property
-    def _hours(self) -> list[int]:
-        return [row[0] for row in self.facts.select(period_number("trans_date", HOUR)).distinct().collect()]
+    def _hours(self) -> list[datetime]:
+        numbers = self.facts.select(period_number("trans_date", HOUR)).distinct()
+        return [BEGINNING + number * HOUR for (number,) in numbers.collect()]

@@ -9,18 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.operators.relational import batch_dates, union_all
-from cardwarden.runtime import default_settings
+from cardwarden.runtime import STATE_SETTINGS, default_settings
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import Table
 
-# Aggregation state that no watermark evicts belongs on disk, not on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 COMPACT_EVERY = 25
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.functions.clock import BEGINNING, TICK, moment
+from cardwarden.functions.clock import BEGINNING, DAY, TICK, moment, period_number
 from cardwarden.functions.measures import success_amount
 from cardwarden.operators.relational import skew_join
 from cardwarden.runtime import materialize
@@ -14,6 +17,9 @@ from cardwarden.terminals.snapshots import ATTRIBUTES
 
 IN_SERVICE = "in_service"
 
+_FEW_VERSIONS = 32
+_MOST_BUCKETED = 1000
+
 
 def terminal_timeline(history: DataFrame) -> DataFrame:
     """Cut all of time, per terminal, into disjoint periods with one ``state`` and at most one version in force.
@@ -30,9 +36,9 @@ def terminal_timeline(history: DataFrame) -> DataFrame:
     periods = turning_points.select(
         "terminal_id",
         "period_from",
-        F.lead("period_from").over(in_order).alias("period_until"),
+        F.coalesce(F.lead("period_from").over(in_order) - TICK, moment(datetime.max)).alias("period_to"),
         F.max(F.when(F.col("period_from") == F.col("effective_from"), started)).over(in_order).alias("latest"),
-    ).where(~F.col("period_until").eqNullSafe(F.col("period_from")))
+    ).where("period_from <= period_to")
 
     # Once the latest version has ended, only a version that outlasts a later one can be in force.
     # A sound history has none.
@@ -57,7 +63,7 @@ def terminal_timeline(history: DataFrame) -> DataFrame:
         .otherwise("ended")
     )
     return resolved.select(
-        F.col("terminal_id").alias("terminal"), "period_from", "period_until", state.alias("state"), "version.*"
+        F.col("terminal_id").alias("terminal"), "period_from", "period_to", state.alias("state"), "version.*"
     )
 
 
@@ -69,8 +75,32 @@ def with_terminal_version(facts: DataFrame, history: DataFrame) -> DataFrame:
     """
     timeline = materialize(terminal_timeline(history), "terminal_timeline")
     at = F.coalesce("trans_date", moment(BEGINNING))
-    during = (at >= F.col("period_from")) & (F.col("period_until").isNull() | (at < F.col("period_until")))
-    return skew_join(facts, timeline, "terminal", "left", during).drop("period_from", "period_until")
+    during = at.between(F.col("period_from"), F.col("period_to"))
+    if bucket := _day_buckets(history):
+        days = F.sequence(bucket(F.col("period_from")), bucket(F.col("period_to")))
+        timeline = timeline.withColumn("period_day", F.explode(days))
+        during &= bucket(at) == F.col("period_day")
+    return skew_join(facts, timeline, "terminal", "left", during).drop("period_from", "period_to", "period_day")
+
+
+def _day_buckets(history: DataFrame) -> Callable[[Column], Column] | None:
+    """A second join key for the terminals with the most versions, so that a fact meets only one day's periods.
+
+    For all other terminals the key is constant, and their few periods are not copied.
+    """
+    first, last = (period_number(pick("effective_from"), DAY) for pick in (F.min, F.max))
+    longest = (
+        history.groupBy("terminal_id")
+        .agg(F.count("*").alias("versions"), first.alias("first"), last.alias("last"))
+        .where(F.col("versions") > _FEW_VERSIONS)
+        .orderBy(F.desc("versions"))
+        .take(_MOST_BUCKETED)
+    )
+    if not longest:
+        return None
+    bucketed = F.col("terminal").isin([row.terminal_id for row in longest])
+    earliest, latest = F.lit(min(row.first for row in longest)), F.lit(max(row.last for row in longest))
+    return lambda time: F.when(bucketed, F.least(F.greatest(period_number(time, DAY), earliest), latest)).otherwise(0)
 
 
 def latest_cities(history: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def test_blacklist_cells_of_every_kind(spark):
 
 def test_a_listing_has_empty_hidden_and_deep_files(spark, tmp_path):
     files = {"top.txt": b"abc", "a/empty": b"", "a/.hidden": b"x", "b/c/d/deep": b"12"}
-    listing = list_files(spark, write_folder(tmp_path, files))
+    listing = list_files(spark, write_folder(tmp_path, files | {"a/.lost-task.unfinished": b"1"}))
     assert_same_rows(rows_of(listing), [(path, len(content)) for path, content in files.items()])
 
 

@@ -1,4 +1,5 @@
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -8,12 +9,13 @@ from cardwarden.plans.loading import CLOSE_ON_SIGHT_LOADER, HISTORY_LOADER
 from cardwarden.plans.sql import TERMINAL_HISTORY_AS_CODED, TERMINAL_HISTORY_REPLAY
 from cardwarden.runtime import materialize
 from cardwarden.sources.warehouse import Warehouse
-from cardwarden.tables import STAGED_TERMINALS, TERMINAL_HISTORY
+from cardwarden.tables import STAGED_TERMINALS, TERMINAL_HISTORY, TRANSACTIONS
 from cardwarden.terminals.close_on_sight import apply_snapshots_closing_on_sight
 from cardwarden.terminals.history import apply_snapshots, with_end_as_text
-from cardwarden.terminals.queries import changed_terminals
+from cardwarden.terminals.queries import changed_terminals, transactions_at_terminal_version
+from cardwarden.terminals.sql import TRANSACTIONS_AT_TERMINAL_VERSION
 from cardwarden.terminals.upkeep import history_faults, repaired_history
-from tests.support.builders import frame
+from tests.support.builders import NOON, fact, frame, write_bank
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 DATES = [date(2024, 3, day) for day in (1, 2, 3)]
@@ -89,6 +91,21 @@ def test_a_repaired_history_has_no_overlaps(spark, hostile_dir):
     assert history_faults(repaired_history(history)).where("fault = 'overlap'").isEmpty()
 
 
+def test_versions_are_found_in_a_long_tangled_history(spark, tmp_path):
+    chance = random.Random(2)
+    starts = [NOON + timedelta(hours=hours) for hours in chance.sample(range(2000), 300)]
+    history = [
+        (terminal, "POS", str(start), "", start, start + timedelta(hours=chance.choice([-1, 0, 2, 9, 90])))
+        for terminal, count in (("long", 300), ("short", 3))
+        for start in starts[:count]
+    ]
+    times = [None, *(60 * hours for hours in range(-100, 2200))]
+    facts = [fact(f"{terminal} {time}", time, terminal=terminal) for terminal in ("long", "short") for time in times]
+    data_dir = write_bank(tmp_path, {TERMINAL_HISTORY: history, TRANSACTIONS: facts})
+    found = transactions_at_terminal_version(spark, data_dir)
+    assert_matches_sql(found, connect(data_dir), TRANSACTIONS_AT_TERMINAL_VERSION)
+
+
 def test_changed_terminals_come_back_in_order(spark, hostile_dir, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = rows_of(changed_terminals(spark, hostile_dir))
