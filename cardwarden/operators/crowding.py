@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import HOUR, period_number
-from cardwarden.operators.relational import skew_join
+from cardwarden.operators.relational import skew_join, union_all
 
 CROWDED_SETTING = "spark.cardwarden.crowdedRowsPerHour"
 
@@ -43,11 +43,11 @@ class Crowd:
         return cls(key, [row[key] for row in worst])
 
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
-        """Pass every row through one of two steps that give the same columns."""
+        """Pass every row through one of two equivalent steps."""
         if not self.values:
             return ordinary(rows)
         is_crowded = F.col(self.key).isNotNull() & F.col(self.key).isin(list(self.values))
-        return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+        return union_all([ordinary(rows.where(~is_crowded)), crowded(rows.where(is_crowded))])
 
     def hand_back(self, rows: DataFrame, results: DataFrame, alike: Sequence[str]) -> DataFrame:
         """Give each row the result that agrees with it in the key and in ``alike``; rows without one drop out.

@@ -21,10 +21,11 @@ from cardwarden.rules.chains import (
     cell_totals,
     chains_and_candidates,
     chains_behind,
-    condensed,
+    number_anchors,
     screen,
 )
 from cardwarden.rules.cities import in_card_hours, terminal_cities
+from cardwarden.rules.crowded_chains import condensed
 from cardwarden.rules.findings import FINDING_KEY, Rulebook, as_report_rows, newest_first
 from cardwarden.rules.guessing import MIN_CHAIN_LEN, SPAN
 from cardwarden.rules.subjects import ANY_USE, CITY_HOP, GUESS, as_evidence, match_subjects
@@ -111,7 +112,7 @@ def _guesses(facts: DataFrame) -> DataFrame:
     )
     scope = (*CARD_BLOCK, "known_from", "known_until")
     return (
-        chains_and_candidates(cell_totals(revisions, SPAN, scope), scope)
+        chains_and_candidates(cell_totals(number_anchors(revisions, SPAN, scope), scope), scope)
         .withColumn("chains", chains_behind(SPAN, MIN_CHAIN_LEN, scope))
         .where(F.col("chains") > 0)
         .select("card_num", "trans_date", "candidate.trans_id", "known_from", "known_until")

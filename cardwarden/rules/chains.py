@@ -8,8 +8,10 @@ Pairing is quadratic on a busy card. Instead, the transactions are shuffled once
 everything else happens in windows within that partitioning:
 
 1. ``near_anchors`` and ``screen`` drop, in linear time, rows that provably cannot matter.
-2. ``cell_totals`` numbers the anchors by time. A follower then belongs to a range of anchors, which is a few
-   dyadic cells. Running totals by amount within each cell give every anchor its exact counts in O(n log n).
+2. ``number_anchors`` numbers the anchors by time, so that each follower belongs to a range of anchors.
+3. ``cell_totals`` cuts the ranges into dyadic cells. Running totals by amount within each cell give every anchor
+   its exact counts, in O(n log n) for all of them.
+4. ``chains_and_candidates`` adds those up per chain, and ``chains_behind`` finds the successes that are hits.
 """
 
 from __future__ import annotations
@@ -22,12 +24,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import TICK
 from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
-from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.dyadic import cells_covering, cells_holding
-from cardwarden.operators.relational import skew_join, top_per_group
 from cardwarden.operators.time_blocks import period_of_tick, split_into_blocks, total_between, up_to
 
-ATTEMPT_COLUMNS = ("trans_id", "card_num", "trans_date", "amt", "oper_result")
 CARD_BLOCK = ("card_num", "block")
 
 # The parts a transaction plays. Anchors sort before followers of the same amount, which are not smaller.
@@ -36,50 +35,6 @@ ANCHOR, FOLLOWER, CANDIDATE = 0, 1, 2
 _SLOTS_PER_SPAN = 3
 
 
-def deciding_attempts(facts: DataFrame, min_chain_len: int, apart: Sequence[str] = ()) -> DataFrame:
-    """Of each instant of a crowded card, the few transactions that decide which chains qualify.
-
-    Whether a chain is long enough shows in the smallest amounts and the largest rejections. Whether it is spoiled
-    shows in those, in the two smallest successes, and in the smallest amount that follows the smallest success.
-    The last success is kept as the candidate that ``stands_for`` all the instant's successes; all other rows stand
-    for none. With ``apart``, all this holds for any choice of values of those columns.
-    """
-    instant = ("card_num", "trans_date", *apart)
-    successes = facts.where(is_success()).groupBy(*instant).agg(
-        F.min_by("trans_id", F.expr("struct(amt IS NULL, amt, trans_id)")).alias("least_id"),
-        F.max("trans_id").alias("last_id"),
-        F.count("*").alias("successes"),
-    )
-    marks = successes.selectExpr("card_num", "trans_date AS marked_at", "least_id", "last_id", "successes")
-    is_last = F.col("trans_id") == F.col("last_id")
-    # A row takes part in the contests that give it a merit, and the lowest merits win.
-    contests = {
-        "smallest": F.col("amt"),
-        "largest rejection": F.when(is_reject(), -F.col("amt")),
-        "smallest success": F.when(is_success(), F.col("amt")),
-        "smallest after that": F.when(F.col("trans_id") > F.col("least_id"), F.col("amt")),
-        "last success": F.when(is_last, 0),
-    }
-    entries = (
-        skew_join(facts, marks, "card_num", "left", F.col("trans_date") == F.col("marked_at"))
-        .select("*", F.posexplode(F.array(*contests.values())).alias("contest", "merit"))
-        .where(F.col("merit").isNotNull())
-    )
-    order = [F.asc("merit"), F.asc("trans_id")]
-    winners = top_per_group(entries, [*instant, "least_id", "contest"], order, max(min_chain_len, 2), "place")
-    stands_for = F.max(F.when(is_last, F.col("successes")).otherwise(0))
-    return winners.groupBy(*facts.columns).agg(stands_for.alias("stands_for"))
-
-
-def condensed(facts: DataFrame, min_chain_len: int, apart: Sequence[str] = ()) -> DataFrame:
-    """``deciding_attempts`` for the crowded cards; each transaction of any other card stands for itself."""
-    return Crowd.among(facts, "card_num", "trans_date").route(
-        facts.select(*ATTEMPT_COLUMNS, *apart),
-        lambda rows: rows.withColumn("stands_for", F.lit(1)),
-        lambda rows: deciding_attempts(rows, min_chain_len, apart),
-    )
-
-
 def attempts_in_blocks(facts: DataFrame, span: timedelta, carry: Sequence[str] = ()) -> DataFrame:
     """Cut each card's transactions into blocks that see ``span`` past their end. An anchor counts in one block."""
     attempts = facts.where(has_card_and_time()).select(
@@ -89,7 +44,6 @@ def attempts_in_blocks(facts: DataFrame, span: timedelta, carry: Sequence[str] =
         split_into_blocks(attempts, "trans_date", 3 * span, look_ahead=span)
         .withColumn("is_anchor", F.col("is_home") & F.col("rejected") & F.col("amt").isNotNull())
         .drop("is_home", "rejected")
-        .repartition(*CARD_BLOCK)
     )
 
 
@@ -140,15 +94,11 @@ def screen(attempts: DataFrame, span: timedelta, min_chain_len: int, witness: Co
     return needed.withColumn("is_anchor", F.col("is_anchor") & ~chain_is_hopeless)
 
 
-def cell_totals(attempts: DataFrame, span: timedelta, scope: Sequence[str] = CARD_BLOCK) -> DataFrame:
-    """One row per transaction, ``role`` and ``cell``, with running totals over the cell's followers by amount.
-
-    On an anchor's rows, ``pairs``, ``successes`` and ``last`` describe its followers in that cell. On a
-    follower's rows, ``pairs`` is its rank in the cell. Successes that could be hits pass through as candidates.
-    """
+def number_anchors(attempts: DataFrame, span: timedelta, scope: Sequence[str] = CARD_BLOCK) -> DataFrame:
+    """Keep the rows in the span of some anchor: of those numbered from ``too_old`` up to, but without, ``so_far``."""
     by_time = Window.partitionBy(*scope).orderBy("tick")
     anchors = F.count_if("is_anchor")
-    numbered = attempts.withColumns(
+    return attempts.withColumns(
         {
             "too_old": anchors.over(up_to(by_time, -span - TICK)),
             "so_far": anchors.over(up_to(by_time)),
@@ -156,12 +106,20 @@ def cell_totals(attempts: DataFrame, span: timedelta, scope: Sequence[str] = CAR
         }
     ).where(F.col("too_old") < F.col("so_far"))
 
+
+def cell_totals(numbered: DataFrame, scope: Sequence[str] = CARD_BLOCK) -> DataFrame:
+    """One row per transaction, ``role`` and ``cell``, with running totals over the cell's followers by amount.
+
+    On an anchor's rows, ``pairs``, ``successes`` and ``last`` describe its followers in that cell. On a
+    follower's rows, ``pairs`` is its rank in the cell. Successes that could be hits pass through as candidates,
+    in negative cells of their own.
+    """
     role = F.col("role")
     follows = role == FOLLOWER
     cells = (
         F.when((role == ANCHOR) & F.col("is_anchor"), cells_holding(F.col("so_far") - 1, F.col("in_block")))
         .when(follows & F.col("amt").isNotNull(), cells_covering(F.col("too_old"), F.col("so_far")))
-        .when((role == CANDIDATE) & F.col("passed"), F.array(F.lit(-1)))
+        .when((role == CANDIDATE) & F.col("passed"), F.array(-1 - F.col("tick")))
     )
     smaller = Window.partitionBy(*scope, "cell").orderBy("amt", "role", "trans_id")
     smaller = smaller.rowsBetween(Window.unboundedPreceding, Window.currentRow)

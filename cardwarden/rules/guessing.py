@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
-from cardwarden.operators.crowding import Crowd
+from cardwarden.operators.crowding import Crowd, Step
 from cardwarden.operators.relational import union_all
 from cardwarden.operators.time_blocks import split_for_lag, up_to
 from cardwarden.rules.chains import (
     ANCHOR,
-    ATTEMPT_COLUMNS,
     CANDIDATE,
     CARD_BLOCK,
     FOLLOWER,
@@ -25,22 +24,36 @@ from cardwarden.rules.chains import (
     cell_totals,
     chains_and_candidates,
     chains_behind,
-    condensed,
-    deciding_attempts,
     near_anchors,
+    number_anchors,
     qualifies,
     screen,
 )
+from cardwarden.rules.crowded_chains import ATTEMPT_COLUMNS, condensed, deciding_attempts, number_by_instant
 from cardwarden.runtime import materialize
 
 SPAN = timedelta(minutes=20)
 MIN_CHAIN_LEN = 3
 
 
+def _pair_cells(facts: DataFrame, span: timedelta, prune: Step) -> DataFrame:
+    """``cell_totals`` of all anchors and followers, after ``prune`` has thinned out the ordinary cards."""
+    cells = Crowd.among(facts, "card_num", "trans_date").route(
+        attempts_in_blocks(facts, span, ["oper_result"]),
+        lambda attempts: cell_totals(number_anchors(prune(attempts), span)),
+        lambda attempts: cell_totals(number_by_instant(attempts, span)),
+    )
+    return cells.where(F.col("role") != CANDIDATE)
+
+
+def _screened_cells(attempts: DataFrame, span: timedelta, min_chain_len: int) -> DataFrame:
+    return cell_totals(number_anchors(screen(attempts, span, min_chain_len), span))
+
+
 def chain_summaries(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = MIN_CHAIN_LEN) -> DataFrame:
     """One row per chain, spoiled or not, with its exact counts."""
-    cells = cell_totals(near_anchors(attempts_in_blocks(facts, span), span), span)
-    return chains_and_candidates(cells.where(F.col("role") != CANDIDATE)).select(
+    cells = _pair_cells(facts, span, lambda attempts: near_anchors(attempts, span))
+    return chains_and_candidates(cells).select(
         "card_num",
         F.col("trans_date").alias("start_time"),
         "anchors",
@@ -76,7 +89,7 @@ def guessing_hits(
 
 
 def _hits(facts: DataFrame, span: timedelta, min_chain_len: int, carry: Sequence[str]) -> DataFrame:
-    cells = cell_totals(screen(attempts_in_blocks(facts, span, carry), span, min_chain_len), span)
+    cells = _screened_cells(attempts_in_blocks(facts, span, carry), span, min_chain_len)
     newest_first = Window.partitionBy(*CARD_BLOCK).orderBy(F.desc("tick"))
     first_start = F.min(F.when(qualifies(min_chain_len), F.col("trans_date"))).over(up_to(newest_first, span))
     per_block = (
@@ -98,8 +111,7 @@ def chain_steps(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = M
     An anchor's followers in a cell are those ranked 1 to ``pairs`` there. Joining on the rank produces exactly
     the rows of the result, and no pair that would be thrown away.
     """
-    attempts = screen(attempts_in_blocks(facts, span, ["oper_result"]), span, min_chain_len)
-    cells = materialize(cell_totals(attempts, span).where(F.col("role") != CANDIDATE), "chain_cells")
+    cells = materialize(_pair_cells(facts, span, lambda attempts: screen(attempts, span, min_chain_len)), "chain_cells")
     chains = chains_and_candidates(cells).where(qualifies(min_chain_len)).select(*CARD_BLOCK, "tick", "chain_len")
     anchors = (
         cells.where((F.col("role") == ANCHOR) & (F.col("pairs") > 0))
@@ -136,12 +148,13 @@ def threshold_sweep(
     """Count chains, hits and cards under every setting. All settings share one shuffle of the transactions."""
     longest = timedelta(minutes=max(span_minutes))
     attempts = attempts_in_blocks(condensed(facts, max(min_chain_lens)), longest, ["stands_for"])
+    attempts = attempts.repartition(*CARD_BLOCK)
     each_length = F.explode(F.lit(list(min_chain_lens)))
     min_chain_len = F.col("min_chain_len")
 
     def findings(minutes: int) -> DataFrame:
         span = timedelta(minutes=minutes)
-        cells = cell_totals(screen(attempts, span, min(min_chain_lens)), span)
+        cells = _screened_cells(attempts, span, min(min_chain_lens))
         rows = chains_and_candidates(cells, carry=["stands_for"]).withColumn("min_chain_len", each_length)
         return rows.select(
             F.lit(minutes).alias("span_minutes"),

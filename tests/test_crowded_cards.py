@@ -14,7 +14,7 @@ from cardwarden.operators.crowding import CROWDED_SETTING, Crowd
 from cardwarden.plans.sql import FRAUD_REPORT_BACKFILL
 from cardwarden.registry import all_queries
 from cardwarden.rules import sql as rules_sql
-from cardwarden.rules.chains import condensed
+from cardwarden.rules.crowded_chains import condensed
 from tests.support.builders import fact, write_bank
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
@@ -52,6 +52,8 @@ def bursts_dir(tmp_path_factory):
     ("name", "sql"),
     [
         ("guessing_transactions", rules_sql.GUESSING_TRANSACTIONS),
+        ("reject_chains", rules_sql.REJECT_CHAINS),
+        ("guessing_chain_steps", rules_sql.GUESSING_CHAIN_STEPS),
         ("guessing_threshold_sweep", rules_sql.GUESSING_THRESHOLD_SWEEP),
         ("guessing_falling_amounts", rules_sql.GUESSING_FALLING_AMOUNTS),
         ("fraud_hit_transactions", rules_sql.FRAUD_HIT_TRANSACTIONS),
