@@ -27,16 +27,22 @@ def blacklisted_uses(facts: DataFrame, owners: DataFrame, staged_blacklist: Data
     return hits.select("trans_id", "passport", "trans_date", "card_num", "amt", "oper_result", "listed_since")
 
 
+def document_ends(owners: DataFrame) -> DataFrame:
+    """Per card, owner's passport and kind of ``document``: the time ``hit_from`` at which the first such runs out."""
+    document = F.when(F.col("event_type") == EXPIRED_PASSPORT, "passport").otherwise("account")
+    subjects = per_passport(rule_subjects(owners, rules=EXPIRY_RULES))
+    return subjects.select("card_num", "passport", document.alias("document"), "hit_from")
+
+
+def uses_after(facts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each transaction once per row of ``document_ends`` that it comes too late for."""
+    return skew_join(facts, ends, "card_num", condition=F.col("trans_date") >= F.col("hit_from"))
+
+
 def expired_uses(facts: DataFrame, owners: DataFrame) -> DataFrame:
     """One row per transaction, owner's passport and kind of document that had expired at the time."""
-    subjects = per_passport(rule_subjects(owners, rules=EXPIRY_RULES)).withColumns(
-        {
-            "document": F.when(F.col("event_type") == EXPIRED_PASSPORT, "passport").otherwise("account"),
-            "valid_to": F.to_date("hit_from"),
-        }
-    )
+    hits = uses_after(facts, document_ends(owners)).withColumn("valid_to", F.to_date("hit_from"))
     days_overdue = F.datediff(F.to_date("trans_date"), "valid_to").alias("days_overdue")
-    hits = match_subjects(as_evidence(facts, ANY_USE), subjects)
     return hits.select("trans_id", "passport", "document", "trans_date", "card_num", "valid_to", days_overdue)
 
 

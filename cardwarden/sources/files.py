@@ -26,8 +26,12 @@ cloudpickle.register_pickle_by_value(file_tasks)
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Spread files over all cores. Handling one costs far more than its row's size tells adaptive execution."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    """Spread files over all cores, unless they come from a table that has enough parts to occupy them.
+
+    Handling a file costs far more than the size of its row tells adaptive execution.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if len(files.inputFiles()) >= cores else files.repartition(cores, "file_path")
 
 
 def flat_map_files(files: DataFrame, action: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
@@ -98,7 +102,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
             shared.write(path, (line + b"\n" for _, line in rows))
             yield pa.record_batch({"file_path": [path]})
 
-    ordered = spread(lines).sortWithinPartitions("file_path", "line_no")
+    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
     _execute(ordered.select("file_path", F.col("line").cast("binary")).mapInArrow(write, "file_path string"))
 
 

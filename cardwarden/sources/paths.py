@@ -9,7 +9,8 @@ class Folder:
     """A folder on any file system that Spark is configured for. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._make_path(path)
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
@@ -33,7 +34,10 @@ class Folder:
     def children(self) -> list[str]:
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Joined in the JVM, because fetching the entries one by one costs several calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{joined}".split(f",{self.qualified}/")[1:])
 
     def rename_child(self, old: str, new: str) -> None:
         """Rename an entry, refusing to touch one that already has the new name."""

@@ -26,7 +26,8 @@ WITHDRAWN = "withdrawn"
 ONLY_LOAD = "all"
 
 _LOAD_PREFIX = "load_id="
-_COMPACTED = ".compacted"
+# A load named <last>.since.<first> takes the place of all loads from <first> to <last>.
+_SINCE = ".since."
 _OPENING_TABLES = {table.name for table in BANK_TABLES}
 
 
@@ -82,11 +83,11 @@ class Warehouse:
 
     def read(self, table: Table, before: str | None = None) -> DataFrame:
         """The table's rows now, or as they were before the load ``before``."""
-        loads = [load for load in self.loads(table) if before is None or load < before]
-        whole = [load for load in loads if table.mode is Mode.REPLACE or load.endswith(_COMPACTED)]
-        live = [load for load in loads if not whole or load >= whole[-1]]
+        live = _in_effect([load for load in self.loads(table) if before is None or load < before])
+        if table.mode is Mode.REPLACE and live:
+            return self._scan(table, live[-1:])
         parts = [self._scan(table, live)] if live else []
-        if self.opening and not whole and table.name in _OPENING_TABLES:
+        if self.opening and table.name in _OPENING_TABLES:
             parts.append(table.read(self.spark, self.opening))
         return union_all(parts) if parts else table.empty(self.spark)
 
@@ -106,18 +107,27 @@ class Warehouse:
         self.create(table)
         return self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(self._path(table))
 
-    def compact(self, table: Table) -> None:
-        """Store an upserted table's present rows as one load, so that readers can skip all earlier ones."""
-        loads = self.loads(table)
-        if table.mode is Mode.UPSERT and len(loads) > 1 and not loads[-1].endswith(_COMPACTED):
-            self.publish(table, loads[-1] + _COMPACTED, self.read(table))
+    def compact(self, table: Table, since: str = "") -> None:
+        """Merge the loads from ``since`` on into one, so that readers open fewer files.
+
+        An upserted table is always merged whole, which sheds its old and withdrawn rows. A stream that follows the
+        table would receive the merged rows again.
+        """
+        loads = [load for load in _in_effect(self.loads(table)) if table.mode is Mode.UPSERT or load >= since]
+        if table.mode is not Mode.REPLACE and len(loads) > 1:
+            merged_id = loads[-1].partition(_SINCE)[0] + _SINCE + loads[0].rpartition(_SINCE)[2]
+            self.publish(table, merged_id, self._scan(table, loads))
 
     def _write(self, table: Table, rows: DataFrame, folder_name: str) -> None:
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in table.schema]
         if table.mode is Mode.UPSERT:
             columns.append(f"{WITHDRAWN if WITHDRAWN in rows.columns else 'false'} IS TRUE AS {WITHDRAWN}")
         stored = rows.selectExpr(*columns)
-        (stored.hint("rebalance") if table.sparse else stored).write.parquet(f"{self._path(table)}/{folder_name}")
+        if table.sparse:
+            stored = stored.hint("rebalance")
+        if table.sorted_by:
+            stored = stored.sortWithinPartitions(table.sorted_by)
+        stored.write.parquet(f"{self._path(table)}/{folder_name}")
 
     def _scan(self, table: Table, loads: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{_stored_ddl(table)}, load_id string").option("basePath", self._path(table))
@@ -137,5 +147,14 @@ class Warehouse:
         return Folder(self.spark, self._path(table))
 
 
+def _in_effect(loads: list[str]) -> list[str]:
+    """Of loads in ascending order, those that no merged load has taken the place of."""
+    live: list[str] = []
+    for load in reversed(loads):
+        if not live or load < live[-1].rpartition(_SINCE)[2]:
+            live.append(load)
+    return live[::-1]
+
+
 def _stored_ddl(table: Table) -> str:
     return f"{table.ddl}, {WITHDRAWN} boolean" if table.mode is Mode.UPSERT else table.ddl

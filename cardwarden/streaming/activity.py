@@ -22,6 +22,7 @@ CARD_SESSIONS = Table(
     "success_amount decimal(28,2), last_day date",
     Mode.UPSERT,
     ("card_num", "session_start", "last_day"),
+    sorted_by="last_day",
 )
 REJECT_BURSTS = Table(
     "reject_bursts",
@@ -56,7 +57,7 @@ def card_sessions(facts: DataFrame, warehouse: Warehouse, gap: timedelta = timed
         stored = skew_join(recent, uses.select("card_num").distinct(), "card_num", "left_semi")
         warehouse.publish(CARD_SESSIONS, load_id, _session_changes(stored, fragments, gap))
 
-    return each_batch(facts, warehouse, [CARD_SESSIONS], update)
+    return each_batch(facts, warehouse, CARD_SESSIONS.name, update, compact=[CARD_SESSIONS])
 
 
 def _session_changes(stored: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
@@ -118,4 +119,4 @@ def reject_bursts(facts: DataFrame, warehouse: Warehouse, min_rejects: int = 3)
             changed.write.format("noop").mode("append").save()
         warehouse.publish(REJECT_BURSTS, load_id, changed)
 
-    return each_batch(periods, warehouse, [REJECT_BURSTS], update).outputMode("update")
+    return each_batch(periods, warehouse, REJECT_BURSTS.name, update, compact=[REJECT_BURSTS]).outputMode("update")

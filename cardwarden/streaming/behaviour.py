@@ -16,7 +16,7 @@ from cardwarden.rules.findings import FINDING_KEY, Rulebook, newest_first, newes
 from cardwarden.rules.guessing import SPAN, guessing_hits
 from cardwarden.rules.subjects import ANY_USE, CITY_HOP, GUESS, as_evidence, match_subjects
 from cardwarden.sources.warehouse import WITHDRAWN, Warehouse
-from cardwarden.streaming.fact_log import Arrivals
+from cardwarden.streaming.fact_log import FACT_LOG, Arrivals
 from cardwarden.streaming.micro_batches import each_batch
 from cardwarden.tables import Mode, Table
 
@@ -53,7 +53,7 @@ def multi_city_alerts(facts: DataFrame, warehouse: Warehouse, history: DataFrame
         touched_hours = Arrivals.record(warehouse, batch, load_id).with_neighbours()
         warehouse.publish(CITY_ALERTS, load_id, flagged_hours(touched_hours, history))
 
-    return each_batch(facts, warehouse, [CITY_ALERTS], update)
+    return each_batch(facts, warehouse, CITY_ALERTS.name, update, compact=[CITY_ALERTS, FACT_LOG])
 
 
 def guessing_alerts(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -62,7 +62,7 @@ def guessing_alerts(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def update(batch: DataFrame, load_id: str) -> None:
         _revise_guessing_alerts(Arrivals.record(warehouse, batch, load_id))
 
-    return each_batch(facts, warehouse, [GUESSING_ALERTS], update)
+    return each_batch(facts, warehouse, GUESSING_ALERTS.name, update, compact=[GUESSING_ALERTS, FACT_LOG])
 
 
 def _revise_guessing_alerts(arrivals: Arrivals) -> None:
@@ -104,4 +104,4 @@ def live_report(facts: DataFrame, warehouse: Warehouse, rulebook: Rulebook) -> D
         changes = first_per_group(contenders, FINDING_KEY, order).where(F.col("stored").isNull() | F.col(WITHDRAWN))
         warehouse.publish(LIVE_REPORT, load_id, changes)
 
-    return each_batch(facts, warehouse, [LIVE_REPORT, GUESSING_ALERTS], update)
+    return each_batch(facts, warehouse, LIVE_REPORT.name, update, compact=[LIVE_REPORT, GUESSING_ALERTS, FACT_LOG])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.functions.clock import midnight
 from cardwarden.operators.relational import skew_join, union_all, union_labelled
-from cardwarden.rules.documents import expired_uses
+from cardwarden.rules.documents import document_ends, uses_after
 from cardwarden.rules.owners import card_passports
 from cardwarden.rules.subjects import listed_passports
 from cardwarden.sources.warehouse import Warehouse
@@ -16,10 +16,8 @@ from cardwarden.streaming.fact_log import FACT_LOG, Arrivals
 from cardwarden.streaming.micro_batches import each_batch
 from cardwarden.tables import Mode, Table
 
-OWNERS = Table(
-    "card_owners",
-    "card_num string, account_valid_to date, passport string, passport_valid_to date, fio string, phone string",
-)
+CARD_PASSPORTS = Table("card_passports", "card_num string, passport string")
+DOCUMENT_ENDS = Table("document_ends", "card_num string, passport string, document string, hit_from timestamp_ntz")
 EXPIRY_ALERTS = Table(
     "expiry_alerts",
     "passport string, document string, hits bigint, first_hit timestamp_ntz, last_hit timestamp_ntz",
@@ -37,11 +35,11 @@ BLACKLIST_MATCHES = Table(
 
 def expiry_alerts(facts: DataFrame, warehouse: Warehouse, owners: DataFrame) -> DataStreamWriter:
     """Keep ``EXPIRY_ALERTS``: per passport and kind of document, how often and when it was used after it ran out."""
-    owners = warehouse.keep(OWNERS, owners)
+    ends = warehouse.keep(DOCUMENT_ENDS, document_ends(owners))
     totals = (F.sum("hits").alias("hits"), F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit"))
 
     def update(batch: DataFrame, load_id: str) -> None:
-        fresh = expired_uses(batch, owners).selectExpr(
+        fresh = uses_after(batch, ends).selectExpr(
             *EXPIRY_ALERTS.key, "1L AS hits", "trans_date AS first_hit", "trans_date AS last_hit", "true AS fresh"
         )
         merged = (
@@ -51,14 +49,14 @@ def expiry_alerts(facts: DataFrame, warehouse: Warehouse, owners: DataFrame) ->
         )
         warehouse.publish(EXPIRY_ALERTS, load_id, merged.where("changed"))
 
-    return each_batch(facts, warehouse, [EXPIRY_ALERTS], update)
+    return each_batch(facts, warehouse, EXPIRY_ALERTS.name, update, compact=[EXPIRY_ALERTS])
 
 
 def blacklist_matches(
     facts: DataFrame, entries: DataFrame, warehouse: Warehouse, owners: DataFrame
 ) -> DataStreamWriter:
     """Keep ``BLACKLIST_MATCHES`` from two streams, whichever of a transaction and its entry arrives first."""
-    passports = card_passports(warehouse.keep(OWNERS, owners))
+    passports = warehouse.keep(CARD_PASSPORTS, card_passports(owners))
 
     def matches(uses: DataFrame, listed: DataFrame) -> DataFrame:
         since_listed = F.col("trans_date") >= midnight("listed_since")
@@ -78,4 +76,5 @@ def blacklist_matches(
         warehouse.publish(BLACKLIST_MATCHES, load_id, union_all(found))
 
     both = union_labelled("feed", {"facts": facts, "entries": entries})
-    return each_batch(both, warehouse, [BLACKLIST_MATCHES, LISTED_PASSPORTS], update)
+    kept = [BLACKLIST_MATCHES, LISTED_PASSPORTS, FACT_LOG]
+    return each_batch(both, warehouse, BLACKLIST_MATCHES.name, update, compact=kept)

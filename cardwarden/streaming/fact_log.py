@@ -24,6 +24,7 @@ FACT_LOG = Table(
     "fact_log",
     "trans_id string, trans_date timestamp_ntz, card_num string, amt decimal(18,2), oper_result string, "
     "terminal string, trans_day date",
+    sorted_by="trans_day",
 )
 
 
@@ -37,7 +38,7 @@ class Arrivals:
     @classmethod
     def record(cls, warehouse: Warehouse, facts: DataFrame, load_id: str) -> Arrivals:
         dated = facts.where(has_card_and_time()).withColumn("trans_day", F.to_date("trans_date"))
-        warehouse.publish(FACT_LOG, load_id, dated.sortWithinPartitions("trans_day"))
+        warehouse.publish(FACT_LOG, load_id, dated)
         return cls(warehouse, load_id)
 
     @cached_property

@@ -48,7 +48,7 @@ def watch_inbox(
                 consumed = spark.range(1, numPartitions=1).select(F.explode(F.lit(paths)).alias("file_path"))
                 archive_files(feed_files(consumed), inbox, archive)
 
-    return each_batch(arrivals, warehouse, [TRACED_STAGING], stage)
+    return each_batch(arrivals, warehouse, "inbox", stage)
 
 
 def load_continuously(staged: DataFrame, warehouse: Warehouse, loader: Loader) -> DataStreamWriter:
@@ -57,4 +57,4 @@ def load_continuously(staged: DataFrame, warehouse: Warehouse, loader: Loader) -
     def load(rows: DataFrame, load_id: str) -> None:
         loader.load(warehouse, rows, load_id)
 
-    return each_batch(staged, warehouse, [loader.target], load)
+    return each_batch(staged, warehouse, loader.target.name, load)

@@ -17,22 +17,35 @@ COMPACT_EVERY = 25
 
 
 def each_batch(
-    stream: DataFrame, warehouse: Warehouse, tables: Sequence[Table], apply: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, str], None],
+    compact: Sequence[Table] = (),
 ) -> DataStreamWriter:
-    """Call ``apply(rows, load_id)`` per micro-batch, and compact the ``tables`` it upserts from time to time.
+    """Call ``apply(rows, load_id)`` per micro-batch, with the checkpoint kept in the warehouse under ``name``.
 
     After a failure Spark repeats a micro-batch with the same number and rows. Loads are named after that number,
     so what was published stays as it is and only the rest is written.
+
+    The tables in ``compact`` have their loads merged in tiers, like the digits of a counter. Both the loads that
+    a reader opens and the times that a row of a log is rewritten then grow only logarithmically.
     """
 
     def handle(rows: DataFrame, batch_no: int) -> None:
-        apply(rows, f"{batch_no:012}")
-        if (batch_no + 1) % COMPACT_EVERY == 0:
-            for table in tables:
-                warehouse.compact(table)
+        apply(rows, _load_id(batch_no))
+        done, tier = batch_no + 1, 1
+        while done % (tier * COMPACT_EVERY) == 0:
+            tier *= COMPACT_EVERY
+        if tier > 1:
+            for table in compact:
+                warehouse.compact(table, since=_load_id(done - tier))
+
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+
 
-    checkpoint = f"{warehouse.root}/checkpoints/{tables[0].name}"
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+def _load_id(batch_no: int) -> str:
+    return f"{batch_no:012}"
 
 
 def drain(warehouse: Warehouse, job: DataStreamWriter) -> None:

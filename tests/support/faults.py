@@ -18,3 +18,15 @@ def fail_before_revealing(monkeypatch, table):
         raise Outage(table.name)
 
     monkeypatch.setattr(Folder, "rename_child", interrupt)
+
+
+def fail_after(monkeypatch, owner, name):
+    """Fail once, straight after the next call of the function has done its work."""
+    function = getattr(owner, name)
+
+    def interrupt(*arguments):
+        function(*arguments)
+        monkeypatch.setattr(owner, name, function)
+        raise Outage(name)
+
+    monkeypatch.setattr(owner, name, interrupt)

@@ -55,6 +55,16 @@ def test_upserts_withdrawals_and_compaction(spark, warehouse):
     assert not any("load_id=008" in path for path in warehouse.read(KEYED).inputFiles())
 
 
+def test_merged_loads_of_an_appended_table_hold_each_row_once(spark, warehouse):
+    for number, since in enumerate([None, "0", None, "2", None, "0", None]):
+        warehouse.publish(LOG, str(number), frame(spark, LOG, [("a", number)]))
+        for _ in range(2 if since else 0):
+            warehouse.compact(LOG, since)
+        assert_same_rows(rows_of(warehouse.read(LOG)), [("a", n) for n in range(number + 1)])
+    assert {path.split("/")[-2] for path in warehouse.read(LOG).inputFiles()} == {"load_id=5.since.0", "load_id=6"}
+    assert warehouse.read(LOG, before="5").count() == 5
+
+
 def test_loading_the_same_rows_again_adds_nothing_and_leaves_the_opening_data_alone(spark, tmp_path, hostile_dir):
     opening = read_folder(hostile_dir)
     warehouse = Warehouse(spark, str(tmp_path), hostile_dir)

@@ -15,7 +15,7 @@ from cardwarden.streaming.micro_batches import drain, replay
 from cardwarden.terminals.history import with_end_as_text
 from tests.support.builders import NOON, attempts, fact, frame, read_folder, transaction_file, write_bank, write_folder
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.support.faults import fail_before_revealing
+from tests.support.faults import fail_after, fail_before_revealing
 
 
 @pytest.fixture
@@ -78,13 +78,9 @@ def test_aggregation_state_survives_a_repeated_micro_batch(warehouse, landing, m
     def run():
         drain(warehouse, activity.reject_bursts(landing.follow(tables.TRANSACTIONS), warehouse))
 
-    def stop(*_):
-        raise OSError("stopped after publishing")
-
     deliver(landing, [fact(str(n), n, result="REJECT") for n in range(3)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(micro_batches, "COMPACT_EVERY", 1)
-        patch.setattr(Warehouse, "compact", stop)
+    fail_after(monkeypatch, Warehouse, "publish")
+    with pytest.raises(StreamingQueryException):
         run()
     deliver(landing, [fact("late", -1)])
     run()
@@ -102,8 +98,8 @@ def test_watched_files_are_staged_once_and_archived(warehouse, tmp_path, monkeyp
         drain(warehouse, intake.watch_inbox(warehouse, inbox, archive))
 
     write_folder(inbox, {f"{n}/transactions_29022024.txt": transaction_file([f"{n};;;;;;"]) for n in (2, 3)})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(micro_batches, "COMPACT_EVERY", 0)
+    fail_after(monkeypatch, intake, "archive_files")
+    with pytest.raises(StreamingQueryException):
         drain(warehouse, intake.watch_inbox(warehouse, inbox, archive))
     drain(warehouse, intake.watch_inbox(warehouse, inbox, archive, files_per_batch=1))
 
@@ -131,7 +127,7 @@ def test_watched_files_are_staged_once_and_archived(warehouse, tmp_path, monkeyp
 def test_one_delivery_per_batch_gives_the_same_result(
     spark, warehouse, hostile_dir, monkeypatch, source, job, fixed, target, expected
 ):
-    monkeypatch.setattr(micro_batches, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(micro_batches, "COMPACT_EVERY", 2)
     sources = {source: source.read(spark, hostile_dir)}
     replay(warehouse, sources, lambda rows: job(rows, warehouse, *fixed), deliveries=9)
     stored = warehouse.read(target).drop("last_day")
@@ -146,5 +142,5 @@ def test_joins_on_a_micro_batch_run_adaptively(warehouse, landing):
         adaptive.append("AdaptiveSparkPlan" in rows.groupBy("card_num").count()._jdf.queryExecution().toString())
 
     deliver(landing, [fact("1", 0)])
-    drain(warehouse, micro_batches.each_batch(landing.follow(tables.TRANSACTIONS), warehouse, [tables.CARDS], note))
+    drain(warehouse, micro_batches.each_batch(landing.follow(tables.TRANSACTIONS), warehouse, "probe", note))
     assert adaptive == [True]
