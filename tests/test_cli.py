@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from cardwarden.cli import main
@@ -6,10 +8,12 @@ from cardwarden.terminals.sql import CURRENT_TERMINALS
 from tests.support.compare import assert_matches_sql, connect
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
+def test_every_query_is_listed_and_documented_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.strip().split(": ", 1) for line in capsys.readouterr().out.splitlines() if ": " in line)
     assert list(listed) == list(all_queries()) and all(listed.values())
+    documented = (Path(__file__).parent.parent / "docs/queries.md").read_text()
+    assert [name for name, purpose in listed.items() if f"| `{name}` | {purpose} |" not in documented] == []
 
 
 def test_a_query_writes_its_result(spark, hostile_dir, tmp_path):

@@ -112,6 +112,7 @@ def test_a_backfill_reports_what_each_run_knew(spark, tmp_path):
 
     facts = [
         *delivered(attempts("spoiled later", "R100@0 R90@2 R80@4 S70@6 S10@1"), 10, 10, 10, 10, 11),
+        *delivered(attempts("extended later", "R100@0 R90@2 R80@4 S70@7 T10@15"), 10, 10, 10, 10, 11),
         *delivered(attempts("completed later", "R100@0 R90@2 R80@4 S70@6"), 11, 10, 10, 10),
         *delivered(attempts("never", "R100@0 R90@2 R80@4 S70@6 S10@1"), 10, 10, 14, 11, 11),
         fact("m", at(10), "moves on the 12th", terminal="moved"),
@@ -121,6 +122,7 @@ def test_a_backfill_reports_what_each_run_knew(spark, tmp_path):
         [(row[1], row[4], row[5].day) for row in rows],
         [
             ("spoiled later", AMOUNT_GUESSING, 10),
+            ("extended later", AMOUNT_GUESSING, 10),
             ("completed later", AMOUNT_GUESSING, 11),
             ("moves on the 12th", MULTI_CITY, 14),
         ],

@@ -61,6 +61,14 @@ def test_spoiled_chains_make_the_report_fall_back_and_withdraw(spark, warehouse,
     assert warehouse.read(behaviour.GUESSING_ALERTS).isEmpty()
 
 
+def test_an_arrival_nearby_leaves_alerts_alone_whose_chains_reach_further_away(warehouse, landing):
+    before, after = "R100@35 R90@37 R80@39 S70@41", "R100@130 R90@132 R80@134 S70@139 T10@145"
+    for rows in (attempts("one", f"{before} {after}"), [fact("between", 90, "one")]):
+        deliver(landing, rows)
+        drain(warehouse, behaviour.guessing_alerts(landing.follow(tables.TRANSACTIONS), warehouse))
+        assert [row[2] for row in rows_of(warehouse.read(behaviour.GUESSING_ALERTS))] == [minutes(41)]
+
+
 def test_a_backdated_entry_flags_old_transactions_and_redates_old_matches(spark, warehouse, landing, one_client):
     def matches():
         streams = map(landing.follow, (tables.TRANSACTIONS, tables.STAGED_BLACKLIST))
