@@ -7,9 +7,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 
-from pyspark.sql import functions as F
-
-from cardwarden.functions.clock import moment
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import Table
 
@@ -53,7 +50,6 @@ class Attempt:
     def _record(self, name: str, started: datetime, error: str | None) -> None:
         ended, status = self._now(), "failed" if error else "success"
         _log.info("%s, attempt %d, %s: %s after %s", self._batch_date, self.number, name, status, ended - started)
-        labels = map(F.lit, (self._batch_date, self.number, self._steps_begun, name, status))
-        one_row = self._warehouse.spark.range(1, numPartitions=1)
-        row = one_row.select(*labels, moment(started), moment(ended), F.lit(error)).toDF(*AUDIT_LOG.columns)
-        self._warehouse.publish(AUDIT_LOG, f"{self._batch_date}_{self.number:04}_{self._steps_begun}", row)
+        values = (self._batch_date, self.number, self._steps_begun, name, status, started, ended, error)
+        load_id = f"{self._batch_date}_{self.number:04}_{self._steps_begun}"
+        self._warehouse.publish_record(AUDIT_LOG, load_id, dict(zip(AUDIT_LOG.columns, values)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +41,10 @@ class Folder:
         joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return sorted(f",{joined}".split(f",{self.qualified}/")[1:])
 
+    def add_file(self, name: str, content: bytes) -> None:
+        with closing(self._system.create(self._make_path(self._path, name), False)) as stream:
+            stream.write(content)
+
     def rename_child(self, old: str, new: str) -> None:
         """Rename an entry, refusing to touch one that already has the new name."""
         source, target = self._make_path(self._path, old), self._make_path(self._path, new)

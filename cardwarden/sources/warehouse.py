@@ -9,12 +9,16 @@ The file system must rename folders atomically, and a table must have one writer
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardwarden.operators.relational import first_per_group, union_all
 from cardwarden.runtime import run_together, unique_name, work_folder
@@ -76,6 +80,14 @@ class Warehouse:
         for table in tables:
             self._folder(table).rename_child(pending, _LOAD_PREFIX + load_id)
 
+    def publish_record(self, table: Table, load_id: str, record: Mapping[str, object]) -> None:
+        """Store one row as a load without a Spark job, so that it is stored even when no executor is left."""
+        content = io.BytesIO()
+        parquet.write_table(pa.Table.from_pylist([record], to_arrow_schema(table.schema)), content)
+        pending = unique_name("_pending")
+        self._folder(table).add_file(f"{pending}/record.parquet", content.getvalue())
+        self._folder(table).rename_child(pending, _LOAD_PREFIX + load_id)
+
     def keep(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table's only load and read them back. Later calls get what the first one stored."""
         self.publish(table, ONLY_LOAD, rows)
