@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     # Hot join keys are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Branch files are small, so a task takes more of them than by default.
+    "spark.sql.files.openCostInBytes": "1m",
     # The same large plans run for every date and micro-batch, so their compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
