@@ -34,7 +34,10 @@ class Crowd:
 
     @classmethod
     def among(cls, rows: DataFrame, key: str, time: str) -> Crowd:
-        """Estimate, from a thin probe of the two columns, which keys exceed the session's limit in some hour."""
+        """Estimate, from a thin probe of the two columns, which keys exceed the session's limit in some hour.
+
+        The list is bounded to the worst keys. Any key that it lacks takes the ordinary route, which is just as exact.
+        """
         limit = int(rows.sparkSession.conf.get(CROWDED_SETTING, str(_DEFAULT_ROWS_PER_HOUR)))
         probed = min(_ROWS_TO_PROBE, limit)
         probe = rows.select(key, time).dropna().sample(probed / limit, seed=0)

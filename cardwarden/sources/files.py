@@ -91,7 +91,8 @@ def write_files(files: DataFrame, folder: str) -> None:
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write one UTF-8 file per ``file_path``, with its ``line`` values in the order of ``line_no``.
 
-    A named file can have only one writer. Spark sorts the lines, spilling if it must, and the task streams them out.
+    A null line writes nothing, but makes sure that its file exists. A named file can have only one writer: Spark
+    sorts the lines, spilling if it must, and the task streams them out.
     """
     target = Folder(lines.sparkSession, folder)
     target.create()
@@ -99,7 +100,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, rows in groupby(rows_in(batches), key=itemgetter(0)):
-            shared.write(path, (line + b"\n" for _, line in rows))
+            shared.write(path, (line + b"\n" for _, line in rows if line is not None))
             yield pa.record_batch({"file_path": [path]})
 
     ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")

@@ -14,7 +14,7 @@ from cardwarden.operators.relational import batch_dates
 from cardwarden.runtime import materialize, work_folder
 from cardwarden.sources import catalog, inbox, transaction_files, workbooks
 from cardwarden.sources.database import Database
-from cardwarden.sources.files import list_files, spread, with_checksums, write_lines
+from cardwarden.sources.files import list_files, spread, with_checksums
 from cardwarden.sources.scans import FileSet
 from cardwarden.sources.transaction_files import REJECTED_LINES
 from cardwarden.sources.warehouse import ONLY_LOAD, Warehouse
@@ -28,12 +28,9 @@ def batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.readiness(inbox.stored_listing(INBOX_FILES.read(spark, data_dir)))
 
 
-def _transaction_files(spark: SparkSession, data_dir: str, root: str) -> FileSet:
-    return FileSet(spark, inbox.restore_inbox(spark, data_dir, root), inbox.TRANSACTION_FEED.pattern())
-
-
 def _parse_and_quarantine(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    parsed = transaction_files.parse_files(_transaction_files(warehouse.spark, data_dir, warehouse.root))
+    folder = inbox.restore_inbox(warehouse.spark, data_dir, warehouse.root)
+    parsed = transaction_files.parse_files(FileSet(warehouse.spark, folder, inbox.TRANSACTION_FEED.pattern()))
     warehouse.publish(REJECTED_LINES, ONLY_LOAD, transaction_files.rejected(parsed))
     return parsed
 
@@ -53,7 +50,7 @@ def transaction_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a comma-separated twin of every transaction file, and return the written lines."""
     root = work_folder(spark, "convert")
-    write_lines(transaction_files.as_comma_separated(_transaction_files(spark, data_dir, root)), f"{root}/csv")
+    transaction_files.convert_to_csv(spark, inbox.restore_inbox(spark, data_dir, root), f"{root}/csv")
     written = FileSet(spark, f"{root}/csv", "*.csv").lines()
     return written.selectExpr("file_path AS csv_path", "line_no", "line AS csv_line")
 

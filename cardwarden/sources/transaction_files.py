@@ -6,12 +6,13 @@ the lines of ``FileSet.lines`` are parsed with column expressions instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import parse_amount, parse_timestamp, quote, split_fields, unquote
-from cardwarden.operators.relational import computed_once
-from cardwarden.sources.inbox import file_date
+from cardwarden.operators.relational import computed_once, union_all
+from cardwarden.sources.files import write_lines
+from cardwarden.sources.inbox import TRANSACTION_FEED, delivered_files, feed_files, file_date
 from cardwarden.sources.scans import FileSet, is_blank, without_carriage_return
 from cardwarden.tables import STAGED_TRANSACTIONS, Table
 
@@ -65,8 +66,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_LINES.columns)
 
 
-def as_comma_separated(files: FileSet) -> DataFrame:
-    """The lines of each file's ``.csv`` twin: the same fields, header and invalid records included."""
+def convert_to_csv(spark: SparkSession, inbox: str, target: str) -> None:
+    """Write a ``.csv`` twin of each transaction file: the same fields, header and invalid records included."""
+    twin = F.regexp_replace("file_path", r"\.txt\z", ".csv")
     line = F.array_join(F.transform("fields", lambda field: quote(unquote(field), ",")), ",")
-    records = _records(files, SEPARATOR, twin=F.regexp_replace("file_path", r"\.txt\z", ".csv"))
-    return records.select(F.col("twin").alias("file_path"), "line_no", line.alias("line"))
+    records = _records(FileSet(spark, inbox, TRANSACTION_FEED.pattern()), SEPARATOR, twin=twin)
+    lines = records.select(F.col("twin").alias("file_path"), "line_no", line.alias("line"))
+    every_twin = feed_files(delivered_files(spark, inbox), TRANSACTION_FEED).select(twin.alias("file_path"))
+    write_lines(union_all([lines, every_twin]), target)

@@ -115,7 +115,7 @@ class Warehouse:
             self.read(table).createOrReplaceTempView(table.name)
 
     def follow(self, table: Table) -> DataFrame:
-        """A stream of the table's loads. Each load arrives whole, within one micro-batch."""
+        """A stream of the rows that loads bring. Each load arrives whole, within one micro-batch."""
         self.create(table)
         return self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(self._path(table))
 

@@ -86,7 +86,7 @@ def with_terminal_version(facts: DataFrame, history: DataFrame) -> DataFrame:
 def _day_buckets(history: DataFrame) -> Callable[[Column], Column] | None:
     """A second join key for the terminals with the most versions, so that a fact meets only one day's periods.
 
-    For all other terminals the key is constant, and their few periods are not copied.
+    For all other terminals the key is constant: their periods are not copied, and match just as exactly.
     """
     first, last = (period_number(pick("effective_from"), DAY) for pick in (F.min, F.max))
     longest = (

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from cardwarden.sources import inbox, transaction_files, workbooks
-from cardwarden.sources.files import list_files, write_files, write_lines
+from cardwarden.sources.files import list_files, write_files
 from cardwarden.sources.queries import read_blacklist_workbooks, read_terminal_workbooks
 from cardwarden.sources.scans import FileSet
 from cardwarden.tables import INBOX_FILES
@@ -61,7 +61,8 @@ def test_a_file_split_over_tasks_reads_like_a_whole_one(spark, tmp_path, hostile
 
 def test_converted_files_hold_the_same_rows(spark, tmp_path, hostile_dir):
     originals = FileSet(spark, inbox.restore_inbox(spark, hostile_dir, str(tmp_path)), PATTERN)
-    write_lines(transaction_files.as_comma_separated(originals), str(tmp_path / "csv"))
+    transaction_files.convert_to_csv(spark, originals.folder, str(tmp_path / "csv"))
+    assert read_folder(tmp_path / "csv")["c/transactions_02032024.csv"] == b""
 
     def typed(files, separator):
         return rows_of(transaction_files.parse_files(files, separator).drop("file_path", "line_no", "raw_line"))
