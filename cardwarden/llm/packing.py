@@ -100,15 +100,32 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Open a sequence with the longest piece left, fill it as far as any combination can, and remove those pieces.
 
-    The same combination stays best while its pieces last, so it is removed as often as they allow.
+    Of equally full combinations, one of long pieces is quickest to find and nearly always gives the fewest possible
+    sequences. If it does not, a second plan prefers the lengths with the most tokens left, so that a very common
+    length does not stay behind with nothing to fill its gaps.
     """
+
+    def size(patterns: list[Pattern]) -> int:
+        return sum(pattern.repeats for pattern in patterns)
+
+    plan = _least_slack(histogram, capacity, common_first=False)
+    if (size(plan) - 1) * capacity < sum(length * count for length, count in histogram.items()):
+        return plan
+    return min(plan, _least_slack(histogram, capacity, common_first=True), key=size)
+
+
+def _least_slack(histogram: Mapping[int, int], capacity: int, common_first: bool) -> list[Pattern]:
+    """A combination stays the fullest while its pieces last, so it is removed as often as they allow."""
     stock = dict(histogram)
     lengths = sorted(stock)
     patterns = []
     while lengths:
         longest = lengths[-1]
         stock[longest] -= 1
-        pieces = fullest_combination(lengths, stock, capacity - longest)
+        fitting = lengths[: bisect_right(lengths, capacity - longest)][::-1]
+        if common_first:
+            fitting.sort(key=lambda length: length * stock[length])
+        pieces = fullest_combination(fitting, stock, capacity - longest, stop_at_fit=not common_first)
         stock[longest] += 1
         pieces[longest] += 1
         repeats = min(stock[length] // copies for length, copies in pieces.items())
@@ -120,27 +137,28 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     return patterns
 
 
-def fullest_combination(lengths: Sequence[int], stock: Mapping[int, int], room: int) -> Counter:
-    """The pieces in ``stock`` with the greatest total within ``room``. ``lengths`` are its keys, ascending.
+def fullest_combination(lengths: Sequence[int], stock: Mapping[int, int], room: int, stop_at_fit: bool) -> Counter:
+    """The pieces in ``stock`` with the greatest total within ``room``.
 
-    Bit ``s`` of ``reachable`` tells whether some combination has the total ``s``. Long pieces are offered first and
-    the search ends at an exact fit, which saves the short pieces for the gaps of later sequences.
+    Bit ``s`` of ``reachable`` tells whether some combination has the total ``s``. ``lengths`` are offered in their
+    order, all of them unless an exact fit may stop that, and the most possible is taken of the last one offered.
     """
     reachable, within, offers = 1, (2 << room) - 1, []
-    for place in reversed(range(bisect_right(lengths, room))):
-        length = lengths[place]
+    for length in lengths:
+        if stop_at_fit and reachable >> room:
+            break
+        offers.append((length, reachable))
         left, copies = min(stock[length], room // length), 1
         while left:
-            offers.append((length, copies, reachable))
             reachable |= (reachable << length * copies) & within
             left -= copies
             copies = min(2 * copies, left)
-        if reachable >> room:
-            break
     total, chosen = reachable.bit_length() - 1, Counter()
-    for length, copies, before in reversed(offers):
-        if not before >> total & 1:
-            chosen[length] += copies
+    while total:
+        length, before = offers.pop()
+        possible = range(min(stock[length], total // length), -1, -1)
+        if copies := next(copies for copies in possible if before >> (total - length * copies) & 1):
+            chosen[length] = copies
             total -= length * copies
     return chosen
 
