@@ -68,7 +68,7 @@ def find_overlaps(
     tiled = pairs.withColumn("tiles", F.explode(F.array(tile("item_words", "words")))).where(covered >= F.col("needed"))
     hits = tiled.select("excerpt", "item_id", (covered / F.size("item_words")).alias("coverage"), "tiles")
     in_document = F.transform("tiles", lambda found: found.withField("doc_start", F.col("places")[found["doc_start"]]))
-    overlaps = skew_join(excerpts.select("excerpt", "document", "places"), hits, "excerpt")
+    overlaps = skew_join(excerpts.select("excerpt", "document", "places").distinct(), hits, "excerpt")
     return materialize(overlaps.select("document", "item_id", "coverage", in_document.alias("tiles")), "overlaps")
 
 
@@ -118,8 +118,9 @@ def _items(benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFra
     def split(texts: pa.Array) -> pa.Array:
         hashes, bounds = _word_hashes(texts)
         words = np.split(hashes, bounds[1:-1])
-        columns = [words, [window_hashes(item, min_match) for item in words]]
-        return pa.StructArray.from_arrays([pa.array(lists, pa.list_(pa.int64())) for lists in columns], ["words", "seeds"])
+        seeds = [window_hashes(item, min_match) for item in words]
+        columns = [pa.array(lists, pa.list_(pa.int64())) for lists in (words, seeds)]
+        return pa.StructArray.from_arrays(columns, ["words", "seeds"])
 
     items = benchmark.select("item_id", "text").distinct()
     named = items.select(
