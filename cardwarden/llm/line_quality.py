@@ -30,8 +30,11 @@ _NUMBER = re.compile(r"\d+")
 
 @dataclass(frozen=True)
 class Limits:
-    """A line is boilerplate in more than ``host_share`` of its host's documents, but never in ``always_allowed``
-    documents or fewer, and always in more than ``never_allowed``."""
+    """A line is boilerplate once it is in more than ``host_share``, or ``never_allowed``, of some host's documents.
+
+    It is then removed on every host that has it in more than ``always_allowed`` documents, so that a line close to
+    the limit is not kept by one host and cut by the next.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -47,8 +50,9 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "sou
     ``n_words`` are separated by ASCII white space and have ``word_chars`` code points, ``n_symbols`` of them in
     ``SYMBOLS``. ``n_dup_lines`` have a word and equal an earlier line. ``n_repeat_words`` lie in a three-word window
     that the text has twice. Lines are compared across documents without regard to case, spacing and the values of
-    numbers; blank ones are never removed. Documents with all lines equal count as one, so that copies do not
-    deplete each other. A null ``host`` is one host. A null or empty text has no words and fails the base rules.
+    numbers; blank ones are never removed. Copies, with all lines equal, count as one and so do not deplete each
+    other; they also lose the same lines on all hosts, and so stay copies for deduplication. A null ``host`` is one
+    host. A null or empty text has no words and fails the base rules.
     """
     return _verdicts(docs, limits, host).select(
         "document.doc_id",
@@ -63,9 +67,9 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "sou
 def drop_boilerplate(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
     """The rows that ``judge_documents`` keeps, with their boilerplate lines cut out of ``text``."""
     verdicts = _verdicts(docs, limits, host).where("NOT kept OR n_removed_words > 0")
-    changes = materialize(verdicts.select("document", "host", "kept", "removed_lines").distinct(), "line_verdicts")
-    rows = boxed(docs, document=document_key(), host=F.xxhash64(host), text=whole_text())
-    staying = rows.join(changes, ["document", "host"], "left").where(F.coalesce("kept", F.lit(True)))
+    changes = materialize(verdicts.select("document", "kept", "removed_lines").distinct(), "line_verdicts")
+    rows = boxed(docs, document=document_key(), text=whole_text())
+    staying = rows.join(changes, "document", "left").where(F.coalesce("kept", F.lit(True)))
     lines = F.split("text", "\n")
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
     rest = F.transform(F.array(lines), lambda split: F.transform(numbers, lambda number: split[number]))[0]
@@ -80,23 +84,24 @@ def _verdicts(docs: DataFrame, limits: Limits, host: str) -> DataFrame:
         over_texts(lambda: _profiles, _PROFILE_DDL).alias("profile"),
     )
     profiles = measured.select("document", "host", "profile.*")
-    profiles = materialize(profiles.withColumn("copy", F.md5(F.struct("host", "lines").cast("string"))), "line_profiles")
+    profiles = materialize(profiles.withColumn("copy", F.md5(F.col("lines").cast("string"))), "line_profiles")
     judged = skew_join(profiles.drop("lines"), _removals(profiles, limits), "copy", "left")
-    words, removed = F.col("n_words"), F.zeroifnull("n_removed_words")
+    words = F.col("n_words")
+    removed = F.zeroifnull(F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda total, n: total + n))
     base_failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
     return judged.withColumns(
         {
             "base_failed": base_failed,
             "kept": ~base_failed & (100 * removed <= limits.max_removed_percent * words),
             "n_removed_words": removed,
-            "removed_lines": F.coalesce("removed_lines", F.array()),
+            "removed_lines": F.coalesce("removed.number", F.array()),
         }
     )
 
 
 def _removals(profiles: DataFrame, limits: Limits) -> DataFrame:
-    """Per ``copy`` that has boilerplate: the numbers of those lines, and their words."""
-    originals = profiles.select("copy", F.col("host").cast("string"), "lines").dropDuplicates(["copy"])
+    """Per ``copy`` that has boilerplate: the ``number`` and ``n_words`` of each ``removed`` line."""
+    originals = profiles.select("copy", F.col("host").cast("string"), "lines").dropDuplicates(["copy", "host"])
     originals = materialize(originals, "line_profiles")
     share = F.least(F.count("*") * limits.host_share, F.lit(limits.never_allowed))
     allowed = originals.groupBy("host").agg(share.alias("allowed"))
@@ -104,16 +109,16 @@ def _removals(profiles: DataFrame, limits: Limits) -> DataFrame:
     worded = F.filter("lines", lambda line: line["n_words"] > 0)
     uses = originals.select("host", F.explode(F.array_distinct(worded["hash"])).alias("hash"))
     shared = uses.groupBy("host", "hash").count().where(F.col("count") > limits.always_allowed)
-    frequent = skew_join(shared, allowed, "host", "left_semi", F.col("count") > F.col("allowed"))
+    shared = materialize(shared, "shared_lines")
+    boilerplate = skew_join(shared, allowed, "host", "left_semi", F.col("count") > F.col("allowed"))
+    frequent = shared.join(boilerplate.select("hash").distinct(), "hash", "left_semi")
 
     host_line = F.xxhash64("host", "hash").alias("host_line")
     lines = originals.select("copy", "host", F.posexplode("lines").alias("number", "line")).select("*", "line.*")
     removed = lines.select("copy", "number", "n_words", host_line).join(
         materialize(frequent.select(host_line), "frequent_lines"), "host_line", "left_semi"
     )
-    return removed.groupBy("copy").agg(
-        F.sum("n_words").alias("n_removed_words"), F.sort_array(F.collect_list("number")).alias("removed_lines")
-    )
+    return removed.groupBy("copy").agg(F.sort_array(F.collect_set(F.struct("number", "n_words"))).alias("removed"))
 
 
 def _profiles(texts: pa.Array) -> pa.Array:
@@ -133,8 +138,9 @@ def _profiles(texts: pa.Array) -> pa.Array:
         np.fromiter(map(_words_in_repeats, words.by_text()), np.int64),
     ]
     hashes = np.fromiter(map(_line_hash, lines.to_pylist()), np.uint64).view(np.int64)
-    described = pa.ListArray.from_arrays(line_bounds, pa.StructArray.from_arrays([hashes, line_words], ["hash", "n_words"]))
-    return pa.StructArray.from_arrays([*measures, described], [*_MEASURES, "lines"])
+    described = pa.StructArray.from_arrays([hashes, line_words], ["hash", "n_words"])
+    by_text = pa.ListArray.from_arrays(line_bounds, described)
+    return pa.StructArray.from_arrays([*measures, by_text], [*_MEASURES, "lines"])
 
 
 def _line_hash(line: str) -> int:
