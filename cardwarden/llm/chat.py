@@ -102,9 +102,8 @@ def format_conversations(
 
 def loss_texts(template: Template = Template()) -> Column:
     """Of a window: the texts under its loss mask, unescaped."""
-    return F.transform(
-        "loss_spans", lambda span: template.unescape(F.substring("text", span["start"] + 1, span["end"] - span["start"]))
-    )
+    masked = F.transform("loss_spans", lambda span: F.substring("text", span["start"] + 1, span["end"] - span["start"]))
+    return F.transform(masked, template.unescape)
 
 
 def new_turns(template: Template = Template()) -> Column:

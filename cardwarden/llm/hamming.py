@@ -231,7 +231,8 @@ def _verified(rows: DataFrame, distance: int) -> DataFrame:
                 probes, members = (column[run].flatten().to_numpy() for column in batch.columns)
                 partners = np.repeat(n_members[run], n_probes[run])
                 shifts = np.repeat(bounds_of(n_members[run])[:-1], n_probes[run]) - bounds_of(partners)[:-1]
-                one, other = np.repeat(probes, partners), members[np.arange(partners.sum()) + np.repeat(shifts, partners)]
+                one = np.repeat(probes, partners)
+                other = members[np.arange(len(one)) + np.repeat(shifts, partners)]
                 near = (one < other) & (np.bitwise_count((one ^ other).view(np.uint64)) <= distance)
                 yield pa.record_batch(list(_stars(one[near], other[near])), ["one", "other"])
 

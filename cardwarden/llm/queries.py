@@ -76,9 +76,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into 16 shards of equal counts, each narrow in language, source and size."""
     text = F.coalesce("text", F.lit(""))
-    described = DOCUMENTS.read(spark, data_dir).select(
-        "doc_id", "lang", "source", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    )
+    size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    described = DOCUMENTS.read(spark, data_dir).select("doc_id", "lang", "source", size, checksum)
     return hilbert_shards(described, ["lang", "source", "size"], n_shards=16).select(
         "doc_id",
         "size",
