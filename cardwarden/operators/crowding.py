@@ -10,47 +10,47 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import HOUR, period_number
 from cardwarden.operators.relational import skew_join, union_all
+from cardwarden.runtime import materialize
 
 CROWDED_SETTING = "spark.cardwarden.crowdedRowsPerHour"
 
 _DEFAULT_ROWS_PER_HOUR = 100_000
 _ROWS_TO_PROBE = 100
-_MOST_KEYS = 1000
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def crowded_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(CROWDED_SETTING, str(_DEFAULT_ROWS_PER_HOUR)))
+
+
 @dataclass(frozen=True)
 class Crowd:
-    """The crowded ``values`` of the column ``key``."""
+    """A table of the crowded ``values`` of the column ``key``, or None if there are none."""
 
     key: str
-    values: Sequence[str] = ()
+    values: DataFrame | None = None
 
     @classmethod
     def among(cls, rows: DataFrame, key: str, time: str) -> Crowd:
-        """Estimate, from a thin probe of the two columns, which keys exceed the session's limit in some hour.
-
-        The list is bounded to the worst keys. Any key that it lacks takes the ordinary route, which is just as exact.
-        """
-        limit = int(rows.sparkSession.conf.get(CROWDED_SETTING, str(_DEFAULT_ROWS_PER_HOUR)))
+        """Estimate, from a thin probe of the two columns, which keys exceed the session's limit in some hour."""
+        limit = crowded_rows(rows.sparkSession)
         probed = min(_ROWS_TO_PROBE, limit)
         probe = rows.select(key, time).dropna().sample(probed / limit, seed=0)
         hours = probe.groupBy(key, period_number(time, HOUR)).count().where(F.col("count") >= probed)
-        worst = hours.groupBy(key).agg(F.max("count").alias("peak")).orderBy(F.desc("peak")).take(_MOST_KEYS)
-        return cls(key, [row[key] for row in worst])
+        return cls(key, None if hours.isEmpty() else materialize(hours.select(key).distinct(), "crowded_keys"))
 
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Pass every row through one of two equivalent steps."""
-        if not self.values:
+        if self.values is None:
             return ordinary(rows)
-        is_crowded = F.col(self.key).isNotNull() & F.col(self.key).isin(list(self.values))
-        return union_all([ordinary(rows.where(~is_crowded)), crowded(rows.where(is_crowded))])
+        steps = {"left_anti": ordinary, "left_semi": crowded}
+        return union_all(step(skew_join(rows, self.values, self.key, how)) for how, step in steps.items())
 
     def hand_back(self, rows: DataFrame, results: DataFrame, alike: Sequence[str]) -> DataFrame:
         """Give each row the result that agrees with it in the key and in ``alike``; rows without one drop out.

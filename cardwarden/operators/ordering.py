@@ -1,4 +1,4 @@
-"""Running totals over a global order, without moving all rows into one partition."""
+"""Running totals over a global order or a large group, without moving all rows into one partition."""
 
 from __future__ import annotations
 
@@ -8,16 +8,18 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwarden.operators.relational import first_per_group
 from cardwarden.runtime import materialize
 
+Values = Mapping[str, Column]
+
 
 def with_running_totals(rows: DataFrame, order: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
     """Add, per name in ``weights``, the sum of that integer over all rows up to this one. ``order`` must be unique.
 
-    Rows are cut into ranges, summed within each range, and shifted by the totals of the earlier ranges. Range
-    bounds come from sampling, so the assignment is stored before it is read twice.
+    Rows are cut into ranges, summed within each range, and shifted by the totals of the earlier ranges.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    ranged = _in_ranges(rows, order)
     sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
     totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -28,3 +30,41 @@ def with_running_totals(rows: DataFrame, order: Sequence[str], weights: Mapping[
 
     running = {name: offset(name) + F.sum(weight).over(so_far) for name, weight in weights.items()}
     return ranged.withColumns(running).drop("_range")
+
+
+def running_in_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: Values, maxima: Values | None = None
+) -> DataFrame:
+    """Add the ``sums`` and ``maxima`` over the group's rows up to this one. Each group goes through one task."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: total.over(so_far) for name, total in _aggregates(sums, maxima or {}).items()})
+
+
+def running_across_tasks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: Values, maxima: Values | None = None
+) -> DataFrame:
+    """``running_in_groups`` for groups of any size: each range starts from the totals of the earlier ones."""
+    maxima = maxima or {}
+    ranged = _in_ranges(rows, [*group, *order]).withColumn("_group", F.struct(*group))
+    totals = (total.alias(name) for name, total in _aggregates(sums, maxima).items())
+    # Only the last group of a range can go on in the next, so one row per range is handed on.
+    last = first_per_group(ranged.groupBy("_range", "_group").agg(*totals), ["_range"], [F.desc("_group")])
+    subtotals = ({name: F.col(name) for name in names} for names in (sums, maxima))
+    reached = running_in_groups(last, ["_group"], ["_range"], *subtotals)
+    carried = reached.select((F.col("_range") + 1).alias("_range"), "_group", F.struct(*sums, *maxima).alias("_start"))
+    return (
+        running_in_groups(ranged, ["_range", *group], order, sums, maxima)
+        .join(F.broadcast(carried), ["_range", "_group"], "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(F.col("_start")[name]) for name in sums})
+        .withColumns({name: F.greatest(name, F.col("_start")[name]) for name in maxima})
+        .drop("_range", "_group", "_start")
+    )
+
+
+def _aggregates(sums: Values, maxima: Values) -> Values:
+    return {name: F.sum(value) for name, value in sums.items()} | {name: F.max(value) for name, value in maxima.items()}
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Range bounds come from sampling, so each row's ``_range`` is stored before it is read twice."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")

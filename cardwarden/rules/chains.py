@@ -16,7 +16,7 @@ everything else happens in windows within that partitioning:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.clock import TICK
 from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
 from cardwarden.operators.dyadic import cells_covering, cells_holding
+from cardwarden.operators.ordering import running_in_groups
 from cardwarden.operators.time_blocks import period_of_tick, split_into_blocks, total_between, up_to
 
 CARD_BLOCK = ("card_num", "block")
@@ -107,7 +108,9 @@ def number_anchors(attempts: DataFrame, span: timedelta, scope: Sequence[str] =
     ).where(F.col("too_old") < F.col("so_far"))
 
 
-def cell_totals(numbered: DataFrame, scope: Sequence[str] = CARD_BLOCK) -> DataFrame:
+def cell_totals(
+    numbered: DataFrame, scope: Sequence[str] = CARD_BLOCK, running: Callable[..., DataFrame] = running_in_groups
+) -> DataFrame:
     """One row per transaction, ``role`` and ``cell``, with running totals over the cell's followers by amount.
 
     On an anchor's rows, ``pairs``, ``successes`` and ``last`` describe its followers in that cell. On a
@@ -121,18 +124,13 @@ def cell_totals(numbered: DataFrame, scope: Sequence[str] = CARD_BLOCK) -> DataF
         .when(follows & F.col("amt").isNotNull(), cells_covering(F.col("too_old"), F.col("so_far")))
         .when((role == CANDIDATE) & F.col("passed"), F.array(-1 - F.col("tick")))
     )
-    smaller = Window.partitionBy(*scope, "cell").orderBy("amt", "role", "trans_id")
-    smaller = smaller.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        numbered.withColumn("role", F.explode(F.lit([ANCHOR, FOLLOWER, CANDIDATE])))
-        .withColumn("cell", F.explode(cells))
-        .withColumns(
-            {
-                "pairs": F.count_if(follows).over(smaller),
-                "successes": F.count_if(follows & F.col("passed")).over(smaller),
-                "last": F.max(F.when(follows, F.struct("tick", "trans_id", "passed"))).over(smaller),
-            }
-        )
+    parts = numbered.withColumn("role", F.explode(F.lit([ANCHOR, FOLLOWER, CANDIDATE])))
+    return running(
+        parts.withColumn("cell", F.explode(cells)),
+        group=[*scope, "cell"],
+        order=["amt", "role", "trans_id"],
+        sums={"pairs": follows.cast("int"), "successes": (follows & F.col("passed")).cast("int")},
+        maxima={"last": F.when(follows, F.struct("tick", "trans_id", "passed"))},
     )
 
 

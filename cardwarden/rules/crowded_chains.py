@@ -8,10 +8,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.measures import is_reject, is_success
+from cardwarden.functions.clock import TICK, ticks
+from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
 from cardwarden.operators.crowding import Crowd
-from cardwarden.operators.relational import skew_join, top_per_group
-from cardwarden.rules.chains import CARD_BLOCK, number_anchors
+from cardwarden.operators.ordering import running_across_tasks
+from cardwarden.operators.relational import skew_join, top_per_group, union_all
+from cardwarden.operators.time_blocks import NO_TIME
+from cardwarden.rules.chains import CARD_BLOCK, attempts_in_blocks, cell_totals, chains_and_candidates, qualifies
+from cardwarden.runtime import materialize
 
 ATTEMPT_COLUMNS = ("trans_id", "card_num", "trans_date", "amt", "oper_result")
 
@@ -60,10 +64,38 @@ def condensed(facts: DataFrame, min_chain_len: int, apart: Sequence[str] = ()) -
     )
 
 
-def number_by_instant(attempts: DataFrame, span: timedelta) -> DataFrame:
-    """``number_anchors`` for jobs that need every pair counted. The rows then spread by cell instead of by block."""
-    instants = attempts.groupBy(*CARD_BLOCK, "tick").agg(F.bool_or("is_anchor").alias("is_anchor"))
-    numbers = number_anchors(instants, span).selectExpr(
-        "card_num", "struct(block, tick) AS instant", "too_old", "so_far", "in_block"
+def split_cell_totals(attempts: DataFrame, span: timedelta) -> DataFrame:
+    """``cell_totals`` with every pair counted, where neither a block nor a cell has to fit one task."""
+    starts = materialize(attempts.where("is_anchor").select(*CARD_BLOCK, "tick").distinct(), "chain_starts")
+    sizes = starts.groupBy("card_num", F.col("block").alias("sized_block")).agg(F.count("*").alias("in_block"))
+    numbered = _behind_starts(attempts, starts, CARD_BLOCK, NO_TIME, span)
+    sized = skew_join(numbered, sizes, "card_num", condition=F.col("block") == F.col("sized_block"))
+    return cell_totals(sized.drop("sized_block"), running=running_across_tasks)
+
+
+def split_hits(facts: DataFrame, span: timedelta, min_chain_len: int, carry: Sequence[str]) -> DataFrame:
+    """The hits of cards that stay crowded when reduced to instants, because their times are all different."""
+    chains = chains_and_candidates(split_cell_totals(attempts_in_blocks(facts, span), span))
+    starts = chains.where(qualifies(min_chain_len)).select("card_num", "tick", F.col("trans_date").alias("first_start"))
+    starts = materialize(running_across_tasks(starts, ["card_num"], ["tick"], {"number": F.lit(1)}), "chain_starts")
+    successes = facts.where(has_card_and_time() & is_success()).withColumn("tick", ticks("trans_date"))
+    hits = _behind_starts(successes, starts, ["card_num"], TICK, span)
+    return skew_join(hits, starts.drop("tick"), "card_num", condition=F.expr("number = too_old + 1")).selectExpr(
+        "trans_id", "card_num", "trans_date", "amt", *carry, "so_far - too_old AS chains", "first_start"
+    )
+
+
+def _behind_starts(
+    rows: DataFrame, starts: DataFrame, scope: Sequence[str], least: timedelta, most: timedelta
+) -> DataFrame:
+    """Keep the rows from ``least`` to ``most`` after some start: those numbered from ``too_old`` up to ``so_far``.
+
+    Each start leaves one mark where it begins to count and one where it ends, and the marks are added up.
+    """
+    marks = starts.selectExpr(
+        *scope, f"stack(2, tick + {least // TICK}, 1, 0, tick + {most // TICK + 1}, 0, 1) AS (tick, begins, ends)"
     )
-    return skew_join(attempts, numbers, "card_num", condition=F.struct("block", "tick") == F.col("instant"))
+    timeline = union_all([rows.withColumn("is_row", F.lit(True)), marks])
+    sums = {"so_far": F.zeroifnull("begins"), "too_old": F.zeroifnull("ends")}
+    counted = running_across_tasks(timeline, scope, ["tick", "is_row", "trans_id"], sums)
+    return counted.where("is_row AND too_old < so_far").drop("is_row", "begins", "ends")

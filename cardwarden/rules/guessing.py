@@ -5,14 +5,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
-from cardwarden.operators.crowding import Crowd, Step
+from cardwarden.operators.crowding import Crowd, Step, crowded_rows
+from cardwarden.operators.ordering import running_across_tasks, running_in_groups
 from cardwarden.operators.relational import union_all
 from cardwarden.operators.time_blocks import split_for_lag, up_to
 from cardwarden.rules.chains import (
@@ -29,7 +30,7 @@ from cardwarden.rules.chains import (
     qualifies,
     screen,
 )
-from cardwarden.rules.crowded_chains import ATTEMPT_COLUMNS, condensed, deciding_attempts, number_by_instant
+from cardwarden.rules.crowded_chains import ATTEMPT_COLUMNS, condensed, deciding_attempts, split_cell_totals, split_hits
 from cardwarden.runtime import materialize
 
 SPAN = timedelta(minutes=20)
@@ -41,7 +42,7 @@ def _pair_cells(facts: DataFrame, span: timedelta, prune: Step) -> DataFrame:
     cells = Crowd.among(facts, "card_num", "trans_date").route(
         attempts_in_blocks(facts, span, ["oper_result"]),
         lambda attempts: cell_totals(number_anchors(prune(attempts), span)),
-        lambda attempts: cell_totals(number_by_instant(attempts, span)),
+        lambda attempts: split_cell_totals(attempts, span),
     )
     return cells.where(F.col("role") != CANDIDATE)
 
@@ -64,27 +65,27 @@ def chain_summaries(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int
 
 
 def guessing_hits(
-    facts: DataFrame,
-    span: timedelta = SPAN,
-    min_chain_len: int = MIN_CHAIN_LEN,
-    carry: Sequence[str] = (),
-    crowd: Crowd | None = None,
+    facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = MIN_CHAIN_LEN, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The successes, of any amount, within ``span`` after the start of a qualifying chain on their card.
 
     ``chains`` counts those chains and ``first_start`` is the earliest start. ``carry`` names more columns to keep.
-    Unless ``crowd`` names the crowded cards, the facts are probed for them first.
     """
+    crowd = Crowd.among(facts, "card_num", "trans_date")
 
     def directly(rows: DataFrame) -> DataFrame:
         return _hits(rows, span, min_chain_len, carry)
 
     def by_instant(rows: DataFrame) -> DataFrame:
-        hit_instants = _hits(deciding_attempts(rows, min_chain_len), span, min_chain_len, [*carry, "stands_for"])
+        deciding = materialize(deciding_attempts(rows, min_chain_len), "deciding_attempts")
+        hit_instants = Crowd.among(deciding, "card_num", "trans_date").route(
+            deciding,
+            lambda few: _hits(few, span, min_chain_len, [*carry, "stands_for"]),
+            lambda many: split_hits(many, span, min_chain_len, [*carry, "stands_for"]),
+        )
         results = hit_instants.where("stands_for > 0").drop("stands_for")
         return crowd.hand_back(rows.where(is_success()), results, ["trans_date"])
 
-    crowd = crowd or Crowd.among(facts, "card_num", "trans_date")
     return crowd.route(facts.select(*dict.fromkeys([*ATTEMPT_COLUMNS, *carry])), directly, by_instant)
 
 
@@ -109,22 +110,16 @@ def chain_steps(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = M
     """The numbered pairs of every qualifying chain.
 
     An anchor's followers in a cell are those ranked 1 to ``pairs`` there. Joining on the rank produces exactly
-    the rows of the result, and no pair that would be thrown away.
+    the rows of the result, and no pair that would be thrown away. Long chains are listed and numbered by many tasks.
     """
     cells = materialize(_pair_cells(facts, span, lambda attempts: screen(attempts, span, min_chain_len)), "chain_cells")
     chains = chains_and_candidates(cells).where(qualifies(min_chain_len)).select(*CARD_BLOCK, "tick", "chain_len")
-    anchors = (
+    anchors = materialize(
         cells.where((F.col("role") == ANCHOR) & (F.col("pairs") > 0))
         .join(chains, [*CARD_BLOCK, "tick"])
-        .selectExpr(
-            *CARD_BLOCK,
-            "cell",
-            "explode(sequence(1, pairs)) AS rank",
-            "trans_date AS start_time",
-            "chain_len",
-            "trans_id AS start_id",
-            "amt AS start_amount",
-        )
+        .withColumnsRenamed({"trans_date": "start_time", "trans_id": "start_id", "amt": "start_amount"})
+        .select(*CARD_BLOCK, "cell", "pairs", "start_time", "chain_len", "start_id", "start_amount"),
+        "chain_anchors",
     )
     followers = cells.where(F.col("role") == FOLLOWER).selectExpr(
         *CARD_BLOCK,
@@ -135,11 +130,24 @@ def chain_steps(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = M
         "amt AS next_amount",
         "oper_result AS next_result",
     )
-    in_chain = Window.partitionBy("card_num", "start_time").orderBy("next_time", "next_id", "start_id")
-    return anchors.join(followers, [*CARD_BLOCK, "cell", "rank"]).select(
-        *("card_num", "start_time", F.row_number().over(in_chain).cast("long").alias("step_no"), "chain_len"),
-        *("start_id", "start_amount", "next_id", "next_time", "next_amount", "next_result"),
-    )
+
+    def listed(ranked: DataFrame, running: Callable[..., DataFrame]) -> DataFrame:
+        pairs = ranked.join(followers, [*CARD_BLOCK, "cell", "rank"])
+        order = ["next_time", "next_id", "start_id"]
+        return running(pairs, ["card_num", "start_time"], order, {"step_no": F.lit(1)}).select(
+            *("card_num", "start_time", "step_no", "chain_len"),
+            *("start_id", "start_amount", "next_id", "next_time", "next_amount", "next_result"),
+        )
+
+    most = crowded_rows(facts.sparkSession)
+    short, long = anchors.where(f"chain_len <= {most}"), anchors.where(f"chain_len > {most}")
+    steps = [listed(short.selectExpr("*", "explode(sequence(1, pairs)) AS rank"), running_in_groups)]
+    if not long.isEmpty():
+        runs = long.selectExpr("*", f"explode(sequence(1, pairs, {most})) AS first")
+        spread = runs.repartition(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "start_id", "first")
+        ranks = f"explode(sequence(first, least(first + {most - 1}, pairs))) AS rank"
+        steps.append(listed(spread.selectExpr("*", ranks), running_across_tasks))
+    return union_all(steps)
 
 
 def threshold_sweep(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +15,9 @@ from cardwarden.terminals.history import is_deleted
 from cardwarden.terminals.snapshots import ATTRIBUTES
 
 IN_SERVICE = "in_service"
+UNDATED = "undated"
 
 _FEW_VERSIONS = 32
-_MOST_BUCKETED = 1000
 
 
 def terminal_timeline(history: DataFrame) -> DataFrame:
@@ -70,37 +69,45 @@ def terminal_timeline(history: DataFrame) -> DataFrame:
 def with_terminal_version(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Add to every fact its terminal's ``state``, attributes and ``effective_from`` at the fact's time.
 
-    ``state`` is null for a terminal without history. A fact without a time has no version. The timeline is stored
-    first: Spark then knows its size, and does not shuffle the facts if it is small enough to broadcast.
+    ``state`` is null for a terminal without history; otherwise a fact without a time is ``UNDATED`` and has no
+    version. The timeline is stored first: Spark then knows its size, and does not shuffle the facts if it is small
+    enough to broadcast.
     """
     timeline = materialize(terminal_timeline(history), "terminal_timeline")
     at = F.coalesce("trans_date", moment(BEGINNING))
-    during = at.between(F.col("period_from"), F.col("period_to"))
-    if bucket := _day_buckets(history):
-        days = F.sequence(bucket(F.col("period_from")), bucket(F.col("period_to")))
-        timeline = timeline.withColumn("period_day", F.explode(days))
-        during &= bucket(at) == F.col("period_day")
-    return skew_join(facts, timeline, "terminal", "left", during).drop("period_from", "period_to", "period_day")
-
+    during, located = at.between(F.col("period_from"), F.col("period_to")), facts
+    if not (long_lived := _long_histories(history)).isEmpty():
+        long_lived = materialize(long_lived, "long_histories")
+        days = F.sequence(_day_bucket(F.col("period_from")), _day_bucket(F.col("period_to")))
+        timeline = skew_join(timeline, long_lived, "terminal", "left").withColumn("day", F.explode(days)).drop("days")
+        located = skew_join(facts, long_lived, "terminal", "left")
+        during &= _day_bucket(at) == F.col("day")
+    dated = F.col("trans_date").isNotNull()
+    return skew_join(located, timeline, "terminal", "left", during).select(
+        *facts.columns,
+        F.when(dated | F.col("state").isNull(), F.col("state")).otherwise(UNDATED).alias("state"),
+        *(F.when(dated, F.col(name)).alias(name) for name in ("effective_from", *ATTRIBUTES)),
+    )
 
-def _day_buckets(history: DataFrame) -> Callable[[Column], Column] | None:
-    """A second join key for the terminals with the most versions, so that a fact meets only one day's periods.
 
-    For all other terminals the key is constant: their periods are not copied, and match just as exactly.
-    """
+def _long_histories(history: DataFrame) -> DataFrame:
+    """The terminals with many versions, and the ``days`` on which their first and last began."""
     first, last = (period_number(pick("effective_from"), DAY) for pick in (F.min, F.max))
-    longest = (
-        history.groupBy("terminal_id")
-        .agg(F.count("*").alias("versions"), first.alias("first"), last.alias("last"))
+    return (
+        history.groupBy(F.col("terminal_id").alias("terminal"))
+        .agg(F.count("*").alias("versions"), F.struct(first.alias("first"), last.alias("last")).alias("days"))
         .where(F.col("versions") > _FEW_VERSIONS)
-        .orderBy(F.desc("versions"))
-        .take(_MOST_BUCKETED)
+        .drop("versions")
     )
-    if not longest:
-        return None
-    bucketed = F.col("terminal").isin([row.terminal_id for row in longest])
-    earliest, latest = F.lit(min(row.first for row in longest)), F.lit(max(row.last for row in longest))
-    return lambda time: F.when(bucketed, F.least(F.greatest(period_number(time, DAY), earliest), latest)).otherwise(0)
+
+
+def _day_bucket(time: Column) -> Column:
+    """A second join key for ``_long_histories``, so that a fact meets only one day's periods.
+
+    For all other terminals the key is constant: their periods are not copied, and match just as exactly.
+    """
+    clamped = F.least(F.greatest(period_number(time, DAY), "days.first"), "days.last")
+    return F.when(F.col("days").isNotNull(), clamped).otherwise(0)
 
 
 def latest_cities(history: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from cardwarden.models.reject_risk import reject_features
 from cardwarden.operators.crowding import CROWDED_SETTING, Crowd
 from cardwarden.plans.sql import FRAUD_REPORT_BACKFILL
 from cardwarden.registry import all_queries
+from cardwarden.rules import guessing
 from cardwarden.rules import sql as rules_sql
 from cardwarden.rules.crowded_chains import condensed
+from cardwarden.runtime import materialize
 from tests.support.builders import fact, write_bank
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.support.windows import watch_windows
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +68,7 @@ def bursts_dir(tmp_path_factory):
 )
 def test_both_routes_together_match_the_sql(spark, bursts_dir, settings, name, sql):
     settings({CROWDED_SETTING: "25"})
-    assert 75 < len(Crowd.among(tables.TRANSACTIONS.read(spark, bursts_dir), "card_num", "trans_date").values) < 150
+    assert 75 < Crowd.among(tables.TRANSACTIONS.read(spark, bursts_dir), "card_num", "trans_date").values.count() < 150
     assert assert_matches_sql(all_queries()[name](spark, bursts_dir), connect(bursts_dir), sql) > 0
 
 
@@ -87,3 +90,40 @@ def test_a_third_of_all_rows_in_one_minute_shrinks_to_a_few_per_second(spark):
     kept, successes = condensed(facts, 3).where("card_num = 'pooled'").agg(F.count("*"), F.sum("stands_for")).first()
     assert kept <= 60 * 13
     assert successes == facts.where("card_num = 'pooled' AND oper_result = 'SUCCESS'").count()
+
+
+def test_any_number_of_cards_can_be_crowded(spark, settings, monkeypatch):
+    settings({CROWDED_SETTING: "50"})
+    facts = spark.range(1200 * 60).selectExpr(
+        "string(id) AS trans_id",
+        "string(id % 1200) AS card_num",
+        "TIMESTAMP_NTZ '2024-02-01' AS trans_date",
+        "CAST(id AS decimal(18,2)) AS amt",
+        "'REJECT' AS oper_result",
+    )
+    windows = watch_windows(monkeypatch)
+    materialize(guessing.guessing_hits(facts), "hits")
+    assert 0 < max(window.largest_group for window in windows) < 20
+
+
+@pytest.mark.parametrize(
+    ("job", "summary", "expected"),
+    [
+        (guessing.guessing_hits, "trans_id, chains", [("11999", 2)]),
+        (guessing.chain_summaries, "chain_len, qualifies", [(11_999, True), (5_999, True)]),
+        (guessing.chain_steps, "int(next_id) - step_no, count(*)", [(0, 11_999), (6_000, 5_999)]),
+    ],
+)
+def test_no_window_holds_much_of_a_burst_with_distinct_times(spark, settings, monkeypatch, job, summary, expected):
+    settings({CROWDED_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    facts = spark.range(12_000).selectExpr(
+        "string(id) AS trans_id",
+        "'pooled' AS card_num",
+        "TIMESTAMP_NTZ '2024-02-01 00:30:00' + INTERVAL 997 MICROSECONDS * id AS trans_date",
+        "CAST(20000 - id AS decimal(18,2)) AS amt",
+        "CASE WHEN id % 6000 = 0 THEN 'REJECT' WHEN id = 11999 THEN 'SUCCESS' END AS oper_result",
+    )
+    windows = watch_windows(monkeypatch)
+    result = materialize(job(facts), "burst")
+    assert 0 < max(window.largest_group for window in windows) < 4000
+    assert_same_rows(rows_of(spark.sql(f"SELECT {summary} FROM {{rows}} GROUP BY ALL", rows=result)), expected)
