@@ -6,16 +6,16 @@ clients costs a million rows and not their square.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.components import connected_components
-from cardwarden.operators.relational import skew_join, union_all
+from cardwarden.operators.distances import nearest_sources
+from cardwarden.operators.relational import skew_join
 from cardwarden.runtime import materialize
 
+_CLIENT = "client:"
+
 
 def client_flags(cardholders: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each ``client_id`` once, and whether any of the client's passports is ``blacklisted``."""
@@ -56,60 +56,18 @@ def client_groups(cardholders: DataFrame, accounts: DataFrame, blacklist: DataFr
 
 
 def distance_to_blacklist(
-    cardholders: DataFrame, accounts: DataFrame, blacklist: DataFrame, small_group_links: int = 10_000
+    cardholders: DataFrame, accounts: DataFrame, blacklist: DataFrame, block_links: int = 10_000
 ) -> DataFrame:
-    """Breadth-first search from all blacklisted clients at once, until no new client is reached.
-
-    A search by joins takes one pass per hop, which is wasteful for the long thin chains of small groups. So groups
-    are sized first: one of at most ``small_group_links`` rows is searched within a task, and any larger one by joins.
-    """
-    links = materialize(shared_values(cardholders, accounts), "links")
-    sources = client_flags(cardholders, blacklist).where("blacklisted")
-    groups = connected_components(links.select("client_id", "hub")).toDF("client_id", "group_id")
-    members = skew_join(skew_join(links, groups, "client_id"), sources, "client_id", "left")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("size"), F.count("blacklisted").alias("sources"))
-    reachable = materialize(skew_join(members, sizes.where("sources > 0"), "group_id"), "reachable")
-
-    is_small = F.col("size") <= small_group_links
-    found = [_search_within_tasks(reachable.where(is_small)), *_search_by_joins(reachable.where(~is_small))]
-    return union_all([_starting_points(sources), *found])
-
-
-def _starting_points(clients: DataFrame) -> DataFrame:
-    return clients.where("blacklisted").selectExpr("client_id", "0 AS hops", "client_id AS nearest_source").distinct()
-
-
-def _search_by_joins(links: DataFrame) -> list[DataFrame]:
-    """The clients one, two and more hops away."""
-    layers = [_starting_points(links)]
-    nearest = F.min("nearest_source").alias("nearest_source")
-    while not layers[-1].isEmpty():
-        touched = skew_join(links, layers[-1], "client_id").groupBy("link").agg(nearest)
-        reached = skew_join(links, touched, "link").groupBy("client_id").agg(F.lit(len(layers)).alias("hops"), nearest)
-        # Links go both ways, so a neighbour that is not new lies in one of the last two layers.
-        layers.append(materialize(reached.join(union_all(layers[-2:]), "client_id", "left_anti"), "layer"))
-    return layers[1:]
-
-
-def _search_within_tasks(links: DataFrame) -> DataFrame:
-    def spread(sources: dict[str, str], neighbours: dict[str, list[str]]) -> dict[str, str]:
-        """One half step, from clients to links or back. Each node is left once, so the search is linear."""
-        reached = {}
-        for node, source in sources.items():
-            for neighbour in neighbours.pop(node, ()):
-                reached[neighbour] = min(source, reached.get(neighbour, source))
-        return reached
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        links_of, holders_of = defaultdict(list), defaultdict(list)
-        for client, link in zip(group.client_id, group.link):
-            links_of[client].append(link)
-            holders_of[link].append(client)
-        layer, hops, found = {client: client for client in group.client_id[group.blacklisted.notna()]}, 0, []
-        while layer:
-            reached = spread(spread(layer, links_of), holders_of)
-            layer, hops = {client: source for client, source in reached.items() if client in links_of}, hops + 1
-            found += [(client, hops, source) for client, source in layer.items()]
-        return pd.DataFrame(found, columns=["client_id", "hops", "nearest_source"])
-
-    return links.groupBy("group_id").applyInPandas(search, "client_id string, hops int, nearest_source string")
+    """Search from all blacklisted clients at once. A hop is two steps: to a shared value, and on to its holder."""
+    node = F.concat(F.lit(_CLIENT), "client_id").alias("client")
+    links = materialize(shared_values(cardholders, accounts).select(node, "link"), "links")
+    sources = client_flags(cardholders, blacklist).where("blacklisted").select(node)
+    return (
+        nearest_sources(links, sources, block_links)
+        .where(F.col("node").startswith(_CLIENT))
+        .select(
+            F.substr("node", F.lit(len(_CLIENT) + 1)).alias("client_id"),
+            F.expr("int(steps div 2)").alias("hops"),
+            F.substr("source", F.lit(len(_CLIENT) + 1)).alias("nearest_source"),
+        )
+    )

@@ -28,7 +28,7 @@ def terminal_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_ring_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards and clients of groups that queue together at several terminals and include a flagged card."""
+    """The cards and clients of groups that keep meeting at several terminals and include two flagged cards."""
     facts = TRANSACTIONS.read(spark, data_dir)
     owners, report = read_owners(spark, data_dir), FRAUD_REPORT.read(spark, data_dir)
     return rings.fraud_rings(rings.partner_cards(facts), facts, owners, report)

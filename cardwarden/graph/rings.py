@@ -1,53 +1,77 @@
 """Fraud rings: cards that keep turning up together, their owners, and the fraud they share.
 
-Two cards *meet* when one is used straight after the other at a terminal, within a few minutes. Each transaction has
-one predecessor, so meetings are linear in the data however busy a terminal is. Cards are *partners* if they met at
-several terminals and the meetings are a real part of both cards' use; a pooled card meets everybody, and is
-nobody's partner. A *ring* is a connected group of partners, where cards of one client count as connected.
+Two cards *meet* when they are used at one terminal within a few minutes, whoever pays in between. They are
+*partners* if they met repeatedly, at several terminals and at least once outside a crowd, and if the meetings are a
+real part of both cards' use: in a crowd everybody meets everybody, and so does a pooled card. A *ring* is a
+connected group of partners, where cards of one client count as connected.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.clock import period_number
 from cardwarden.functions.measures import has_card_and_time
 from cardwarden.graph.risk import reported_cards
 from cardwarden.operators.components import connected_components
 from cardwarden.operators.relational import skew_join
-from cardwarden.operators.time_blocks import split_for_lag
 from cardwarden.rules.guessing import guessing_hits
 from cardwarden.runtime import materialize
 
 
 def partner_cards(
-    facts: DataFrame, gap: timedelta = timedelta(minutes=10), min_terminals: int = 2, min_share: float = 0.02
+    facts: DataFrame,
+    gap: timedelta = timedelta(minutes=10),
+    min_meetings: int = 3,
+    min_terminals: int = 2,
+    min_share: float = 0.02,
+    crowd: int = 32,
 ) -> DataFrame:
-    """Pairs ``card_num`` < ``partner`` that met at ``min_terminals`` terminals, in ``min_share`` of each one's uses."""
-    visits = facts.where(has_card_and_time() & F.col("terminal").isNotNull())
-    visits = visits.select("terminal", "trans_date", "trans_id", "card_num")
-    in_queue = Window.partitionBy("terminal", "block").orderBy("trans_date", "trans_id")
-    meets = (F.col("before.card_num") != F.col("card_num")) & (F.col("before.trans_date") >= F.col("trans_date") - gap)
-    both = ("card_num", "before.card_num")
-    pairs = (
-        split_for_lag(visits, "terminal", "trans_date", "trans_id", 1, gap)
-        .withColumn("before", F.lag(F.struct("card_num", "trans_date")).over(in_queue))
-        .where(F.col("is_home") & meets)
-        .groupBy(F.least(*both).alias("card_num"), F.greatest(*both).alias("partner"))
-        .agg(F.count("*").alias("meetings"), F.count_distinct("terminal").alias("terminals"))
-        .where(F.col("terminals") >= min_terminals)
+    """Pairs of ``card_num`` and ``partner``, with their ``meetings`` and ``terminals``.
+
+    More than ``crowd`` visits to a terminal in two gaps are a crowd. Cards are paired only outside crowds; all
+    meetings of such a pair are then looked up from the visits of its less used card.
+    """
+    visits = materialize(
+        facts.where(has_card_and_time() & F.col("terminal").isNotNull())
+        .groupBy("terminal", period_number("trans_date", gap).alias("slot"), "card_num")
+        .agg(F.min("trans_date").alias("first"), F.max("trans_date").alias("last"), F.count("*").alias("uses")),
+        "visits",
     )
-    uses = visits.groupBy("card_num").count()
-    matters = F.col("meetings") >= min_share * F.col("uses")
+
+    def place(shift: int) -> Column:
+        return F.concat_ws(" ", F.col("slot") + shift, "terminal")
+
+    # A place spans two slots, so any two visits within the gap share one.
+    present = visits.withColumn("place", F.explode(F.array(place(0), place(1))))
+    others = present.selectExpr("place", "card_num AS other", "first AS other_first", "last AS other_last")
+    within_gap = (F.col("first") - gap <= F.col("other_last")) & (F.col("other_first") - gap <= F.col("last"))
+    quiet = present.groupBy("place").count().where(F.col("count").between(2, crowd))
+    met = skew_join(skew_join(present, quiet, "place", "left_semi"), others, "place", condition=within_gap)
+
+    uses = visits.groupBy("card_num").agg(F.sum("uses"))
+    pairs = met.where("card_num != other").selectExpr("card_num", "other AS partner").distinct()
     for side in ("card_num", "partner"):
-        pairs = skew_join(pairs, uses.toDF(side, "uses"), side, "left_semi", matters)
-    return pairs
+        pairs = skew_join(pairs, uses.toDF(side, f"{side}_uses"), side)
+    needed = F.greatest(F.lit(min_meetings), min_share * F.col("partner_uses"))
+    is_lesser = F.expr("card_num_uses < partner_uses OR card_num_uses = partner_uses AND card_num < partner")
+    chances = skew_join(pairs.where(is_lesser & (F.col("card_num_uses") >= needed)), present, "card_num")
+    return (
+        skew_join(chances, others, "place", "left_semi", (F.col("partner") == F.col("other")) & within_gap)
+        .groupBy("card_num", "partner", "partner_uses")
+        .agg(F.count_distinct("terminal", "slot").alias("meetings"), F.count_distinct("terminal").alias("terminals"))
+        .where((F.col("meetings") >= needed) & (F.col("terminals") >= min_terminals))
+        .drop("partner_uses")
+    )
 
 
-def fraud_rings(partners: DataFrame, facts: DataFrame, owners: DataFrame, report: DataFrame) -> DataFrame:
-    """One row per card and owning client of every ring in which some card is flagged.
+def fraud_rings(
+    partners: DataFrame, facts: DataFrame, owners: DataFrame, report: DataFrame, min_flagged: int = 2
+) -> DataFrame:
+    """One row per card and owning client of every ring that has at least ``min_flagged`` flagged cards.
 
     A card is flagged if its owner is in the report or it has an amount-guessing hit. ``ring_score`` is the
     flagged share of the ring's cards.
@@ -75,7 +99,7 @@ def fraud_rings(partners: DataFrame, facts: DataFrame, owners: DataFrame, report
     rings = (
         members.groupBy("ring_id")
         .agg(F.count("*").alias("ring_cards"), F.expr("count_if(reported OR guessing_hits > 0)").alias("flagged_cards"))
-        .where("flagged_cards > 0")
+        .where(F.col("flagged_cards") >= min_flagged)
         .withColumn("ring_score", F.col("flagged_cards") / F.col("ring_cards"))
     )
     return skew_join(skew_join(members, rings, "ring_id"), holders, "card_num", "left").select(

@@ -2,15 +2,16 @@ import pytest
 
 from cardwarden.graph.clients import client_groups, distance_to_blacklist
 from cardwarden.graph.sql import BLACKLIST_LINK_DISTANCE
+from cardwarden.operators import distances
 from cardwarden.tables import ACCOUNTS, BLACKLIST, CARDHOLDERS
 from tests.support.builders import frame
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 
-@pytest.mark.parametrize("small_group_links", [0, 6])
-def test_distances_do_not_depend_on_where_a_group_is_searched(spark, hostile_dir, small_group_links):
+@pytest.mark.parametrize("block_links", [0, 6])
+def test_distances_do_not_depend_on_how_a_group_is_cut(spark, hostile_dir, block_links):
     inputs = (table.read(spark, hostile_dir) for table in (CARDHOLDERS, ACCOUNTS, BLACKLIST))
-    assert_matches_sql(distance_to_blacklist(*inputs, small_group_links), connect(hostile_dir), BLACKLIST_LINK_DISTANCE)
+    assert_matches_sql(distance_to_blacklist(*inputs, block_links), connect(hostile_dir), BLACKLIST_LINK_DISTANCE)
 
 
 def test_a_long_chain_is_followed_to_its_end(spark):
@@ -20,6 +21,20 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert_same_rows(rows_of(distance_to_blacklist(*inputs)), expected)
 
 
+def test_a_long_chain_into_a_large_group_takes_few_passes(spark, monkeypatch):
+    cardholders = spark.range(5000).selectExpr(
+        "lpad(id, 4, '0') AS client_id",
+        "string(IF(id < 1000, id div 2, id)) AS passport_num",
+        "string(least((id + 1) div 2, 500)) AS phone",
+    )
+    passes, search = [], distances._searched
+    monkeypatch.setattr(distances, "_searched", lambda bundles: passes.append(1) or search(bundles))
+    found = distance_to_blacklist(cardholders, ACCOUNTS.empty(spark), frame(spark, BLACKLIST, [("0",)]), 1500)
+    expected = [(f"{n:04}", max(min(n, 1000) - 1, 0), "0001" if n else "0000") for n in range(5000)]
+    assert_same_rows(rows_of(found), expected)
+    assert len(passes) < 25
+
+
 def test_a_phone_shared_by_a_third_of_all_clients(spark):
     cardholders = spark.range(90_000).selectExpr(
         "lpad(id, 5, '0') AS client_id", "string(id) AS passport_num", "IF(id % 3 = 0, '+0', string(id)) AS phone"
@@ -27,5 +42,5 @@ def test_a_phone_shared_by_a_third_of_all_clients(spark):
     inputs = cardholders, ACCOUNTS.empty(spark), frame(spark, BLACKLIST, [("300",), ("33",)])
     groups = client_groups(*inputs).groupBy("group_size", "blacklisted_members").count()
     assert_same_rows(rows_of(groups), [(30_000, 2, 30_000), (1, 0, 60_000)])
-    distances = distance_to_blacklist(*inputs).groupBy("hops", "nearest_source").count()
-    assert_same_rows(rows_of(distances), [(0, "00033", 1), (0, "00300", 1), (1, "00033", 29_998)])
+    hops = distance_to_blacklist(*inputs).groupBy("hops", "nearest_source").count()
+    assert_same_rows(rows_of(hops), [(0, "00033", 1), (0, "00300", 1), (1, "00033", 29_998)])

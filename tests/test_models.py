@@ -123,13 +123,16 @@ def test_planted_rings_are_found_among_ordinary_traffic(spark, tmp_path):
     crowd = [f"card {number}" for number in range(300)]
     users = (chance.choice(["pooled", *chance.sample(crowd, 2)]) for _ in range(6000))
     facts = [fact(f"noise {n}", chance.uniform(0, 30_000), card, terminal=f"T{n % 60}") for n, card in enumerate(users)]
-    # One gang has a reported member, one shares a client with it, one guesses amounts, and one is honest.
-    gangs = [["a1", "a2", "a3"], ["a4", "a5"], ["b1", "b2"], ["c1", "c2"]]
+    # Two gangs share a client, one guesses amounts, one has a single reported member, and one is honest.
+    gangs = [["a1", "a2", "a3"], ["a4", "a5"], ["b1", "b2"], ["c1", "c2"], ["d1", "d2"]]
     for cards in gangs:
-        for outing in range(3):
+        for outing, strangers in enumerate([1, 4, 40]):
             start, terminal = chance.uniform(0, 30_000), f"T{chance.randrange(20) * 3 + outing}"
-            facts += [fact(f"{outing} {card}", start + n, card, terminal=terminal) for n, card in enumerate(cards)]
-    facts += attempts("b1", "R100@0 R90@2 R80@4 S70@6", NOON - timedelta(days=1))
+            queue = [other for card in cards for other in (card, *map(str, chance.sample(range(10**6), strangers)))]
+            times = (start + 9 * n / len(queue) for n in range(len(queue)))
+            facts += [fact(f"{at} {card}", at, card, terminal=terminal) for at, card in zip(times, queue)]
+    for card in ("b1", "b2"):
+        facts += attempts(card, "R100@0 R90@2 R80@4 S70@6", NOON - timedelta(days=1))
 
     everyone = ["pooled", *crowd, *(card for cards in gangs for card in cards)]
     contents = {
@@ -137,13 +140,13 @@ def test_planted_rings_are_found_among_ordinary_traffic(spark, tmp_path):
         tables.CARDS: [(card, card) for card in everyone if card != "b2"],
         tables.ACCOUNTS: [(card, None, "a3" if card == "a4" else card) for card in everyone],
         tables.CARDHOLDERS: [{"client_id": card, "passport_num": card} for card in everyone],
-        tables.FRAUD_REPORT: [(NOON, passport, "", "", MULTI_CITY, NOON) for passport in ("a1", "pooled", *crowd[:30])],
+        tables.FRAUD_REPORT: [(NOON, who, "", "", MULTI_CITY, NOON) for who in ("a1", "a5", "c1", "pooled", *crowd)],
     }
     rings = fraud_ring_discovery(spark, write_bank(tmp_path, contents))
     assert_same_rows(
         rows_of(rings.select("ring_id", "card_num", "client_id", "ring_score")),
         [
-            *(("a1", card, "a3" if card == "a4" else card, 0.2) for card in ("a1", "a2", "a3", "a4", "a5")),
-            *[("b1", "b1", "b1", 0.5), ("b1", "b2", None, 0.5)],
+            *(("a1", card, "a3" if card == "a4" else card, 0.4) for card in ("a1", "a2", "a3", "a4", "a5")),
+            *[("b1", "b1", "b1", 1.0), ("b1", "b2", None, 1.0)],
         ],
     )
