@@ -1,25 +1,36 @@
-"""Run the daily job, query a warehouse in SQL, or run a named query."""
+"""Run the daily job, rebuild or query a warehouse in SQL, or run a named query."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from cardwarden.plans.daily import DAILY_TABLES, DailyJob, OutOfOrder
+from cardwarden.functions.clock import run_time_of, utc_now
+from cardwarden.plans.daily import DAILY_TABLES, DailyJob, IncompleteDelivery, OutOfOrder, wall_clock
 from cardwarden.plans.loading import CLOSE_ON_SIGHT_LOADER, HISTORY_LOADER
-from cardwarden.plans.staging import IncompleteDelivery
+from cardwarden.plans.rebuild import FACT_SOURCES, rebuild
+from cardwarden.plans.staging import DamagedDelivery
 from cardwarden.registry import PACKAGES, all_queries, queries_of
 from cardwarden.runtime import build_session
+from cardwarden.sources.catalog import SCHEMA, SchemaInUse
 from cardwarden.sources.inbox import parse_business_date
 from cardwarden.sources.warehouse import Warehouse
 
 HISTORY_POLICIES = {"standard": HISTORY_LOADER, "close-on-sight": CLOSE_ON_SIGHT_LOADER}
 
+# The keyword arguments of named queries that say which time the data is from.
+_QUERY_DATES = ("run_date", "loaded_through", "train_before")
+
+
+class MissingOption(Exception):
+    """A named query needs a date that only the caller knows."""
+
 
 def _business_date(token: str) -> date:
     try:
@@ -28,23 +39,42 @@ def _business_date(token: str) -> date:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _clock(text: str) -> Callable[[date], datetime]:
+    if text == "now":
+        return wall_clock
+    time = datetime.fromisoformat(text)
+    return lambda _: time
+
+
 def _run(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse, options.opening)
-    job = DailyJob(warehouse, options.inbox, options.archive, options.masters, HISTORY_POLICIES[options.history])
-    if options.date:
+    settings = HISTORY_POLICIES[options.history], options.run_time, options.strict, options.schema
+    job = DailyJob(warehouse, options.inbox, options.archive, options.masters, *settings)
+    if options.single_run:
+        job.consume_all(options.date or utc_now().date())
+    elif options.date:
         job.run(options.date)
     else:
         job.catch_up()
 
 
+def _rebuild(options: argparse.Namespace) -> None:
+    rebuild(Warehouse(build_session(), options.warehouse, options.opening), options.archive)
+
+
 def _sql(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse, options.opening)
-    warehouse.register_views(DAILY_TABLES)
+    warehouse.register_views([*DAILY_TABLES, FACT_SOURCES])
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
 def _query(options: argparse.Namespace) -> None:
-    _deliver(all_queries()[options.name](build_session(), options.data), options)
+    query = all_queries()[options.name]
+    dates = {name: getattr(options, name) for name in _QUERY_DATES if name in inspect.signature(query).parameters}
+    for name, value in dates.items():
+        if value is None:
+            raise MissingOption(f"{options.name} needs --{name.replace('_', '-')}")
+    _deliver(query(build_session(), options.data, **dates), options)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -78,8 +108,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--archive", required=True, help="folder that consumed files are moved to")
     run.add_argument("--masters", required=True, help="folder with the cards, accounts and cardholders tables")
     run.add_argument("--history", choices=HISTORY_POLICIES, default="standard", help="how terminal history is kept")
+    run.add_argument("--run-time", type=_clock, default=run_time_of, help="'now' or a time; by default each date's end")
+    run.add_argument("--strict", action="store_true", help="stop at a damaged workbook instead of setting it aside")
+    run.add_argument("--single-run", action="store_true", help="consume the due files of all dates in one run")
+    run.add_argument("--schema", default=SCHEMA, help="catalog schema that shows the live tables")
     run.set_defaults(command=_run)
 
+    restore = commands.add_parser("rebuild", parents=[stored], help="restore a new warehouse from the archive")
+    restore.add_argument("--archive", required=True, help="folder of the consumed files")
+    restore.set_defaults(command=_rebuild)
+
     sql = commands.add_parser("sql", parents=[stored, shown], help="run a SQL statement over a warehouse")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
@@ -87,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[shown], help="run a named query")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder of <table>.parquet data")
+    query.add_argument("--run-date", type=_business_date, default=utc_now().date(), help="DDMMYYYY; by default today")
+    query.add_argument("--loaded-through", type=_business_date, help="DDMMYYYY: the last date that the facts hold")
+    query.add_argument("--train-before", type=datetime.fromisoformat, help="the time at which training data ends")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
@@ -99,7 +140,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cardwarden").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (IncompleteDelivery, OutOfOrder, FileNotFoundError) as refusal:
+    except (IncompleteDelivery, DamagedDelivery, OutOfOrder, SchemaInUse, MissingOption, FileNotFoundError) as refusal:
         print(f"cardwarden: {refusal}", file=sys.stderr)
         return 1
     return 0

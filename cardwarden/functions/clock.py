@@ -6,7 +6,7 @@ which moves times that fall into a daylight-saving gap. These expressions use in
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +50,10 @@ def midnight(day: Column | str) -> Column:
     return _column(day).cast("timestamp_ntz")
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def run_time_of(day: date) -> datetime:
     """The time stamped on versions and report rows by the run of a business date."""
     return datetime.combine(day, RUN_TIME_OF_DAY)

@@ -8,29 +8,33 @@ from pyspark.sql import functions as F
 from cardwarden.operators.relational import skew_join
 
 
-def judge_new_keys(staged: DataFrame, key: str, loaded_keys: DataFrame) -> DataFrame:
+def judge_new_keys(staged: DataFrame, key: str, loaded_keys: DataFrame, one_batch: bool = False) -> DataFrame:
     """Decide, for all batches at once, what loading them one by one in ``batch_date`` order would do.
 
     A key that ``loaded_keys`` lacks is loaded by the first batch whose rows for it all agree. The result has that
     row with ``loads`` true, and a row with ``loads`` false for each batch before it, in which the key conflicted.
     Repeats collapse before the shuffle, which leaves a key at most one row per batch. Only the loaded keys within
     the range of the staged ones are read, so where keys grow with time the scan skips the files of old days.
+    If ``staged`` is known to be ``one_batch``, its rows are shuffled only once.
     """
     lowest, highest = staged.agg(F.min(key), F.max(key)).first()
     in_range = loaded_keys.toDF(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     values = F.struct(*(column for column in staged.columns if column not in (key, "batch_date")))
-    offers = (
-        staged.where(F.col(key).isNotNull())
-        .groupBy(key, "batch_date")
-        .agg(F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("loads"))
-        .join(in_range, key, "left_anti")
-    )
-    loading_batch = F.min(F.when(F.col("loads"), F.col("batch_date"))).over(Window.partitionBy(key))
-    return (
-        offers.withColumn("loading_batch", loading_batch)
-        .where(F.col("loading_batch").isNull() | (F.col("batch_date") <= F.col("loading_batch")))
-        .select(key, "values.*", "batch_date", "loads")
-    )
+    offer = F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("loads")
+    keyed = staged.where(F.col(key).isNotNull())
+    if one_batch:
+        offers = keyed.groupBy(key).agg(F.min("batch_date").alias("batch_date"), *offer)
+        offers = offers.join(in_range, key, "left_anti")
+    else:
+        loading_batch = F.min(F.when(F.col("loads"), F.col("batch_date"))).over(Window.partitionBy(key))
+        offers = (
+            keyed.groupBy(key, "batch_date")
+            .agg(*offer)
+            .join(in_range, key, "left_anti")
+            .withColumn("loading_batch", loading_batch)
+            .where(F.col("loading_batch").isNull() | (F.col("batch_date") <= F.col("loading_batch")))
+        )
+    return offers.select(key, "values.*", "batch_date", "loads")
 
 
 def rows_to_insert(verdicts: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
+from cardwarden.functions.clock import utc_now
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import Table
 
@@ -44,7 +45,7 @@ class Attempt:
 
     def _now(self) -> datetime:
         """The wall clock, held still if it is set back so that steps stay in order."""
-        self._last_reading = max(self._last_reading, datetime.now(timezone.utc).replace(tzinfo=None))
+        self._last_reading = max(self._last_reading, utc_now())
         return self._last_reading
 
     def _record(self, name: str, started: datetime, error: str | None) -> None:
@@ -52,4 +53,4 @@ class Attempt:
         _log.info("%s, attempt %d, %s: %s after %s", self._batch_date, self.number, name, status, ended - started)
         values = (self._batch_date, self.number, self._steps_begun, name, status, started, ended, error)
         load_id = f"{self._batch_date}_{self.number:04}_{self._steps_begun}"
-        self._warehouse.publish_record(AUDIT_LOG, load_id, dict(zip(AUDIT_LOG.columns, values)))
+        self._warehouse.publish_records(AUDIT_LOG, load_id, [values])

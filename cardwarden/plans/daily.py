@@ -1,12 +1,15 @@
-"""The daily job: one business date from delivered files to the fraud report."""
+"""The daily job: from delivered files to the fraud report."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import SparkSession
+
+from cardwarden.functions.clock import run_time_of, utc_now
 from cardwarden.plans.audit import AUDIT_LOG, Attempt
 from cardwarden.plans.loading import (
     BLACKLIST_LOADER,
@@ -17,25 +20,51 @@ from cardwarden.plans.loading import (
     load_masters,
     update_report,
 )
-from cardwarden.plans.staging import CLAIMED_FILES, STAGING_OUTPUTS, claim_files, stage_day
+from cardwarden.plans.runs import CLAIMED_FILES, FINISHED_RUNS, Run, RunBook
+from cardwarden.plans.staging import STAGING_OUTPUTS, stage_run
 from cardwarden.runtime import run_together
-from cardwarden.sources.inbox import archive_files, complete_dates, delivered_files, parse_business_date
+from cardwarden.sources.catalog import SCHEMA, expose_warehouse
+from cardwarden.sources.inbox import (
+    TERMINAL_FEED,
+    FeedFile,
+    archive_files,
+    delivered_files,
+    missing_feeds,
+    parse_business_date,
+)
 from cardwarden.sources.warehouse import Warehouse
-from cardwarden.tables import FRAUD_REPORT, MASTER_TABLES, WAREHOUSE_TABLES
+from cardwarden.tables import BANK_TABLES, FRAUD_REPORT, MASTER_TABLES, RUN_LOG, WAREHOUSE_TABLES
 
 KEY_QUARANTINES = tuple(loader.quarantine for loader in (TRANSACTION_LOADER, BLACKLIST_LOADER, HISTORY_LOADER))
-DAILY_TABLES = (*MASTER_TABLES, *STAGING_OUTPUTS, *WAREHOUSE_TABLES, *KEY_QUARANTINES, CLAIMED_FILES, AUDIT_LOG)
+BOOKKEEPING = (CLAIMED_FILES, FINISHED_RUNS, AUDIT_LOG)
+DAILY_TABLES = (*MASTER_TABLES, *STAGING_OUTPUTS, *WAREHOUSE_TABLES, *KEY_QUARANTINES, *BOOKKEEPING)
+SCHEMA_TABLES = {table.name: AUDIT_LOG if table == RUN_LOG else table for table in BANK_TABLES}
+
+OnStep = Callable[[str], None]
+
+
+class IncompleteDelivery(Exception):
+    """A business date lacks one of its three feeds."""
 
 
 class OutOfOrder(Exception):
-    """A business date cannot be begun while another is unfinished, or after a later one."""
+    """A business date cannot be begun while the run of another is unfinished."""
+
+
+def wall_clock(_: date) -> datetime:
+    return utc_now()
 
 
 @dataclass(frozen=True)
 class DailyJob:
-    """Runs business dates against a warehouse. It keeps no state of its own: a new instance resumes any run.
+    """Consumes each delivered file exactly once. It keeps no state of its own: a new instance resumes any run.
+
+    A file is *due* once its date has had all three feeds, however late it comes and whichever dates have run. It
+    stays in the inbox until its run's report is stored, and must not be overwritten while that run is unfinished.
 
-    ``master_dir`` holds ``cards.parquet``, ``accounts.parquet`` and ``cardholders.parquet``.
+    ``master_dir`` holds ``cards.parquet``, ``accounts.parquet`` and ``cardholders.parquet``. ``clock`` gives the time
+    that a date's run stamps on findings, terminal versions and archived names. A ``strict`` job stops at a damaged
+    workbook, where by default its terminals count as removed. The live tables are kept in the catalog's ``schema``.
     """
 
     warehouse: Warehouse
@@ -43,73 +72,111 @@ class DailyJob:
     archive: str
     master_dir: str
     history_loader: HistoryLoader = HISTORY_LOADER
-
-    def run(self, business_date: str | date, on_step: Callable[[str], None] | None = None) -> None:
-        """Run one date, given as ``DDMMYYYY`` or as a date, and stop at the first failure.
-
-        Nothing is written for a date that is invalid, incomplete or out of order. Files stay in the inbox until
-        the report is stored. A repeated run does only what is still undone. ``on_step`` is told the name of each
-        step as it begins, and may cancel the run by raising.
+    clock: Callable[[date], datetime] = run_time_of
+    strict: bool = False
+    schema: str | None = SCHEMA
+
+    @classmethod
+    def on_trial(cls, spark: SparkSession, master_dir: str) -> DailyJob:
+        """A job with an empty inbox, archive and warehouse of its own in the shared folder, outside the catalog."""
+        warehouse = Warehouse.for_run(spark, "daily")
+        return cls(warehouse, f"{warehouse.root}/inbox", f"{warehouse.root}/archive", master_dir, schema=None)
+
+    def run(self, business_date: str | date, on_step: OnStep | None = None) -> None:
+        """Consume the files of one date, given as ``DDMMYYYY`` or as a date, and stop at the first failure.
+
+        Nothing is written for a date that is invalid, incomplete or without new files. An unfinished run of the date
+        is finished first, and files that came since get a further run. ``on_step`` is told the name of each step as
+        it begins, and may cancel the run by raising.
         """
         day = parse_business_date(business_date) if isinstance(business_date, str) else business_date
-        self._check_order(day)
-        claim_files(self.warehouse, self.inbox, day)
+        book = self._resume(day, on_step)
+        waiting = [file for file in self._waiting() if file.batch_date == day]
+        if due := book.due(waiting):
+            self._carry_out(book, book.plan(day, self.clock(day), due), on_step)
+        elif day not in book.loaded_dates:
+            missing = (feed.pattern(day) for feed in missing_feeds(waiting, day))
+            raise IncompleteDelivery(f"{self.inbox} has no {' and no '.join(missing)}")
+
+    def catch_up(self) -> None:
+        """Finish an unfinished run, and then give each date that has due files a run, in calendar order."""
+        book = self._resume()
+        for run in book.plan_by_date(self._waiting(), self.clock):
+            self._carry_out(book, run)
+
+    def consume_all(self, today: date) -> Run | None:
+        """Finish an unfinished run, and then consume the due files of all dates in a single run, if there are any."""
+        book = self._resume()
+        if not (due := book.due(self._waiting())):
+            return None
+        run = book.plan(today, self.clock(today), due)
+        self._carry_out(book, run)
+        return run
+
+    def prepare(self) -> None:
+        """Create the tables that are missing, in the warehouse and in the schema. Every run does this too."""
+        for table in DAILY_TABLES:
+            self.warehouse.create(table)
+        self._update_schema()
+
+    def due_dates(self) -> list[date]:
+        """The dates that have due files, ascending."""
+        return sorted({file.batch_date for file in RunBook(self.warehouse).due(self._waiting())})
+
+    def _waiting(self) -> Sequence[FeedFile]:
+        return delivered_files(self.warehouse.spark, self.inbox)
+
+    def _resume(self, day: date | None = None, on_step: OnStep | None = None) -> RunBook:
+        book = RunBook(self.warehouse)
+        if not (run := book.unfinished()):
+            return book
+        if self.warehouse.has(FRAUD_REPORT, run.load_id):
+            self._finish(book, run)
+        elif day in (None, run.day):
+            self._carry_out(book, run, on_step)
+        else:
+            raise OutOfOrder(f"{run.day} is unfinished and must be run again before {day}")
+        return book
+
+    def _carry_out(self, book: RunBook, run: Run, on_step: OnStep | None = None) -> None:
         # The keys are the process names of the audit log.
         steps = {
-            "create_cards_accounts_clients": partial(load_masters, self.warehouse, self.master_dir, day),
-            "create_bank_tables": self._create_tables,
-            "load_to_staging": partial(stage_day, self.warehouse, self.inbox, day),
-            "load_to_warehouse": partial(self._load, day, TRANSACTION_LOADER, BLACKLIST_LOADER),
-            "update_hist_terminals": partial(self._load, day, self.history_loader),
-            "build_fraud_report": partial(update_report, self.warehouse, day),
+            "create_cards_accounts_clients": partial(load_masters, self.warehouse, self.master_dir),
+            "create_bank_tables": self.prepare,
+            "load_to_staging": partial(stage_run, book, run, self.inbox, self.strict),
+            "load_to_warehouse": partial(load_facts, self.warehouse, run),
+            "update_hist_terminals": partial(load_snapshot, self.warehouse, run, self.history_loader),
+            "build_fraud_report": partial(update_report, self.warehouse, run.load_id, run.time),
         }
-        attempt = Attempt(self.warehouse, day)
+        attempt = Attempt(self.warehouse, run.day)
         for name, carry_out in steps.items():
             with attempt.step(name):
                 if on_step:
                     on_step(name)
                 carry_out()
-        self._archive(day)
+        self._finish(book, run)
 
-    def due_dates(self) -> list[date]:
-        """The dates to run, ascending: an unfinished one if there is one, and all later complete deliveries."""
-        begun = self._begun_dates()
-        delivered = complete_dates(delivered_files(self.warehouse.spark, self.inbox))
-        return [*self._unfinished_dates(), *(day for day in delivered if not begun or day > begun[-1])]
+    def _finish(self, book: RunBook, run: Run) -> None:
+        self._update_schema()
+        claimed = self.warehouse.read_load(CLAIMED_FILES, run.load_id)
+        book.finish(run, archive_files(claimed, self.inbox, self.archive, run.time))
 
-    def catch_up(self) -> None:
-        """Run all due dates, after finishing the archiving of the last date in case that was cut short."""
-        if not self._unfinished_dates():
-            for day in self._begun_dates()[-1:]:
-                self._archive(day)
-        for day in self.due_dates():
-            self.run(day)
-
-    def _begun_dates(self) -> list[date]:
-        return [date.fromisoformat(load) for load in self.warehouse.loads(CLAIMED_FILES)]
-
-    def _unfinished_dates(self) -> list[date]:
-        return [day for day in self._begun_dates()[-1:] if not self.warehouse.has(FRAUD_REPORT, day.isoformat())]
-
-    def _check_order(self, day: date) -> None:
-        begun = self._begun_dates()
-        if not begun or day in begun:
-            return
-        if day < begun[-1]:
-            raise OutOfOrder(f"{day} is earlier than {begun[-1]}, which has been begun already")
-        if self._unfinished_dates():
-            raise OutOfOrder(f"{begun[-1]} is unfinished and must be run again before {day}")
-
-    def _archive(self, day: date) -> None:
-        archive_files(self.warehouse.read_load(CLAIMED_FILES, day.isoformat()), self.inbox, self.archive)
-
-    def _create_tables(self) -> None:
-        for table in DAILY_TABLES:
-            self.warehouse.create(table)
+    def _update_schema(self) -> None:
+        if self.schema:
+            expose_warehouse(self.warehouse, self.schema, SCHEMA_TABLES)
+
+
+def load_facts(warehouse: Warehouse, run: Run) -> None:
+    """Load the staged transactions and blacklist entries of a run. Each of its dates is a batch."""
+
+    def load(loader: Loader) -> None:
+        loader.load(warehouse, warehouse.read_load(loader.source, run.load_id), run.load_id, run.dates)
+
+    run_together(warehouse.spark, partial(load, TRANSACTION_LOADER), partial(load, BLACKLIST_LOADER))
 
-    def _load(self, day: date, *loaders: Loader) -> None:
-        def load(loader: Loader) -> None:
-            staged = self.warehouse.read_load(loader.source, day.isoformat())
-            loader.load(self.warehouse, staged, day.isoformat(), [day])
 
-        run_together(self.warehouse.spark, *(partial(load, loader) for loader in loaders))
+def load_snapshot(warehouse: Warehouse, run: Run, loader: HistoryLoader = HISTORY_LOADER) -> None:
+    """Apply the staged terminals at the run's time, if the run has added to them."""
+    if run.files_of(TERMINAL_FEED):
+        staged = warehouse.read_load(loader.source, run.load_id)
+        loader.load(warehouse, staged, run.load_id, [run.snapshot_date], [run.time])

@@ -34,7 +34,7 @@ def _history_entries(before: DataFrame, after: DataFrame, staged: DataFrame) ->
 
 def _table_entries(warehouse: Warehouse, loader: Loader) -> DataFrame:
     staged = warehouse.read(loader.source)
-    opening = warehouse.read(loader.target, before="")
+    opening = warehouse.read_opening(loader.target)
     if isinstance(loader, HistoryLoader):
         changes = _history_entries(opening, warehouse.read(loader.target), staged)
     else:

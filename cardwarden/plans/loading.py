@@ -1,6 +1,6 @@
 """From staging to the warehouse: master data, both fact tables, the terminal history and the report.
 
-Every function writes one load per table and reads the table only as it was before that load, so it can be
+Every function writes one load per table, its target's last, and does nothing if that is stored already. So it can be
 repeated after a failure at any point.
 """
 
@@ -9,17 +9,18 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.clock import run_time_of
 from cardwarden.operators.insert_only import judge_new_keys, keyless_rows, rows_to_insert, rows_to_quarantine
 from cardwarden.operators.relational import batch_dates
-from cardwarden.rules.findings import Rulebook, findings, not_yet_reported
+from cardwarden.rules.findings import Rulebook, findings
 from cardwarden.rules.owners import card_owners
-from cardwarden.runtime import cached
+from cardwarden.runtime import cached, run_together
+from cardwarden.sources.paths import Folder
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import (
     BLACKLIST,
@@ -39,6 +40,8 @@ from cardwarden.terminals.history import apply_snapshots
 # The blacklist table with the batch that loaded each row, which is null for rows of the opening data.
 DATED_BLACKLIST = Table(BLACKLIST.name, f"{BLACKLIST.ddl}, batch_date date")
 
+_OPENING_LOAD = "opening_through_"
+
 
 @dataclass(frozen=True)
 class Loader(ABC):
@@ -56,14 +59,17 @@ class Loader(ABC):
         """Apply whole batches as one load. ``dates`` are their business dates, by default those that have rows."""
 
     def catch_up(self, warehouse: Warehouse, through: date | None = None) -> None:
-        """Apply the staged batches that are later than the target's last load, as one load named after the last."""
-        staged = warehouse.read(self.source)
-        if done := warehouse.loads(self.target):
-            staged = staged.where(F.col("batch_date") > date.fromisoformat(done[-1]))
+        """Apply all that is staged and not yet applied: the opening batches up to ``through``, then each later load."""
+        done, staged = warehouse.loads(self.target), warehouse.read_opening(self.source)
+        if applied := [load.removeprefix(_OPENING_LOAD) for load in done if load.startswith(_OPENING_LOAD)]:
+            staged = staged.where(F.col("batch_date") > date.fromisoformat(max(applied)))
         if through:
             staged = staged.where(F.col("batch_date") <= through)
         if dates := batch_dates(staged):
-            self.load(warehouse, staged, dates[-1].isoformat(), dates)
+            self.load(warehouse, staged, f"{_OPENING_LOAD}{dates[-1]}", dates)
+        for load_id in warehouse.loads(self.source):
+            if load_id not in done:
+                self.load(warehouse, warehouse.read_load(self.source, load_id), load_id)
 
 
 @dataclass(frozen=True)
@@ -72,9 +78,9 @@ class FactLoader(Loader):
 
     renames: Mapping[str, str]
 
-    def judge(self, staged: DataFrame, loaded: DataFrame) -> DataFrame:
+    def judge(self, staged: DataFrame, loaded: DataFrame, one_batch: bool = False) -> DataFrame:
         key = SUBJECT_COLUMN[self.source]
-        return judge_new_keys(staged, key, loaded.select(self.renames[key]))
+        return judge_new_keys(staged, key, loaded.select(self.renames[key]), one_batch)
 
     def as_facts(self, staged: DataFrame) -> DataFrame:
         return staged.withColumnsRenamed(dict(self.renames))
@@ -82,7 +88,7 @@ class FactLoader(Loader):
     def load(self, warehouse: Warehouse, staged: DataFrame, load_id: str, dates: Sequence[date] | None = None) -> None:
         if warehouse.has(self.target, load_id):
             return
-        with cached(self.judge(staged, warehouse.read(self.target, before=load_id))) as verdicts:
+        with cached(self.judge(staged, warehouse.read(self.target), len(dates or ()) == 1)) as verdicts:
             set_aside = rows_to_quarantine(staged, SUBJECT_COLUMN[self.source], verdicts)
             new_facts = self.as_facts(rows_to_insert(verdicts))
             warehouse.publish_all(load_id, {self.quarantine: set_aside, self.target: new_facts})
@@ -92,12 +98,19 @@ class FactLoader(Loader):
 class HistoryLoader(Loader):
     """Applies full snapshots to the history under the given ``policy``."""
 
-    policy: Callable[[DataFrame, DataFrame, Sequence[date]], DataFrame]
+    policy: Callable[[DataFrame, DataFrame, Sequence[date], Sequence[datetime] | None], DataFrame]
 
-    def load(self, warehouse: Warehouse, staged: DataFrame, load_id: str, dates: Sequence[date] | None = None) -> None:
+    def load(
+        self,
+        warehouse: Warehouse,
+        staged: DataFrame,
+        load_id: str,
+        dates: Sequence[date] | None = None,
+        run_times: Sequence[datetime] | None = None,
+    ) -> None:
         if warehouse.has(self.target, load_id):
             return
-        history = self.policy(warehouse.read(self.target, before=load_id), staged, dates or batch_dates(staged))
+        history = self.policy(warehouse.read(self.target), staged, dates or batch_dates(staged), run_times)
         set_aside = keyless_rows(staged, SUBJECT_COLUMN[self.source])
         warehouse.publish_all(load_id, {self.quarantine: set_aside, self.target: history})
 
@@ -110,9 +123,15 @@ HISTORY_LOADER = HistoryLoader(STAGED_TERMINALS, TERMINAL_HISTORY, apply_snapsho
 CLOSE_ON_SIGHT_LOADER = HistoryLoader(STAGED_TERMINALS, TERMINAL_HISTORY, apply_snapshots_closing_on_sight)
 
 
-def load_masters(warehouse: Warehouse, master_dir: str, day: date) -> None:
-    """Replace cards, accounts and cardholders with the tables in ``master_dir``, once per business date."""
-    warehouse.publish_all(day.isoformat(), {table: table.read(warehouse.spark, master_dir) for table in MASTER_TABLES})
+def load_masters(warehouse: Warehouse, master_dir: str) -> None:
+    """Replace cards, accounts and cardholders with the tables in ``master_dir``, each only if its files changed."""
+
+    def load(table: Table) -> None:
+        version, done = Folder(warehouse.spark, table.path_in(master_dir)).version(), warehouse.loads(table)
+        if not (done and done[-1].endswith(version)):
+            warehouse.publish(table, f"{len(done) + 1}_{version}", table.read(warehouse.spark, master_dir))
+
+    run_together(warehouse.spark, *(partial(load, table) for table in MASTER_TABLES))
 
 
 def stored_owners(warehouse: Warehouse) -> DataFrame:
@@ -124,12 +143,12 @@ def stored_rulebook(warehouse: Warehouse) -> Rulebook:
     return Rulebook(stored_owners(warehouse), warehouse.read(STAGED_BLACKLIST), warehouse.read(TERMINAL_HISTORY))
 
 
-def update_report(warehouse: Warehouse, day: date, rulebook: Rulebook | None = None) -> None:
+def update_report(warehouse: Warehouse, load_id: str, run_time: datetime, rulebook: Rulebook | None = None) -> None:
     """Judge all stored facts and append the new findings of all rules as one load.
 
     Old facts are judged again because a late row, a backdated entry or a terminal's new city can make them hits.
     """
-    load_id = day.isoformat()
     if not warehouse.has(FRAUD_REPORT, load_id):
-        found = findings(warehouse.read(TRANSACTIONS), rulebook or stored_rulebook(warehouse), run_time_of(day))
-        warehouse.publish(FRAUD_REPORT, load_id, not_yet_reported(found, warehouse.read(FRAUD_REPORT)))
+        facts, report = warehouse.read(TRANSACTIONS), warehouse.read(FRAUD_REPORT)
+        found = findings(facts, rulebook or stored_rulebook(warehouse), run_time, report)
+        warehouse.publish(FRAUD_REPORT, load_id, found)

@@ -13,11 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwarden.functions.clock import run_time_of
 from cardwarden.functions.measures import MONEY_TOTAL
 from cardwarden.operators.relational import batch_dates, union_all
 from cardwarden.plans.audit import AUDIT_LOG, Attempt
-from cardwarden.plans.daily import DailyJob
+from cardwarden.plans.daily import DailyJob, wall_clock
 from cardwarden.plans.drill import run_with_outage
+from cardwarden.plans.inspection import inspect_schema
 from cardwarden.plans.ledger import load_ledger
 from cardwarden.plans.loading import (
     BLACKLIST_LOADER,
@@ -30,12 +32,15 @@ from cardwarden.plans.loading import (
     stored_rulebook,
     update_report,
 )
-from cardwarden.plans.staging import stage_day
+from cardwarden.plans.rebuild import rebuild, traced_facts
+from cardwarden.plans.runs import RunBook
+from cardwarden.plans.staging import stage_run
 from cardwarden.rules.backfill import backfilled_report
 from cardwarden.rules.findings import Rulebook
 from cardwarden.rules.queries import DEFAULT_RUN_DATE
-from cardwarden.runtime import run_together
-from cardwarden.sources.inbox import restore_inbox
+from cardwarden.runtime import run_together, unique_name
+from cardwarden.sources.catalog import SCHEMA
+from cardwarden.sources.inbox import archive_complete_dates, delivered_files, restore_inbox
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import (
     BLACKLIST,
@@ -57,7 +62,7 @@ DEFAULT_BACKLOG_DATE = date(2024, 2, 28)
 def fraud_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Judge all transactions by the five rules, append what has not been reported yet, and return the whole report."""
     warehouse = Warehouse.for_run(spark, "fraud_report", data_dir)
-    update_report(warehouse, run_date)
+    update_report(warehouse, run_date.isoformat(), run_time_of(run_date))
     return warehouse.read(FRAUD_REPORT)
 
 
@@ -78,9 +83,9 @@ def staging_to_fraud_report(
     warehouse = Warehouse.for_run(spark, "backlog", data_dir)
     rulebook = stored_rulebook(warehouse)
     lists_so_far = rulebook.staged_blacklist.where(F.col("batch_date") <= loaded_through)
-    update_report(warehouse, loaded_through, replace(rulebook, staged_blacklist=lists_so_far))
+    update_report(warehouse, "before", run_time_of(loaded_through), replace(rulebook, staged_blacklist=lists_so_far))
     run_together(spark, *(partial(loader.catch_up, warehouse) for loader in (TRANSACTION_LOADER, HISTORY_LOADER)))
-    update_report(warehouse, run_date)
+    update_report(warehouse, run_date.isoformat(), run_time_of(run_date))
     return warehouse.read_load(FRAUD_REPORT, run_date.isoformat())
 
 
@@ -134,11 +139,11 @@ def load_to_warehouse(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return load_ledger(warehouse, *loaders)
 
 
-def load_master_data(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def load_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cards, accounts and cardholders, repeat the load without effect, and return the owners of each card."""
     warehouse = Warehouse.for_run(spark, "masters")
     for _ in range(2):
-        load_masters(warehouse, data_dir, run_date)
+        load_masters(warehouse, data_dir)
     return stored_owners(warehouse).select(
         "card_num", "account", "account_valid_to", "client_id", "passport", "passport_valid_to", "fio", "phone"
     )
@@ -146,8 +151,9 @@ def load_master_data(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
 def _new_daily_job(spark: SparkSession, data_dir: str) -> DailyJob:
     """The daily job with an empty warehouse and its own copy of the delivered files."""
-    warehouse = Warehouse.for_run(spark, "daily")
-    return DailyJob(warehouse, restore_inbox(spark, data_dir, warehouse.root), f"{warehouse.root}/archive", data_dir)
+    job = DailyJob.on_trial(spark, data_dir)
+    restore_inbox(spark, data_dir, job.warehouse.root)
+    return job
 
 
 def _keyed(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -157,9 +163,10 @@ def _keyed(warehouse: Warehouse, table: Table) -> DataFrame:
 def load_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the files of every complete date, and count what the staging tables then hold."""
     job = _new_daily_job(spark, data_dir)
-    for day in job.due_dates():
-        with Attempt(job.warehouse, day).step("load_to_staging"):
-            stage_day(job.warehouse, job.inbox, day)
+    book = RunBook(job.warehouse)
+    for run in book.plan_by_date(delivered_files(spark, job.inbox), job.clock):
+        with Attempt(job.warehouse, run.day).step("load_to_staging"):
+            stage_run(book, run, job.inbox)
     return (
         union_all(_keyed(job.warehouse, table) for table in STAGING_TABLES)
         .groupBy("table_name", "batch_date")
@@ -198,3 +205,20 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table in (*STAGING_TABLES, *WAREHOUSE_TABLES)
     )
+
+
+def daily_run_warehouse_checks(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Run the daily job on the wall clock into a new catalog schema, and inspect its live tables in SQL."""
+    job = replace(_new_daily_job(spark, data_dir), clock=wall_clock, schema=schema or unique_name(SCHEMA))
+    job.prepare()
+    job.catch_up()
+    return inspect_schema(spark, job.schema)
+
+
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive a copy of the inbox, restore a warehouse from the archive alone, and trace each fact to its line."""
+    job = _new_daily_job(spark, data_dir)
+    archive_complete_dates(spark, job.inbox, job.archive)
+    rebuild(job.warehouse, job.archive)
+    archive_path = F.concat(F.lit("archive/"), "file_path").alias("archive_path")
+    return traced_facts(job.warehouse).select(*TRANSACTIONS.columns, archive_path, "line_no", "processed_at")

@@ -1,87 +1,79 @@
-"""From one business date's delivered files to the staging tables."""
+"""From the files of one run to the staging tables."""
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.relational import union_labelled
+from cardwarden.operators.relational import union_all, union_labelled
+from cardwarden.plans.runs import CLAIMED_FILES, Run, RunBook
 from cardwarden.runtime import cached, run_together
-from cardwarden.sources import transaction_files, workbooks
-from cardwarden.sources.inbox import (
-    BLACKLIST_FEED,
-    FEEDS,
-    TERMINAL_FEED,
-    TRANSACTION_FEED,
-    Feed,
-    delivered_files,
-    readiness,
-)
+from cardwarden.sources import workbooks
+from cardwarden.sources.inbox import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, Feed, original_name
 from cardwarden.sources.scans import FileSet
-from cardwarden.sources.transaction_files import REJECTED_LINES
+from cardwarden.sources.transaction_files import REJECTED_LINES, stage_lines
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.sources.workbooks import UNREADABLE_FILES
-from cardwarden.tables import STAGED_BLACKLIST, STAGED_TERMINALS, STAGED_TRANSACTIONS, STAGING_TABLES, Table
+from cardwarden.tables import STAGED_BLACKLIST, STAGED_TERMINALS, STAGED_TRANSACTIONS, STAGING_TABLES, Mode, Table
 
-CLAIMED_FILES = Table("claimed_files", "file_path string, size_bytes bigint, batch_date date")
 STAGING_OUTPUTS = (*STAGING_TABLES, REJECTED_LINES, UNREADABLE_FILES)
 
+# Terminal staging with the workbook that each row came from.
+_TRACED_TERMINALS = Table(STAGED_TERMINALS.name, f"{STAGED_TERMINALS.ddl}, file_path string", Mode.REPLACE)
 
-class IncompleteDelivery(Exception):
-    """A business date lacks one of its three feeds."""
 
+class DamagedDelivery(Exception):
+    """In strict mode, a run has workbooks that cannot be trusted. ``faults`` says by file what is wrong."""
 
-def claim_files(warehouse: Warehouse, inbox: str, day: date) -> None:
-    """Check that all three feeds of ``day`` have arrived, and only then record which files make up the date.
+    def __init__(self, faults: dict[str, str]):
+        super().__init__("damaged workbooks: " + "; ".join(f"{path} ({faults[path]})" for path in sorted(faults)))
+        self.faults = faults
 
-    Only recorded files are archived later, so one that arrives after its date was staged stays in the inbox.
-    """
-    if warehouse.has(CLAIMED_FILES, day.isoformat()):
-        return
-    with cached(delivered_files(warehouse.spark, inbox).where(F.col("batch_date") == day).hint("rebalance")) as files:
-        counts = readiness(files).first()
-        missing = [feed.pattern(day) for feed in FEEDS if not (counts and counts[feed.count_column])]
-        if missing:
-            raise IncompleteDelivery(f"{inbox} has no {' and no '.join(missing)}")
-        warehouse.publish(CLAIMED_FILES, day.isoformat(), files)
 
+def stage_run(book: RunBook, run: Run, folder: str, strict: bool = False) -> None:
+    """Claim the run's files, append their transactions and blacklist entries, and replace the staged terminals.
 
-def stage_day(warehouse: Warehouse, inbox: str, day: date) -> None:
-    """Append the date's transactions and blacklist entries, and replace the terminals with its snapshot.
-
-    Bad lines and unreadable workbooks go to quarantine tables. A date that is staged already is left alone.
+    Bad lines, unreadable workbooks and snapshots that a later date has overtaken go to quarantine tables. If
+    ``strict``, a damaged workbook stops the run before anything is claimed or staged. What is staged already stays.
     """
-    claim_files(warehouse, inbox, day)
-    if not all(warehouse.has(table, day.isoformat()) for table in STAGING_OUTPUTS):
-        stages = (_stage_transactions, _stage_workbooks)
-        run_together(warehouse.spark, *(partial(stage, warehouse, inbox, day) for stage in stages))
-
-
-def _stage_transactions(warehouse: Warehouse, inbox: str, day: date) -> None:
-    parsed = transaction_files.parse_files(FileSet(warehouse.spark, inbox, TRANSACTION_FEED.pattern(day)))
-    warehouse.publish_all(
-        day.isoformat(),
-        {STAGED_TRANSACTIONS: transaction_files.accepted(parsed), REJECTED_LINES: transaction_files.rejected(parsed)},
-    )
+    warehouse = book.warehouse
+    if warehouse.has(STAGED_TRANSACTIONS, run.load_id) and warehouse.has(UNREADABLE_FILES, run.load_id):
+        return
 
+    def files(feed: Feed) -> FileSet:
+        return FileSet(warehouse.spark, folder, {file.file_path: file.size_bytes for file in run.files_of(feed)})
 
-def _stage_workbooks(warehouse: Warehouse, inbox: str, day: date) -> None:
     def contents(feed: Feed) -> DataFrame:
-        return FileSet(warehouse.spark, inbox, feed.pattern(day)).contents()
+        return files(feed).contents().withColumn("file_path", original_name())
 
     feeds = {
-        "terminals": workbooks.parse_terminal_workbooks(contents(TERMINAL_FEED)),
-        "blacklist": workbooks.parse_blacklist_workbooks(contents(BLACKLIST_FEED)),
+        "terminals": workbooks.parse_terminal_workbooks(contents(TERMINAL_FEED), strict),
+        "blacklist": workbooks.parse_blacklist_workbooks(contents(BLACKLIST_FEED), strict),
     }
     with cached(union_labelled("feed", feeds).hint("rebalance")) as parsed:
-        warehouse.publish_all(
-            day.isoformat(),
-            {
-                STAGED_TERMINALS: workbooks.readable(parsed.where("feed = 'terminals'")),
-                STAGED_BLACKLIST: workbooks.readable(parsed.where("feed = 'blacklist'")),
-                UNREADABLE_FILES: workbooks.unreadable(parsed),
-            },
+        if strict and (faults := dict(workbooks.unreadable(parsed).select("file_path", "error").collect())):
+            raise DamagedDelivery(faults)
+        book.claim(run)
+        run_together(
+            warehouse.spark,
+            lambda: stage_lines(warehouse, run.load_id, files(TRANSACTION_FEED)),
+            partial(_stage_workbooks, warehouse, run, parsed),
         )
+
+
+def _stage_workbooks(warehouse: Warehouse, run: Run, parsed: DataFrame) -> None:
+    terminals, set_aside = workbooks.readable(parsed.where("feed = 'terminals'")), workbooks.unreadable(parsed)
+    if run.snapshot_date == run.latest_loaded:
+        # Late branches complete the snapshot that is staged; a workbook sent again replaces its own rows.
+        earlier = warehouse.read(_TRACED_TERMINALS, before=run.load_id)
+        terminals = union_all([terminals, earlier.join(terminals.select("file_path").distinct(), "file_path", "anti")])
+    if run.dates[0] < run.snapshot_date:
+        is_overtaken = TERMINAL_FEED.matches(F.col("file_path")) & (F.col("batch_date") < run.snapshot_date)
+        overtaken = warehouse.read_load(CLAIMED_FILES, run.load_id).where(is_overtaken)
+        error = F.lit(f"too late: the snapshot of {run.snapshot_date} is applied instead")
+        set_aside = union_all([set_aside, overtaken.withColumn("error", error)])
+    blacklist = workbooks.readable(parsed.where("feed = 'blacklist'"))
+    snapshot = {_TRACED_TERMINALS: terminals} if run.files_of(TERMINAL_FEED) else {}
+    warehouse.publish_all(run.load_id, {**snapshot, STAGED_BLACKLIST: blacklist, UNREADABLE_FILES: set_aside})

@@ -53,8 +53,8 @@ def facts_in_flagged_hours(facts: DataFrame, history: DataFrame) -> DataFrame:
     return skew_join(in_card_hours(facts), flagged, "card_num", condition=same_hour).drop("flagged_hour")
 
 
-def newest_in_flagged_hours(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """The newest transaction of each flagged card hour, in one aggregation with no join back.
+def newest_per_hour(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """The newest transaction of each card hour and whether that is ``flagged``, in one aggregation with no join back.
 
     An hour has several cities exactly if its least and greatest differ, so no set is needed.
     """
@@ -64,7 +64,11 @@ def newest_in_flagged_hours(facts: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("card_num", "hour_start")
         .agg((F.min("low") != F.max("high")).alias("flagged"), newest_fact().alias("newest"))
     )
-    return hours.where("flagged").select("card_num", "newest.*")
+    return hours.select("card_num", "newest.*", "flagged")
+
+
+def newest_in_flagged_hours(facts: DataFrame, history: DataFrame) -> DataFrame:
+    return newest_per_hour(facts, history).where("flagged").drop("flagged")
 
 
 def false_alarms(facts: DataFrame, history: DataFrame) -> DataFrame:

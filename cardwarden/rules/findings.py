@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.clock import moment
 from cardwarden.functions.measures import has_card_and_time, newest_fact
 from cardwarden.operators.relational import first_per_group, union_all
-from cardwarden.rules.cities import facts_in_flagged_hours, newest_in_flagged_hours
+from cardwarden.rules.cities import facts_in_flagged_hours, newest_in_flagged_hours, newest_per_hour
 from cardwarden.rules.guessing import guessing_hits
 from cardwarden.rules.owners import read_owners
 from cardwarden.rules.subjects import (
@@ -87,7 +87,18 @@ def newest_evidence(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
         CITY_HOP: lambda: newest_in_flagged_hours(facts, rulebook.history),
         GUESS: lambda: guessing_hits(facts),
     }
-    return union_all(as_evidence(newest_per_card(find[kind]()), kind) for kind in rulebook.evidence_kinds())
+    kinds, found = rulebook.evidence_kinds(), []
+    if ANY_USE in kinds and CITY_HOP in kinds:
+        kinds, found = [kind for kind in kinds if kind == GUESS], [newest_use_and_hop(facts, rulebook.history)]
+    return union_all([*found, *(as_evidence(newest_per_card(find[kind]()), kind) for kind in kinds)])
+
+
+def newest_use_and_hop(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Two kinds of ``newest_evidence`` from one pass: a card's newest use is the newest of its hours."""
+    hop = F.max(F.when(F.col("flagged"), F.struct("trans_date", "trans_id")))
+    cards = newest_per_hour(facts, history).groupBy("card_num").agg(newest_fact().alias(ANY_USE), hop.alias(CITY_HOP))
+    found = cards.unpivot("card_num", [ANY_USE, CITY_HOP], "kind", "newest").where(F.col("newest").isNotNull())
+    return found.select("card_num", "newest.*", "kind")
 
 
 def newest_per_card(facts: DataFrame) -> DataFrame:
@@ -99,10 +110,10 @@ def newest_first() -> list[Column]:
     return [F.desc("trans_date"), F.desc("trans_id"), F.asc_nulls_last("fio"), F.asc_nulls_last("phone")]
 
 
-def newest_hits(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
-    """The newest hit per passport and rule. Null passports form one group."""
-    hits = match_subjects(newest_evidence(facts, rulebook), rulebook.subjects())
-    return first_per_group(hits, FINDING_KEY, newest_first())
+def newest_hits(facts: DataFrame, rulebook: Rulebook, report: DataFrame | None = None) -> DataFrame:
+    """The newest hit per passport and rule, except those in ``report``. Null passports form one group."""
+    subjects = rulebook.subjects() if report is None else not_yet_reported(rulebook.subjects(), report)
+    return first_per_group(match_subjects(newest_evidence(facts, rulebook), subjects), FINDING_KEY, newest_first())
 
 
 def as_report_rows(hits: DataFrame, report_time: Column) -> DataFrame:
@@ -111,9 +122,9 @@ def as_report_rows(hits: DataFrame, report_time: Column) -> DataFrame:
     )
 
 
-def findings(facts: DataFrame, rulebook: Rulebook, run_time: datetime) -> DataFrame:
+def findings(facts: DataFrame, rulebook: Rulebook, run_time: datetime, report: DataFrame | None = None) -> DataFrame:
     """``newest_hits`` in the layout of the report."""
-    return as_report_rows(newest_hits(facts, rulebook), moment(run_time))
+    return as_report_rows(newest_hits(facts, rulebook, report), moment(run_time))
 
 
 def not_yet_reported(found: DataFrame, report: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,11 +64,15 @@ def work_folder(spark: SparkSession, job: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardwarden-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/cardwarden/{unique_name(job)}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="cardwarden-")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -90,6 +95,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cached`` and computed at once. Spark then knows the size, and shuffles no table to join it with few rows."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 from itertools import count
 
@@ -11,28 +12,102 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.relational import union_all
 from cardwarden.runtime import run_together
-from cardwarden.tables import Table
+from cardwarden.sources.paths import Folder
+from cardwarden.sources.warehouse import ONLY_LOAD, Warehouse
+from cardwarden.tables import Mode, Table
 
 SCHEMA = "bank"
 
 
-def _identifier(*parts: str) -> str:
+class SchemaInUse(Exception):
+    """A schema of the wanted name holds somebody else's tables."""
+
+
+def identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def unused_schema_name(spark: SparkSession) -> str:
-    """``bank``, or ``bank_2``, ``bank_3`` and so on if the catalog has that already."""
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _comment(spark: SparkSession, source: str) -> str:
+    return f"The bank's tables from {Folder(spark, source).qualified}"
+
+
+def _is_free_for(spark: SparkSession, schema: str, source: str) -> bool:
+    catalog = spark.catalog
+    return not catalog.databaseExists(schema) or catalog.getDatabase(schema).description == _comment(spark, source)
+
+
+def schema_for(spark: SparkSession, source: str) -> str:
+    """``bank``, unless that holds the tables of another folder than ``source``; then ``bank_2`` and so on."""
     names = (SCHEMA if number == 1 else f"{SCHEMA}_{number}" for number in count(1))
-    return next(name for name in names if not spark.catalog.databaseExists(name))
+    return next(name for name in names if _is_free_for(spark, name, source))
+
+
+def create_schema(spark: SparkSession, schema: str, source: str, location: str) -> None:
+    """Create the schema if it is missing. It records its ``source``, and no other folder may use it."""
+    if not _is_free_for(spark, schema, source):
+        raise SchemaInUse(f"the schema {schema} holds other tables than those of {source}")
+    comment, place = _literal(_comment(spark, source)), _literal(Folder(spark, location).qualified)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} COMMENT {comment} LOCATION {place}")
+
+
+def expose_warehouse(warehouse: Warehouse, schema: str, tables: Mapping[str, Table]) -> None:
+    """Point external tables of ``schema`` at the loads that are now in effect.
+
+    A table that loads append to has one partition per load, in the added column ``load_id``.
+    """
+    spark = warehouse.spark
+    create_schema(spark, schema, warehouse.root, warehouse.root)
+
+    def location(path: str) -> str:
+        return f"LOCATION {_literal(Folder(spark, path).qualified)}"
+
+    def replaced(name: str, table: Table) -> None:
+        newest = [warehouse.opening_path(table) or f"{warehouse.root}/{table.name}", *warehouse.live_paths(table)][-1]
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {location(newest)}")
+        spark.sql(f"ALTER TABLE {name} SET {location(newest)}")
+
+    def appended(name: str, table: Table) -> None:
+        wanted = {path.rpartition("=")[2]: path for path in warehouse.live_paths(table)}
+        if warehouse.opening_path(table):
+            wanted["opening"] = _opening_folder(warehouse, table)
+        layout = f"({table.ddl}, load_id string) USING parquet PARTITIONED BY (load_id)"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} {location(f'{warehouse.root}/{table.name}')}")
+        present = {row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if merged := present - wanted.keys():
+            spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, merged))}")
+        if new := [f"{_partition(load)} {location(path)}" for load, path in wanted.items() if load not in present]:
+            spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+
+    for name, table in tables.items():
+        warehouse.create(table)
+        (replaced if table.mode is Mode.REPLACE else appended)(identifier(schema, name), table)
+
+
+def _partition(load: str) -> str:
+    return f"PARTITION (load_id = {_literal(load)})"
+
+
+def _opening_folder(warehouse: Warehouse, table: Table) -> str:
+    """A partition must be a folder, so opening data that is a single file is copied into one."""
+    if not Folder(warehouse.spark, warehouse.opening_path(table)).is_file():
+        return warehouse.opening_path(table)
+    copy = replace(table, name=f"{table.name}_opening")
+    warehouse.publish(copy, ONLY_LOAD, warehouse.read_opening(table))
+    return warehouse.live_paths(copy)[0]
 
 
-def install_schema(spark: SparkSession, schema: str, location: str, contents: Mapping[Table, DataFrame]) -> None:
+def install_schema(
+    spark: SparkSession, schema: str, source: str, location: str, contents: Mapping[Table, DataFrame]
+) -> None:
     """Create the schema and tables that are missing, and fill the empty tables by column name. Safe to repeat."""
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema)} LOCATION '{escaped}'")
+    create_schema(spark, schema, source, location)
 
     def install(table: Table, rows: DataFrame) -> None:
-        name = _identifier(schema, table.name)
+        name = identifier(schema, table.name)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet")
         if spark.table(name).isEmpty():
             rows.select(*spark.table(name).columns).write.insertInto(name)
@@ -44,7 +119,7 @@ def profile_schema(spark: SparkSession, schema: str) -> DataFrame:
     """One row per table and column of the schema, with the numbers of rows and nulls; one scan per table."""
 
     def profile(table_name: str) -> DataFrame:
-        rows = spark.table(_identifier(schema, table_name))
+        rows = spark.table(identifier(schema, table_name))
         per_column = [
             F.struct(
                 F.lit(column.lower()).alias("column_name"),
@@ -57,5 +132,5 @@ def profile_schema(spark: SparkSession, schema: str) -> DataFrame:
         counted = rows.agg(F.array(*per_column).alias("columns"))
         return counted.select(F.lit(table_name.lower()).alias("table_name"), F.inline("columns"))
 
-    listed = spark.sql(f"SHOW TABLES IN {_identifier(schema)}").where("NOT isTemporary").collect()
+    listed = spark.sql(f"SHOW TABLES IN {identifier(schema)}").where("NOT isTemporary").collect()
     return union_all(profile(table.tableName) for table in listed)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -11,12 +11,16 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwarden.operators.relational import union_all
 from cardwarden.runtime import materialize, unique_name
 from cardwarden.sources.paths import Folder
 from cardwarden.tables import text_limit
 
 URL_SETTING = "spark.cardwarden.export.url"
 
+# Added to a table's name for its sibling, which takes the texts that are too long only in UTF-16 units.
+_WIDE = "_wide"
+
 _SQL_TYPES = {"timestamp_ntz": "timestamp", "int": "integer", "double": "double precision"}
 
 
@@ -24,9 +28,23 @@ def _text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 
 
-def _declared(rows: DataFrame) -> str:
+def _any_text_exceeds(rows: DataFrame, length: Callable[[str], Column]) -> Column:
+    excess = [length(name) > text_limit(name) for name in _text_columns(rows)]
+    return F.array_contains(F.array(*excess), True).eqNullSafe(True)
+
+
+def too_long(rows: DataFrame) -> Column:
+    """True for the rows with a text of more characters than its column is declared to hold."""
+    return _any_text_exceeds(rows, F.length)
+
+
+def _utf16_length(name: str) -> Column:
+    return F.length(name) + F.regexp_count(name, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+
+
+def _declared(rows: DataFrame, units_per_character: int) -> str:
     def sql_type(name: str, kind: str) -> str:
-        return f"varchar({text_limit(name)})" if kind == "string" else _SQL_TYPES.get(kind, kind)
+        return f"varchar({text_limit(name) * units_per_character})" if kind == "string" else _SQL_TYPES.get(kind, kind)
 
     return ", ".join(f'"{name}" {sql_type(name, kind)}' for name, kind in rows.dtypes)
 
@@ -57,22 +75,22 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
         return cls(spark, f"jdbc:derby:{path}/database;create=true")
 
-    def too_long(self, rows: DataFrame) -> Column:
-        """True for the rows with a text that its declared column cannot hold. Derby counts UTF-16 units."""
-
-        def length(name: str) -> Column:
-            surrogates = F.regexp_count(name, F.lit(r"[\x{10000}-\x{10FFFF}]"))
-            return F.length(name) + surrogates if self.url.startswith("jdbc:derby:") else F.length(name)
-
-        excess = [length(name) > text_limit(name) for name in _text_columns(rows)]
-        return F.array_contains(F.array(*excess), True).eqNullSafe(True)
-
     def append(self, table: str, rows: DataFrame) -> None:
         """Append ``rows`` to ``table``, which is created with declared column types if it is missing.
 
-        Spark commits each task on its own, so a task that is retried after its commit would double its rows.
-        The rows therefore go, numbered, to a landing table, and one statement moves each number over once.
+        Derby measures text in UTF-16 units. Rows that fit in characters but not in those go, whole, to a sibling
+        table with wider columns, which ``read`` includes.
         """
+        if self.url.startswith("jdbc:derby:"):
+            is_wide = _any_text_exceeds(rows, _utf16_length) & ~too_long(rows)
+            if not rows.where(is_wide).isEmpty():
+                self._append_once(table + _WIDE, rows.where(is_wide), units_per_character=2)
+                rows = rows.where(~is_wide)
+        self._append_once(table, rows, units_per_character=1)
+
+    def _append_once(self, table: str, rows: DataFrame, units_per_character: int) -> None:
+        """Spark commits each task on its own, so a task that is retried after its commit would double its rows.
+        The rows therefore go, numbered, to a landing table, and one statement moves each number over once."""
         texts = _text_columns(rows)
         # Nulls in text travel as a flag, because Spark binds them as CLOBs, which some databases refuse for varchar.
         landing_rows = materialize(
@@ -88,8 +106,8 @@ class Database:
         landing = unique_name("landing")
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             if not self._has_table(connection, table):
-                statement.execute(f'CREATE TABLE "{table}" ({_declared(rows)})')
-            statement.execute(f'CREATE TABLE "{landing}" ({_declared(landing_rows)})')
+                statement.execute(f'CREATE TABLE "{table}" ({_declared(rows, units_per_character)})')
+            statement.execute(f'CREATE TABLE "{landing}" ({_declared(landing_rows, units_per_character)})')
             try:
                 self._send(landing_rows, landing)
                 counted = statement.executeQuery(f'SELECT count(*) FROM "{landing}"')
@@ -110,7 +128,9 @@ class Database:
                 upperBound=(max(dates) + timedelta(days=1)).isoformat(),
                 numPartitions=min(self.connections, len(dates)),
             )
-        return reader.jdbc(self.url, f'"{table}"', properties=dict(self.properties))
+        with self._connect() as connection:
+            names = [table, table + _WIDE] if self._has_table(connection, table + _WIDE) else [table]
+        return union_all(reader.jdbc(self.url, f'"{name}"', properties=dict(self.properties)) for name in names)
 
     def _send(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)

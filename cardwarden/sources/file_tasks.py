@@ -10,7 +10,8 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 
-from pyarrow import RecordBatch, fs
+import pyarrow.compute as pc
+from pyarrow import Buffer, ListArray, RecordBatch, fs, scalar
 
 _BUFFER_SIZE = 1 << 20
 _UNFINISHED = ".unfinished"
@@ -21,6 +22,15 @@ def rows_in(batches: Iterable[RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def joined_runs(batches: Iterable[RecordBatch]) -> Iterator[tuple[str, Buffer]]:
+    """From batches of paths and bytes: each run of equal paths within a batch, with its bytes joined."""
+    for paths, chunks in (batch.columns for batch in batches):
+        runs = pc.run_end_encode(paths)
+        lists = ListArray.from_arrays([0, *runs.run_ends.to_pylist()], chunks)
+        joined = pc.binary_join(lists, scalar(b"", chunks.type))
+        yield from zip(runs.values.to_pylist(), (content.as_buffer() for content in joined))
+
+
 class SharedFolder:
     """Files addressed by their path relative to a folder that all executors can reach. It connects on first use."""
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardwarden.sources import file_tasks
-from cardwarden.sources.file_tasks import SharedFolder, rows_in
+from cardwarden.sources.file_tasks import SharedFolder, joined_runs, rows_in
 from cardwarden.sources.paths import Folder
 
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -88,23 +88,18 @@ def write_files(files: DataFrame, folder: str) -> None:
     _execute(_for_each(spread(files.select("file_path", "file_bytes")), folder, write, "file_path string"))
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write one UTF-8 file per ``file_path``, with its ``line`` values in the order of ``line_no``.
-
-    A null line writes nothing, but makes sure that its file exists. A named file can have only one writer: Spark
-    sorts the lines, spilling if it must, and the task streams them out.
-    """
-    target = Folder(lines.sparkSession, folder)
+def write_chunks(chunks: DataFrame, folder: str) -> None:
+    """Write one file per ``file_path`` from its binary ``chunk`` values, which must follow each other in one task."""
+    target = Folder(chunks.sparkSession, folder)
     target.create()
     shared = SharedFolder(target.uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, rows in groupby(rows_in(batches), key=itemgetter(0)):
-            shared.write(path, (line + b"\n" for _, line in rows if line is not None))
+        for path, runs in groupby(joined_runs(batches), key=itemgetter(0)):
+            shared.write(path, map(itemgetter(1), runs))
             yield pa.record_batch({"file_path": [path]})
 
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    _execute(ordered.select("file_path", F.col("line").cast("binary")).mapInArrow(write, "file_path string"))
+    _execute(chunks.select("file_path", F.col("chunk").cast("binary")).mapInArrow(write, "file_path string"))
 
 
 def move_files(moves: DataFrame, folder: str, new_folder: str) -> int:

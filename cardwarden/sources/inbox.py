@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.clock import as_text, run_time
-from cardwarden.functions.text import parse_date_token
+from cardwarden.functions.clock import as_text, moment, run_time
+from cardwarden.functions.text import parse_date_token, parse_timestamp
 from cardwarden.operators.relational import batch_dates
 from cardwarden.sources.files import list_files, move_files, write_files
 from cardwarden.tables import INBOX_FILES
@@ -38,6 +41,23 @@ TERMINAL_FEED = Feed("terminals", "xlsx", "terminal_files")
 BLACKLIST_FEED = Feed("passport_blacklist", "xlsx", "blacklist_files")
 FEEDS = (TRANSACTION_FEED, TERMINAL_FEED, BLACKLIST_FEED)
 
+_STAMP = "_[0-9]{8}_[0-9]{6}"
+
+
+class FeedFile(NamedTuple):
+    file_path: str
+    size_bytes: int
+    batch_date: date
+
+    @property
+    def feed(self) -> Feed:
+        return next(feed for feed in FEEDS if posixpath.basename(self.file_path).startswith(feed.stem))
+
+
+def missing_feeds(files: Iterable[FeedFile], day: date) -> list[Feed]:
+    delivered = {file.feed for file in files if file.batch_date == day}
+    return [feed for feed in FEEDS if feed not in delivered]
+
 
 def parse_business_date(token: str) -> date:
     """Read a ``DDMMYYYY`` argument, refusing anything that is not a calendar date."""
@@ -50,11 +70,11 @@ def parse_business_date(token: str) -> date:
 
 
 def _date_token() -> Column:
-    return F.regexp_extract("file_path", r"([0-9]{8})\.[a-z]+\z", 1)
+    return F.regexp_extract("file_path", rf"_([0-9]{{8}})({_STAMP})?\.[a-z]+\z", 1)
 
 
 def file_date() -> Column:
-    """The date in the name of the feed file ``file_path``; null if the calendar has no such day."""
+    """The date in the name of the feed file ``file_path``, archived or not; null if the calendar has no such day."""
     return parse_date_token(_date_token())
 
 
@@ -68,9 +88,21 @@ def feed_files(files: DataFrame, *feeds: Feed) -> DataFrame:
     return named.where(F.col("batch_date").isNotNull())
 
 
-def delivered_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The ``feed_files`` of a folder, leaving out the hidden subfolders that Spark's readers do not enter."""
-    return feed_files(list_files(spark, inbox).where(~F.col("file_path").rlike(r"(\A|/)[_.]")))
+def delivered_files(spark: SparkSession, inbox: str) -> list[FeedFile]:
+    """The ``feed_files`` in all folders of the inbox. Like Spark's own readers, jobs plan from a list of names."""
+    return sorted(FeedFile(*row) for row in feed_files(list_files(spark, inbox)).select(*FeedFile._fields).collect())
+
+
+def archived_files(spark: SparkSession, archive: str) -> dict[datetime, list[FeedFile]]:
+    """The feed files of an archive by the run time in their names, ascending."""
+    digits = r"(?s).*_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})\.[a-z]+\z"
+    stamp = parse_timestamp(F.regexp_replace("file_path", digits, "$1-$2-$3 $4:$5:$6"))
+    named = list_files(spark, archive).withColumns({"path": F.col("file_path"), "time": stamp})
+    files = feed_files(named.withColumn("file_path", original_name())).where(F.col("time").isNotNull())
+    runs: dict[datetime, list[FeedFile]] = {}
+    for time, *file in sorted(files.select("time", "path", "size_bytes", "batch_date").collect()):
+        runs.setdefault(time, []).append(FeedFile(*file))
+    return runs
 
 
 def readiness(listing: DataFrame) -> DataFrame:
@@ -91,15 +123,15 @@ def complete_dates(listing: DataFrame) -> list[date]:
     return batch_dates(readiness(listing).where("complete"))
 
 
-def archive_name() -> Column:
-    """``file_path`` with the run time of its ``batch_date`` before the extension, as ``_yyyyMMdd_HHmmss``."""
-    stamp = F.translate(as_text(run_time("batch_date")), " -:", "_")
+def archive_name(time: datetime | None = None) -> Column:
+    """``file_path`` with ``_yyyyMMdd_HHmmss`` before the extension, by default the run time of its ``batch_date``."""
+    stamp = F.translate(as_text(moment(time) if time else run_time("batch_date")), " -:", "_")
     return F.regexp_replace("file_path", r"\.[a-z]+\z", F.concat(F.lit("_"), stamp, F.lit("$0")))
 
 
-def archive_files(consumed: DataFrame, inbox: str, archive: str) -> int:
+def archive_files(consumed: DataFrame, inbox: str, archive: str, time: datetime | None = None) -> int:
     """Move the ``consumed`` files that are still in the inbox to the archive, and count them."""
-    return move_files(consumed.withColumn("new_path", archive_name()), inbox, archive)
+    return move_files(consumed.withColumn("new_path", archive_name(time)), inbox, archive)
 
 
 def archive_complete_dates(spark: SparkSession, inbox: str, archive: str) -> int:
@@ -115,7 +147,7 @@ def archive_complete_dates(spark: SparkSession, inbox: str, archive: str) -> int
 
 def original_name() -> Column:
     """The inverse of ``archive_name``."""
-    return F.regexp_replace("file_path", r"_[0-9]{8}_[0-9]{6}(\.[a-z]+)\z", "$1")
+    return F.regexp_replace("file_path", rf"{_STAMP}(\.[a-z]+)\z", "$1")
 
 
 def stored_listing(files: DataFrame) -> DataFrame:
@@ -123,8 +155,8 @@ def stored_listing(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.length("file_bytes").cast("long").alias("size_bytes"))
 
 
-def restore_inbox(spark: SparkSession, data_dir: str, root: str) -> str:
+def restore_inbox(spark: SparkSession, data_dir: str, root: str, only: Feed | None = None) -> str:
     """Lay the deliveries kept in the ``inbox_files`` table out as the folder ``<root>/inbox``, and return that."""
-    inbox = f"{root}/inbox"
-    write_files(INBOX_FILES.read(spark, data_dir), inbox)
+    inbox, files = f"{root}/inbox", INBOX_FILES.read(spark, data_dir)
+    write_files(files.where(only.matches(F.col("file_path"))) if only else files, inbox)
     return inbox

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,17 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path).isFile()
+
+    def version(self) -> str:
+        """A digest of the names, sizes and modification times of all files at or below this path."""
+        files, described = self._system.listFiles(self._path, True), []
+        while files.hasNext():
+            file = files.next()
+            described.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(described)).encode()).hexdigest()[:16]
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -46,7 +58,7 @@ class Folder:
             stream.write(content)
 
     def rename_child(self, old: str, new: str) -> None:
-        """Rename an entry, refusing to touch one that already has the new name."""
+        """Rename an entry, or move in one given by its full path. One that already has the new name is refused."""
         source, target = self._make_path(self._path, old), self._make_path(self._path, new)
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"could not rename {old} to {new} in {self.qualified}")

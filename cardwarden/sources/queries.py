@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from cardwarden.operators.relational import batch_dates
 from cardwarden.runtime import materialize, work_folder
 from cardwarden.sources import catalog, inbox, transaction_files, workbooks
-from cardwarden.sources.database import Database
+from cardwarden.sources.database import Database, too_long
 from cardwarden.sources.files import list_files, spread, with_checksums
 from cardwarden.sources.scans import FileSet
-from cardwarden.sources.transaction_files import REJECTED_LINES
+from cardwarden.sources.transaction_files import REJECTED_LINES, TRACED_STAGING
 from cardwarden.sources.warehouse import ONLY_LOAD, Warehouse
 from cardwarden.tables import BANK_TABLES, INBOX_FILES, STAGED_TRANSACTIONS, Table
 
@@ -28,30 +28,32 @@ def batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.readiness(inbox.stored_listing(INBOX_FILES.read(spark, data_dir)))
 
 
-def _parse_and_quarantine(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    folder = inbox.restore_inbox(warehouse.spark, data_dir, warehouse.root)
-    parsed = transaction_files.parse_files(FileSet(warehouse.spark, folder, inbox.TRANSACTION_FEED.pattern()))
-    warehouse.publish(REJECTED_LINES, ONLY_LOAD, transaction_files.rejected(parsed))
-    return parsed
+def _transaction_files(spark: SparkSession, data_dir: str, root: str) -> FileSet:
+    feed = inbox.TRANSACTION_FEED
+    return FileSet.matching(spark, inbox.restore_inbox(spark, data_dir, root, only=feed), feed.pattern())
+
+
+def _staged_lines(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.for_run(spark, "read_transactions")
+    transaction_files.stage_lines(warehouse, ONLY_LOAD, _transaction_files(spark, data_dir, warehouse.root))
+    return warehouse
 
 
 def read_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all transaction files; lines that cannot be typed go to a quarantine."""
-    return transaction_files.accepted(_parse_and_quarantine(Warehouse.for_run(spark, "read_transactions"), data_dir))
+    return _staged_lines(spark, data_dir).read(TRACED_STAGING).drop("line_no")
 
 
 def transaction_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined transaction lines, with file, line number and reason, for the branches to correct."""
-    warehouse = Warehouse.for_run(spark, "reject_lines")
-    _parse_and_quarantine(warehouse, data_dir)
-    return warehouse.read(REJECTED_LINES)
+    return _staged_lines(spark, data_dir).read(REJECTED_LINES)
 
 
 def convert_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a comma-separated twin of every transaction file, and return the written lines."""
     root = work_folder(spark, "convert")
-    transaction_files.convert_to_csv(spark, inbox.restore_inbox(spark, data_dir, root), f"{root}/csv")
-    written = FileSet(spark, f"{root}/csv", "*.csv").lines()
+    transaction_files.convert_to_csv(_transaction_files(spark, data_dir, root), f"{root}/csv")
+    written = FileSet.matching(spark, f"{root}/csv", "*.csv").lines()
     return written.selectExpr("file_path AS csv_path", "line_no", "line AS csv_line")
 
 
@@ -97,20 +99,19 @@ def export_staging_to_database(spark: SparkSession, data_dir: str, database: Dat
     warehouse = Warehouse.for_run(spark, "export")
     database = database or Database.configured(spark, warehouse.root)
     staged = STAGED_TRANSACTIONS.read(spark, data_dir)
-    too_long = database.too_long(staged)
-    warehouse.publish(OVERLONG_ROWS, ONLY_LOAD, staged.where(too_long))
-    database.append(STAGED_TRANSACTIONS.name, staged.where(~too_long))
+    warehouse.publish(OVERLONG_ROWS, ONLY_LOAD, staged.where(too_long(staged)))
+    database.append(STAGED_TRANSACTIONS.name, staged.where(~too_long(staged)))
     return database.read(STAGED_TRANSACTIONS.name, batch_dates(staged))
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """Install the bank's tables in the catalog, confirm that a repeat is harmless, and profile what is stored.
 
-    By default they go to ``bank``, or to a numbered sibling if the catalog holds another ``bank`` already.
+    By default they go to ``bank``, or to a numbered sibling if that holds the tables of another folder.
     """
-    schema = schema or catalog.unused_schema_name(spark)
+    schema = schema or catalog.schema_for(spark, data_dir)
     location = work_folder(spark, "schema")
     contents = {table: table.read(spark, data_dir) for table in BANK_TABLES}
     for _ in range(2):
-        catalog.install_schema(spark, schema, location, contents)
+        catalog.install_schema(spark, schema, data_dir, location, contents)
     return catalog.profile_schema(spark, schema)

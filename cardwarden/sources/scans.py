@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwarden.runtime import default_settings
+from cardwarden.sources.files import list_files
 from cardwarden.sources.paths import Folder
 
 # Text files up to this size are read whole, which needs no shuffle. Larger ones are split over tasks.
@@ -27,20 +31,46 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
 
 @dataclass(frozen=True)
 class FileSet:
-    """The files at any depth below ``folder`` whose name matches ``pattern``; ``only`` narrows it to given paths.
+    """Exactly the files in ``sizes``, which gives their bytes by their path relative to ``folder``.
 
-    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
+    Spark is handed the files one by one, because its own listing passes over folders that start with ``_`` or ``.``.
     """
 
     spark: SparkSession
     folder: str
-    pattern: str = "*"
-    only: Sequence[str] | None = None
+    sizes: Mapping[str, int]
     whole_file_limit: int = WHOLE_FILE_LIMIT
 
+    @classmethod
+    def matching(cls, spark: SparkSession, folder: str, pattern: str) -> FileSet:
+        """The files at any depth below ``folder`` whose name matches the glob ``pattern``."""
+        listed = list_files(spark, folder).collect()
+        sizes = {path: size for path, size in listed if fnmatchcase(posixpath.basename(path), pattern)}
+        return cls(spark, folder, sizes)
+
+    @property
+    def small(self) -> FileSet:
+        """The files that one task reads whole, and whose lines therefore come in order."""
+        return replace(self, sizes={path: size for path, size in self.sizes.items() if size <= self.whole_file_limit})
+
+    @property
+    def large(self) -> FileSet:
+        return replace(self, sizes={path: size for path, size in self.sizes.items() if size > self.whole_file_limit})
+
+    def empty_files(self) -> DataFrame:
+        """The ``contents`` of the files without bytes, which no Spark source returns."""
+        paths = [path for path, size in self.sizes.items() if not size]
+        listed = F.explode(F.lit(paths).cast("array<string>")).alias("file_path")
+        one_row = self.spark.range(1, numPartitions=1).where(F.lit(bool(paths)))
+        return one_row.select(listed, F.lit(b"").alias("file_bytes"))
+
     def contents(self) -> DataFrame:
         """``file_path`` and ``file_bytes``."""
-        return self._whole(self._load(self.spark.read.format("binaryFile")))
+        if not any(self.sizes.values()):
+            return self.empty_files()
+        path = relative_path(self.spark, self.folder).alias("file_path")
+        filled = self._load(self.spark.read.format("binaryFile")).select(path, F.col("content").alias("file_bytes"))
+        return filled if all(self.sizes.values()) else filled.unionByName(self.empty_files())
 
     def lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
         """One row per physical line: ``file_path``, ``line_no`` from 1, and ``line`` without its line feed.
@@ -49,22 +79,19 @@ class FileSet:
         line as ``header``, and are computed once per file instead of once per line.
         """
         per_file = dict(per_file or {})
-        files = self._load(self.spark.read.format("binaryFile"))
-        is_large = F.col("_metadata.file_size") > self.whole_file_limit
-        lines = _lines_of_contents(self._whole(files.where(~is_large)), per_file)
-        if files.where(is_large).isEmpty():
+        lines = _lines_of_contents(self.small.contents(), per_file)
+        if not self.large.sizes:
             return lines
-        text = self._load(self.spark.read.format("text").option("lineSep", "\n")).where(is_large)
+        text = self.large._load(self.spark.read.format("text").option("lineSep", "\n"))
         return lines.unionByName(_lines_of_splits(text, relative_path(self.spark, self.folder), per_file))
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
-        paths = [self.folder] if self.only is None else [f"{self.folder}/{path}" for path in self.only]
+        paths = [f"{self.folder}/{path}" for path, size in self.sizes.items() if size]
         literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-        return reader.options(recursiveFileLookup=True, pathGlobFilter=self.pattern).load(literal_paths)
-
-    def _whole(self, files: DataFrame) -> DataFrame:
-        path = relative_path(self.spark, self.folder)
-        return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
+        # By default Spark starts a task for every path just to look at it.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return reader.option("recursiveFileLookup", True).load(literal_paths)
 
 
 def is_blank(line: Column) -> Column:
@@ -79,7 +106,7 @@ def _lines_of_contents(files: DataFrame, per_file: dict[str, Column]) -> DataFra
     text = F.col("text")
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     # What follows the last line feed is a line only if it is not empty.
-    line_count = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
+    line_count = F.size("pieces") - F.right(text, F.lit(1)).isin("", "\n").cast("int")
     return (
         files.withColumn("text", F.make_valid_utf8(F.col("file_bytes").cast("string")))
         .withColumn("pieces", F.split(body, "\n"))

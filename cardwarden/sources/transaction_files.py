@@ -6,22 +6,27 @@ the lines of ``FileSet.lines`` are parsed with column expressions instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import parse_amount, parse_timestamp, quote, split_fields, unquote
 from cardwarden.operators.relational import computed_once, union_all
-from cardwarden.sources.files import write_lines
-from cardwarden.sources.inbox import TRANSACTION_FEED, delivered_files, feed_files, file_date
+from cardwarden.sources.files import write_chunks
+from cardwarden.sources.inbox import file_date
 from cardwarden.sources.scans import FileSet, is_blank, without_carriage_return
+from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import STAGED_TRANSACTIONS, Table
 
 SEPARATOR = ";"
 FEED_COLUMNS = ("transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal")
 
 REJECTED_LINES = Table(
-    "quarantine_lines", "file_path string, line_no bigint, batch_date date, reason string, raw_line string", sparse=True
+    "quarantine_lines", "file_path string, line_no bigint, batch_date date, reason string, raw_line string"
 )
+# Transaction staging with the place that each row came from.
+TRACED_STAGING = Table(STAGED_TRANSACTIONS.name, f"{STAGED_TRANSACTIONS.ddl}, file_path string, line_no bigint")
+
+_LINES_PER_CHUNK = 50_000
 
 
 def _records(files: FileSet, separator: str, **per_file: Column) -> DataFrame:
@@ -66,11 +71,35 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_LINES.columns)
 
 
-def convert_to_csv(spark: SparkSession, inbox: str, target: str) -> None:
-    """Write a ``.csv`` twin of each transaction file: the same fields, header and invalid records included."""
-    twin = F.regexp_replace("file_path", r"\.txt\z", ".csv")
+def stage_lines(warehouse: Warehouse, load_id: str, files: FileSet) -> None:
+    """Parse the files once, into a load of the staging table and one of the quarantine, unless that is done."""
+    if not warehouse.has(TRACED_STAGING, load_id):
+        is_bad = F.col("reason").isNotNull()
+        warehouse.publish_split(load_id, parse_files(files), {REJECTED_LINES: is_bad, TRACED_STAGING: ~is_bad})
+
+
+def convert_to_csv(files: FileSet, target: str) -> None:
+    """Write a ``.csv`` twin of each transaction file: the same fields, header and invalid records included.
+
+    A small file is converted and written by the task that reads it. A large one is converted in parts by many
+    tasks, and one task joins their bytes.
+    """
     line = F.array_join(F.transform("fields", lambda field: quote(unquote(field), ",")), ",")
-    records = _records(FileSet(spark, inbox, TRANSACTION_FEED.pattern()), SEPARATOR, twin=twin)
-    lines = records.select(F.col("twin").alias("file_path"), "line_no", line.alias("line"))
-    every_twin = feed_files(delivered_files(spark, inbox), TRANSACTION_FEED).select(twin.alias("file_path"))
-    write_lines(union_all([lines, every_twin]), target)
+
+    def lines_of(some: FileSet) -> DataFrame:
+        """A blank line stays as an empty chunk, so that a file of nothing else gets its twin too."""
+        lines = some.lines({"batch_date": file_date()}).where(F.col("batch_date").isNotNull())
+        records = lines.withColumn("fields", split_fields(without_carriage_return(F.col("line")), SEPARATOR))
+        chunk = F.when(is_blank(F.col("line")), "").otherwise(F.concat(line, F.lit("\n")))
+        return records.select("file_path", "line_no", chunk.alias("chunk"))
+
+    def write(chunks: DataFrame) -> None:
+        write_chunks(chunks.withColumn("file_path", F.regexp_replace("file_path", r"\.txt\z", ".csv")), target)
+
+    empty = files.empty_files().where(file_date().isNotNull()).select("file_path", F.lit("").alias("chunk"))
+    write(union_all([lines_of(files.small), empty]))
+    if files.large.sizes:
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "chunk")))["chunk"]
+        part = F.expr(f"line_no div {_LINES_PER_CHUNK}").alias("part")
+        parts = lines_of(files.large).groupBy("file_path", part).agg(F.array_join(in_order, "").alias("chunk"))
+        write(parts.repartition("file_path").sortWithinPartitions("file_path", "part"))

@@ -1,8 +1,9 @@
 """Parquet tables that are written in named loads.
 
-A load is written to a hidden folder and then renamed to ``<root>/<table>/load_id=<id>``, so readers see all of
-it or none. A load that exists is never written again. Jobs name their loads after the business date or the
-micro-batch, and read state only from earlier loads, which makes any job safe to rerun after any failure.
+A load is written to a hidden folder and then renamed to ``<root>/<table>/load_id=<number>_<id>``, so readers see
+all of it or none. The number gives each table one order of loads, whichever jobs write them. A load that exists is
+never written again. Jobs name their loads after the run or the micro-batch, and read state only from earlier loads,
+which makes any job safe to rerun after any failure.
 
 The file system must rename folders atomically, and a table must have one writer at a time. Nothing is deleted.
 """
@@ -10,13 +11,13 @@ The file system must rename folders atomically, and a table must have one writer
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -30,14 +31,14 @@ WITHDRAWN = "withdrawn"
 ONLY_LOAD = "all"
 
 _LOAD_PREFIX = "load_id="
-# A load named <last>.since.<first> takes the place of all loads from <first> to <last>.
+# An entry named <last>.since.<first> takes the place of all entries from <first> to <last>.
 _SINCE = ".since."
 _OPENING_TABLES = {table.name for table in BANK_TABLES}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under ``root``. A table's loads take effect in the order of their ids.
+    """The tables under ``root``. A table's loads take effect in the order in which they were published.
 
     ``opening`` may name a folder of the bank's tables as ``<table>.parquet``. It counts as their first load and is
     only read, so a warehouse can take over from existing tables without copying them.
@@ -56,11 +57,11 @@ class Warehouse:
         self._folder(table).create()
 
     def loads(self, table: Table) -> list[str]:
-        names = self._folder(table).children()
-        return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
+        """The ids of the published loads, oldest first, whether or not they have been merged since."""
+        return list(self._entries_by_id(table))
 
     def has(self, table: Table, load_id: str) -> bool:
-        return Folder(self.spark, self._load_path(table, load_id)).exists()
+        return load_id in self._entries_by_id(table)
 
     def publish(self, table: Table, load_id: str, rows: DataFrame) -> None:
         """Store ``rows``, matched to the table's columns by name, unless this load is stored already.
@@ -78,34 +79,72 @@ class Warehouse:
         tables = [table for table in contents if not self.has(table, load_id)]
         run_together(self.spark, *(partial(self._write, table, contents[table], pending) for table in tables))
         for table in tables:
-            self._folder(table).rename_child(pending, _LOAD_PREFIX + load_id)
+            self._reveal(table, pending, load_id)
+
+    def publish_split(self, load_id: str, rows: DataFrame, conditions: Mapping[Table, Column]) -> None:
+        """``publish_all`` in one pass over ``rows``: each goes to the first table whose condition it meets."""
+        if not (tables := [table for table in conditions if not self.has(table, load_id)]):
+            return
+        target = F.coalesce(*(F.when(condition, table.name) for table, condition in conditions.items()))
+        types = {field.name: field.dataType for table in conditions for field in table.schema}
+
+        def stored(name: str) -> Column:
+            wanted = target.isin([table.name for table in conditions if name in table.columns])
+            return F.when(wanted, F.col(name).cast(types[name])).alias(name)
 
-    def publish_record(self, table: Table, load_id: str, record: Mapping[str, object]) -> None:
-        """Store one row as a load without a Spark job, so that it is stored even when no executor is left."""
-        content = io.BytesIO()
-        parquet.write_table(pa.Table.from_pylist([record], to_arrow_schema(table.schema)), content)
+        pending = f"{self._folder(tables[-1]).qualified}/{unique_name('_pending')}"
+        rows.select(*map(stored, types), target.alias("target")).write.partitionBy("target").parquet(pending)
+        for table in tables:
+            self.create(table)
+            Folder(self.spark, f"{pending}/target={table.name}").create()
+            self._reveal(table, f"{pending}/target={table.name}", load_id)
+
+    def publish_records(self, table: Table, load_id: str, records: Iterable[Sequence]) -> None:
+        """Store a job's own notes as a load without a Spark job, so that they are stored even with no executor left."""
+        if self.has(table, load_id):
+            return
+        content, named = io.BytesIO(), [dict(zip(table.columns, record)) for record in records]
+        parquet.write_table(pa.Table.from_pylist(named, to_arrow_schema(table.schema)), content)
         pending = unique_name("_pending")
-        self._folder(table).add_file(f"{pending}/record.parquet", content.getvalue())
-        self._folder(table).rename_child(pending, _LOAD_PREFIX + load_id)
+        self._folder(table).add_file(f"{pending}/records.parquet", content.getvalue())
+        self._reveal(table, pending, load_id)
 
     def keep(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the table's only load and read them back. Later calls get what the first one stored."""
-        self.publish(table, ONLY_LOAD, rows)
-        return self.read(table)
+        """Store ``rows`` as a new load and read them back, so that a stream sees them unchanged until it restarts."""
+        load_id = unique_name("kept")
+        self.publish(table, load_id, rows)
+        return self.read_load(table, load_id)
+
+    def read(
+        self, table: Table, before: str | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table's rows now, or as they were before the load ``before``.
 
-    def read(self, table: Table, before: str | None = None) -> DataFrame:
-        """The table's rows now, or as they were before the load ``before``."""
-        live = _in_effect([load for load in self.loads(table) if before is None or load < before])
+        ``narrow`` chooses rows by their key. It is applied first, so that only their versions are merged.
+        """
+        end = self._entries_by_id(table).get(before) if before else None
+        live = _in_effect([entry for entry in self._entries(table) if not end or entry < end])
         if table.mode is Mode.REPLACE and live:
-            return self._scan(table, live[-1:])
-        parts = [self._scan(table, live)] if live else []
-        if self.opening and table.name in _OPENING_TABLES:
-            parts.append(table.read(self.spark, self.opening))
-        return union_all(parts) if parts else table.empty(self.spark)
+            return self._scan(table, live[-1:], narrow)
+        parts = [self._scan(table, live, narrow)] if live else []
+        if self.opening_path(table) or not live:
+            parts.append(narrow(self.read_opening(table)))
+        return union_all(parts)
+
+    def read_opening(self, table: Table) -> DataFrame:
+        return table.read(self.spark, self.opening) if self.opening_path(table) else table.empty(self.spark)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows of one load as they were published, withdrawals included."""
-        return self.spark.read.schema(_stored_ddl(table)).parquet(self._load_path(table, load_id))
+        path = self._load_path(table, self._entries_by_id(table)[load_id])
+        return self.spark.read.schema(_stored_ddl(table)).parquet(path)
+
+    def opening_path(self, table: Table) -> str | None:
+        return table.path_in(self.opening) if self.opening and table.name in _OPENING_TABLES else None
+
+    def live_paths(self, table: Table) -> list[str]:
+        """The folders of the loads that no merged load has replaced, oldest first."""
+        return [self._load_path(table, entry) for entry in _in_effect(self._entries(table))]
 
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make the tables, as they are now, available to ``spark.sql`` under their names."""
@@ -119,16 +158,30 @@ class Warehouse:
         self.create(table)
         return self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(self._path(table))
 
-    def compact(self, table: Table, since: str = "") -> None:
+    def compact(self, table: Table, since: str | None = None) -> None:
         """Merge the loads from ``since`` on into one, so that readers open fewer files.
 
         An upserted table is always merged whole, which sheds its old and withdrawn rows. A stream that follows the
         table would receive the merged rows again.
         """
-        loads = [load for load in _in_effect(self.loads(table)) if table.mode is Mode.UPSERT or load >= since]
-        if table.mode is not Mode.REPLACE and len(loads) > 1:
-            merged_id = loads[-1].partition(_SINCE)[0] + _SINCE + loads[0].rpartition(_SINCE)[2]
-            self.publish(table, merged_id, self._scan(table, loads))
+        first = self._entries_by_id(table).get(since, "") if table.mode is Mode.APPEND else ""
+        entries = [entry for entry in _in_effect(self._entries(table)) if entry >= first]
+        if table.mode is not Mode.REPLACE and len(entries) > 1:
+            merged = entries[-1].partition(_SINCE)[0] + _SINCE + entries[0].rpartition(_SINCE)[2]
+            pending = unique_name("_pending")
+            self._write(table, self._scan(table, entries, lambda rows: rows), pending)
+            self._folder(table).rename_child(pending, _LOAD_PREFIX + merged)
+
+    def _entries(self, table: Table) -> list[str]:
+        names = self._folder(table).children()
+        return [name.removeprefix(_LOAD_PREFIX) for name in names if name.startswith(_LOAD_PREFIX)]
+
+    def _entries_by_id(self, table: Table) -> dict[str, str]:
+        return {entry.partition("_")[2]: entry for entry in self._entries(table) if _SINCE not in entry}
+
+    def _reveal(self, table: Table, pending: str, load_id: str) -> None:
+        number = 1 + max((int(entry.partition("_")[0]) for entry in self._entries(table)), default=0)
+        self._folder(table).rename_child(pending, f"{_LOAD_PREFIX}{number:09}_{load_id}")
 
     def _write(self, table: Table, rows: DataFrame, folder_name: str) -> None:
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in table.schema]
@@ -138,33 +191,33 @@ class Warehouse:
         if table.sparse:
             stored = stored.hint("rebalance")
         if table.sorted_by:
-            stored = stored.sortWithinPartitions(table.sorted_by)
+            stored = stored.sortWithinPartitions(*table.sorted_by)
         stored.write.parquet(f"{self._path(table)}/{folder_name}")
 
-    def _scan(self, table: Table, loads: list[str]) -> DataFrame:
+    def _scan(self, table: Table, entries: list[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         reader = self.spark.read.schema(f"{_stored_ddl(table)}, load_id string").option("basePath", self._path(table))
-        rows = reader.parquet(*(self._load_path(table, load) for load in loads))
+        rows = narrow(reader.parquet(*(self._load_path(table, entry) for entry in entries)))
         if table.mode is Mode.UPSERT:
-            latest = first_per_group(rows, table.key, [F.desc("load_id")]) if len(loads) > 1 else rows
+            latest = first_per_group(rows, table.key, [F.desc("load_id")]) if len(entries) > 1 else rows
             rows = latest.where(~F.col(WITHDRAWN))
         return rows.drop("load_id", WITHDRAWN)
 
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
-    def _load_path(self, table: Table, load_id: str) -> str:
-        return f"{self._path(table)}/{_LOAD_PREFIX}{load_id}"
+    def _load_path(self, table: Table, entry: str) -> str:
+        return f"{self._path(table)}/{_LOAD_PREFIX}{entry}"
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self._path(table))
 
 
-def _in_effect(loads: list[str]) -> list[str]:
-    """Of loads in ascending order, those that no merged load has taken the place of."""
+def _in_effect(entries: list[str]) -> list[str]:
+    """Of entries in ascending order, those that no merged one has taken the place of."""
     live: list[str] = []
-    for load in reversed(loads):
-        if not live or load < live[-1].rpartition(_SINCE)[2]:
-            live.append(load)
+    for entry in reversed(entries):
+        if not live or entry < live[-1].rpartition(_SINCE)[2]:
+            live.append(entry)
     return live[::-1]
 
 

@@ -26,31 +26,31 @@ TERMINAL_COLUMNS = ("terminal_id", "terminal_type", "terminal_city", "terminal_a
 UNREADABLE_FILES = Table("quarantine_files", "file_path string, batch_date date, error string")
 
 
-def _sheet_rows(files: DataFrame, feed: Feed, names: Sequence[str]) -> DataFrame:
+def _sheet_rows(files: DataFrame, feed: Feed, names: Sequence[str], strict: bool) -> DataFrame:
     """One row per sheet row, with arrays in the order of ``names``; one row with an ``error`` per damaged file."""
     ddl = "file_path string, batch_date date, row_no bigint, texts array<string>, numeric array<boolean>, error string"
 
     def parse(path: str, day: date, content: bytes) -> list[tuple]:
         try:
-            return [(path, day, row_no, *zip(*cells), None) for row_no, cells in read_columns(content, names)]
+            return [(path, day, row_no, *zip(*cells), None) for row_no, cells in read_columns(content, names, strict)]
         except UNREADABLE as error:
             return [(path, day, None, None, None, f"{type(error).__name__}: {error}")]
 
     return flat_map_files(feed_files(files, feed).select("file_path", "batch_date", "file_bytes"), parse, ddl)
 
 
-def parse_terminal_workbooks(files: DataFrame) -> DataFrame:
+def parse_terminal_workbooks(files: DataFrame, strict: bool = False) -> DataFrame:
     """The rows of the terminal workbooks among ``files``, to be split by ``readable`` and ``unreadable``."""
     values = [F.col("texts")[place].alias(name) for place, name in enumerate(TERMINAL_COLUMNS)]
-    rows = _sheet_rows(files, TERMINAL_FEED, TERMINAL_COLUMNS)
+    rows = _sheet_rows(files, TERMINAL_FEED, TERMINAL_COLUMNS, strict)
     return rows.select("file_path", "row_no", *values, "batch_date", "error")
 
 
-def parse_blacklist_workbooks(files: DataFrame) -> DataFrame:
+def parse_blacklist_workbooks(files: DataFrame, strict: bool = False) -> DataFrame:
     """The rows of the blacklist workbooks among ``files``, to be split by ``readable`` and ``unreadable``."""
     day, passport = F.col("texts")[0], F.col("texts")[1]
     entry_date = F.when(F.col("numeric")[0], parse_serial_date(day)).otherwise(parse_date(day))
-    return _sheet_rows(files, BLACKLIST_FEED, ("date", "passport")).select(
+    return _sheet_rows(files, BLACKLIST_FEED, ("date", "passport"), strict).select(
         "file_path", "row_no", entry_date.alias("entry_date"), passport.alias("passport"), "batch_date", "error"
     )
 

@@ -22,12 +22,20 @@ _EMPTY: Cell = (None, False)
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
-def read_columns(content: bytes, names: Sequence[str]) -> list[tuple[int, list[Cell]]]:
-    """Per non-empty row after the header: its number, and for each named column its text and whether it is a number."""
+def read_columns(content: bytes, names: Sequence[str], strict: bool = False) -> list[tuple[int, list[Cell]]]:
+    """Per non-empty row after the header: its number, and for each named column its text and whether it is a number.
+
+    A header with none of the names raises ``ValueError``. So does, if ``strict``, an empty first row or any other name.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         rows = _rows(package)
-        _, header = next(rows, (0, {}))
+        header_no, header = next(rows, (0, {}))
         places = {text: column for column, (text, _) in reversed(header.items())}
+        unknown = sorted(places.keys() - set(names))
+        if strict and header_no != 1:
+            raise ValueError("the header row is empty")
+        if unknown and (strict or len(unknown) == len(places)):
+            raise ValueError(f"the header has the unknown columns {unknown}")
         return [(row_no, [cells.get(places.get(name), _EMPTY) for name in names]) for row_no, cells in rows]
 
 

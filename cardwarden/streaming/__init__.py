@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables up to date as rows arrive.
 
 Transactions arrive days late and must still count, so no job drops rows behind a watermark.
-Each job function returns a ``DataStreamWriter``; the caller picks the trigger and starts it. Every job needs a
-warehouse of its own, which holds its tables and its checkpoint.
+Each job function returns a ``DataStreamWriter``; the caller picks the trigger and starts it. A job keeps its
+tables and its checkpoint in the warehouse under names of its own, so different jobs may share one.
+Lookups such as owners are taken when a job starts; new ones given at a restart apply to the rows that arrive later.
 """

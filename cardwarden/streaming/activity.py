@@ -8,21 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardwarden.functions.clock import HOUR, period_number
+from cardwarden.functions.clock import DAY, HOUR, period_number
 from cardwarden.functions.measures import has_card_and_time, is_reject, success_amount
 from cardwarden.operators.relational import skew_join, union_all
+from cardwarden.runtime import measured
 from cardwarden.sources.warehouse import WITHDRAWN, Warehouse
+from cardwarden.streaming.fact_log import card_bucket
 from cardwarden.streaming.micro_batches import each_batch
 from cardwarden.tables import Mode, Table
 
-# The last day is part of the key so that a filter on it reaches the files, and old sessions are not read.
+# The card's bucket and the number of the last day are part of the key so that filters on them reach the files.
 CARD_SESSIONS = Table(
     "card_sessions",
     "card_num string, session_start timestamp_ntz, session_end timestamp_ntz, transactions bigint, rejects bigint, "
-    "success_amount decimal(28,2), last_day date",
+    "success_amount decimal(28,2), card_bucket bigint, last_day bigint",
     Mode.UPSERT,
-    ("card_num", "session_start", "last_day"),
-    sorted_by="last_day",
+    ("card_num", "session_start", "card_bucket", "last_day"),
+    sorted_by=("card_bucket", "last_day"),
 )
 REJECT_BURSTS = Table(
     "reject_bursts",
@@ -52,14 +54,22 @@ def card_sessions(facts: DataFrame, warehouse: Warehouse, gap: timedelta = timed
             F.count_if(is_reject()).alias("rejects"),
             success_amount().alias("success_amount"),
         )
-        first_day = uses.agg(F.to_date(F.min("trans_date") - gap)).first()[0]
-        recent = warehouse.read(CARD_SESSIONS, before=load_id).where(F.col("last_day") >= F.lit(first_day))
-        stored = skew_join(recent, uses.select("card_num").distinct(), "card_num", "left_semi")
-        warehouse.publish(CARD_SESSIONS, load_id, _session_changes(stored, fragments, gap))
+        with measured(fragments):
+            stored = warehouse.read(CARD_SESSIONS, load_id, lambda rows: _within_reach(rows, fragments, gap))
+            warehouse.publish(CARD_SESSIONS, load_id, _session_changes(stored, fragments, gap))
 
     return each_batch(facts, warehouse, CARD_SESSIONS.name, update, compact=[CARD_SESSIONS])
 
 
+def _within_reach(sessions: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that, by their key alone, may touch the time that their card's fragments span."""
+    since = period_number(F.min("session_start") - gap, DAY).alias("since_day")
+    first_day, buckets = fragments.agg(since, F.collect_set(card_bucket())).first()
+    recent = sessions.where(F.col("card_bucket").isin(buckets) & (F.col("last_day") >= F.lit(first_day)))
+    spans = fragments.groupBy("card_num").agg(since, (F.max("session_end") + gap).alias("until"))
+    return skew_join(recent, spans, "card_num", "left_semi", F.expr("last_day >= since_day AND session_start <= until"))
+
+
 def _session_changes(stored: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that gained a fragment, and withdrawals of the stored ones they absorbed.
 
@@ -80,13 +90,14 @@ def _session_changes(stored: DataFrame, fragments: DataFrame, gap: timedelta) ->
         .withColumns({"merged": merged, "untouched": F.bool_and("is_stored").over(session)})
         .where("NOT untouched")
     )
-    absorbed = F.expr("is_stored AND (session_start != merged.session_start OR last_day != date(merged.session_end))")
+    other_day = F.col("last_day") != period_number("merged.session_end", DAY)
+    absorbed = F.col("is_stored") & ((F.col("session_start") != F.col("merged.session_start")) | other_day)
     changes = F.array(
         F.when(F.col("opens"), F.col("merged").withField(WITHDRAWN, F.lit(False))),
         F.when(absorbed, F.struct("session_start", "session_end", *_TOTALS, F.lit(True).alias(WITHDRAWN))),
     )
     rows = pieces.select("card_num", F.inline(F.array_compact(changes)))
-    return rows.withColumn("last_day", F.to_date("session_end"))
+    return rows.withColumns({"card_bucket": card_bucket(), "last_day": period_number("session_end", DAY)})
 
 
 def reject_bursts(facts: DataFrame, warehouse: Warehouse, min_rejects: int = 3) -> DataStreamWriter:

@@ -5,18 +5,23 @@ Each micro-batch runs the batch rule again on just the stretches of time that it
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.relational import first_per_group, null_safe_join, skew_join, union_all
-from cardwarden.rules.cities import flagged_hours, newest_in_flagged_hours
-from cardwarden.rules.findings import FINDING_KEY, Rulebook, newest_first, newest_per_card
+from cardwarden.rules.cities import flagged_hours
+from cardwarden.rules.findings import FINDING_KEY, Rulebook, newest_first, newest_per_card, newest_use_and_hop
 from cardwarden.rules.guessing import SPAN, guessing_hits
-from cardwarden.rules.subjects import ANY_USE, CITY_HOP, GUESS, as_evidence, match_subjects
+from cardwarden.rules.subjects import GUESS, as_evidence, match_subjects
+from cardwarden.runtime import cached, measured
 from cardwarden.sources.warehouse import WITHDRAWN, Warehouse
-from cardwarden.streaming.fact_log import FACT_LOG, Arrivals
+from cardwarden.streaming.fact_log import Touched, fact_log, record_facts
 from cardwarden.streaming.micro_batches import each_batch
 from cardwarden.tables import Mode, Table
 
@@ -33,6 +38,7 @@ GUESSING_ALERTS = Table(
     Mode.UPSERT,
     ("card_num", "trans_date", "trans_id"),
 )
+REPORT_GUESSES = replace(GUESSING_ALERTS, name="live_report_guesses")
 SUBJECTS = Table(
     "rule_subjects",
     "card_num string, passport string, fio string, phone string, event_type string, evidence string, "
@@ -48,32 +54,47 @@ LIVE_REPORT = Table(
 
 def multi_city_alerts(facts: DataFrame, warehouse: Warehouse, history: DataFrame) -> DataStreamWriter:
     """Keep ``CITY_ALERTS``: the clock hours that have seen one card in several cities."""
+    log = fact_log(CITY_ALERTS)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        touched_hours = Arrivals.record(warehouse, batch, load_id).with_neighbours()
-        warehouse.publish(CITY_ALERTS, load_id, flagged_hours(touched_hours, history))
+        with Touched.by(record_facts(warehouse, log, batch, load_id)) as touched:
+            warehouse.publish(CITY_ALERTS, load_id, flagged_hours(touched.neighbours(warehouse.read(log)), history))
 
-    return each_batch(facts, warehouse, CITY_ALERTS.name, update, compact=[CITY_ALERTS, FACT_LOG])
+    return each_batch(facts, warehouse, CITY_ALERTS.name, update, compact=[CITY_ALERTS, log])
 
 
 def guessing_alerts(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``GUESSING_ALERTS``. A late transaction can complete a chain, or spoil one and withdraw its alerts."""
 
     def update(batch: DataFrame, load_id: str) -> None:
-        _revise_guessing_alerts(Arrivals.record(warehouse, batch, load_id))
+        with _surroundings(warehouse, GUESSING_ALERTS, batch, load_id) as (touched, nearby):
+            _revise_alerts(warehouse, GUESSING_ALERTS, load_id, touched, nearby)
+
+    kept = [GUESSING_ALERTS, fact_log(GUESSING_ALERTS)]
+    return each_batch(facts, warehouse, GUESSING_ALERTS.name, update, compact=kept)
+
 
-    return each_batch(facts, warehouse, GUESSING_ALERTS.name, update, compact=[GUESSING_ALERTS, FACT_LOG])
+@contextmanager
+def _surroundings(
+    warehouse: Warehouse, results: Table, batch: DataFrame, load_id: str
+) -> Iterator[tuple[Touched, DataFrame]]:
+    """Log the batch, and read once the transactions that judging it takes.
 
+    A hit depends on the transactions within one span of it. So an arrival can change hits up to one span away,
+    and judging those takes the transactions up to two spans away.
+    """
+    with Touched.by(record_facts(warehouse, fact_log(results), batch, load_id)) as touched:
+        with cached(touched.neighbours(warehouse.read(fact_log(results)), 2 * SPAN)) as nearby:
+            yield touched, nearby
 
-def _revise_guessing_alerts(arrivals: Arrivals) -> None:
-    """A hit depends on the transactions within one span of it. So an arrival can change hits up to one span away,
-    and judging those takes the transactions up to two spans away."""
-    warehouse = arrivals.warehouse
-    crowd = Crowd.among(arrivals.days_around(2 * SPAN), "card_num", "trans_date")
-    current = guessing_hits(arrivals.with_neighbours(2 * SPAN), crowd=crowd).withColumn(WITHDRAWN, F.lit(False))
-    stored = warehouse.read(GUESSING_ALERTS, before=arrivals.load_id).withColumn(WITHDRAWN, F.lit(True))
-    in_doubt = arrivals.near(current.unionByName(stored), SPAN)
-    warehouse.publish(GUESSING_ALERTS, arrivals.load_id, first_per_group(in_doubt, ["trans_id"], [F.asc(WITHDRAWN)]))
+
+def _revise_alerts(warehouse: Warehouse, alerts: Table, load_id: str, touched: Touched, nearby: DataFrame) -> None:
+    def in_doubt(rows: DataFrame) -> DataFrame:
+        return touched.near(rows, SPAN)
+
+    current = in_doubt(guessing_hits(nearby)).withColumn(WITHDRAWN, F.lit(False))
+    stored = warehouse.read(alerts, before=load_id, narrow=in_doubt).withColumn(WITHDRAWN, F.lit(True))
+    warehouse.publish(alerts, load_id, first_per_group(current.unionByName(stored), ["trans_id"], [F.asc(WITHDRAWN)]))
 
 
 def live_report(facts: DataFrame, warehouse: Warehouse, rulebook: Rulebook) -> DataStreamWriter:
@@ -82,26 +103,32 @@ def live_report(facts: DataFrame, warehouse: Warehouse, rulebook: Rulebook) -> D
     guessers = subjects.where(F.col("evidence") == GUESS)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        arrivals = Arrivals.record(warehouse, batch, load_id)
-        _revise_guessing_alerts(arrivals)
-
-        # Hits of the other four rules are never undone, so new ones only compete with the stored row.
-        hops = newest_in_flagged_hours(arrivals.with_neighbours(), rulebook.history)
-        lasting = [as_evidence(newest_per_card(arrivals.facts), ANY_USE), as_evidence(newest_per_card(hops), CITY_HOP)]
-
-        # A passport with a revised guessing alert loses its stored row and is judged afresh from its live alerts.
-        revised = skew_join(guessers, warehouse.read_load(GUESSING_ALERTS, load_id), "card_num", "left_semi")
-        reopened = revised.select(*FINDING_KEY).distinct()
-        guesses = match_subjects(
-            as_evidence(newest_per_card(warehouse.read(GUESSING_ALERTS)), GUESS),
-            null_safe_join(guessers, reopened, FINDING_KEY, "left_semi"),
-        )
-        stored = warehouse.read(LIVE_REPORT, before=load_id).withColumn("stored", F.lit(True))
-        stored = null_safe_join(stored, reopened.withColumn(WITHDRAWN, F.lit(True)), FINDING_KEY, "left")
-
-        contenders = union_all([stored, guesses, match_subjects(union_all(lasting), subjects)])
+        with _surroundings(warehouse, LIVE_REPORT, batch, load_id) as (touched, nearby):
+            _revise_alerts(warehouse, REPORT_GUESSES, load_id, touched, nearby)
+            # A passport with a revised guessing alert loses its stored row and is judged afresh from its live alerts.
+            # Hits of the other four rules are never undone, so new ones only compete with the stored row.
+            revised = skew_join(guessers, warehouse.read_load(REPORT_GUESSES, load_id), "card_num", "left_semi")
+            with (
+                measured(null_safe_join(guessers, revised.select(*FINDING_KEY), FINDING_KEY, "left_semi")) as reopened,
+                measured(newest_use_and_hop(nearby, rulebook.history)) as lasting,
+            ):
+                of_reopened = partial(skew_join, lookup=reopened, key="card_num", how="left_semi")
+                alerts = warehouse.read(REPORT_GUESSES, narrow=of_reopened)
+                guesses = match_subjects(as_evidence(newest_per_card(alerts), GUESS), reopened)
+                withdrawals = reopened.select(*FINDING_KEY, F.lit(True).alias(WITHDRAWN))
+                _revise_report(warehouse, load_id, union_all([match_subjects(lasting, subjects), guesses, withdrawals]))
+
+    kept = [LIVE_REPORT, REPORT_GUESSES, fact_log(LIVE_REPORT)]
+    return each_batch(facts, warehouse, LIVE_REPORT.name, update, compact=kept)
+
+
+def _revise_report(warehouse: Warehouse, load_id: str, news: DataFrame) -> None:
+    """Let new hits compete with the stored rows of their keys. A row of ``news`` that is withdrawn names only a key."""
+    with measured(news):
+        keys = news.groupBy(*FINDING_KEY).agg(F.bool_or(WITHDRAWN).alias(WITHDRAWN))
+        stored = warehouse.read(LIVE_REPORT, load_id, lambda rows: null_safe_join(rows, keys, FINDING_KEY, "left_semi"))
+        stored = null_safe_join(stored.withColumn("stored", F.lit(True)), keys, FINDING_KEY, "inner")
+        contenders = union_all([stored, news.where(F.col(WITHDRAWN).isNull())])
         order = [F.asc_nulls_first(WITHDRAWN), *newest_first(), F.asc_nulls_last("stored")]
         changes = first_per_group(contenders, FINDING_KEY, order).where(F.col("stored").isNull() | F.col(WITHDRAWN))
         warehouse.publish(LIVE_REPORT, load_id, changes)
-
-    return each_batch(facts, warehouse, LIVE_REPORT.name, update, compact=[LIVE_REPORT, GUESSING_ALERTS, FACT_LOG])

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardwarden.functions.clock import midnight
+from cardwarden.functions.clock import DAY, midnight, period_number
 from cardwarden.operators.relational import skew_join, union_all, union_labelled
 from cardwarden.rules.documents import document_ends, uses_after
 from cardwarden.rules.owners import card_passports
 from cardwarden.rules.subjects import listed_passports
 from cardwarden.sources.warehouse import Warehouse
-from cardwarden.streaming.fact_log import FACT_LOG, Arrivals
+from cardwarden.streaming.fact_log import fact_log, record_facts
 from cardwarden.streaming.micro_batches import each_batch
 from cardwarden.tables import Mode, Table
 
@@ -57,24 +57,25 @@ def blacklist_matches(
 ) -> DataStreamWriter:
     """Keep ``BLACKLIST_MATCHES`` from two streams, whichever of a transaction and its entry arrives first."""
     passports = warehouse.keep(CARD_PASSPORTS, card_passports(owners))
+    log = fact_log(BLACKLIST_MATCHES)
 
     def matches(uses: DataFrame, listed: DataFrame) -> DataFrame:
         since_listed = F.col("trans_date") >= midnight("listed_since")
         return skew_join(uses, skew_join(passports, listed, "passport"), "card_num", condition=since_listed)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        arrivals = Arrivals.record(warehouse, batch.where("feed = 'facts'"), load_id)
+        arrivals = record_facts(warehouse, log, batch.where("feed = 'facts'"), load_id)
         known = warehouse.read(LISTED_PASSPORTS, before=load_id).withColumnRenamed("listed_since", "known_since")
         news = known.join(listed_passports(batch.where("feed = 'entries'")), "passport", "right")
         warehouse.publish(LISTED_PASSPORTS, load_id, news.where("known_since IS NULL OR listed_since < known_since"))
 
-        found = [matches(arrivals.facts, warehouse.read(LISTED_PASSPORTS))]
+        found = [matches(arrivals, warehouse.read(LISTED_PASSPORTS))]
         moved_back = warehouse.read_load(LISTED_PASSPORTS, load_id)
-        if earliest := moved_back.agg(F.min("listed_since")).first()[0]:
-            earlier_facts = warehouse.read(FACT_LOG, before=load_id).where(F.col("trans_day") >= earliest)
+        if (first_day := moved_back.agg(period_number(midnight(F.min("listed_since")), DAY)).first()[0]) is not None:
+            earlier_facts = warehouse.read(log, before=load_id).where(F.col("day_no") >= first_day)
             found.append(matches(earlier_facts, moved_back))
         warehouse.publish(BLACKLIST_MATCHES, load_id, union_all(found))
 
     both = union_labelled("feed", {"facts": facts, "entries": entries})
-    kept = [BLACKLIST_MATCHES, LISTED_PASSPORTS, FACT_LOG]
+    kept = [BLACKLIST_MATCHES, LISTED_PASSPORTS, log]
     return each_batch(both, warehouse, BLACKLIST_MATCHES.name, update, compact=kept)

@@ -1,78 +1,83 @@
 """The transactions a stream has seen, kept so that a late row can be judged together with its old neighbours.
 
-The log is a Parquet table sorted by day rather than executor state, since nothing can ever be evicted from it.
-A micro-batch reads only the row groups of the days it touches, and keeps only the touched stretches of its cards.
+The log is a Parquet table rather than executor state, since nothing can ever be evicted from it. It is sorted by
+*shelf*, a day and a bucket of cards. A micro-batch reads only the shelves that it touches, and keeps of those only
+the touched stretches of its cards. Days are numbers throughout, so that no date is too early or too late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from functools import cached_property
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.clock import BEGINNING, HOUR, TICK, hour_start, period_number
+from cardwarden.functions.clock import DAY, HOUR, TICK, hour_start, period_number
 from cardwarden.functions.measures import has_card_and_time
 from cardwarden.operators.relational import skew_join
 from cardwarden.operators.time_blocks import NO_TIME
+from cardwarden.runtime import measured
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.tables import Table
 
-FACT_LOG = Table(
-    "fact_log",
-    "trans_id string, trans_date timestamp_ntz, card_num string, amt decimal(18,2), oper_result string, "
-    "terminal string, trans_day date",
-    sorted_by="trans_day",
-)
+CARD_BUCKETS = 256
+
+
+def card_bucket() -> Column:
+    return F.pmod(F.xxhash64("card_num"), F.lit(CARD_BUCKETS))
+
+
+def fact_log(results: Table) -> Table:
+    """The log of the job that keeps ``results``. Jobs do not share one, as each has its own micro-batches."""
+    return Table(
+        f"{results.name}_facts",
+        "trans_id string, trans_date timestamp_ntz, card_num string, amt decimal(18,2), oper_result string, "
+        "terminal string, day_no bigint, shelf bigint",
+        sorted_by=("shelf",),
+    )
+
+
+def record_facts(warehouse: Warehouse, log: Table, facts: DataFrame, load_id: str) -> DataFrame:
+    """Log the transactions of a micro-batch that have a card and a time, and return them."""
+    day_no = period_number("trans_date", DAY)
+    shelved = facts.withColumns({"day_no": day_no, "shelf": day_no * CARD_BUCKETS + card_bucket()})
+    warehouse.publish(log, load_id, shelved.where(has_card_and_time()))
+    return warehouse.read_load(log, load_id)
 
 
 @dataclass(frozen=True)
-class Arrivals:
-    """The transactions of one micro-batch that have a card and a time."""
+class Touched:
+    """What a micro-batch touches: per card and day, the clock hours from its first to its last arrival."""
 
-    warehouse: Warehouse
-    load_id: str
+    stretches: DataFrame
 
     @classmethod
-    def record(cls, warehouse: Warehouse, facts: DataFrame, load_id: str) -> Arrivals:
-        dated = facts.where(has_card_and_time()).withColumn("trans_day", F.to_date("trans_date"))
-        warehouse.publish(FACT_LOG, load_id, dated)
-        return cls(warehouse, load_id)
-
-    @cached_property
-    def facts(self) -> DataFrame:
-        return self.warehouse.read_load(FACT_LOG, self.load_id)
+    @contextmanager
+    def by(cls, arrivals: DataFrame) -> Iterator[Touched]:
+        since = hour_start(F.min("trans_date")).alias("since")
+        until = (hour_start(F.max("trans_date")) + (HOUR - TICK)).alias("until")
+        with measured(arrivals.groupBy("card_num", "day_no").agg(since, until)) as stretches:
+            yield cls(stretches)
 
     def near(self, rows: DataFrame, margin: timedelta = NO_TIME) -> DataFrame:
-        """The ``rows`` within ``margin`` of a touched stretch of their card.
-
-        A stretch is the clock hours from a card's first to its last arrival of one day.
-        """
-        stretches = (
-            self.facts.groupBy("card_num", "trans_day")
-            .agg(
-                (hour_start(F.min("trans_date")) - margin).alias("since"),
-                (hour_start(F.max("trans_date")) + (HOUR + margin - TICK)).alias("until"),
-            )
-            .selectExpr("card_num", "since", "until", "explode(sequence(date(since), date(until))) AS day")
-        )
-        inside = F.expr("date(trans_date) = day AND trans_date >= since AND trans_date <= until")
-        return skew_join(rows, stretches, "card_num", "left_semi", inside)
-
-    def days_around(self, margin: timedelta) -> DataFrame:
-        """The logged transactions of all days that come within ``margin`` of a touched stretch."""
-        days = set()
-        for start in self._hours:
-            days.update(range((start - margin).toordinal(), (start + HOUR + margin - TICK).toordinal() + 1))
-        return self.warehouse.read(FACT_LOG).where(F.col("trans_day").isin([*map(date.fromordinal, sorted(days))]))
-
-    def with_neighbours(self, margin: timedelta = NO_TIME) -> DataFrame:
-        """All logged transactions ``near`` the arrivals, the arrivals included."""
-        return self.near(self.days_around(margin), margin)
-
-    @cached_property
-    def _hours(self) -> list[datetime]:
-        numbers = self.facts.select(period_number("trans_date", HOUR)).distinct()
-        return [BEGINNING + number * HOUR for (number,) in numbers.collect()]
+        """The ``rows`` within ``margin`` of a touched stretch of their card."""
+        inside = (period_number("trans_date", DAY) == F.col("day")) & F.expr("trans_date BETWEEN since AND until")
+        return skew_join(rows, self._widened(margin), "card_num", "left_semi", inside)
+
+    def neighbours(self, log: DataFrame, margin: timedelta = NO_TIME) -> DataFrame:
+        """``near`` for a fact log, of which only the needed shelves are read. The calendar bounds their list."""
+        days, shelves = ["NULL"], ["NULL"]
+        for day, buckets in self._widened(margin).groupBy("day").agg(F.collect_set(card_bucket())).collect():
+            if len(buckets) > CARD_BUCKETS // 2:
+                days.append(str(day))
+            else:
+                shelves += [str(day * CARD_BUCKETS + bucket) for bucket in buckets]
+        return self.near(log.where(f"day_no IN ({', '.join(days)}) OR shelf IN ({', '.join(shelves)})"), margin)
+
+    def _widened(self, margin: timedelta) -> DataFrame:
+        since, until = F.col("since") - margin, F.col("until") + margin
+        day = F.explode(F.sequence(period_number(since, DAY), period_number(until, DAY)))
+        return self.stretches.select("card_num", since.alias("since"), until.alias("until"), day.alias("day"))

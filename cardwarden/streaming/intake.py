@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.plans.loading import Loader
-from cardwarden.sources import transaction_files
+from cardwarden.sources.files import list_files
 from cardwarden.sources.inbox import TRANSACTION_FEED, archive_files, feed_files
-from cardwarden.sources.scans import FileSet, relative_path
-from cardwarden.sources.transaction_files import REJECTED_LINES
+from cardwarden.sources.scans import FileSet
+from cardwarden.sources.transaction_files import stage_lines
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.streaming.micro_batches import each_batch
-from cardwarden.tables import STAGED_TRANSACTIONS, Table
-
-# Transaction staging with the file that each row came from.
-TRACED_STAGING = Table(STAGED_TRANSACTIONS.name, f"{STAGED_TRANSACTIONS.ddl}, file_path string")
+from cardwarden.tables import Table
 
-_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+WATCHED_FILES = Table("watched_files", "file_path string, size_bytes bigint, batch_date date")
 
 
 def watch_inbox(
@@ -26,29 +24,31 @@ def watch_inbox(
 ) -> DataStreamWriter:
     """Stage each transaction file once, as it appears, and then move it to ``archive`` if one is given.
 
-    Files must be moved into the inbox whole. The stream carries only their names, at most ``files_per_batch`` at a
-    time; reading them as a batch lets a large one be split over tasks.
+    Files must be moved into the inbox whole. Spark's file stream does not enter folders that start with ``_`` or
+    ``.``, so each trigger lists the inbox itself, and records the new names in ``WATCHED_FILES`` before it reads
+    them, ``files_per_batch`` at a time.
     """
     spark = warehouse.spark
-    reader = spark.readStream.format("binaryFile").schema(_FILE_DDL)
-    arrivals = reader.load(
-        inbox,
-        recursiveFileLookup=True,
-        pathGlobFilter=TRANSACTION_FEED.pattern(),
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
-    ).select(relative_path(spark, inbox).alias("file_path"))
-
-    def stage(files: DataFrame, load_id: str) -> None:
-        if paths := [row.file_path for row in files.collect()]:
-            parsed = transaction_files.parse_files(FileSet(spark, inbox, only=paths))
-            good, bad = transaction_files.accepted(parsed), transaction_files.rejected(parsed)
-            warehouse.publish_all(load_id, {REJECTED_LINES: bad, TRACED_STAGING: good})
+
+    def claim(load_id: str) -> dict[str, int]:
+        if warehouse.has(WATCHED_FILES, load_id):
+            files = warehouse.read_load(WATCHED_FILES, load_id).collect()
+        else:
+            listed = feed_files(list_files(spark, inbox), TRANSACTION_FEED)
+            if files := listed.join(warehouse.read(WATCHED_FILES), "file_path", "left_anti").take(files_per_batch):
+                warehouse.publish_records(WATCHED_FILES, load_id, files)
+        return {file.file_path: file.size_bytes for file in files}
+
+    def stage(_: DataFrame, batch_id: str) -> None:
+        for load_id in (f"{batch_id}_{part}" for part in count()):
+            if not (sizes := claim(load_id)):
+                return
+            stage_lines(warehouse, load_id, FileSet(spark, inbox, sizes))
             if archive:
-                consumed = spark.range(1, numPartitions=1).select(F.explode(F.lit(paths)).alias("file_path"))
-                archive_files(feed_files(consumed), inbox, archive)
+                archive_files(warehouse.read_load(WATCHED_FILES, load_id), inbox, archive)
 
-    return each_batch(arrivals, warehouse, "inbox", stage)
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return each_batch(triggers, warehouse, WATCHED_FILES.name, stage, compact=[WATCHED_FILES])
 
 
 def load_continuously(staged: DataFrame, warehouse: Warehouse, loader: Loader) -> DataStreamWriter:

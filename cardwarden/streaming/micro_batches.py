@@ -25,27 +25,27 @@ def each_batch(
 ) -> DataStreamWriter:
     """Call ``apply(rows, load_id)`` per micro-batch, with the checkpoint kept in the warehouse under ``name``.
 
-    After a failure Spark repeats a micro-batch with the same number and rows. Loads are named after that number,
-    so what was published stays as it is and only the rest is written.
+    After a failure Spark repeats a micro-batch with the same number and rows. Loads are named after the job and
+    that number, so what was published stays as it is and only the rest is written.
 
     The tables in ``compact`` have their loads merged in tiers, like the digits of a counter. Both the loads that
     a reader opens and the times that a row of a log is rewritten then grow only logarithmically.
     """
 
     def handle(rows: DataFrame, batch_no: int) -> None:
-        apply(rows, _load_id(batch_no))
+        apply(rows, _load_id(name, batch_no))
         done, tier = batch_no + 1, 1
         while done % (tier * COMPACT_EVERY) == 0:
             tier *= COMPACT_EVERY
         if tier > 1:
             for table in compact:
-                warehouse.compact(table, since=_load_id(done - tier))
+                warehouse.compact(table, since=_load_id(name, done - tier))
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
 
 
-def _load_id(batch_no: int) -> str:
-    return f"{batch_no:012}"
+def _load_id(name: str, batch_no: int) -> str:
+    return f"{name}_{batch_no}"
 
 
 def drain(warehouse: Warehouse, job: DataStreamWriter) -> None:

@@ -18,7 +18,7 @@ from cardwarden.plans.loading import HISTORY_LOADER, TRANSACTION_LOADER
 from cardwarden.rules.findings import Rulebook
 from cardwarden.rules.owners import read_owners
 from cardwarden.sources.files import write_files
-from cardwarden.sources.transaction_files import REJECTED_LINES
+from cardwarden.sources.transaction_files import REJECTED_LINES, TRACED_STAGING
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.streaming import activity, behaviour, documents, intake
 from cardwarden.streaming.micro_batches import delivery_slices, drain, replay
@@ -53,7 +53,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
         write_files(files.where(in_delivery), inbox)
         drain(warehouse, intake.watch_inbox(warehouse, inbox))
     return (
-        union_all([warehouse.read(intake.TRACED_STAGING), warehouse.read(REJECTED_LINES)])
+        union_all([warehouse.read(TRACED_STAGING), warehouse.read(REJECTED_LINES)])
         .groupBy("file_path", "batch_date")
         .agg(
             F.count_if(F.col("reason").isNull()).alias("staged_rows"),
@@ -108,7 +108,7 @@ def stream_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity, separated by more than 20 quiet minutes."""
     warehouse = _replayed(spark, data_dir, [TRANSACTIONS], activity.card_sessions)
-    return warehouse.read(activity.CARD_SESSIONS).drop("last_day")
+    return warehouse.read(activity.CARD_SESSIONS).drop("card_bucket", "last_day")
 
 
 def stream_terminal_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ class Table:
     """A table definition. ``key`` identifies a row of an upserted table.
 
     A ``sparse`` table gets a few rows from each of many tasks, and these are gathered into full files when written.
-    Files are ordered by ``sorted_by``, so that a filter on that column skips row groups.
+    Files are ordered by ``sorted_by``, so that a filter on those columns skips row groups.
     """
 
     name: str
@@ -31,7 +31,7 @@ class Table:
     mode: Mode = Mode.APPEND
     key: tuple[str, ...] = ()
     sparse: bool = False
-    sorted_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:

@@ -12,13 +12,14 @@ So unchanged terminals lose their open version, and versions come to overlap.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.clock import run_time_of
 from cardwarden.operators.relational import skew_join
 from cardwarden.terminals.history import as_new_versions, deleted_if, ended_by, is_open
 from cardwarden.terminals.snapshots import ATTRIBUTES, clean_snapshots
@@ -65,21 +66,24 @@ def _outcomes(history: DataFrame, staged: DataFrame, dates: Sequence[date]) -> D
     )
 
 
-def apply_snapshots_closing_on_sight(history: DataFrame, staged: DataFrame, dates: Sequence[date]) -> DataFrame:
+def apply_snapshots_closing_on_sight(
+    history: DataFrame, staged: DataFrame, dates: Sequence[date], times: Sequence[datetime] | None = None
+) -> DataFrame:
     """The history after the snapshots of ``dates``, all applied in one pass."""
     if not dates:
         return history
+    times = times or [run_time_of(day) for day in dates]
     outcomes = _outcomes(history, staged, dates)
 
     ending_no = F.coalesce("last_sweep", F.when(is_open(), 1))
     stored = skew_join(history, outcomes, "terminal_id", "left").withColumns(
         {
-            "effective_to": F.when(ending_no.isNotNull(), ended_by(dates, ending_no)).otherwise(F.col("effective_to")),
+            "effective_to": F.when(ending_no.isNotNull(), ended_by(times, ending_no)).otherwise(F.col("effective_to")),
             "deleted_flg": deleted_if(is_open() & ~F.array_contains("listed_in", 1).eqNullSafe(True)),
         }
     )
     next_no = F.col("snapshot_no") + 1
     vanished = (next_no <= len(dates)) & ~F.array_contains("listed_in", next_no)
     opened = outcomes.select("*", F.inline("opened")).withColumn("vanished", vanished)
-    new_versions = as_new_versions(opened, dates, F.greatest("last_sweep", next_no))
+    new_versions = as_new_versions(opened, times, F.greatest("last_sweep", next_no))
     return stored.select(*history.columns).unionByName(new_versions)

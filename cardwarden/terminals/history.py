@@ -1,20 +1,20 @@
 """Applying snapshots to the terminal history, a slowly changing dimension of type 2.
 
 Any number of snapshots is applied in one pass. The result is that of applying them one by one in date order,
-each at its date's run time; a version that a snapshot ends gets the second before that as its ``effective_to``.
+each at its run time; a version that a snapshot ends gets the second before that as its ``effective_to``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.clock import OPEN_END, SECOND, as_text, moment, run_time
+from cardwarden.functions.clock import OPEN_END, SECOND, as_text, moment, run_time_of
 from cardwarden.operators.relational import skew_join
-from cardwarden.terminals.snapshots import attributes, by_snapshot, clean_snapshots, snapshot_date, with_neighbours
+from cardwarden.terminals.snapshots import attributes, by_snapshot, clean_snapshots, with_neighbours
 
 
 def is_open() -> Column:
@@ -30,9 +30,13 @@ def with_end_as_text(history: DataFrame) -> DataFrame:
     return history.withColumn("effective_to", as_text("effective_to"))
 
 
-def ended_by(dates: Sequence[date], snapshot_no: Column) -> Column:
+def _time_of(times: Sequence[datetime], snapshot_no: Column) -> Column:
+    return F.get(F.array(*map(moment, sorted(times))), snapshot_no - 1)
+
+
+def ended_by(times: Sequence[datetime], snapshot_no: Column) -> Column:
     """The ``effective_to`` of a version that the given snapshot ends; open if there is no such snapshot yet."""
-    return F.coalesce(run_time(snapshot_date(dates, snapshot_no)) - SECOND, moment(OPEN_END))
+    return F.coalesce(_time_of(times, snapshot_no) - SECOND, moment(OPEN_END))
 
 
 def deleted_if(vanished: Column) -> Column:
@@ -40,13 +44,13 @@ def deleted_if(vanished: Column) -> Column:
     return F.when(vanished, F.lit(1).cast("smallint")).otherwise(F.col("deleted_flg"))
 
 
-def as_new_versions(rows: DataFrame, dates: Sequence[date], ending_snapshot: Column) -> DataFrame:
+def as_new_versions(rows: DataFrame, times: Sequence[datetime], ending_snapshot: Column) -> DataFrame:
     """Turn snapshot rows with a ``vanished`` column into versions that begin with their snapshot."""
     return rows.select(
         "terminal_id",
         "attributes.*",
-        run_time(snapshot_date(dates, F.col("snapshot_no"))).alias("effective_from"),
-        ended_by(dates, ending_snapshot).alias("effective_to"),
+        _time_of(times, F.col("snapshot_no")).alias("effective_from"),
+        ended_by(times, ending_snapshot).alias("effective_to"),
         F.col("vanished").cast("smallint").alias("deleted_flg"),
     )
 
@@ -68,14 +72,18 @@ def _stretches(staged: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def apply_snapshots(history: DataFrame, staged: DataFrame, dates: Sequence[date]) -> DataFrame:
+def apply_snapshots(
+    history: DataFrame, staged: DataFrame, dates: Sequence[date], times: Sequence[datetime] | None = None
+) -> DataFrame:
     """The history after the snapshots of ``dates``. A date without staged rows is an empty snapshot.
 
     A changed terminal has its open version ended and a new one opened. An absent terminal has its open version
     ended and flagged as deleted. A new or returning terminal gets a version. Ended versions never change.
+    ``times`` are the run times, by default the end of each date.
     """
     if not dates:
         return history
+    times = times or [run_time_of(day) for day in dates]
     stretches = _stretches(staged, dates)
     continues = (F.col("snapshot_no") == 1) & (F.col("attributes") == attributes())
 
@@ -83,12 +91,12 @@ def apply_snapshots(history: DataFrame, staged: DataFrame, dates: Sequence[date]
     vanished = F.col("attributes").isNull() | (continues & F.col("vanished"))
     stored = skew_join(history, stretches.where("snapshot_no = 1"), "terminal_id", "left").withColumns(
         {
-            "effective_to": F.when(is_open(), ended_by(dates, ending_no)).otherwise(F.col("effective_to")),
+            "effective_to": F.when(is_open(), ended_by(times, ending_no)).otherwise(F.col("effective_to")),
             "deleted_flg": deleted_if(is_open() & vanished),
         }
     )
     opened = skew_join(stretches, history.where(is_open()), "terminal_id", "left_anti", continues)
-    return stored.select(*history.columns).unionByName(as_new_versions(opened, dates, F.col("ending_no")))
+    return stored.select(*history.columns).unionByName(as_new_versions(opened, times, F.col("ending_no")))
 
 
 def certainly_missing(history: DataFrame, staged: DataFrame) -> DataFrame:

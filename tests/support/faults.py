@@ -24,8 +24,8 @@ def fail_after(monkeypatch, owner, name):
     """Fail once, straight after the next call of the function has done its work."""
     function = getattr(owner, name)
 
-    def interrupt(*arguments):
-        function(*arguments)
+    def interrupt(*arguments, **options):
+        function(*arguments, **options)
         monkeypatch.setattr(owner, name, function)
         raise Outage(name)
 

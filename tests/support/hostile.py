@@ -122,7 +122,7 @@ class _Maker(random.Random):
         snapshots = self.snapshots([], days)
         files = {"transactions_30022024.txt": self.text_file(), "a/notes.txt": b"", "a/Terminals_01032024.xlsx": b"x"}
         for day in days:
-            for half, branch in enumerate(["a", "b +%20[1]/deep"]):
+            for half, branch in enumerate(["a", "_b +%20[1]/.deep"]):
                 listed = [row[:4] for row in snapshots[half::2] if row[4] == day]
                 entries = [(self.key("p", 40), self.choice([self.day(), "2024-02-14", "14.02.2024"])) for _ in range(5)]
                 files[f"{branch}/transactions_{day:%d%m%Y}.txt"] = self.text_file()

@@ -22,6 +22,13 @@ def test_a_query_writes_its_result(spark, hostile_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), connect(hostile_dir), CURRENT_TERMINALS)
 
 
+def test_a_query_is_stamped_with_the_given_run_date_and_guesses_no_other(spark, hostile_dir, capsys):
+    assert main(["query", "fraud_expired_account", "--data", hostile_dir, "--run-date", "05062031"]) == 0
+    assert "2031-06-05 23:59:59" in capsys.readouterr().out
+    assert main(["query", "reject_risk_model", "--data", hostile_dir]) == 1
+    assert "needs --train-before" in capsys.readouterr().err
+
+
 def test_refusals_end_with_a_message_and_a_status(spark, tmp_path, capsys):
     folders = [f"--{name}={tmp_path / name}" for name in ("warehouse", "inbox", "archive", "masters")]
     with pytest.raises(SystemExit):

@@ -4,18 +4,18 @@ import pytest
 
 from cardwarden import tables
 from cardwarden.cli import main
+from cardwarden.functions.clock import utc_now
 from cardwarden.plans import queries
 from cardwarden.plans.audit import AUDIT_LOG
-from cardwarden.plans.daily import DailyJob, OutOfOrder
+from cardwarden.plans.daily import DailyJob, IncompleteDelivery, OutOfOrder
 from cardwarden.plans.sql import FIRST_FINDINGS, LOAD_BLACKLIST_FACTS, LOAD_TRANSACTION_FACTS, TERMINAL_HISTORY_REPLAY
-from cardwarden.plans.staging import IncompleteDelivery
 from cardwarden.rules.sql import RULES_CTE, STANDARD_SPAN_CTE
 from cardwarden.sources.inbox import restore_inbox
 from cardwarden.sources.sql import ARCHIVE_CONSUMED_FILES, BATCH_READINESS, READ_TRANSACTION_FILES
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.sources.workbooks import UNREADABLE_FILES
 from cardwarden.terminals.history import with_end_as_text
-from tests.support.builders import arrow_table, read_folder, write_folder
+from tests.support.builders import arrow_table, read_folder
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.faults import Outage, fail_before_revealing
 from tests.support.sheets import blacklist_rows, terminal_rows
@@ -56,7 +56,8 @@ def expected_warehouse(data_dir):
 
 def new_job(spark, data_dir, folder):
     inbox = restore_inbox(spark, data_dir, str(folder / "files"))
-    return DailyJob(Warehouse(spark, str(folder / "warehouse")), inbox, str(folder / "files/archive"), data_dir)
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
+    return DailyJob(warehouse, inbox, str(folder / "files/archive"), data_dir, schema=None)
 
 
 def test_the_report_after_all_dates(spark, sample_dir):
@@ -66,7 +67,6 @@ def test_the_report_after_all_dates(spark, sample_dir):
 
 def test_runs_that_fail_between_writes_end_like_unbroken_ones(spark, hostile_dir, tmp_path, monkeypatch, capsys):
     job = new_job(spark, hostile_dir, tmp_path)
-    late_file = {"late/transactions_02032024.txt": b"transaction_id\nlate\n"}
 
     fail_before_revealing(monkeypatch, tables.STAGED_BLACKLIST)
     with pytest.raises(Outage):
@@ -80,11 +80,11 @@ def test_runs_that_fail_between_writes_end_like_unbroken_ones(spark, hostile_dir
         fail_before_revealing(monkeypatch, table)
         with pytest.raises(Outage):
             job.run("02032024")
-    write_folder(job.inbox, late_file)
     location = ["--warehouse", job.warehouse.root]
-    assert main(["run", *location, "--inbox", job.inbox, "--archive", job.archive, "--masters", hostile_dir]) == 0
+    folders = ["--inbox", job.inbox, "--archive", job.archive, "--masters", hostile_dir]
+    assert main(["run", *location, *folders, "--schema", "restarted"]) == 0
     job.run("29022024")
-    with pytest.raises(OutOfOrder, match="earlier"):
+    with pytest.raises(IncompleteDelivery):
         job.run("01032024")
 
     expected = expected_warehouse(hostile_dir)
@@ -93,7 +93,7 @@ def test_runs_that_fail_between_writes_end_like_unbroken_ones(spark, hostile_dir
         rows = with_end_as_text(rows) if table == tables.TERMINAL_HISTORY else rows
         assert assert_matches_sql(rows, expected, f"FROM {table.name}") > 0
     final_paths = {row[2] for row in expected.execute(ARCHIVE_CONSUMED_FILES).fetchall()}
-    assert set(read_folder(tmp_path / "files")) == final_paths | {f"inbox/{path}" for path in late_file}
+    assert set(read_folder(tmp_path / "files")) == final_paths
     assert [row[0] for row in rows_of(job.warehouse.read(UNREADABLE_FILES))] == ["c/terminals_02032024.xlsx"]
     assert job.due_dates() == []
 
@@ -148,3 +148,35 @@ def test_the_audit_log_of_the_drill(spark, hostile_dir):
     ]
     times = [time for row in log for time in row[5:]]
     assert times == sorted(times)
+
+
+def test_the_routine_checks_of_a_schema_kept_on_the_wall_clock(spark, hostile_dir):
+    began, expected = utc_now(), expected_warehouse(hostile_dir)
+    checks = {row[0]: row[1:] for row in rows_of(queries.daily_run_warehouse_checks(spark, hostile_dir))}
+
+    def counts(rows, stamp=None):
+        run_times = f"count(DISTINCT {stamp})" if stamp else "NULL"
+        return expected.execute(f"SELECT count(*), {run_times} FROM {rows}").fetchone()
+
+    history = tables.TERMINAL_HISTORY.name
+    changed = f"(FROM {history} QUALIFY count(*) OVER (PARTITION BY terminal_id) > 1)"
+    assert {name: found[:2] for name, found in checks.items()} == {
+        "tables": (11, None),
+        "run_log": (12, None),
+        "rep_fraud": counts("rep_fraud", "report_dt"),
+        **{table.name: counts(table.name) for table in (tables.TRANSACTIONS, tables.BLACKLIST)},
+        history: counts(history, "effective_from"),
+        "deleted_terminals": counts(f"{history} WHERE deleted_flg = 1", "effective_from"),
+        "changed_terminals": counts(changed, "effective_from"),
+    }
+    assert all(began <= last <= utc_now() if times else last is None for _, times, last in checks.values())
+
+
+def test_a_rebuild_gives_the_facts_of_the_daily_runs_with_their_lines(spark, hostile_dir):
+    rebuilt, expected = queries.rebuild_from_archive(spark, hostile_dir), expected_warehouse(hostile_dir)
+    assert assert_matches_sql(rebuilt.select(*tables.TRANSACTIONS.columns), expected, "FROM dwh_fact_transactions") > 0
+    archived = f"({ARCHIVE_CONSUMED_FILES}) JOIN inbox_files USING (file_path) WHERE final_path LIKE '%.txt'"
+    texts = dict(expected.sql(f"SELECT final_path, decode(file_bytes) FROM {archived}").fetchall())
+    for trans_id, *_, batch_date, path, line_no, processed_at in rows_of(rebuilt):
+        assert trans_id in texts[path].split("\n")[line_no - 1]
+        assert path.endswith(f"_{batch_date:%d%m%Y}_{processed_at:%Y%m%d_%H%M%S}.txt")

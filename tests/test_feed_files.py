@@ -1,5 +1,6 @@
 """Reading, converting and archiving delivered files. The damaged files here are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -32,7 +33,7 @@ def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
         "b/old_transactions_01032024.txt": transaction_file(["1;;;;;;"]),
     }
     first, second = list(files)[:2]
-    parsed = transaction_files.parse_files(FileSet(spark, write_folder(tmp_path, files), PATTERN))
+    parsed = transaction_files.parse_files(FileSet.matching(spark, write_folder(tmp_path, files), PATTERN))
     assert_same_rows(
         rows_of(transaction_files.accepted(parsed)),
         [
@@ -47,27 +48,32 @@ def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
     )
 
 
-def test_a_file_split_over_tasks_reads_like_a_whole_one(spark, tmp_path, hostile_dir, settings):
+def test_a_file_split_over_tasks_reads_like_a_whole_one(spark, tmp_path, hostile_dir, settings, monkeypatch):
     folder = inbox.restore_inbox(spark, hostile_dir, str(tmp_path / "with space"))
     late_header = b"\n" * 3000 + b"amount\n" + b"1\rx\n2\n" * 2000 + b"3"
     write_folder(folder, {"d/transactions_01032024.txt": late_header})
-    whole = rows_of(transaction_files.parse_files(FileSet(spark, folder, PATTERN)))
+    files = FileSet.matching(spark, folder, PATTERN)
+    whole = rows_of(transaction_files.parse_files(files))
+    transaction_files.convert_to_csv(files, str(tmp_path / "whole"))
 
     settings({"spark.sql.files.maxPartitionBytes": "2500"})
-    split = transaction_files.parse_files(FileSet(spark, folder, PATTERN, whole_file_limit=5000))
+    monkeypatch.setattr(transaction_files, "_LINES_PER_CHUNK", 50)
+    split = replace(files, whole_file_limit=5000)
     assert len(whole) > 4000
-    assert_same_rows(rows_of(split), whole)
+    assert_same_rows(rows_of(transaction_files.parse_files(split)), whole)
+    transaction_files.convert_to_csv(split, str(tmp_path / "split"))
+    assert read_folder(tmp_path / "split") == read_folder(tmp_path / "whole")
 
 
 def test_converted_files_hold_the_same_rows(spark, tmp_path, hostile_dir):
-    originals = FileSet(spark, inbox.restore_inbox(spark, hostile_dir, str(tmp_path)), PATTERN)
-    transaction_files.convert_to_csv(spark, originals.folder, str(tmp_path / "csv"))
+    originals = FileSet.matching(spark, inbox.restore_inbox(spark, hostile_dir, str(tmp_path)), PATTERN)
+    transaction_files.convert_to_csv(originals, str(tmp_path / "csv"))
     assert read_folder(tmp_path / "csv")["c/transactions_02032024.csv"] == b""
 
     def typed(files, separator):
         return rows_of(transaction_files.parse_files(files, separator).drop("file_path", "line_no", "raw_line"))
 
-    assert_same_rows(typed(FileSet(spark, str(tmp_path / "csv")), ","), typed(originals, ";"))
+    assert_same_rows(typed(FileSet.matching(spark, str(tmp_path / "csv"), "*.csv"), ","), typed(originals, ";"))
 
 
 @pytest.mark.parametrize("bank", ["hostile_dir", "sample_dir"])
@@ -85,6 +91,7 @@ def test_terminal_cells_survive_the_trip_and_damaged_workbooks_give_no_rows(spar
         "cut/terminals_01032024.xlsx": workbook(sheet)[:-30],
         "text/terminals_01032024.xlsx": b"terminal_id\n1\n",
         "empty/terminals_01032024.xlsx": b"",
+        "headless/terminals_01032024.xlsx": workbook(sheet[1:]),
         "xml/terminals_01032024.xlsx": workbook_of_xml("<row><c><v>1</v></c></row>" * 2 + "<row>"),
     }
     blank = {"terminals_01032024.xlsx": workbook([])}

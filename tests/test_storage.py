@@ -7,14 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cardwarden.plans.loading import TRANSACTION_LOADER
+from cardwarden.plans.loading import BLACKLIST_LOADER, TRANSACTION_LOADER, load_masters
 from cardwarden.plans.sql import LOAD_TRANSACTION_FACTS
 from cardwarden.runtime import work_folder
-from cardwarden.sources import catalog
-from cardwarden.sources.database import Database
+from cardwarden.sources import catalog, queries
+from cardwarden.sources.database import Database, too_long
 from cardwarden.sources.warehouse import Warehouse
-from cardwarden.tables import BLACKLIST, STAGED_TRANSACTIONS, TRANSACTIONS, Mode, Table
-from tests.support.builders import frame, read_folder
+from cardwarden.tables import BLACKLIST, CARDS, STAGED_BLACKLIST, STAGED_TRANSACTIONS, TRANSACTIONS, Mode, Table
+from tests.support.builders import frame, read_folder, write_bank
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 LOG, LATEST, KEYED = (Table(mode.value, "k string, v bigint", mode, ("k",)) for mode in Mode)
@@ -52,7 +52,7 @@ def test_upserts_withdrawals_and_compaction(spark, warehouse):
     warehouse.compact(KEYED)
     change("010", [("a", 3), ("b", None)])
     assert_same_rows(rows_of(warehouse.read(KEYED)), [("a", 3), (None, 2), ("c", 1)])
-    assert not any("load_id=008" in path for path in warehouse.read(KEYED).inputFiles())
+    assert not any("load_id=000000001_008" in path for path in warehouse.read(KEYED).inputFiles())
 
 
 def test_merged_loads_of_an_appended_table_hold_each_row_once(spark, warehouse):
@@ -61,7 +61,8 @@ def test_merged_loads_of_an_appended_table_hold_each_row_once(spark, warehouse):
         for _ in range(2 if since else 0):
             warehouse.compact(LOG, since)
         assert_same_rows(rows_of(warehouse.read(LOG)), [("a", n) for n in range(number + 1)])
-    assert {path.split("/")[-2] for path in warehouse.read(LOG).inputFiles()} == {"load_id=5.since.0", "load_id=6"}
+    folders = {path.split("/")[-2] for path in warehouse.read(LOG).inputFiles()}
+    assert folders == {"load_id=000000006_5.since.000000001_0", "load_id=000000007_6"}
     assert warehouse.read(LOG, before="5").count() == 5
 
 
@@ -74,6 +75,33 @@ def test_loading_the_same_rows_again_adds_nothing_and_leaves_the_opening_data_al
     assert read_folder(hostile_dir) == opening
 
 
+def test_loads_take_effect_in_the_order_of_publication_whatever_their_names(spark, warehouse):
+    for value, load_id in enumerate(["2024-03-01", "000", "zzz", "2024-02-01"]):
+        warehouse.publish(LATEST, load_id, frame(spark, LATEST, [("a", value)]))
+        assert rows_of(warehouse.read(LATEST)) == [("a", value)]
+
+
+def test_catching_up_loads_an_earlier_date_and_quarantines_once_even_after_a_merge(spark, warehouse):
+    early, late = date(2024, 3, 1), date(2024, 3, 2)
+    faulty = [(early, "twice", late), (late, "twice", late), (early, None, late)]
+    for number, rows in enumerate([[(early, "a", late), *faulty], [(late, "b", late)], [(early, "c", early)]]):
+        warehouse.compact(BLACKLIST_LOADER.target)
+        warehouse.publish(STAGED_BLACKLIST, str(number), frame(spark, STAGED_BLACKLIST, rows))
+        BLACKLIST_LOADER.catch_up(warehouse)
+    assert_same_rows(rows_of(warehouse.read(BLACKLIST)), [("a", early), ("b", late), ("c", early)])
+    reasons = ["conflicting_key", "conflicting_key", "null_key"]
+    stored = spark.read.parquet(f"{warehouse.root}/quarantine_passport_blacklist").drop("load_id")
+    assert_same_rows(rows_of(stored), [(*row, reason) for row, reason in zip(faulty, reasons)])
+
+
+def test_master_data_is_stored_again_only_when_its_files_change(warehouse, tmp_path):
+    for card in ("old", "new"):
+        folder = write_bank(tmp_path / "masters", {CARDS: [(card,)]})
+        for _ in range(2):
+            load_masters(warehouse, folder)
+    assert len(warehouse.loads(CARDS)) == 2 and rows_of(warehouse.read(CARDS)) == [("new", None, None, None)]
+
+
 def test_work_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
@@ -81,13 +109,28 @@ def test_work_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one(spark
         work_folder(cluster, "job")
 
 
-def test_catalog_tables_are_filled_by_name_and_only_once(spark, tmp_path):
-    schema = catalog.unused_schema_name(spark)
+def test_catalog_tables_are_filled_by_name_once_and_never_shown_for_another_folder(spark, tmp_path):
+    source, schemas = str(tmp_path / "source"), set()
     for passport in ("first", "second"):
         rows = frame(spark, BLACKLIST, [(passport, date(2024, 1, 1))]).select("entry_dt", "passport_num")
-        catalog.install_schema(spark, schema, str(tmp_path), {BLACKLIST: rows})
-    assert rows_of(spark.table(f"{schema}.{BLACKLIST.name}")) == [("first", date(2024, 1, 1))]
-    assert catalog.unused_schema_name(spark) != schema
+        schemas.add(schema := catalog.schema_for(spark, source))
+        catalog.install_schema(spark, schema, source, str(tmp_path), {BLACKLIST: rows})
+    assert schemas == {schema} and rows_of(spark.table(f"{schema}.{BLACKLIST.name}")) == [("first", date(2024, 1, 1))]
+    assert catalog.schema_for(spark, str(tmp_path / "other")) != schema
+    with pytest.raises(catalog.SchemaInUse):
+        catalog.expose_warehouse(Warehouse(spark, str(tmp_path / "other")), schema, {})
+
+
+def test_a_schema_shows_exactly_the_current_rows_of_a_warehouse(spark, tmp_path):
+    opening = write_bank(tmp_path / "opening", {BLACKLIST: [("opening",)], CARDS: [("opening",)]})
+    warehouse = Warehouse(spark, str(tmp_path / "ware house"), opening)
+    for load_id in "012":
+        catalog.expose_warehouse(warehouse, "live_rows", {"appended": BLACKLIST, "replaced": CARDS})
+        assert_same_rows(rows_of(spark.table("live_rows.appended").drop("load_id")), rows_of(warehouse.read(BLACKLIST)))
+        assert rows_of(spark.table("live_rows.replaced")) == rows_of(warehouse.read(CARDS))
+        warehouse.publish_all(load_id, {table: frame(spark, table, [(load_id,)]) for table in (BLACKLIST, CARDS)})
+        warehouse.compact(BLACKLIST)
+    assert warehouse.read_load(BLACKLIST, "0").count() == 1
 
 
 class RepeatingDatabase(Database):
@@ -101,10 +144,18 @@ class RepeatingDatabase(Database):
 def test_an_export_keeps_every_value_and_survives_retried_tasks(spark, tmp_path):
     day = date(2024, 3, 10)
     rows = [("007", datetime(2024, 3, 10, 2, 30, 0, 1), Decimal("-0.10"), "", "я" * 128, "OK ", None, day)] * 2
-    rows += [(*[None] * 7, day), (*[None] * 6, "\U0001f4b3" * 64, date(2024, 3, 20))]
-    overlong = [(*[None] * 6, text, day) for text in ("x" * 128 + " ", "\U0001f4b3" * 65)]
+    rows += [(*[None] * 7, day), *((*[None] * 6, "\U0001f4b3" * n, date(2024, 3, 20)) for n in (64, 65, 128))]
+    overlong = [(*[None] * 6, text, day) for text in ("x" * 128 + " ", "\U0001f4b3" * 129)]
     staged = frame(spark, STAGED_TRANSACTIONS, rows + overlong)
     database = RepeatingDatabase.embedded(spark, str(tmp_path))
     for _ in range(2):
-        database.append("export", staged.where(~database.too_long(staged)))
+        database.append("export", staged.where(~too_long(staged)))
     assert_same_rows(rows_of(database.read("export", [day, date(2024, 3, 12)])), rows * 2)
+
+
+def test_an_export_keeps_over_long_rows_whole_in_its_quarantine(spark, tmp_path, warehouse, monkeypatch):
+    fitting, overlong = ((*[None] * 6, "x" * size, date(2024, 3, 10)) for size in (128, 129))
+    monkeypatch.setattr(Warehouse, "for_run", lambda *_: warehouse)
+    bank = write_bank(tmp_path / "bank", {STAGED_TRANSACTIONS: [fitting, overlong, overlong]})
+    assert rows_of(queries.export_staging_to_database(spark, bank)) == [fitting]
+    assert rows_of(warehouse.read(queries.OVERLONG_ROWS)) == [overlong, overlong]

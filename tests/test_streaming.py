@@ -1,21 +1,26 @@
 """Streams under late rows, failures and other ways of cutting the input."""
 
-from datetime import date, timedelta
+import re
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cardwarden import tables
 from cardwarden.plans.loading import HISTORY_LOADER, TRANSACTION_LOADER
 from cardwarden.rules.findings import Rulebook
 from cardwarden.rules.owners import read_owners
+from cardwarden.sources.transaction_files import REJECTED_LINES, TRACED_STAGING
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.streaming import activity, behaviour, documents, intake, micro_batches, sql
+from cardwarden.streaming.fact_log import Touched, fact_log, record_facts
 from cardwarden.streaming.micro_batches import drain, replay
 from cardwarden.terminals.history import with_end_as_text
 from tests.support.builders import NOON, attempts, fact, frame, read_folder, transaction_file, write_bank, write_folder
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.faults import fail_after, fail_before_revealing
+from tests.support.windows import watch_windows
 
 
 @pytest.fixture
@@ -58,7 +63,7 @@ def test_spoiled_chains_make_the_report_fall_back_and_withdraw(spark, warehouse,
 
     deliver(landing, [fact("later", 5, "one", amt=1)])
     assert reported_times() == []
-    assert warehouse.read(behaviour.GUESSING_ALERTS).isEmpty()
+    assert warehouse.loads(behaviour.REPORT_GUESSES) and warehouse.read(behaviour.REPORT_GUESSES).isEmpty()
 
 
 def test_an_arrival_nearby_leaves_alerts_alone_whose_chains_reach_further_away(warehouse, landing):
@@ -98,21 +103,117 @@ def test_aggregation_state_survives_a_repeated_micro_batch(warehouse, landing, m
     )
 
 
+def test_expiry_counts_are_not_doubled_by_a_repeated_micro_batch(spark, warehouse, landing, one_client, monkeypatch):
+    def run(valid_to):
+        owners = read_owners(spark, one_client).withColumn("passport_valid_to", F.lit(valid_to))
+        drain(warehouse, documents.expiry_alerts(landing.follow(tables.TRANSACTIONS), warehouse, owners))
+
+    deliver(landing, [fact("1", 0, "one")])
+    run(date(2024, 1, 1))
+    deliver(landing, [fact("2", 1, "two"), fact("3", 2, "one")])
+    monkeypatch.setattr(micro_batches, "COMPACT_EVERY", 2)
+    fail_after(monkeypatch, Warehouse, "compact")
+    with pytest.raises(StreamingQueryException):
+        run(date(2024, 1, 1))
+    run(date(2024, 1, 1))
+    # The passport is renewed, which a restart must notice.
+    deliver(landing, [fact("4", 3, "one")])
+    run(date(2034, 1, 1))
+    assert [row[2:] for row in rows_of(warehouse.read(documents.EXPIRY_ALERTS))] == [(3, NOON, minutes(2))]
+
+
+def test_four_jobs_share_a_warehouse_and_take_the_first_and_last_day_there_is(spark, warehouse, tmp_path):
+    starts = {"one": datetime(1, 1, 1), "two": datetime(9999, 12, 31, 23, 53, 59)}
+    rows = [row for card, start in starts.items() for row in attempts(card, "R100@0 R90@2 R80@4 S70@6", start)]
+    contents = {
+        tables.TRANSACTIONS: [(*row[:6], f"T{n % 2}", date(2024, 2, 1 + n % 2)) for n, row in enumerate(rows)],
+        tables.TERMINAL_HISTORY: [(f"T{n}", "POS", f"city {n}", "", NOON, NOON) for n in range(2)],
+        tables.CARDS: [(card, card) for card in starts],
+        tables.ACCOUNTS: [(card, None, card) for card in starts],
+        tables.CARDHOLDERS: [{"client_id": card, "passport_num": card} for card in starts],
+    }
+    bank = write_bank(tmp_path / "bank", contents)
+    rulebook, sources = Rulebook.read(spark, bank), {tables.TRANSACTIONS: tables.TRANSACTIONS.read(spark, bank)}
+    last_uses = [(start + timedelta(minutes=6),) for start in starts.values()]
+    for job, fixed, table, column, copies in (
+        (behaviour.multi_city_alerts, [rulebook.history], behaviour.CITY_ALERTS, "last_seen", 1),
+        (behaviour.guessing_alerts, [], behaviour.GUESSING_ALERTS, "trans_date", 1),
+        (behaviour.live_report, [rulebook], behaviour.LIVE_REPORT, "trans_date", 2),
+        (activity.card_sessions, [], activity.CARD_SESSIONS, "session_end", 1),
+    ):
+        replay(warehouse, sources, lambda facts, job=job, fixed=fixed: job(facts, warehouse, *fixed))
+        assert_same_rows(rows_of(warehouse.read(table).select(column)), last_uses * copies)
+
+
+def test_a_stream_after_a_dated_load_doubles_no_id(spark, warehouse, landing):
+    old, new = ((key, *[None] * 6, date(2024, 3, 1)) for key in ("old", "new"))
+    TRANSACTION_LOADER.load(warehouse, frame(spark, tables.STAGED_TRANSACTIONS, [old]), "2024-03-01")
+    deliver(landing, [old, new], tables.STAGED_TRANSACTIONS)
+    staged = landing.follow(tables.STAGED_TRANSACTIONS)
+    drain(warehouse, intake.load_continuously(staged, warehouse, TRANSACTION_LOADER))
+    assert_same_rows(rows_of(warehouse.read(tables.TRANSACTIONS)), [old, new])
+
+
+def busy_day(spark):
+    """Each of 5,000 cards guesses an amount at noon."""
+    return spark.range(20_000).selectExpr(
+        "string(id) AS trans_id",
+        f"TIMESTAMP_NTZ '{NOON}' + INTERVAL 1 MINUTE * (id % 4) AS trans_date",
+        "string(id div 4) AS card_num",
+        "'PAYMENT' AS oper_type",
+        "100 - id % 4 AS amt",
+        "IF(id % 4 = 3, 'SUCCESS', 'REJECT') AS oper_result",
+        "'T1' AS terminal",
+        "date(trans_date) AS batch_date",
+    )
+
+
+def test_a_late_row_reads_one_shelf_of_the_log_and_shuffles_none_of_it(spark, warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "10k"})
+    log = fact_log(behaviour.CITY_ALERTS)
+    record_facts(warehouse, log, busy_day(spark), "history")
+    late = record_facts(warehouse, log, frame(spark, tables.TRANSACTIONS, [fact("late", 9, "7")]), "late")
+    with Touched.by(late) as touched:
+        neighbours = touched.neighbours(warehouse.read(log))
+        assert len(rows_of(neighbours)) == 5
+        plan = neighbours._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*shelf", plan) and "SortMergeJoin" not in plan
+
+
+def test_a_late_row_merges_no_stored_results_of_other_cards(spark, warehouse, landing, monkeypatch):
+    people = ["card_num", "card_num AS passport", "'' AS fio", "'' AS phone"]
+    owners = busy_day(spark).selectExpr(*people, "date(NULL) AS passport_valid_to", "date(NULL) AS account_valid_to")
+    rulebook = Rulebook(owners.distinct(), tables.STAGED_BLACKLIST.empty(spark), tables.TERMINAL_HISTORY.empty(spark))
+
+    def run():
+        drain(warehouse, behaviour.live_report(landing.follow(tables.TRANSACTIONS), warehouse, rulebook))
+        drain(warehouse, activity.card_sessions(landing.follow(tables.TRANSACTIONS), warehouse))
+
+    for half in (0, 1):
+        landing.publish(tables.TRANSACTIONS, str(half), busy_day(spark).where(f"int(card_num) % 2 = {half}"))
+        run()
+    deliver(landing, [fact("spoils the chain", 9, "7", amt=1)])
+    windows = watch_windows(monkeypatch)
+    run()
+    assert 0 < max(window.rows for window in windows) < 50
+    assert [warehouse.read(table).count() for table in (behaviour.LIVE_REPORT, activity.CARD_SESSIONS)] == [4999, 5000]
+
+
 def test_watched_files_are_staged_once_and_archived(warehouse, tmp_path, monkeypatch):
     inbox, archive = str(tmp_path / "inbox"), str(tmp_path / "archive")
     write_folder(inbox, {"a/transactions_01032024.txt": transaction_file(["1;;;;;;", "short"]), "a/notes.txt": b"x"})
-    fail_before_revealing(monkeypatch, intake.TRACED_STAGING)
+    fail_before_revealing(monkeypatch, TRACED_STAGING)
     with pytest.raises(StreamingQueryException):
         drain(warehouse, intake.watch_inbox(warehouse, inbox, archive))
 
-    write_folder(inbox, {f"{n}/transactions_29022024.txt": transaction_file([f"{n};;;;;;"]) for n in (2, 3)})
+    write_folder(inbox, {f"_x/.{n}/transactions_29022024.txt": transaction_file([f"{n};;;;;;"]) for n in (2, 3)})
     fail_after(monkeypatch, intake, "archive_files")
     with pytest.raises(StreamingQueryException):
         drain(warehouse, intake.watch_inbox(warehouse, inbox, archive))
     drain(warehouse, intake.watch_inbox(warehouse, inbox, archive, files_per_batch=1))
 
-    assert sorted(row[0] for row in rows_of(warehouse.read(intake.TRACED_STAGING))) == ["1", "2", "3"]
-    assert warehouse.read(intake.REJECTED_LINES).count() == 1
+    assert sorted(row[0] for row in rows_of(warehouse.read(TRACED_STAGING))) == ["1", "2", "3"]
+    assert warehouse.read(REJECTED_LINES).count() == 1
     assert list(read_folder(inbox)) == ["a/notes.txt"]
     assert "a/transactions_01032024_20240301_235959.txt" in read_folder(archive)
 
@@ -138,7 +239,7 @@ def test_one_delivery_per_batch_gives_the_same_result(
     monkeypatch.setattr(micro_batches, "COMPACT_EVERY", 2)
     sources = {source: source.read(spark, hostile_dir)}
     replay(warehouse, sources, lambda rows: job(rows, warehouse, *fixed), deliveries=9)
-    stored = warehouse.read(target).drop("last_day")
+    stored = warehouse.read(target).drop("card_bucket", "last_day")
     stored = with_end_as_text(stored) if target == tables.TERMINAL_HISTORY else stored
     assert_matches_sql(stored, connect(hostile_dir), expected)
 
