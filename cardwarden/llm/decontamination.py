@@ -77,7 +77,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and ``item_id``, ``coverage`` and ``n_tiles`` of the worst.
 
-    Of equally covered items the least id is named. A clean document has a null item, and zeros.
+    Of equally covered items the least id is named. A clean document has a null item, and zeros; so has a null or
+    empty text, and every text if the benchmark is empty. Texts of any length are searched whole. Repeated rows and
+    null ids each get a result, other columns are ignored, and no rows give no rows.
     """
     worst = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", F.size("tiles").alias("n_tiles")))
     overlaps = find_overlaps(docs, benchmark, min_match, min_coverage)

@@ -85,6 +85,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     A further language must gain ``penalty * log(words + 1)`` in log-likelihood. The score is the greatest share,
     lessened if a language outside the set explains the text about as well. Ties go to the first language by name.
     A text that is null or has no letter, and any text under a model without languages, is ``und`` with score 0.
+    Texts of any length are read whole. Repeated rows and null ids each get a result, other columns are ignored, and
+    no rows give no rows.
     """
     languages, counts = model.languages, docs.sparkSession.sparkContext.broadcast(model.counts)
 

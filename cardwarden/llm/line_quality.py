@@ -52,7 +52,8 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "sou
     that the text has twice. Lines are compared across documents without regard to case, spacing and the values of
     numbers; blank ones are never removed. Copies, with all lines equal, count as one and so do not deplete each
     other; they also lose the same lines on all hosts, and so stay copies for deduplication. A null ``host`` is one
-    host. A null or empty text has no words and fails the base rules.
+    host. A null or empty text has no words and fails the base rules. Texts of any length are read whole. Repeated
+    rows and null ids each get a result, other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, limits, host).select(
         "document.doc_id",

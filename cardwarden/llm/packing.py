@@ -37,7 +37,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of the pieces of each document's ids and end id.
 
     Only documents of more than ``capacity`` ids are cut, into full pieces and a rest. A null or empty text is one
-    piece that holds the end id. Repeated rows and null ids give their pieces like any others.
+    piece that holds the end id. Repeated rows and null ids give their pieces like any others. Other columns are
+    ignored, and no rows give no pieces.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, end_id)
 

@@ -26,7 +26,7 @@ def hilbert_shards(
     value. Shards differ by at most one row or, given a column of ``weight``, stay within one row's weight of an even
     share; null and negative weights count as 0. Rows in one cell are ordered by a hash of all their columns, so a
     crowded cell spreads over tasks and shards, and repeated rows each get a slot. The three results replace columns
-    of their names.
+    of their names, all other columns are carried along, and no rows give no rows.
     """
     values = {f"value_{axis}": F.col(name) for axis, name in enumerate(dimensions)}
     size = F.greatest(F.col(weight).cast("long"), F.lit(0)) if weight else F.lit(1).cast("long")

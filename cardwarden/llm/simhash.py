@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     That is the least id which can be reached by steps of at most ``max_distance`` differing bits, or null in a group
     of null ids alone. Null and empty texts have the fingerprint 0, which links like any other. Copies share a
-    fingerprint, and are searched as one however many they are.
+    fingerprint, and are searched as one however many they are. Texts of any length are hashed whole. Repeated rows
+    each get a result, other columns are ignored, and no rows give no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     leaders = _leaders(prints, max_distance, max_cell_rows)

@@ -65,7 +65,8 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown`` for every row; all are 0 for a null or empty text.
 
     Words are separated by ASCII white space and may have any length. One that the pieces cannot spell is unknown
-    and counts as a single token. Repeated rows and null ids are counted like any others.
+    and counts as a single token. Repeated rows and null ids are counted like any others, other columns are ignored,
+    and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sorted(pieces))
 

@@ -43,6 +43,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     A null or empty text is the end id alone. Repeated rows are each written; rows that share an id are ordered by
     a hash of their text. No documents give an empty manifest. A folder that already has a manifest is refused.
+    Texts of any length are written whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     if Folder(spark, f"{folder}/manifest").exists():

@@ -122,7 +122,11 @@ def toxicity_score(lexicon: Lexicon) -> Column:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on) for every row, repeated or not."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on) for every row, even a repeated one.
+
+    Texts of any length are scored whole; a null or empty one scores 0. Null ids are kept, other columns are ignored,
+    and no rows give no rows.
+    """
     scored = docs.select("doc_id", toxicity_score(lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -3,7 +3,9 @@
 import zlib
 
 import numpy as np
+import pytest
 
+from cardwarden.llm import queries
 from cardwarden.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from cardwarden.llm.stages import PACKING_VOCABULARY
 from cardwarden.runtime import materialize
@@ -51,3 +53,8 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     pieces = run(spark, write_corpus(spark, tmp_path, {}))
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert pieces.count() == 0
+
+
+@pytest.mark.parametrize("query", [queries.simhash_groups, queries.quality_verdicts, queries.benchmark_contamination])
+def test_no_documents_give_no_verdicts(spark, tmp_path, query):
+    assert query(spark, write_corpus(spark, tmp_path, {BENCHMARK: [(1, prose(1, 20))]})).count() == 0
