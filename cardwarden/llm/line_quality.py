@@ -70,7 +70,8 @@ def drop_boilerplate(docs: DataFrame, limits: Limits = Limits(), host: str = "so
     verdicts = _verdicts(docs, limits, host).where("NOT kept OR n_removed_words > 0")
     changes = materialize(verdicts.select("document", "kept", "removed_lines").distinct(), "line_verdicts")
     rows = boxed(docs, document=document_key(), text=whole_text())
-    staying = rows.join(changes, "document", "left").where(F.coalesce("kept", F.lit(True)))
+    # A steady share of any corpus changes, so the verdicts are never broadcast; hashing spares the texts a sort.
+    staying = rows.join(changes.hint("shuffle_hash"), "document", "left").where(F.coalesce("kept", F.lit(True)))
     lines = F.split("text", "\n")
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
     rest = F.transform(F.array(lines), lambda split: F.transform(numbers, lambda number: split[number]))[0]

@@ -70,9 +70,17 @@ def drop_near_duplicates(
     Null ids come last, a hash of the text decides between rows of one id, and of repeated rows one stays.
     """
     prints = _fingerprints(docs, shingle_words)
-    leaders = _leaders(prints, max_distance, max_cell_rows).where("leads").select(F.col("leader").alias("document"))
-    kept = boxed(docs, document=document_key()).join(leaders, "document", "left_semi")
-    return unboxed(first_per_group(kept, ["document"], [F.xxhash64(F.col("row").cast("string"))]))
+    repeats = prints.groupBy("document", _hex("fingerprint").alias("node")).agg(F.count("*").alias("n"))
+    judged = skew_join(repeats, _leaders(prints, max_distance, max_cell_rows), "node")
+    doubled = judged.where("document != leader OR n > 1").selectExpr("document", "document = leader AS leads")
+    # Duplicates are a steady share of any corpus, so they are never broadcast; hashing spares the texts a sort.
+    doubled = materialize(doubled, "duplicates").hint("shuffle_hash")
+    rows = boxed(docs, document=document_key())
+    kept = rows.join(doubled, "document", "left_anti")
+    if not doubled.where("leads").isEmpty():
+        repeated = rows.join(doubled.where("leads"), "document", "left_semi")
+        kept = kept.unionByName(first_per_group(repeated, ["document"], [F.xxhash64(F.col("row").cast("string"))]))
+    return unboxed(kept)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -93,7 +101,7 @@ def _first(document: str) -> Column:
 
 
 def _leaders(prints: DataFrame, max_distance: int, max_cell_rows: int) -> DataFrame:
-    """Per distinct fingerprint (``node``): its group's ``leader``, and whether it ``leads`` by being that one's."""
+    """Per distinct fingerprint (``node``): the document that is its group's ``leader``."""
     distinct = materialize(prints.groupBy("fingerprint").agg(_first("document").alias("first")), "fingerprints")
     links = hamming_links(distinct, max_distance, max_cell_rows)
     components = connected_components(links.select(_hex("one").alias("one"), _hex("other").alias("other")))
@@ -101,5 +109,4 @@ def _leaders(prints: DataFrame, max_distance: int, max_cell_rows: int) -> DataFr
     linked = materialize(nodes.join(components, "node"), "linked_fingerprints")
     firsts = linked.groupBy("component").agg(_first("first").alias("leader"))
     led = nodes.join(skew_join(linked, firsts, "component").select("node", "leader"), "node", "left")
-    leader = F.coalesce("leader", "first")
-    return led.select("node", leader.alias("leader"), (leader == F.col("first")).alias("leads"))
+    return led.select("node", F.coalesce("leader", "first").alias("leader"))
