@@ -2,7 +2,7 @@
 
 Prefix sums of the turns' tokens cut a conversation into windows at turn boundaries. Each later window begins with
 the system turn and the last few turns before it. Those repeats are context only: every assistant text lies under
-the loss mask exactly once. No step gathers a whole conversation, so one may have any length.
+the loss mask exactly once. A long conversation is spread over many tasks, so one may have any length.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.llm.corpus import whole_text
+from cardwarden.operators.ordering import running_across_tasks
+from cardwarden.operators.relational import null_safe_join, union_all
+from cardwarden.runtime import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -27,7 +30,7 @@ class Template:
     """A turn is written as ``turn_start``, role, ``role_end``, text, ``turn_end``.
 
     Inside roles and texts, ``&`` becomes ``&amp;``, and the first character of these markers and of the other
-    ``reserved`` strings becomes its numeric character reference.
+    ``reserved`` strings becomes its code in the form ``&#60;``.
     """
 
     turn_start: str = "<s>"
@@ -80,7 +83,7 @@ def format_conversations(
     history_turns: int = 2,
     template: Template = Template(),
     count_tokens: Callable[[Column], Column] = estimated_tokens,
-    block_turns: int = 1024,
+    turns_per_task: int = 10_000,
 ) -> DataFrame:
     """One row per window: ``conv_id``, ``first_turn``, ``n_context``, ``text``, ``loss_spans``, ``n_tokens``.
 
@@ -91,13 +94,21 @@ def format_conversations(
     ``over_budget`` marks these.
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. Turns are ordered by ``turn`` (null
-    first), role and text, and repeated rows are repeated turns. Other columns are ignored. Prefix sums run over
-    ``block_turns`` turn numbers per task, which does not affect the result.
+    first), role and text; repeated rows are repeated turns. Other columns are ignored, and no rows give no windows.
+
+    Conversations of up to ``turns_per_task`` turns take one shuffle. Longer ones are split, with the same result.
     """
-    written = _written_turns(turns, template, count_tokens)
-    placed = _with_prefix_sums(written.withColumn("block", _block(block_turns)))
-    spans = _spans(placed, budget, history_tokens)
-    return _rendered(_with_history(spans, budget, history_tokens, history_turns), template, budget)
+    given = _measured_turns(turns, template, count_tokens)
+    long = turns.groupBy("conv_id").agg(F.count("*").alias("n")).where(F.col("n") > turns_per_task)
+    if long.isEmpty():
+        placed = [_with_prefix_sums(given)]
+    else:
+        long = materialize(long, "long_conversations")
+        short_ones, long_ones = (null_safe_join(given, long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        placed = [_with_prefix_sums(short_ones), _with_split_prefix_sums(long_ones)]
+    spans = (_spans(part, budget, history_tokens) for part in placed)
+    windows = union_all(_with_history(part, budget, history_tokens, history_turns) for part in spans)
+    return _rendered(windows, template, budget)
 
 
 def loss_texts(template: Template = Template()) -> Column:
@@ -144,10 +155,10 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
     )
 
 
-def _written_turns(turns: DataFrame, template: Template, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """``conv`` wraps the id, so that a null one joins and groups like any other. A marker is one token."""
+def _measured_turns(turns: DataFrame, template: Template, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each of a turn's three markers is one token."""
     given = turns.select(
-        F.struct("conv_id").alias("conv"),
+        "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63))).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text().alias("text"),
@@ -156,37 +167,29 @@ def _written_turns(turns: DataFrame, template: Template, count_tokens: Callable[
     return given.withColumn("tokens", tokens.cast("long"))
 
 
-def _block(block_turns: int) -> Column:
-    return F.expr(f"turn div {block_turns}")
-
-
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
     """Add each turn's ``place`` and token ``end`` in its conversation, and that one's ``n_turns`` and ``system``."""
-    opening = F.struct("turn", "role", F.when(F.col("role") == SYSTEM, F.col("text")).alias("text"), "tokens")
-    blocks = turns.groupBy("conv", "block").agg(
-        F.count("*").alias("n"), F.sum("tokens").alias("tokens"), F.min(opening).alias("opening")
-    )
-    in_order = Window.partitionBy("conv").orderBy("block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.first("opening").over(earlier)
-    bases = blocks.select(
-        "conv",
-        "block",
-        (F.sum("n").over(earlier) - F.col("n")).alias("turns_before"),
-        (F.sum("tokens").over(earlier) - F.col("tokens")).alias("tokens_before"),
-        F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n_turns"),
-        F.when(first["role"] == SYSTEM, first.dropFields("turn")).alias("system"),
-    )
-    in_block = Window.partitionBy("conv", "block").orderBy(*_TURN_ORDER)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return turns.join(bases, ["conv", "block"]).withColumns(
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return turns.withColumns(
         {
-            "place": F.col("turns_before") + F.row_number().over(in_block) - 1,
-            "end": F.col("tokens_before") + F.sum("tokens").over(so_far),
+            "place": F.count("*").over(so_far) - 1,
+            "end": F.sum("tokens").over(so_far),
+            "n_turns": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "system": F.first(F.when(F.col("role") == SYSTEM, F.struct("role", "text", "tokens"))).over(so_far),
         }
     )
 
 
+def _with_split_prefix_sums(turns: DataFrame) -> DataFrame:
+    """``_with_prefix_sums`` for conversations that are too long for one task."""
+    first = F.min(F.struct("turn", "role", F.when(F.col("role") == SYSTEM, F.col("text")).alias("text"), "tokens"))
+    system = F.when(first["role"] == SYSTEM, first.dropFields("turn"))
+    wholes = turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"), system.alias("system"))
+    summed = running_across_tasks(turns, ["conv_id"], _TURN_ORDER, {"place": F.lit(1), "end": F.col("tokens")})
+    return null_safe_join(summed.withColumn("place", F.col("place") - 1), wholes, ["conv_id"], "inner")
+
+
 def _system_tokens() -> Column:
     return F.coalesce(F.col("system.tokens"), F.lit(0))
 
@@ -207,7 +210,7 @@ def _spans(placed: DataFrame, budget: int, history_tokens: int) -> DataFrame:
     frame = F.greatest(F.ceil((end - room) / stride), F.lit(0))
     inside = (frame == 0) | (end - F.col("tokens") >= frame * stride)
     turns = F.sort_array(F.collect_list(F.struct("place", F.struct("role", "text", "tokens").alias("turn"))))
-    return placed.groupBy("conv", frame.alias("frame"), inside.alias("inside")).agg(
+    return placed.groupBy("conv_id", frame.alias("frame"), inside.alias("inside")).agg(
         F.min("place").alias("first_turn"),
         turns["turn"].alias("turns"),
         F.first("n_turns").alias("n_turns"),
@@ -224,15 +227,16 @@ def _with_history(spans: DataFrame, budget: int, history_tokens: int, history_tu
     handed_on = F.struct(
         following.alias("first_turn"), F.lit(None).alias("turns"), tail.alias("offered"), F.lit(None).alias("system")
     )
+    both = F.array_compact(F.array(own, F.when(following < F.col("n_turns"), handed_on)))
     met = (
-        spans.select("conv", F.inline(F.array_compact(F.array(own, F.when(following < F.col("n_turns"), handed_on)))))
-        .groupBy("conv", "first_turn")
+        spans.select("conv_id", F.inline(both))
+        .groupBy("conv_id", "first_turn")
         .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("turns", "offered", "system")))
     )
     room = F.least(F.lit(history_tokens), budget - _system_tokens() - _total_tokens(F.col("turns")))
     history = F.filter("offered", lambda _, place: _total_tokens(F.slice("offered", place + 1, history_turns)) <= room)
     context = F.concat(F.array_compact(F.array("system")), history)
-    return met.select("conv", "first_turn", F.coalesce(context, F.array()).alias("context"), "turns")
+    return met.select("conv_id", "first_turn", F.coalesce(context, F.array()).alias("context"), "turns")
 
 
 def _rendered(windows: DataFrame, template: Template, budget: int) -> DataFrame:
@@ -250,7 +254,7 @@ def _rendered(windows: DataFrame, template: Template, budget: int) -> DataFrame:
         return F.when((turn["role"] == ASSISTANT) & (place >= F.col("n_context")), span)
 
     laid_out = windows.select(
-        "conv.conv_id",
+        "conv_id",
         "first_turn",
         F.size("context").alias("n_context"),
         F.transform(F.concat("context", "turns"), escaped).alias("turns"),

@@ -46,7 +46,7 @@ def test_odd_conversations_can_be_read_back_whole_and_stay_within_the_budget(spa
     for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2] or "", r[3] or "")):
         given[conv_id].append((role or "", text or ""))
     turns = with_clashing_columns(table_of(spark, CONVERSATIONS.ddl, rows))
-    windows = format_conversations(turns, budget, history_tokens=50, block_turns=4)
+    windows = format_conversations(turns, budget, history_tokens=50, turns_per_task=4)
     read_back = windows.withColumns({"turns": Template().parse(F.col("text")), "loss": loss_texts()})
 
     seen, learned, repeats = defaultdict(list), defaultdict(list), 0
@@ -63,14 +63,15 @@ def test_odd_conversations_can_be_read_back_whole_and_stay_within_the_budget(spa
     assert seen == given and repeats > 20
     assert learned == {conv: [text for role, text in said if role == "assistant"] for conv, said in given.items()}
 
-    in_one_block = format_conversations(turns, budget, history_tokens=50)
-    assert_same_rows(rows_of(in_one_block.drop("loss_spans")), rows_of(windows.drop("loss_spans")))
+    unsplit = format_conversations(turns, budget, history_tokens=50)
+    assert_same_rows(rows_of(unsplit.drop("loss_spans")), rows_of(windows.drop("loss_spans")))
 
 
-def test_digests_match_the_sql_without_any_python_in_the_plan(spark, sample_dir):
+def test_digests_match_the_sql_with_one_shuffle_and_no_python(spark, sample_dir):
     digests = conversation_digests(chat_windows(spark, sample_dir)).drop("formatted_chars", "n_windows")
     assert assert_matches_sql(digests, connect(sample_dir), CONVERSATION_DIGESTS) > 0
-    assert not re.search("Python|Arrow|Pandas|SinglePartition", digests._jdf.queryExecution().executedPlan().toString())
+    plan = digests.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas|SinglePartition", plan)
 
 
 def test_no_turns_and_unsafe_templates(spark):
