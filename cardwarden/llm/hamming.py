@@ -54,14 +54,16 @@ def hamming_links(prints: DataFrame, distance: int, max_cell_rows: int = MAX_CEL
     while masks:
         finer = {mask: _refinements(mask, distance) for mask in masks if BITS - mask.bit_count() > distance}
         rows = materialize(rows.withColumn("key", F.expr("(fingerprint ^ flips) & mask")), "hamming_cells")
-        sizes = rows.where(F.col("mask").isin(_signed(list(finer)))).groupBy("mask", "key")
+        # Joined on as one struct, so that adaptive execution may split a crowded cell; see ``skew_join``.
+        celled = rows.withColumn("cell", F.struct("mask", "key"))
+        sizes = celled.where(F.col("mask").isin(_signed(list(finer)))).groupBy("cell")
         crowded = sizes.agg(F.count("*").alias("n"), F.bool_or("probes").alias("probed")).where(f"n > {max_cell_rows}")
         crowded = materialize(crowded, "hamming_crowds")
-        links.append(_verified(rows.join(crowded, ["mask", "key"], "left_anti"), distance))
+        links.append(_verified(celled.join(crowded, "cell", "left_anti"), distance))
         if crowded.where("probed").isEmpty():
             break
         table = F.create_map(*(F.lit(_signed(part)) for entry in finer.items() for part in entry))
-        split = rows.join(crowded.where("probed"), ["mask", "key"], "left_semi")
+        split = celled.join(crowded.where("probed"), "cell", "left_semi").drop("cell")
         rows = split.withColumn("mask", F.explode(table.cast("map<long, array<long>>")[F.col("mask")]))
         masks = sorted({mask for parts in finer.values() for mask in parts})
     return union_all(links)
