@@ -17,12 +17,18 @@ from cardwarden.functions.measures import (
 )
 from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.relational import skew_join, union_all
-from cardwarden.operators.time_blocks import split_into_blocks, total_between, up_to
+from cardwarden.operators.time_blocks import Trailing, split_into_blocks, trailing_across_tasks, up_to
 from cardwarden.rules.guessing import SPAN
 from cardwarden.rules.owners import card_passports
 from cardwarden.terminals.timeline import with_terminal_version
 
 _VELOCITY_BLOCK = 3 * HOUR
+_VELOCITIES = {
+    "count_20m": Trailing("weight", -SPAN),
+    "rejects_20m": Trailing("rejected", -SPAN),
+    "count_60m": Trailing("weight", -HOUR),
+    "success_amount_60m": Trailing("paid", -HOUR),
+}
 
 
 def velocity(facts: DataFrame) -> DataFrame:
@@ -35,8 +41,14 @@ def velocity(facts: DataFrame) -> DataFrame:
         is_reject().cast("int").alias("rejected"),
         F.when(is_success(), F.col("amt")).alias("paid"),
     )
-    crowd = Crowd.among(facts, "card_num", "trans_date")
-    return crowd.over_sums(uses, _trailing_activity, "trans_date", ["weight", "rejected", "paid"])
+    measured = Crowd.among(facts, "card_num", "trans_date").route(
+        uses,
+        _trailing_activity,
+        lambda rows: trailing_across_tasks(rows, "card_num", "trans_date", "trans_id", _VELOCITIES),
+    )
+    return measured.withColumn("success_amount_60m", F.col("success_amount_60m").cast(MONEY_TOTAL)).select(
+        "trans_id", "card_num", "trans_date", *_VELOCITIES, F.col("previous").alias("previous_date")
+    )
 
 
 def _trailing_activity(uses: DataFrame) -> DataFrame:
@@ -54,11 +66,8 @@ def _trailing_activity(uses: DataFrame) -> DataFrame:
             "trans_id",
             "card_num",
             "trans_date",
-            total_between(F.sum("weight"), by_time, -SPAN).alias("count_20m"),
-            total_between(F.sum("rejected"), by_time, -SPAN).alias("rejects_20m"),
-            total_between(F.sum("weight"), by_time, -HOUR).alias("count_60m"),
-            total_between(F.sum("paid"), by_time, -HOUR).cast(MONEY_TOTAL).alias("success_amount_60m"),
-            F.max("trans_date").over(up_to(by_time, -TICK)).alias("previous_date"),
+            *(trailing.over(by_time).alias(name) for name, trailing in _VELOCITIES.items()),
+            F.max("trans_date").over(up_to(by_time, -TICK)).alias("previous"),
             "is_home",
         )
         .where("is_home")

@@ -12,7 +12,7 @@ from cardwarden.functions.measures import is_reject, is_success
 from cardwarden.models.classifier import apply_classifier, log_amount, train_classifier
 from cardwarden.operators.crowding import Crowd
 from cardwarden.operators.relational import skew_join, union_all
-from cardwarden.operators.time_blocks import split_into_blocks, total_between
+from cardwarden.operators.time_blocks import Trailing, split_into_blocks, trailing_across_tasks
 from cardwarden.rules.guessing import SPAN
 from cardwarden.runtime import materialize
 
@@ -21,7 +21,9 @@ CATEGORICAL = ("oper_type", "hour", "amount_band", "recent_rejects", "recent_suc
 
 # A track record starts from this many imagined transactions, of which one was rejected.
 _PRIOR_USES = 15
+# Results just before a transaction are counted as 0, 1, 2 or many.
 _MANY = 3
+_RECENT = {f"recent_{name}": Trailing(name, -SPAN, -TICK) for name in ("rejects", "successes")}
 
 
 def _with_track_record(rows: DataFrame, decided: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -45,12 +47,9 @@ def _with_track_record(rows: DataFrame, decided: DataFrame, key: str, prefix: st
 
 
 def _with_recent_results(rows: DataFrame) -> DataFrame:
-    """Add how many of the card's transactions were rejected and passed just before this one: 0, 1, 2 or many."""
+    """Add how many of the card's transactions were rejected and passed just before this one."""
     by_time = Window.partitionBy("card_num", "block").orderBy("tick")
-    recent = {
-        f"recent_{name}": F.least(total_between(F.sum(name), by_time, -SPAN, -TICK), F.lit(_MANY))
-        for name in ("rejects", "successes")
-    }
+    recent = {name: trailing.over(by_time) for name, trailing in _RECENT.items()}
     return split_into_blocks(rows, "trans_date", 3 * SPAN, look_back=SPAN).withColumns(recent).where("is_home")
 
 
@@ -61,8 +60,12 @@ def reject_features(facts: DataFrame) -> DataFrame:
     )
     tallies = {"rejects": F.col("rejected").cast("int"), "successes": (~F.col("rejected")).cast("int")}
     on_cards = decided.where(F.col("card_num").isNotNull()).withColumns(tallies)
-    crowd = Crowd.among(facts, "card_num", "trans_date")
-    on_cards = crowd.over_sums(on_cards, _with_recent_results, "trans_date", list(tallies))
+    on_cards = Crowd.among(facts, "card_num", "trans_date").route(
+        on_cards,
+        _with_recent_results,
+        lambda rows: trailing_across_tasks(rows, "card_num", "trans_date", "trans_id", _RECENT),
+    )
+    on_cards = on_cards.withColumns({name: F.least(name, F.lit(_MANY)) for name in _RECENT})
     rows = union_all([on_cards, decided.where(F.col("card_num").isNull())])
     rows = rows.withColumns({"hour": F.hour("trans_date"), "amount_band": F.floor(2 * F.col("log_amount"))})
     rows = _with_track_record(_with_track_record(rows, decided, "card_num", "card"), decided, "terminal", "terminal")

@@ -1,7 +1,6 @@
 """Keys so busy that even one time block of theirs is too much for a task.
 
-Such a key has many rows in every second. Jobs reduce those to a few rows per instant before the shuffle, which
-bounds a block by the clock, and afterwards hand each instant's result back to its rows. That takes two more
+Jobs reduce such a key to a few rows per instant, or carry its running totals from task to task. Either takes more
 shuffles, so it is done only for the keys that need it. Results are the same whichever way a key is routed.
 """
 
@@ -61,13 +60,3 @@ class Crowd:
         lookup = results.select(self.key, F.struct(*alike).alias("_alike"), *added)
         joined = skew_join(rows, lookup, self.key, condition=F.struct(*alike) == F.col("_alike"))
         return joined.select(*results.columns)
-
-    def over_sums(self, rows: DataFrame, step: Step, time: str, summed: Sequence[str]) -> DataFrame:
-        """Apply a step whose new columns depend only on the sums of ``summed`` per key and instant."""
-
-        def by_instant(part: DataFrame) -> DataFrame:
-            instants = part.groupBy(self.key, time).agg(*(F.sum(name).alias(name) for name in summed))
-            blanks = {name: F.lit(None).cast(kind) for name, kind in part.dtypes if name not in instants.columns}
-            return self.hand_back(part, step(instants.withColumns(blanks)), [time])
-
-        return self.route(rows, step, by_instant)

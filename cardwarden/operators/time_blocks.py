@@ -8,20 +8,34 @@ can spill, whereas a sliding frame is held in memory and re-aggregated for every
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import HOUR, TICK, ticks
 from cardwarden.operators.crowding import Crowd
-from cardwarden.operators.ordering import with_running_totals
+from cardwarden.operators.ordering import running_across_tasks, with_running_totals
+from cardwarden.operators.relational import union_all
 
 NO_TIME = timedelta(0)
 
 _ROWS_PER_BLOCK = 1000
 
 
+class Trailing(NamedTuple):
+    """The sum of ``column`` over the rows from ``start`` to ``end``, both included and relative to a row's time."""
+
+    column: str
+    start: timedelta
+    end: timedelta = NO_TIME
+
+    def over(self, by_tick: WindowSpec) -> Column:
+        return total_between(F.sum(self.column), by_tick, self.start, self.end)
+
+
 def split_into_blocks(
     rows: DataFrame, time: str, block: timedelta, look_back: timedelta = NO_TIME, look_ahead: timedelta = NO_TIME
 ) -> DataFrame:
@@ -55,6 +69,31 @@ def split_for_lag(rows: DataFrame, key: str, time: str, tiebreak: str, steps: in
     return Crowd.among(rows, key, time).route(rows, by_time, by_row_number)
 
 
+def trailing_across_tasks(
+    rows: DataFrame, key: str, time: str, tiebreak: str, sums: Mapping[str, Trailing]
+) -> DataFrame:
+    """Add the ``sums``, and the key's latest earlier time as ``previous``, for keys too crowded for time blocks.
+
+    Each instant leaves marks where its rows begin and cease to count, and a row adds up the marks before it.
+    """
+    summed = sorted({trailing.column for trailing in sums.values()})
+    instants = rows.groupBy(key, time).agg(*(F.sum(name).alias(name) for name in summed))
+    edges = {name: (-trailing.end // TICK, -trailing.start // TICK + 1) for name, trailing in sums.items()}
+    delays = sorted({1}.union(*edges.values()))
+    timeline = union_all([rows, instants.withColumn("delay", F.explode(F.lit(delays)))]).withColumns(
+        {"tick": ticks(time) + F.zeroifnull("delay"), "is_row": F.col("delay").isNull()}
+    )
+
+    def change(name: str) -> Column:
+        (begins, ceases), value = edges[name], F.zeroifnull(sums[name].column)
+        return F.when(F.col("delay") == begins, value).when(F.col("delay") == ceases, -value).otherwise(0)
+
+    previous = {"previous": F.when(F.col("delay") == 1, F.col(time))}
+    changes = {name: change(name) for name in sums}
+    added = running_across_tasks(timeline, [key], ["tick", "is_row", tiebreak], changes, previous)
+    return added.where("is_row").drop("delay", "tick", "is_row")
+
+
 def period_of_tick(length: timedelta, shift: timedelta = NO_TIME) -> Column:
     """The number of the period of the given length that holds ``tick`` moved by ``shift``."""
     return F.expr(f"(tick + {shift // TICK}) div {length // TICK}")

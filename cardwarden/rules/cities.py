@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import HOUR, hour_start
 from cardwarden.functions.measures import has_card_and_time, newest_fact
 from cardwarden.operators.crowding import Crowd
-from cardwarden.operators.relational import skew_join
+from cardwarden.operators.ordering import running_across_tasks
+from cardwarden.operators.relational import skew_join, union_all
 from cardwarden.operators.time_blocks import split_into_blocks, up_to
 from cardwarden.terminals.timeline import with_terminal_version
 
@@ -92,29 +93,13 @@ def city_hops(facts: DataFrame, history: DataFrame, span: timedelta = HOUR) -> D
         .where(F.col("terminal_city").isNotNull())
         .selectExpr("trans_id", "card_num", "trans_date", "terminal_city AS city")
     )
-    crowd = Crowd.among(facts, "card_num", "trans_date")
-
-    def by_instant(rows: DataFrame) -> DataFrame:
-        last_visits = rows.groupBy("card_num", "trans_date", "city").agg(F.max("trans_id").alias("trans_id"))
-        return crowd.hand_back(rows, _hops(last_visits, span), ["trans_date", "city"])
-
-    return crowd.route(located, lambda rows: _hops(rows, span), by_instant)
-
-
-def _hops(located: DataFrame, span: timedelta) -> DataFrame:
-    """The other transaction is the card's newest so far or, if that is in the same city, the one just before the
-    card last changed city. Both are running maxima, so no pairs are formed."""
-    block = Window.partitionBy("card_num", "block")
-    so_far = up_to(block.orderBy("tick"))
-    visit = F.struct("trans_date", "trans_id", "city")
-    newest = F.max(visit).over(so_far)
-    before_change = F.max(F.when(F.col("previous.city") != F.col("city"), F.col("previous"))).over(so_far)
+    # The other transaction is the card's newest so far or, if that is in the same city, the one just before the
+    # card last changed city. Both are running maxima, so no pairs are formed.
     return (
-        split_into_blocks(located, "trans_date", 3 * span, look_back=span)
-        .withColumn("previous", F.lag(visit).over(block.orderBy("tick", "trans_id")))
-        .withColumns({"newest": newest, "before_change": before_change})
+        Crowd.among(facts, "card_num", "trans_date")
+        .route(located, lambda rows: _latest_visits(rows, span), _latest_visits_across_tasks)
         .withColumn("other", F.expr("IF(newest.city != city, newest, before_change)"))
-        .where(F.col("is_home") & (F.col("other.trans_date") >= F.col("trans_date") - span))
+        .where(F.col("other.trans_date") >= F.col("trans_date") - span)
         .selectExpr(
             *located.columns,
             "other.trans_id AS other_trans_id",
@@ -122,3 +107,36 @@ def _hops(located: DataFrame, span: timedelta) -> DataFrame:
             "other.city AS other_city",
         )
     )
+
+
+def _visit() -> Column:
+    return F.struct("trans_date", "trans_id", "city")
+
+
+def _before_change() -> Column:
+    return F.when(F.col("previous.city") != F.col("city"), F.col("previous"))
+
+
+def _latest_visits(located: DataFrame, span: timedelta) -> DataFrame:
+    block = Window.partitionBy("card_num", "block")
+    so_far = up_to(block.orderBy("tick"))
+    return (
+        split_into_blocks(located, "trans_date", 3 * span, look_back=span)
+        .withColumn("previous", F.lag(_visit()).over(block.orderBy("tick", "trans_id")))
+        .withColumns({"newest": F.max(_visit()).over(so_far), "before_change": F.max(_before_change()).over(so_far)})
+        .where("is_home")
+    )
+
+
+def _latest_visits_across_tasks(located: DataFrame) -> DataFrame:
+    """Rows that ``ask`` add nothing to a maximum, and so get that of the rows before them."""
+
+    def answered(rows: DataFrame, order: list[str], **maxima: Column) -> DataFrame:
+        given = {name: F.when(~F.col("asks"), value) for name, value in maxima.items()}
+        return running_across_tasks(rows, ["card_num"], order, {}, given).where("asks")
+
+    visits = located.groupBy("card_num", "trans_date", "city").agg(F.max("trans_id").alias("trans_id"))
+    twice = visits.withColumn("asks", F.explode(F.lit([True, False]))).withColumn("tells", ~F.col("asks"))
+    chained = answered(twice, ["trans_date", "trans_id", "tells"], previous=_visit())
+    timeline = union_all([chained.withColumn("asks", F.lit(False)), located.withColumn("asks", F.lit(True))])
+    return answered(timeline, ["trans_date", "asks", "trans_id"], newest=_visit(), before_change=_before_change())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwarden import tables
 from cardwarden.analytics import sql as analytics_sql
+from cardwarden.analytics.activity import velocity
 from cardwarden.functions.clock import OPEN_END
 from cardwarden.models.reject_risk import reject_features
 from cardwarden.operators.crowding import CROWDED_SETTING, Crowd
@@ -107,14 +108,17 @@ def test_any_number_of_cards_can_be_crowded(spark, settings, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job", "summary", "expected"),
+    ("job", "tasks", "summary", "expected"),
     [
-        (guessing.guessing_hits, "trans_id, chains", [("11999", 2)]),
-        (guessing.chain_summaries, "chain_len, qualifies", [(11_999, True), (5_999, True)]),
-        (guessing.chain_steps, "int(next_id) - step_no, count(*)", [(0, 11_999), (6_000, 5_999)]),
+        (guessing.guessing_hits, 8, "trans_id, chains", [("11999", 2)]),
+        (guessing.chain_summaries, 8, "chain_len, qualifies", [(11_999, True), (5_999, True)]),
+        (guessing.chain_steps, 8, "int(next_id) - step_no, count(*)", [(0, 11_999), (6_000, 5_999)]),
+        # Every transaction travels with three marks here, so the same share takes four times the tasks.
+        (velocity, 32, "count_20m - int(trans_id), rejects_20m, count(*)", [(1, 1, 6_000), (1, 2, 6_000)]),
     ],
 )
-def test_no_window_holds_much_of_a_burst_with_distinct_times(spark, settings, monkeypatch, job, summary, expected):
+def test_no_window_holds_much_of_a_microsecond_burst(spark, settings, monkeypatch, job, tasks, summary, expected):
+    settings({"spark.sql.shuffle.partitions": str(tasks)})
     settings({CROWDED_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     facts = spark.range(12_000).selectExpr(
         "string(id) AS trans_id",

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from cardwarden.plans.audit import AUDIT_LOG
 from cardwarden.plans.daily import DailyJob
 from cardwarden.plans.deliveries import run_as_files_arrive, run_until_resent
 from cardwarden.plans.rebuild import rebuild, traced_facts
+from cardwarden.sources import inbox, transaction_files
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.sources.workbooks import UNREADABLE_FILES
 from tests.support.builders import frame, read_folder, transaction_file, workbook, write_bank, write_folder
@@ -93,6 +95,14 @@ def test_a_branch_that_delivers_between_a_failure_and_the_restart_gets_a_run_of_
     assert read_folder(job.warehouse.root) == stored
 
 
+def test_catching_up_lists_the_inbox_once_and_parses_each_date_once(job, monkeypatch):
+    write_folder(job.inbox, all_feeds("a", 1) | all_feeds("a", 2))
+    monkeypatch.setattr(inbox, "list_files", Mock(wraps=inbox.list_files))
+    monkeypatch.setattr(transaction_files, "parse_files", Mock(wraps=transaction_files.parse_files))
+    job.catch_up()
+    assert (inbox.list_files.call_count, transaction_files.parse_files.call_count) == (1, 2)
+
+
 def test_a_strict_job_loads_nothing_of_a_damaged_date_until_it_is_sent_again(spark, job):
     wrong_headers = {
         "b/terminals_02032024.xlsx": workbook([("terminal_id", "Terminal_city"), ("b",)]),

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from cardwarden.analytics.activity import velocity
+from cardwarden.plans.loading import TRANSACTION_LOADER
 from cardwarden.registry import all_queries
 from cardwarden.rules import cities, documents, guessing
 from cardwarden.rules.findings import Rulebook, all_hits, newest_hits
 from cardwarden.rules.owners import read_owners, with_owner
-from cardwarden.tables import TERMINAL_HISTORY, TRANSACTIONS
+from cardwarden.tables import STAGED_TRANSACTIONS, TERMINAL_HISTORY, TRANSACTIONS
 from cardwarden.terminals.timeline import use_out_of_service
 
 
@@ -79,6 +80,17 @@ def test_the_rules_force_no_broadcast_and_stay_in_the_jvm(spark, hostile_dir, la
     assert "oper_type" not in plan and "date_of_birth" not in plan
 
 
+def test_the_five_rules_read_the_transactions_twice(spark, hostile_dir, large_tables):
+    plan = plan_of(newest_hits(TRANSACTIONS.read(spark, hostile_dir), Rulebook.read(spark, hostile_dir)))
+    assert plan.count(f"{TRANSACTIONS.name}.parquet") == 2
+
+
+def test_the_load_of_one_batch_shuffles_its_rows_and_the_loaded_keys_once_each(spark, hostile_dir, large_tables):
+    staged, loaded = (table.read(spark, hostile_dir) for table in (STAGED_TRANSACTIONS, TRANSACTIONS))
+    plan = plan_of(TRANSACTION_LOADER.judge(staged, loaded, one_batch=True))
+    assert plan.count("Exchange") == 2 and "Window" not in plan
+
+
 def test_a_filter_reaches_the_files(spark, hostile_dir, large_tables):
     plan = plan_of(all_queries()["deleted_terminals"](spark, hostile_dir))
     assert re.search(r"PushedFilters: \[[^\]]*deleted_flg", plan)
