@@ -15,15 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cardwarden.llm.batches import bounds_of, bytes_of, cut_bytes, text_runs
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_SLICE_BYTES = 8 << 20
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 24 << 20
 _CALL_BYTES = 16 << 10
 
+# How byte-level vocabularies spell a space.
+_SPACE = "Ġ"
 # Every white-space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8)
 
@@ -75,7 +77,13 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _is_word_local(json.loads(definition))
+        described = json.loads(definition)
+        self._cuts_words = _is_word_local(described)
+        self._word_end = described["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._marks_word[number] = token.endswith(self._word_end) if self._word_end else token.startswith(_SPACE)
         self._end_id = end_id
         self._memo_bytes = memo_bytes
         self._chunks = self._ids = pa.array([], pa.binary())
@@ -95,8 +103,11 @@ class Encoder:
         places = pc.index_in(self._chunks, value_set=wanted)
         remembered = places.drop_null().to_numpy()
         new = np.setdiff1d(np.arange(len(wanted)), remembered, assume_unique=True)
-        found = pa.concat_arrays([self._ids.filter(places.is_valid()), *self._tokenize(wanted.take(new))])
-        ids = found.take(np.argsort(np.concatenate((remembered, new))))
+        is_word = np.array(pc.match_substring_regex(wanted.take(new).view(pa.string()), r"^ \pL+$")) & self._cuts_words
+        words, others = new[is_word], new[~is_word]
+        fresh = [*self._tokenize_words(wanted.take(words)), *self._tokenize(wanted.take(others))]
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), *fresh])
+        ids = found.take(np.argsort(np.concatenate((remembered, words, others))))
 
         self._chunks = pa.concat_arrays([wanted, self._chunks.filter(places.is_null())])
         self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
@@ -104,34 +115,51 @@ class Encoder:
         self._chunks, self._ids = self._chunks[:room], self._ids[:room]
         return ids.take(encoded.indices)
 
-    def _tokenize(self, chunks: pa.Array) -> list[pa.Array]:
-        parts = []
+    def _tokenize(self, chunks: pa.Array) -> Iterator[pa.Array]:
         for run in text_runs(chunks, _CALL_BYTES):
             texts = chunks[run].view(pa.string()).to_pylist()
             ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             bounds = bounds_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
-            parts.append(cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds))
-        return parts
+            yield cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds)
+
+    def _tokenize_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """``_tokenize`` for chunks of a space and letters, which cost far less when many are sent as one text.
+
+        Each has a token that marks the edge of a word. If none has a second, those marks tell their ids apart.
+        """
+        for run in text_runs(words, _CALL_BYTES):
+            text = bytes_of(words[run])[0].tobytes().decode()
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+            marks = np.flatnonzero(self._marks_word[ids])
+            if len(marks) == len(words[run]):
+                bounds = np.append(0, marks + 1) if self._word_end else np.append(marks, len(ids))
+                yield cut_bytes(ids, bounds * ID_TYPE.itemsize)
+            else:
+                yield from self._tokenize(words[run])
 
 
 def _is_word_local(definition: dict) -> bool:
     normalizer = definition["normalizer"] or {"normalizers": []}
+    model = definition["model"]
+    suffixes = ("", model.get("end_of_word_suffix") or "")
     return (
         all(step in _WORD_LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
         and definition["pre_tokenizer"] in _WORD_LOCAL_PRE_TOKENIZERS
         and all(token["special"] for token in definition["added_tokens"])
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not model.get("dropout")
+        and all(symbol + suffix in model["vocab"] for symbol in ByteLevel.alphabet() for suffix in suffixes)
     )
 
 
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, where a run of spaces or line ends begins, and between an ASCII letter and ``.`` or ``,``."""
+    """Cut between texts, where spaces or line ends begin, and where ASCII letters give way to other ASCII."""
     visible = data > 0x20
     visible[1:] &= (data[1:] < 0x80) | ~np.isin(data[:-1], _WIDE_SPACE_BYTES, kind="sort")
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     following = data[1:]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
-    cuts[1:-1] |= letter[:-1] & ((following == ord(".")) | (following == ord(",")))
+    cuts[1:-1] |= letter[:-1] & ~letter[1:] & (following < 0x80)
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)

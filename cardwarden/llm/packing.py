@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.batches import bounds_of, cut_bytes, text_runs
 from cardwarden.llm.corpus import boxed, unboxed, whole_text
-from cardwarden.llm.encoding import ENCODING_SLICE_BYTES, ID_TYPE, SharedTokenizer
+from cardwarden.llm.encoding import ID_TYPE, SharedTokenizer
 from cardwarden.runtime import materialize
 
 # Pieces of one length are numbered in lanes; about this many lanes make up one shuffle partition.
@@ -44,7 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in text_runs(batch["text"], ENCODING_SLICE_BYTES):
+            for run in text_runs(batch["text"]):
                 ids, bounds = tokenizer.encoder().encode(batch["text"][run])
                 counts = -(-np.diff(bounds) // capacity)
                 owner = np.repeat(np.arange(len(counts)), counts)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.batches import SLICE_BYTES, cut_bytes, runs_within, text_runs
 from cardwarden.llm.corpus import whole_text
-from cardwarden.llm.encoding import ENCODING_SLICE_BYTES, ID_TYPE, SharedTokenizer
+from cardwarden.llm.encoding import ID_TYPE, SharedTokenizer
 from cardwarden.runtime import materialize
 from cardwarden.sources.paths import Folder
 
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     token_type = np.dtype("<u2" if tokenizer.greatest_id < 1 << 16 else "<u4")
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[run] for batch in batches for run in text_runs(batch["text"], ENCODING_SLICE_BYTES))
+        slices = (batch[run] for batch in batches for run in text_runs(batch["text"]))
         if (first := next(slices, None)) is None:
             return
         part = TaskContext.get().partitionId()

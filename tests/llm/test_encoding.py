@@ -13,7 +13,7 @@ from cardwarden.llm.queries import BYTE_VOCABULARY
 from cardwarden.llm.stages import PACKING_VOCABULARY
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-FRAGMENTS = [*SPACES, *" " * 20, *"\n" * 5, *"ab.,.,'sé́ΣİZ17@[`{€…", "'ll", "the", "<|endoftext|>", "\U0001f600"]
+FRAGMENTS = [*SPACES, *" " * 20, *"\n" * 5, *"ab.,.,'sé́ΣİZ17@[`{€…", "'ll", " the", "<|endoftext|>", "\U0001f600"]
 
 
 def plain_tokenizer(name):
