@@ -71,7 +71,7 @@ def test_a_replay_that_stops_and_resumes_applies_each_snapshot_once(spark, tmp_p
     warehouse = Warehouse(spark, str(tmp_path), opening=hostile_dir)
     for through in (date(2024, 2, 24), date(2024, 2, 24), None, None):
         loader.catch_up(warehouse, through)
-    assert warehouse.loads(TERMINAL_HISTORY) == ["2024-02-23", "2024-02-28"]
+    assert warehouse.loads(TERMINAL_HISTORY) == ["opening_through_2024-02-23", "opening_through_2024-02-28"]
     assert_matches_sql(with_end_as_text(warehouse.read(TERMINAL_HISTORY)), connect(hostile_dir), sql)
     keyless = "SELECT *, 'null_key' AS reason FROM stg_terminals WHERE terminal_id IS NULL"
     assert assert_matches_sql(warehouse.read(loader.quarantine), connect(hostile_dir), keyless) > 0
