@@ -10,8 +10,6 @@ The corpus is read once and never shuffled, and the benchmark may have any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cardwarden.llm.batches import bounds_of, over_texts, plain_words
+from cardwarden.llm.batches import over_texts, plain_words
 from cardwarden.llm.corpus import boxed, document_key, unboxed
 from cardwarden.llm.tiling import greedy_tiles, window_hashes
 from cardwarden.operators.relational import skew_join
