@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cardwarden.llm.batches import over_texts, text_runs
+from cardwarden.llm.batches import TextKernel, over_texts, text_runs
 from cardwarden.llm.corpus import whole_text
 from cardwarden.llm.toxicity import LENGTH_OFFSET, Folding, Lexicon, Matcher
 from cardwarden.operators.relational import first_per_group, union_all
@@ -99,28 +98,19 @@ def _sketches(texts: pa.Array) -> pa.Array:
 def _candidates(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[list[str], np.ndarray]:
     """The most telling entries, and the number of examples that hold each, by fold and class."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start() -> TextKernel:
         folding = Folding()
-        for rows in (batch[run] for batch in batches for run in text_runs(batch["text"])):
-            seen = [Counter() for _ in range(2 * _FOLDS)]
-            for text, toxic, fold in zip(*rows.to_pydict().values()):
-                words = set(folding.words(text))
-                stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length}
-                seen[2 * fold + toxic].update(words.union(stem + "*" for stem in stems))
-            for cell, counter in enumerate(seen):
-                if counter:
-                    yield pa.record_batch(
-                        {"entry": list(counter), "cell": [cell] * len(counter), "n": list(counter.values())}
-                    )
-
-    def in_cells(cells: Column) -> Column:
-        return F.sum(F.when(cells, F.col("n")).otherwise(0))
-
-    counted = examples.mapInArrow(count, "entry string, cell long, n long").groupBy("entry")
-    totals = counted.agg(
-        F.array(*(in_cells(F.col("cell") == cell) for cell in range(2 * _FOLDS))).alias("counts"),
-        in_cells(F.col("cell") % 2 == 0).alias("clean"),
-        in_cells(F.col("cell") % 2 == 1).alias("toxic"),
+        return lambda texts: pa.array([" ".join(set(folding.words(text))) for text in texts.to_pylist()])
+
+    def stems(length: int) -> Column:
+        long_enough = F.filter("words", lambda word: F.length(word) >= length)
+        return F.transform(long_enough, lambda word: F.concat(F.left(word, F.lit(length)), F.lit("*")))
+
+    folded = examples.withColumn("words", F.array_remove(F.split(over_texts(start, "string"), " "), ""))
+    entry = F.explode(F.array_distinct(F.concat("words", *map(stems, _STEM_LENGTHS)))).alias("entry")
+    cells = (F.count_if(F.expr(f"fold = {fold} AND toxic = {toxic}")) for fold in range(_FOLDS) for toxic in (0, 1))
+    totals = folded.select("fold", "toxic", entry).groupBy("entry").agg(
+        F.array(*cells).alias("counts"), F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")
     )
     lift = F.col("toxic") / (F.col("clean") + 1) * float(sizes[0] / sizes[1])
     promising = totals.where((F.col("toxic") >= 3) & (lift >= _MIN_LIFT / 2))
