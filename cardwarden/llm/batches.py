@@ -9,16 +9,32 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.llm.corpus import whole_text
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A batch ends with the row that passes this size, and should still be no more than two slices.
+_BATCH_BYTES = SLICE_BYTES * 15 // 8
 
 TextKernel = Callable[[pa.Array], pa.Array]
 
 
+def text_for_python() -> Column:
+    """``whole_text`` as the input of Python tasks.
+
+    Spark's default batches of text take hundreds of megabytes outside the heap. The result is computed later, so
+    the session is given a smaller limit for good, unless it has one of its own.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    return whole_text().alias("text")
+
+
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose sizes add up to at most ``limit``. A larger item is a run of its own."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -42,7 +58,7 @@ def over_texts(start: Callable[[], TextKernel], result_type: str, slice_bytes: i
             for run in text_runs(texts, slice_bytes):
                 yield kernel(texts[run].cast(pa.string()))
 
-    return F.arrow_udf(apply, result_type)(whole_text())
+    return F.arrow_udf(apply, result_type)(text_for_python())
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,8 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.batches import TextKernel, bounds_of, over_texts, plain_words, runs_within, text_runs
-from cardwarden.llm.corpus import whole_text
+from cardwarden.llm.batches import (
+    TextKernel,
+    bounds_of,
+    over_texts,
+    plain_words,
+    runs_within,
+    text_for_python,
+    text_runs,
+)
 
 UNDETERMINED = "und"
 
@@ -52,7 +59,7 @@ def learn_languages(docs: DataFrame, bucket_bits: int = 18) -> LanguageModel:
 
     The model takes ``2 ** bucket_bits`` numbers per language whatever the corpus; beyond 512 MB it is refused.
     """
-    known = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    known = docs.where(F.col("lang").isNotNull()).select("lang", text_for_python())
     most = _MAX_MODEL_BYTES // (4 << bucket_bits)
     languages = sorted(row.lang for row in known.select("lang").distinct().limit(most + 1).collect())
     if len(languages) > most:

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.llm.batches import bounds_of, cut_bytes, text_runs
-from cardwarden.llm.corpus import boxed, unboxed, whole_text
+from cardwarden.llm.batches import bounds_of, cut_bytes, text_for_python, text_runs
+from cardwarden.llm.corpus import boxed, unboxed
 from cardwarden.llm.encoding import ID_TYPE, SharedTokenizer
 from cardwarden.runtime import materialize
 
@@ -60,7 +60,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_for_python())
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

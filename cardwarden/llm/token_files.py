@@ -25,8 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwarden.llm.batches import SLICE_BYTES, cut_bytes, runs_within, text_runs
-from cardwarden.llm.corpus import whole_text
+from cardwarden.llm.batches import SLICE_BYTES, cut_bytes, runs_within, text_for_python, text_runs
 from cardwarden.llm.encoding import ID_TYPE, SharedTokenizer
 from cardwarden.runtime import materialize
 from cardwarden.sources.paths import Folder
@@ -76,7 +75,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         entry = {"part": part, "name": name, "token_type": token_type.str, "n_docs": n_docs, "n_tokens": n_tokens}
         yield pa.RecordBatch.from_pylist([entry])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), text_for_python())
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     parts = materialize(ordered.mapInArrow(write_part, _PART_DDL), "token_parts")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
