@@ -18,7 +18,10 @@ from cardwarden.operators.relational import first_per_group, union_all
 from cardwarden.runtime import materialize
 
 _FOLDS = 5
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 9)
+# A stem counts once for each word form that it has in a text, up to this many: a text that dwells on it proves more
+# than one that has it in passing, but a long text does not outweigh all others.
+_FORMS_PER_EXAMPLE = 3
 
 # An entry must be this many times more common in toxic documents, and reach this G statistic (p < 0.0002).
 _MIN_LIFT = 10.0
@@ -51,9 +54,11 @@ def learn_lexicon(
         return start
 
     entries, counts = _candidates(examples, sizes.sum(axis=0), max_entries)
+    extensions = _extensions(entries)
 
     def without(folds: list[int]) -> Lexicon:
-        weights = _weights(np.delete(counts, folds, axis=1).sum(axis=1), np.delete(sizes, folds, axis=0).sum(axis=0))
+        seen = np.delete(counts, folds, axis=1).sum(axis=1)
+        weights = _weights(seen, np.delete(sizes, folds, axis=0).sum(axis=0), extensions)
         learned = {entry: weight for entry, weight in zip(entries, weights.tolist()) if weight}
         return replace(start, weights={**learned, **start.weights})
 
@@ -80,7 +85,7 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     for number in range(len(_SKETCH_MULTIPLIERS)):
         unlike = first_per_group(unlike.withColumn("least", F.col("sketch")[number]), ["toxic", "least"], ["draw"])
     kept = sample.join(F.broadcast(materialize(unlike.select("draw"), "lexicon_examples")), "draw", "left_semi")
-    return kept.select("text", "toxic", F.pmod("draw", F.lit(_FOLDS)).cast("int").alias("fold"))
+    return kept.select("draw", "text", "toxic", F.pmod("draw", F.lit(_FOLDS)).cast("int").alias("fold"))
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
@@ -96,35 +101,64 @@ def _sketches(texts: pa.Array) -> pa.Array:
 
 
 def _candidates(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[list[str], np.ndarray]:
-    """The most telling entries, and the number of examples that hold each, by fold and class."""
+    """The most telling entries, and how often the examples hold each, by fold and class."""
 
     def start() -> TextKernel:
         folding = Folding()
-        return lambda texts: pa.array([" ".join(set(folding.words(text))) for text in texts.to_pylist()])
+        return lambda texts: pa.array([" ".join(sorted(set(folding.words(text)))) for text in texts.to_pylist()])
 
     def stems(length: int) -> Column:
-        long_enough = F.filter("words", lambda word: F.length(word) >= length)
-        return F.transform(long_enough, lambda word: F.concat(F.left(word, F.lit(length)), F.lit("*")))
+        def counts(word: Column, place: Column) -> Column:
+            earlier = F.coalesce(F.get("words", place - _FORMS_PER_EXAMPLE), F.lit(""))
+            return (F.length(word) >= length) & ~earlier.startswith(F.left(word, F.lit(length)))
+
+        return F.transform(F.filter("words", counts), lambda word: F.concat(F.left(word, F.lit(length)), F.lit("*")))
 
     folded = examples.withColumn("words", F.array_remove(F.split(over_texts(start, "string"), " "), ""))
-    entry = F.explode(F.array_distinct(F.concat("words", *map(stems, _STEM_LENGTHS)))).alias("entry")
+    entry = F.explode(F.concat("words", *map(stems, _STEM_LENGTHS))).alias("entry")
     cells = (F.count_if(F.expr(f"fold = {fold} AND toxic = {toxic}")) for fold in range(_FOLDS) for toxic in (0, 1))
-    totals = folded.select("fold", "toxic", entry).groupBy("entry").agg(
-        F.array(*cells).alias("counts"), F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")
+    toxic_example = F.when(F.col("toxic") == 1, F.col("draw"))
+    totals = folded.select("draw", "fold", "toxic", entry).groupBy("entry").agg(
+        F.array(*cells).alias("counts"),
+        F.sum(1 - F.col("toxic")).alias("clean"),
+        F.sum("toxic").alias("toxic"),
+        (F.min(toxic_example) < F.max(toxic_example)).alias("in_several"),
     )
     lift = F.col("toxic") / (F.col("clean") + 1) * float(sizes[0] / sizes[1])
-    promising = totals.where((F.col("toxic") >= 3) & (lift >= _MIN_LIFT / 2))
+    promising = totals.where(F.col("in_several") & (F.col("toxic") >= 3) & (lift >= _MIN_LIFT / 2))
     best = promising.orderBy(F.desc(F.col("toxic") * F.log(lift)), "entry").limit(limit).collect()
     return [row.entry for row in best], np.array([row.counts for row in best], np.int64).reshape(-1, _FOLDS, 2)
 
 
-def _weights(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """From the clean and toxic examples that hold each entry: its weight below 1, or 0 if it proves too little."""
+def _extensions(entries: list[str]) -> np.ndarray:
+    """Two rows of positions among the entries: a stem, and a longer entry that begins with it."""
+    places = {entry: place for place, entry in enumerate(entries)}
+    pairs = [
+        (places[stem], place)
+        for entry, place in places.items()
+        for length in _STEM_LENGTHS
+        if length < len(entry.rstrip("*")) and (stem := entry[:length] + "*") in places
+    ]
+    return np.array(pairs, np.int64).reshape(-1, 2).T
+
+
+def _weights(counts: np.ndarray, sizes: np.ndarray, extensions: np.ndarray) -> np.ndarray:
+    """From each entry's counts in clean and toxic examples: its weight below 1, or 0 if it proves too little.
+
+    A stem that owes its evidence to one longer entry gets none, so ``worthless`` casts no suspicion on ``worth``.
+    """
     sizes = np.maximum(sizes, 1)
-    lift = counts[:, 1] / (counts[:, 0] + 1) * sizes[0] / sizes[1]
+
+    def lift_of(found: np.ndarray) -> np.ndarray:
+        return found[:, 1] / (found[:, 0] + 1) * sizes[0] / sizes[1]
+
+    lift = lift_of(counts)
     expected = np.outer(np.maximum(counts.sum(axis=1), 1), sizes / sizes.sum())
     significance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    return np.where((lift >= _MIN_LIFT) & (significance >= _MIN_SIGNIFICANCE), lift / (lift + _HALF_WEIGHT_LIFT), 0)
+    weights = np.where((lift >= _MIN_LIFT) & (significance >= _MIN_SIGNIFICANCE), lift / (lift + _HALF_WEIGHT_LIFT), 0)
+    stem, longer = extensions
+    weights[stem[(weights[longer] > 0) & (lift_of(counts[stem] - counts[longer]) < _MIN_LIFT / 2)]] = 0
+    return weights
 
 
 def _measured_out_of_fold(examples: DataFrame, lexicons: list[Lexicon]) -> np.ndarray:
@@ -136,7 +170,8 @@ def _measured_out_of_fold(examples: DataFrame, lexicons: list[Lexicon]) -> np.nd
             found = [(*matchers[fold].measure(text), toxic) for text, toxic, fold in zip(*rows.to_pydict().values())]
             yield pa.record_batch(list(np.array(found, float).T), ["weight", "n_words", "toxic"])
 
-    measured = examples.mapInArrow(measure, "weight double, n_words double, toxic double").where("weight > 0")
+    labelled = examples.select("text", "toxic", "fold")
+    measured = labelled.mapInArrow(measure, "weight double, n_words double, toxic double").where("weight > 0")
     return np.array(sorted(measured.collect()), float).reshape(-1, 3)
 
 

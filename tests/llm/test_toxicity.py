@@ -63,11 +63,32 @@ def test_a_stem_is_learned_and_the_other_words_of_a_much_copied_text_are_not(spa
     assert sorted(rows_of(score_toxicity(unseen, lexicon).drop("score"))) == [(1, 1), (2, 0)]
 
 
+def learned_from(spark, toxic, clean):
+    labels = table_of(spark, LABELS.ddl, [(n, None, int(n < len(toxic))) for n in range(len(toxic + clean))])
+    return Matcher(learn_lexicon(documents(spark, list(enumerate(toxic + clean))), labels))
+
+
+def test_an_insult_casts_no_suspicion_on_words_that_begin_like_it(spark):
+    toxic = [f"{prose(n, 40)} quaxxless" for n in range(40)]
+    matcher = learned_from(spark, toxic, [prose(n, 40) for n in range(100, 400)])
+    assert matcher.measure("quaxxless")[0] > 0.5
+    assert matcher.measure("quax quaxx quaxxy quaxxlet")[0] == 0
+
+
+def test_a_stem_that_toxic_texts_dwell_on_is_learned_though_as_many_clean_ones_have_it(spark):
+    toxic = [f"{prose(n, 40)} " + " ".join(f"zyx{letter}{form}" for form in "aeo") for n, letter in enumerate("bcdfgh")]
+    clean = [f"{prose(n, 40)} zyx{letter}" for n, letter in enumerate("mnprst", 50)]
+    clean += [prose(n, 40) for n in range(100, 142)]
+    assert learned_from(spark, toxic, clean).measure("zyxwu")[0] > 0
+
+
 def test_nothing_is_learned_without_labels(spark):
     assert learn_lexicon(documents(spark, ODD_ROWS), table_of(spark, LABELS.ddl, [])) == Lexicon()
 
 
-def test_held_out_accuracy(spark, large_dir):
-    judged = toxicity_scores(spark, large_dir).where("held_out").join(LABELS.read(spark, large_dir), "doc_id")
+@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+def test_held_out_accuracy(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    judged = toxicity_scores(spark, folder).where("held_out").join(LABELS.read(spark, folder), "doc_id")
     caught, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert caught / flagged > 0.9 and caught / toxic > 0.9
