@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import BEGINNING, DAY, TICK, moment, period_number
 from cardwarden.functions.measures import success_amount
+from cardwarden.operators.dyadic import cells_covering, cells_holding
 from cardwarden.operators.relational import skew_join
 from cardwarden.runtime import materialize
 from cardwarden.terminals.history import is_deleted
@@ -28,12 +29,16 @@ def terminal_timeline(history: DataFrame) -> DataFrame:
     """
     version = F.struct("effective_from", *ATTRIBUTES)
     started = F.struct(version.alias("version"), "effective_to", is_deleted().alias("deleted"))
-    turning_points = history.select(
-        "*", F.explode(F.array(moment(BEGINNING), "effective_from", F.col("effective_to") + TICK)).alias("period_from")
-    )
+    from_here_on = Window.partitionBy("terminal_id").orderBy(F.desc("effective_from"))
     in_order = Window.partitionBy("terminal_id").orderBy("period_from")
+    turning_points = (
+        history.withColumn("outlasts", F.col("effective_to") > F.min("effective_to").over(from_here_on))
+        .withColumn("period_from", F.explode(F.array(moment(BEGINNING), "effective_from", _ended())))
+        .withColumn("place", F.dense_rank().over(in_order))
+    )
     periods = turning_points.select(
         "terminal_id",
+        "place",
         "period_from",
         F.coalesce(F.lead("period_from").over(in_order) - TICK, moment(datetime.max)).alias("period_to"),
         F.max(F.when(F.col("period_from") == F.col("effective_from"), started)).over(in_order).alias("latest"),
@@ -41,16 +46,11 @@ def terminal_timeline(history: DataFrame) -> DataFrame:
 
     # Once the latest version has ended, only a version that outlasts a later one can be in force.
     # A sound history has none.
-    from_here_on = Window.partitionBy("terminal_id").orderBy(F.desc("effective_from"))
-    outlasting = (
-        history.withColumn("outlasts", F.col("effective_to") > F.min("effective_to").over(from_here_on))
-        .where("outlasts")
-        .select(F.col("terminal_id").alias("older_id"), version.alias("older"), F.col("effective_to").alias("older_to"))
-    )
     latest_holds = F.col("latest.effective_to") >= F.col("period_from")
-    older_holds = F.col("period_from").between(F.col("older.effective_from"), F.col("older_to"))
+    cells = F.when(~latest_holds, cells_holding(F.col("place"), F.col("place") + 1))
     resolved = (
-        periods.join(outlasting, (F.col("terminal_id") == F.col("older_id")) & ~latest_holds & older_holds, "left")
+        periods.withColumn("cell", F.explode_outer(cells))
+        .join(_latest_per_cell(turning_points.where("outlasts"), version), ["terminal_id", "cell"], "left")
         .groupBy(*periods.columns)
         .agg(F.max("older").alias("older"))
         .withColumn("version", F.when(latest_holds, F.col("latest.version")).otherwise(F.col("older")))
@@ -66,6 +66,23 @@ def terminal_timeline(history: DataFrame) -> DataFrame:
     )
 
 
+def _ended() -> Column:
+    """The first moment after a version."""
+    return F.col("effective_to") + TICK
+
+
+def _latest_per_cell(turning_points: DataFrame, version: Column) -> DataFrame:
+    """Per terminal and dyadic ``cell`` of its periods, the latest version that spans the cell, as ``older``.
+
+    A period then meets one row per size of cell, however many versions overlap it.
+    """
+    start = F.max(F.when(F.col("period_from") == F.col("effective_from"), F.col("place"))).alias("start")
+    stop = F.max(F.when(F.col("period_from") == _ended(), F.col("place"))).alias("stop")
+    spans = turning_points.groupBy("terminal_id", version.alias("older")).agg(start, stop).where("start < stop")
+    cells = spans.withColumn("cell", F.explode(cells_covering(F.col("start"), F.col("stop"))))
+    return cells.groupBy("terminal_id", "cell").agg(F.max("older").alias("older"))
+
+
 def with_terminal_version(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Add to every fact its terminal's ``state``, attributes and ``effective_from`` at the fact's time.
 

@@ -14,6 +14,7 @@ from cardwarden.terminals.close_on_sight import apply_snapshots_closing_on_sight
 from cardwarden.terminals.history import apply_snapshots, with_end_as_text
 from cardwarden.terminals.queries import changed_terminals, transactions_at_terminal_version
 from cardwarden.terminals.sql import TRANSACTIONS_AT_TERMINAL_VERSION
+from cardwarden.terminals.timeline import terminal_timeline
 from cardwarden.terminals.upkeep import history_faults, repaired_history
 from tests.support.builders import NOON, fact, frame, write_bank
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
@@ -106,6 +107,20 @@ def test_versions_are_found_in_a_long_tangled_history(spark, tmp_path):
     assert_matches_sql(found, connect(data_dir), TRANSACTIONS_AT_TERMINAL_VERSION)
 
 
+def test_forty_thousand_nested_versions_are_not_paired(spark):
+    """Version ``n`` lasts from ``n`` seconds before noon to ``n`` seconds after it, so all of them overlap."""
+    noon = f"TIMESTAMP_NTZ '{NOON}'"
+    history = spark.range(1, 40_001).selectExpr(
+        *("'T' AS terminal_id", "'POS' AS terminal_type", "string(id) AS terminal_city", "'' AS terminal_address"),
+        f"{noon} - INTERVAL 1 SECOND * id AS effective_from",
+        f"{noon} + INTERVAL 1 SECOND * id AS effective_to",
+        "0S AS deleted_flg",
+    )
+    reach = f"greatest(timestampdiff(SECOND, period_from, {noon}), timestampdiff(SECOND, {noon}, period_to))"
+    served = terminal_timeline(history).where("state = 'in_service'")
+    assert served.selectExpr("count(*)", f"count_if(terminal_city = string({reach}))").first() == (79_999, 79_999)
+
+
 def test_changed_terminals_come_back_in_order(spark, hostile_dir, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = rows_of(changed_terminals(spark, hostile_dir))
