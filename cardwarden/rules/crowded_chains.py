@@ -85,6 +85,18 @@ def split_hits(facts: DataFrame, span: timedelta, min_chain_len: int, carry: Seq
     )
 
 
+def split_sweep(attempts: DataFrame, span: timedelta, min_chain_lens: Sequence[int]) -> DataFrame:
+    """For the cards of ``split_hits``, per ``min_chain_len``: each chain (``is_chain``) and each hit ``candidate``."""
+    each_length = F.explode(F.lit(list(min_chain_lens))).alias("min_chain_len")
+    chains = chains_and_candidates(split_cell_totals(attempts_in_blocks(attempts, span), span)).select("*", each_length)
+    scope = ["card_num", "min_chain_len"]
+    starts = materialize(chains.where(qualifies(F.col("min_chain_len"))).select(*scope, "tick"), "chain_starts")
+    successes = attempts.where(has_card_and_time() & is_success()).withColumn("tick", ticks("trans_date"))
+    hits = _behind_starts(successes.select("*", each_length), starts, scope, TICK, span)
+    candidate = F.struct("trans_id", "amt", "stands_for").alias("candidate")
+    return union_all([starts.select(*scope, F.lit(True).alias("is_chain")), hits.select(*scope, candidate)])
+
+
 def _behind_starts(
     rows: DataFrame, starts: DataFrame, scope: Sequence[str], least: timedelta, most: timedelta
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
 from cardwarden.operators.crowding import Crowd, Step, crowded_rows
 from cardwarden.operators.ordering import running_across_tasks, running_in_groups
-from cardwarden.operators.relational import union_all
+from cardwarden.operators.relational import union_all, union_labelled
 from cardwarden.operators.time_blocks import split_for_lag, up_to
 from cardwarden.rules.chains import (
     ANCHOR,
@@ -30,7 +30,13 @@ from cardwarden.rules.chains import (
     qualifies,
     screen,
 )
-from cardwarden.rules.crowded_chains import ATTEMPT_COLUMNS, condensed, deciding_attempts, split_cell_totals, split_hits
+from cardwarden.rules.crowded_chains import (
+    ATTEMPT_COLUMNS,
+    deciding_attempts,
+    split_cell_totals,
+    split_hits,
+    split_sweep,
+)
 from cardwarden.runtime import materialize
 
 SPAN = timedelta(minutes=20)
@@ -153,19 +159,15 @@ def chain_steps(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = M
 def threshold_sweep(
     facts: DataFrame, span_minutes: Sequence[int] = (5, 10, 20, 30), min_chain_lens: Sequence[int] = (2, 3, 4, 5)
 ) -> DataFrame:
-    """Count chains, hits and cards under every setting. All settings share one shuffle of the transactions."""
-    longest = timedelta(minutes=max(span_minutes))
-    attempts = attempts_in_blocks(condensed(facts, max(min_chain_lens)), longest, ["stands_for"])
-    attempts = attempts.repartition(*CARD_BLOCK)
+    """Count chains, hits and cards under every setting. On ordinary cards, all settings share one shuffle."""
+    spans = {minutes: timedelta(minutes=minutes) for minutes in span_minutes}
     each_length = F.explode(F.lit(list(min_chain_lens)))
     min_chain_len = F.col("min_chain_len")
 
-    def findings(minutes: int) -> DataFrame:
-        span = timedelta(minutes=minutes)
+    def findings(attempts: DataFrame, span: timedelta) -> DataFrame:
         cells = _screened_cells(attempts, span, min(min_chain_lens))
         rows = chains_and_candidates(cells, carry=["stands_for"]).withColumn("min_chain_len", each_length)
         return rows.select(
-            F.lit(minutes).alias("span_minutes"),
             "min_chain_len",
             "card_num",
             "candidate",
@@ -173,13 +175,28 @@ def threshold_sweep(
             (chains_behind(span, min_chain_len, (*CARD_BLOCK, "min_chain_len")) > 0).alias("is_hit"),
         ).where("is_chain OR is_hit")
 
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        attempts = attempts_in_blocks(rows, max(spans.values()), ["stands_for"]).repartition(*CARD_BLOCK)
+        return union_labelled("span_minutes", {minutes: findings(attempts, span) for minutes, span in spans.items()})
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        found = {minutes: split_sweep(rows, span, min_chain_lens) for minutes, span in spans.items()}
+        return union_labelled("span_minutes", found)
+
+    def by_instant(rows: DataFrame) -> DataFrame:
+        deciding = materialize(deciding_attempts(rows, max(min_chain_lens)), "deciding_attempts")
+        return Crowd.among(deciding, "card_num", "trans_date").route(deciding, in_blocks, across_tasks)
+
+    chains_and_hits = Crowd.among(facts, "card_num", "trans_date").route(
+        facts.select(*ATTEMPT_COLUMNS), lambda rows: in_blocks(rows.withColumn("stands_for", F.lit(1))), by_instant
+    )
     settings = (
         facts.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(list(span_minutes))).alias("span_minutes"))
         .withColumn("min_chain_len", each_length)
     )
     return (
-        union_all([*map(findings, span_minutes), settings])
+        union_all([chains_and_hits, settings])
         .groupBy("span_minutes", "min_chain_len", "card_num", "candidate")
         .agg(F.count_if("is_chain").alias("chains"))
         .groupBy("span_minutes", "min_chain_len")

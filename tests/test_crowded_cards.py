@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,12 @@ def test_any_number_of_cards_can_be_crowded(spark, settings, monkeypatch):
         (guessing.guessing_hits, 8, "trans_id, chains", [("11999", 2)]),
         (guessing.chain_summaries, 8, "chain_len, qualifies", [(11_999, True), (5_999, True)]),
         (guessing.chain_steps, 8, "int(next_id) - step_no, count(*)", [(0, 11_999), (6_000, 5_999)]),
+        (
+            partial(guessing.threshold_sweep, span_minutes=[5], min_chain_lens=[3, 6_000, 12_000]),
+            8,
+            "min_chain_len, chains, hit_transactions, hit_cards",
+            [(3, 2, 1, 1), (6_000, 1, 1, 1), (12_000, 0, 0, 0)],
+        ),
         # Every transaction travels with three marks here, so the same share takes four times the tasks.
         (velocity, 32, "count_20m - int(trans_id), rejects_20m, count(*)", [(1, 1, 6_000), (1, 2, 6_000)]),
     ],
