@@ -14,7 +14,7 @@ only the attempt that Spark commits gets into the manifest, so a lost executor c
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
 from itertools import chain
 
@@ -36,6 +36,8 @@ DOC_ID_TYPE = np.dtype("<i8")
 _PART_DDL = "part long, name string, token_type string, n_docs long, n_tokens long"
 MANIFEST_DDL = f"{_PART_DDL}, doc_base long, token_base long"
 
+_DOCS_AT_ONCE = SLICE_BYTES // OFFSET_TYPE.itemsize
+
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
     """Write every document's ids, followed by ``end_id``, below ``folder``, and return the manifest.
@@ -89,26 +91,16 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document: ``doc_id``, its ``start`` in the whole corpus, ``n_tokens`` and its 32-bit ``ids``."""
+    """Per stored document: ``doc_id``, its ``start`` in the whole corpus, ``n_tokens`` and its 32-bit ``ids``.
+
+    Files are read a few megabytes at a time, so a part may be far larger than a task's memory.
+    """
     uri = Folder(spark, folder).uri
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chain.from_iterable(batch.to_pylist() for batch in batches):
-            tokens = map_file(uri, f"{part['name']}.tokens", np.dtype(part["token_type"]))
-            offsets = map_file(uri, f"{part['name']}.offsets", OFFSET_TYPE).astype(np.int64)
-            named = pa.array(map_file(uri, f"{part['name']}.doc_ids", DOC_ID_TYPE))
-            doc_ids = pa.concat_arrays([pa.nulls(part["n_docs"] - len(named), pa.int64()), named])
-            for run in runs_within(np.diff(offsets), SLICE_BYTES // ID_TYPE.itemsize):
-                bounds = offsets[run.start : run.stop + 1]
-                ids = tokens[bounds[0] : bounds[-1]].astype(ID_TYPE)
-                yield pa.record_batch(
-                    {
-                        "doc_id": doc_ids[run],
-                        "start": part["token_base"] + bounds[:-1],
-                        "n_tokens": np.diff(bounds),
-                        "ids": cut_bytes(ids, (bounds - bounds[0]) * ID_TYPE.itemsize),
-                    }
-                )
+            for first in range(0, part["n_docs"], _DOCS_AT_ONCE):
+                yield from read_documents(uri, part, first, min(first + _DOCS_AT_ONCE, part["n_docs"]))
 
     manifest = read_manifest(spark, folder)
     n_parts = (manifest.agg(F.max("part")).first()[0] or 0) + 1
@@ -116,12 +108,37 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return one_task_each.mapInArrow(read_parts, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def map_file(uri: str, name: str, item_type: np.dtype) -> np.ndarray:
-    """A file of a part as a read-only array: mapped on a mounted file system, and fetched from any other."""
+def read_documents(uri: str, part: Mapping, first: int, stop: int) -> Iterator[pa.RecordBatch]:
+    """The documents from ``first`` up to ``stop`` of the part that a row of the manifest describes."""
+    name, token_type = part["name"], np.dtype(part["token_type"])
+    offsets = map_file(uri, f"{name}.offsets", OFFSET_TYPE, slice(first, stop + 1)).astype(np.int64)
+    # Null ids come first and have no entry, so the others are counted from the end.
+    from_end = slice(first - part["n_docs"], stop - part["n_docs"] or None)
+    named = pa.array(map_file(uri, f"{name}.doc_ids", DOC_ID_TYPE, from_end))
+    doc_ids = pa.concat_arrays([pa.nulls(stop - first - len(named), pa.int64()), named])
+    for run in runs_within(np.diff(offsets), SLICE_BYTES // ID_TYPE.itemsize):
+        bounds = offsets[run.start : run.stop + 1]
+        ids = map_file(uri, f"{name}.tokens", token_type, slice(bounds[0], bounds[-1])).astype(ID_TYPE)
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids[run],
+                "start": part["token_base"] + bounds[:-1],
+                "n_tokens": np.diff(bounds),
+                "ids": cut_bytes(ids, (bounds - bounds[0]) * ID_TYPE.itemsize),
+            }
+        )
+
+
+def map_file(uri: str, name: str, item_type: np.dtype, items: slice = slice(None)) -> np.ndarray:
+    """A run of a file's items as a read-only array: mapped on a mounted file system, and fetched from any other."""
     system, base = _locate(uri)
     opened = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
     with opened(f"{base}/{name}") as source:
-        return np.frombuffer(source.read_buffer() if source.size() else b"", item_type)
+        first, stop, _ = items.indices(source.size() // item_type.itemsize)
+        if first >= stop:
+            return np.zeros(0, item_type)
+        source.seek(first * item_type.itemsize)
+        return np.frombuffer(source.read_buffer((stop - first) * item_type.itemsize), item_type)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

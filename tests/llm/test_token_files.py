@@ -1,11 +1,11 @@
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
 
 from cardwarden.llm.encoding import tokenizer_file
 from cardwarden.llm.queries import BYTE_VOCABULARY
-from cardwarden.llm.token_files import read_token_files, write_token_files
+from cardwarden.llm.token_files import read_documents, read_token_files, write_token_files
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 from tests.llm.test_encoding import plain_tokenizer
 from tests.support.compare import assert_same_rows, rows_of
@@ -35,6 +35,19 @@ def test_odd_documents_come_back_in_order_from_several_parts(spark, tmp_path, se
         assert tuple(offsets) == starts[part.doc_base : part.doc_base + part.n_docs]
 
 
+def test_any_run_of_a_part_can_be_read_on_its_own(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    [part] = write_token_files(documents(spark, ODD_ROWS), str(tmp_path), tokenizer_file(BYTE_VOCABULARY), 0).collect()
+
+    def read(first, stop):
+        return [row for batch in read_documents(tmp_path.as_uri(), part, first, stop) for row in batch.to_pylist()]
+
+    whole = read(0, len(ODD_ROWS))
+    assert [row["doc_id"] for row in whole] == [None, None, *sorted(row[0] for row in ODD_ROWS if row[0] is not None)]
+    for first, stop in combinations(range(len(whole) + 1), 2):
+        assert read(first, stop) == whole[first:stop]
+
+
 def test_an_empty_corpus_is_stored_and_no_corpus_is_overwritten(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), tokenizer_file(BYTE_VOCABULARY), 0
     assert write_token_files(*arguments).count() == read_token_files(spark, str(tmp_path)).count() == 0
