@@ -1,16 +1,16 @@
 """Fraud rings: cards that keep turning up together, their owners, and the fraud they share.
 
 Two cards *meet* when they are used at one terminal within a few minutes, whoever pays in between. They are
-*partners* if they met repeatedly, at several terminals and at least once outside a crowd, and if the meetings are a
-real part of both cards' use: in a crowd everybody meets everybody, and so does a pooled card. A *ring* is a
-connected group of partners, where cards of one client count as connected.
+*partners* if they met repeatedly and at several terminals, and if the meetings are a real part of both cards' use:
+a pooled card meets everybody. A *ring* is a connected group of partners, where cards of one client count as
+connected.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.clock import period_number
@@ -32,8 +32,10 @@ def partner_cards(
 ) -> DataFrame:
     """Pairs of ``card_num`` and ``partner``, with their ``meetings`` and ``terminals``.
 
-    More than ``crowd`` visits to a terminal in two gaps are a crowd. Cards are paired only outside crowds; all
-    meetings of such a pair are then looked up from the visits of its less used card.
+    A visit is a card's use of a terminal in one slot of length ``gap``; meetings are counted in visits of the less
+    used card. Each card looks for partners from all visits but its most crowded ones, which are too few to make a
+    pair by themselves and are looked up for the pairs found. More than ``crowd`` visits in a slot and its two
+    neighbours are a crowd. That number chooses the route and never changes the result.
     """
     visits = materialize(
         facts.where(has_card_and_time() & F.col("terminal").isNotNull())
@@ -41,30 +43,30 @@ def partner_cards(
         .agg(F.min("trans_date").alias("first"), F.max("trans_date").alias("last"), F.count("*").alias("uses")),
         "visits",
     )
+    uses = visits.groupBy("card_num").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_meetings)
+    cards = uses.withColumn("needed", F.ceil(F.greatest(F.lit(min_meetings), min_share * F.col("uses"))))
+    visits = materialize(skew_join(visits.drop("uses"), cards, "card_num"), "card_visits")
+    deferred = materialize(_deferred_visits(visits, min_terminals, crowd), "deferred_visits").drop("needed")
 
-    def place(shift: int) -> Column:
-        return F.concat_ws(" ", F.col("slot") + shift, "terminal")
-
-    # A place spans two slots, so any two visits within the gap share one.
-    present = visits.withColumn("place", F.explode(F.array(place(0), place(1))))
-    others = present.selectExpr("place", "card_num AS other", "first AS other_first", "last AS other_last")
+    probes = visits.drop("needed").join(deferred, ["card_num", "terminal", "slot"], "left_anti")
+    others = visits.withColumn("place", _place()).selectExpr(
+        "place", "card_num AS other", "uses AS other_uses", "first AS other_first", "last AS other_last", "needed"
+    )
     within_gap = (F.col("first") - gap <= F.col("other_last")) & (F.col("other_first") - gap <= F.col("last"))
-    quiet = present.groupBy("place").count().where(F.col("count").between(2, crowd))
-    met = skew_join(skew_join(present, quiet, "place", "left_semi"), others, "place", condition=within_gap)
-
-    uses = visits.groupBy("card_num").agg(F.sum("uses"))
-    pairs = met.where("card_num != other").selectExpr("card_num", "other AS partner").distinct()
-    for side in ("card_num", "partner"):
-        pairs = skew_join(pairs, uses.toDF(side, f"{side}_uses"), side)
-    needed = F.greatest(F.lit(min_meetings), min_share * F.col("partner_uses"))
-    is_lesser = F.expr("card_num_uses < partner_uses OR card_num_uses = partner_uses AND card_num < partner")
-    chances = skew_join(pairs.where(is_lesser & (F.col("card_num_uses") >= needed)), present, "card_num")
+    is_lesser = F.expr("uses < other_uses OR uses = other_uses AND card_num < other")
+    met = _join_nearby(probes, others, within_gap & is_lesser & (F.col("uses") >= F.col("needed")), crowd)
+    met = materialize(met.selectExpr("card_num", "other AS partner", "needed", "terminal", "slot"), "meetings")
+
+    pairs = met.groupBy("card_num", "partner", "needed").agg(F.count("*").alias("n_met"))
+    chances = skew_join(pairs, deferred, "card_num", condition=F.expr("n_met + n_deferred >= needed"))
+    chances = chances.withColumn("place", _nearby_places())
+    met_in_crowds = skew_join(chances, others, "place", "left_semi", (F.col("partner") == F.col("other")) & within_gap)
     return (
-        skew_join(chances, others, "place", "left_semi", (F.col("partner") == F.col("other")) & within_gap)
-        .groupBy("card_num", "partner", "partner_uses")
+        met.unionByName(met_in_crowds.select(met.columns))
+        .groupBy("card_num", "partner", "needed")
         .agg(F.count_distinct("terminal", "slot").alias("meetings"), F.count_distinct("terminal").alias("terminals"))
-        .where((F.col("meetings") >= needed) & (F.col("terminals") >= min_terminals))
-        .drop("partner_uses")
+        .where((F.col("meetings") >= F.col("needed")) & (F.col("terminals") >= min_terminals))
+        .drop("needed")
     )
 
 
@@ -105,3 +107,55 @@ def fraud_rings(
     return skew_join(skew_join(members, rings, "ring_id"), holders, "card_num", "left").select(
         "ring_id", "card_num", "client_id", "partners", "meetings", "reported", "guessing_hits", *rings.columns[1:]
     )
+
+
+def _place(shift: int = 0) -> Column:
+    return F.concat_ws(" ", F.col("slot") + shift, "terminal")
+
+
+def _nearby_places() -> Column:
+    """Visits within one gap of each other lie in the same slot or in neighbouring ones."""
+    return F.explode(F.array(_place(-1), _place(), _place(1)))
+
+
+def _crowds(visits: DataFrame, crowd: int) -> DataFrame:
+    """The places with more than ``crowd`` of the visits nearby, and that number as ``company``."""
+    company = visits.select(_nearby_places().alias("place")).groupBy("place").agg(F.count("*").alias("company"))
+    return materialize(company.where(F.col("company") > crowd), "crowds")
+
+
+def _deferred_visits(visits: DataFrame, min_terminals: int, crowd: int) -> DataFrame:
+    """Per card, ``n_deferred`` crowded visits that cannot hold all its meetings with a partner.
+
+    They are either fewer than the card's ``needed`` meetings, which a more used partner can only raise, or lie at
+    fewer than ``min_terminals`` terminals: whichever spares more comparisons. Both together could hide a pair.
+    """
+    card = Window.partitionBy("card_num")
+
+    def spared(choice: str) -> Column:
+        return F.sum(F.when(F.col(choice), F.col("company")).otherwise(0)).over(card)
+
+    ranked = (
+        skew_join(visits.withColumn("place", _place()), _crowds(visits, crowd), "place")
+        .withColumn("by_visit", F.row_number().over(card.orderBy(F.desc("company"), "place")) < F.col("needed"))
+        .withColumn("traffic", F.sum("company").over(Window.partitionBy("card_num", "terminal")))
+        .withColumn("by_terminal", F.dense_rank().over(card.orderBy(F.desc("traffic"), "terminal")) < min_terminals)
+    )
+    better = F.when(spared("by_terminal") > spared("by_visit"), F.col("by_terminal")).otherwise(F.col("by_visit"))
+    deferred = ranked.withColumn("deferred", better).where("deferred")
+    return deferred.select(*visits.columns, F.count("*").over(card).alias("n_deferred"))
+
+
+def _join_nearby(probes: DataFrame, others: DataFrame, condition: Column, crowd: int) -> DataFrame:
+    """Join each of the visits ``probes`` with the ``others`` whose ``place`` is nearby.
+
+    A crowd has few rows but many pairs, so adaptive execution would not split it. Its probes are dealt into lanes
+    of about ``crowd``, and the others are repeated in every lane.
+    """
+    lanes = _crowds(probes, crowd).select("place", F.ceil(F.col("company") / max(crowd, 1)).alias("lanes"))
+    n_lanes = F.coalesce("lanes", F.lit(1))
+    dealt = skew_join(probes.withColumn("place", _nearby_places()), lanes, "place", "left")
+    dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("card_num"), n_lanes)).drop("lanes")
+    repeated = skew_join(others, lanes, "place", "left")
+    repeated = repeated.withColumn("other_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1))).drop("lanes")
+    return skew_join(dealt, repeated, "place", condition=(F.col("lane") == F.col("other_lane")) & condition)
