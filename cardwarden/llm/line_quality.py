@@ -32,8 +32,11 @@ _NUMBER = re.compile(r"\d+")
 class Limits:
     """A line is boilerplate once it is in more than ``host_share``, or ``never_allowed``, of some host's documents.
 
-    It is then removed on every host that has it in more than ``always_allowed`` documents, so that a line close to
-    the limit is not kept by one host and cut by the next.
+    Short phrases recur by chance as a host grows, but lines of ``long_line_words`` or more hardly do. For them, more
+    than ``long_never_allowed`` documents are enough on a host of any size.
+
+    Boilerplate is removed on every host that has it in more than ``always_allowed`` documents, so that a line close
+    to the limit is not kept by one host and cut by the next.
     """
 
     min_words: int = 50
@@ -42,6 +45,8 @@ class Limits:
     always_allowed: int = 5
     never_allowed: int = 10_000
     max_removed_percent: int = 70
+    long_line_words: int = 8
+    long_never_allowed: int = 100
 
 
 def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
@@ -109,10 +114,14 @@ def _removals(profiles: DataFrame, limits: Limits) -> DataFrame:
     allowed = originals.groupBy("host").agg(share.alias("allowed"))
 
     worded = F.filter("lines", lambda line: line["n_words"] > 0)
-    uses = originals.select("host", F.explode(F.array_distinct(worded["hash"])).alias("hash"))
-    shared = uses.groupBy("host", "hash").count().where(F.col("count") > limits.always_allowed)
-    shared = materialize(shared, "shared_lines")
-    boilerplate = skew_join(shared, allowed, "host", "left_semi", F.col("count") > F.col("allowed"))
+    long = F.array_distinct(F.filter(worded, lambda line: line["n_words"] >= limits.long_line_words)["hash"])
+    by_length = F.create_map(F.lit(True), long, F.lit(False), F.array_except(worded["hash"], long))
+    uses = originals.select("host", F.explode(by_length).alias("is_long", "hashes"))
+    uses = uses.select("host", "is_long", F.explode("hashes").alias("hash"))
+    shared = uses.groupBy("host", "hash").agg(F.count("*").alias("count"), F.bool_or("is_long").alias("is_long"))
+    shared = materialize(shared.where(F.col("count") > limits.always_allowed), "shared_lines")
+    is_template = F.col("is_long") & (F.col("count") > limits.long_never_allowed)
+    boilerplate = skew_join(shared, allowed, "host", "left_semi", is_template | (F.col("count") > F.col("allowed")))
     frequent = shared.join(boilerplate.select("hash").distinct(), "hash", "left_semi")
 
     host_line = F.xxhash64("host", "hash").alias("host_line")

@@ -64,6 +64,16 @@ def test_verdicts_and_cleaned_texts_match_a_plain_count(spark):
     assert_same_rows(rows_of(drop_boilerplate(docs, limits)), padded(cleaned))
 
 
+def test_a_long_line_on_a_small_share_of_a_large_host_is_cut(spark):
+    template, rarer, phrase = prose("template", 8), prose("rarer", 8), prose("phrase", 7)
+    # The same line with a non-breaking space has one word less, and must not make its page count twice.
+    twice = rarer + "\n" + rarer.replace(" ", "\xa0", 1)
+    endings = [template] * 101 + [twice] * 100 + [phrase] * 101 + [""] * 11_698
+    rows = [(n, f"{prose(n, 50)}\n{ending}", None, "large") for n, ending in enumerate(endings)]
+    cleaned = [(n, text.removesuffix(f"\n{template}")) for n, text, *_ in rows]
+    assert_same_rows(rows_of(drop_boilerplate(documents(spark, rows)).select("doc_id", "text")), cleaned)
+
+
 def test_base_measures_match_the_sql(spark, sample_dir):
     measures = quality_verdicts(spark, sample_dir).drop("kept", "n_removed_lines", "n_removed_words")
     assert assert_matches_sql(measures, connect(sample_dir), BASE_MEASURES) > 0
