@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.operators.relational import first_per_group, null_safe_join, skew_join, union_all
+from cardwarden.operators.time_blocks import NO_TIME
 from cardwarden.rules.cities import flagged_hours
 from cardwarden.rules.findings import FINDING_KEY, Rulebook, newest_first, newest_per_card, newest_use_and_hop
 from cardwarden.rules.guessing import SPAN, guessing_hits
 from cardwarden.rules.subjects import GUESS, as_evidence, match_subjects
 from cardwarden.runtime import cached, measured
 from cardwarden.sources.warehouse import WITHDRAWN, Warehouse
-from cardwarden.streaming.fact_log import Touched, fact_log, record_facts
+from cardwarden.streaming.fact_log import Touched, fact_log, near_logged_days, record_facts
 from cardwarden.streaming.micro_batches import each_batch
 from cardwarden.tables import Mode, Table
 
@@ -50,17 +52,17 @@ LIVE_REPORT = Table(
     Mode.UPSERT,
     FINDING_KEY,
 )
+REPORT_NEWS = Table("live_report_news", f"{LIVE_REPORT.ddl}, {WITHDRAWN} boolean", Mode.REPLACE)
 
 
 def multi_city_alerts(facts: DataFrame, warehouse: Warehouse, history: DataFrame) -> DataStreamWriter:
     """Keep ``CITY_ALERTS``: the clock hours that have seen one card in several cities."""
-    log = fact_log(CITY_ALERTS)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        with Touched.by(record_facts(warehouse, log, batch, load_id)) as touched:
-            warehouse.publish(CITY_ALERTS, load_id, flagged_hours(touched.neighbours(warehouse.read(log)), history))
+        with _surroundings(warehouse, CITY_ALERTS, batch, load_id, NO_TIME) as (_, whole_hours):
+            warehouse.publish(CITY_ALERTS, load_id, flagged_hours(whole_hours, history))
 
-    return each_batch(facts, warehouse, CITY_ALERTS.name, update, compact=[CITY_ALERTS, log])
+    return each_batch(facts, warehouse, CITY_ALERTS.name, update, compact=[CITY_ALERTS, fact_log(CITY_ALERTS)])
 
 
 def guessing_alerts(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -76,31 +78,36 @@ def guessing_alerts(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 @contextmanager
 def _surroundings(
-    warehouse: Warehouse, results: Table, batch: DataFrame, load_id: str
+    warehouse: Warehouse, results: Table, batch: DataFrame, load_id: str, margin: timedelta = 2 * SPAN
 ) -> Iterator[tuple[Touched, DataFrame]]:
-    """Log the batch, and read once the transactions that judging it takes.
+    """Log the batch, and give its transactions, which have ``arrived``, with the earlier ones within ``margin``.
 
     A hit depends on the transactions within one span of it. So an arrival can change hits up to one span away,
-    and judging those takes the transactions up to two spans away.
+    and judging those takes the transactions up to two spans away. Every arrival is judged anyway, so only the
+    earlier transactions are searched for and cached, and only around arrivals that can have any.
     """
-    with Touched.by(record_facts(warehouse, fact_log(results), batch, load_id)) as touched:
-        with cached(touched.neighbours(warehouse.read(fact_log(results)), 2 * SPAN)) as nearby:
-            yield touched, nearby
+    log = fact_log(results)
+    arrivals, earlier = record_facts(warehouse, log, batch, load_id), warehouse.read(log, before=load_id)
+    with Touched.by(near_logged_days(arrivals, earlier, margin)) as touched:
+        with cached(touched.neighbours(earlier, margin).withColumn("arrived", F.lit(False))) as neighbours:
+            yield touched, arrivals.withColumn("arrived", F.lit(True)).unionByName(neighbours)
 
 
 def _revise_alerts(warehouse: Warehouse, alerts: Table, load_id: str, touched: Touched, nearby: DataFrame) -> None:
     def in_doubt(rows: DataFrame) -> DataFrame:
         return touched.near(rows, SPAN)
 
-    current = in_doubt(guessing_hits(nearby)).withColumn(WITHDRAWN, F.lit(False))
     stored = warehouse.read(alerts, before=load_id, narrow=in_doubt).withColumn(WITHDRAWN, F.lit(True))
-    warehouse.publish(alerts, load_id, first_per_group(current.unionByName(stored), ["trans_id"], [F.asc(WITHDRAWN)]))
+    with measured(guessing_hits(nearby, carry=["arrived"])) as hits:
+        current = hits.where("arrived").unionByName(in_doubt(hits.where("NOT arrived"))).drop("arrived")
+        versions = current.withColumn(WITHDRAWN, F.lit(False)).unionByName(stored)
+        warehouse.publish(alerts, load_id, first_per_group(versions, ["trans_id"], [F.asc(WITHDRAWN)]))
 
 
 def live_report(facts: DataFrame, warehouse: Warehouse, rulebook: Rulebook) -> DataStreamWriter:
     """Keep ``LIVE_REPORT``: the newest hit that holds for each passport and rule."""
     subjects = warehouse.keep(SUBJECTS, rulebook.subjects())
-    guessers = subjects.where(F.col("evidence") == GUESS)
+    guessers, others = subjects.where(F.col("evidence") == GUESS), subjects.where(F.col("evidence") != GUESS)
 
     def update(batch: DataFrame, load_id: str) -> None:
         with _surroundings(warehouse, LIVE_REPORT, batch, load_id) as (touched, nearby):
@@ -116,7 +123,7 @@ def live_report(facts: DataFrame, warehouse: Warehouse, rulebook: Rulebook) -> D
                 alerts = warehouse.read(REPORT_GUESSES, narrow=of_reopened)
                 guesses = match_subjects(as_evidence(newest_per_card(alerts), GUESS), reopened)
                 withdrawals = reopened.select(*FINDING_KEY, F.lit(True).alias(WITHDRAWN))
-                _revise_report(warehouse, load_id, union_all([match_subjects(lasting, subjects), guesses, withdrawals]))
+                _revise_report(warehouse, load_id, union_all([match_subjects(lasting, others), guesses, withdrawals]))
 
     kept = [LIVE_REPORT, REPORT_GUESSES, fact_log(LIVE_REPORT)]
     return each_batch(facts, warehouse, LIVE_REPORT.name, update, compact=kept)
@@ -124,11 +131,13 @@ def live_report(facts: DataFrame, warehouse: Warehouse, rulebook: Rulebook) -> D
 
 def _revise_report(warehouse: Warehouse, load_id: str, news: DataFrame) -> None:
     """Let new hits compete with the stored rows of their keys. A row of ``news`` that is withdrawn names only a key."""
-    with measured(news):
-        keys = news.groupBy(*FINDING_KEY).agg(F.bool_or(WITHDRAWN).alias(WITHDRAWN))
-        stored = warehouse.read(LIVE_REPORT, load_id, lambda rows: null_safe_join(rows, keys, FINDING_KEY, "left_semi"))
-        stored = null_safe_join(stored.withColumn("stored", F.lit(True)), keys, FINDING_KEY, "inner")
-        contenders = union_all([stored, news.where(F.col(WITHDRAWN).isNull())])
-        order = [F.asc_nulls_first(WITHDRAWN), *newest_first(), F.asc_nulls_last("stored")]
-        changes = first_per_group(contenders, FINDING_KEY, order).where(F.col("stored").isNull() | F.col(WITHDRAWN))
-        warehouse.publish(LIVE_REPORT, load_id, changes)
+    # Stored, not cached: in the self-joins below Spark does not recognise the cached plan and judges the batch again.
+    warehouse.publish(REPORT_NEWS, load_id, news)
+    news = warehouse.read_load(REPORT_NEWS, load_id)
+    keys = news.groupBy(*FINDING_KEY).agg(F.bool_or(WITHDRAWN).alias(WITHDRAWN))
+    stored = warehouse.read(LIVE_REPORT, load_id, lambda rows: null_safe_join(rows, keys, FINDING_KEY, "left_semi"))
+    stored = null_safe_join(stored.withColumn("stored", F.lit(True)), keys, FINDING_KEY, "inner")
+    contenders = union_all([stored, news.where(F.col(WITHDRAWN).isNull())])
+    order = [F.asc_nulls_first(WITHDRAWN), *newest_first(), F.asc_nulls_last("stored")]
+    changes = first_per_group(contenders, FINDING_KEY, order).where(F.col("stored").isNull() | F.col(WITHDRAWN))
+    warehouse.publish(LIVE_REPORT, load_id, changes)

@@ -48,6 +48,21 @@ def record_facts(warehouse: Warehouse, log: Table, facts: DataFrame, load_id: st
     return warehouse.read_load(log, load_id)
 
 
+def near_logged_days(arrivals: DataFrame, log: DataFrame, margin: timedelta = NO_TIME) -> DataFrame:
+    """The ``arrivals`` within ``margin``, at most half a day, of a day on which ``log`` has transactions.
+
+    No other arrival can have a neighbour in the log. The calendar bounds the lists of days.
+    """
+
+    def days_of(rows: DataFrame) -> list[int]:
+        return [row.day_no for row in rows.select("day_no").distinct().collect()]
+
+    around = sorted({day + step for day in days_of(arrivals) for step in (-1, 0, 1)})
+    logged = days_of(log.where(F.col("day_no").isin(around)))
+    first, last = (period_number(F.col("trans_date") + shift, DAY) for shift in (-margin, margin))
+    return arrivals.where(first.isin(logged) | last.isin(logged))
+
+
 @dataclass(frozen=True)
 class Touched:
     """What a micro-batch touches: per card and day, the clock hours from its first to its last arrival."""

@@ -180,6 +180,24 @@ def test_a_late_row_reads_one_shelf_of_the_log_and_shuffles_none_of_it(spark, wa
     assert re.search(r"PushedFilters: \[[^\]]*shelf", plan) and "SortMergeJoin" not in plan
 
 
+def test_only_arrivals_near_a_logged_day_are_looked_up_in_the_log(warehouse, landing, monkeypatch):
+    lookups, neighbours = [], Touched.neighbours
+
+    def counted(touched, log, margin):
+        found = neighbours(touched, log, margin)
+        lookups.append((touched.stretches.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(Touched, "neighbours", counted)
+    over_midnight = attempts("one", "R100@717 R90@719 R80@721 S70@723")
+    next_noon = attempts("two", "R100@1440 R90@1442 R80@1444 S70@1446")
+    for rows in (over_midnight[:2], over_midnight[2:] + next_noon):
+        deliver(landing, rows)
+        drain(warehouse, behaviour.guessing_alerts(landing.follow(tables.TRANSACTIONS), warehouse))
+    assert sorted(row[2] for row in rows_of(warehouse.read(behaviour.GUESSING_ALERTS))) == [minutes(723), minutes(1446)]
+    assert lookups == [(0, 0), (1, 2)]
+
+
 def test_a_late_row_merges_no_stored_results_of_other_cards(spark, warehouse, landing, monkeypatch):
     people = ["card_num", "card_num AS passport", "'' AS fio", "'' AS phone"]
     owners = busy_day(spark).selectExpr(*people, "date(NULL) AS passport_valid_to", "date(NULL) AS account_valid_to")
