@@ -32,6 +32,7 @@ from cardwarden.tables import (
     SUBJECT_COLUMN,
     TERMINAL_HISTORY,
     TRANSACTIONS,
+    Mode,
     Table,
 )
 from cardwarden.terminals.close_on_sight import apply_snapshots_closing_on_sight
@@ -39,6 +40,13 @@ from cardwarden.terminals.history import apply_snapshots
 
 # The blacklist table with the batch that loaded each row, which is null for rows of the opening data.
 DATED_BLACKLIST = Table(BLACKLIST.name, f"{BLACKLIST.ddl}, batch_date date")
+# The three master tables joined. They change far less often than the rules are run.
+CARD_OWNERS = Table(
+    "card_owners",
+    "card_num string, account string, account_valid_to date, client_id string, passport string, "
+    "passport_valid_to date, fio string, phone string",
+    Mode.REPLACE,
+)
 
 _OPENING_LOAD = "opening_through_"
 
@@ -124,7 +132,10 @@ CLOSE_ON_SIGHT_LOADER = HistoryLoader(STAGED_TERMINALS, TERMINAL_HISTORY, apply_
 
 
 def load_masters(warehouse: Warehouse, master_dir: str) -> None:
-    """Replace cards, accounts and cardholders with the tables in ``master_dir``, each only if its files changed."""
+    """Replace cards, accounts and cardholders with the tables in ``master_dir``, each only if its files changed.
+
+    After any change they are joined anew into ``CARD_OWNERS``.
+    """
 
     def load(table: Table) -> None:
         version, done = Folder(warehouse.spark, table.path_in(master_dir)).version(), warehouse.loads(table)
@@ -132,9 +143,18 @@ def load_masters(warehouse: Warehouse, master_dir: str) -> None:
             warehouse.publish(table, f"{len(done) + 1}_{version}", table.read(warehouse.spark, master_dir))
 
     run_together(warehouse.spark, *(partial(load, table) for table in MASTER_TABLES))
+    if not warehouse.has(CARD_OWNERS, state := _masters_state(warehouse)):
+        warehouse.publish(CARD_OWNERS, state, stored_owners(warehouse))
+
+
+def _masters_state(warehouse: Warehouse) -> str:
+    return "_".join(str(len(warehouse.loads(table))) for table in MASTER_TABLES)
 
 
 def stored_owners(warehouse: Warehouse) -> DataFrame:
+    """The owners by the master tables as they are now, which are joined only if that result is not stored."""
+    if warehouse.has(CARD_OWNERS, state := _masters_state(warehouse)):
+        return warehouse.read_load(CARD_OWNERS, state)
     return card_owners(*map(warehouse.read, MASTER_TABLES))
 
 

@@ -24,6 +24,7 @@ from cardwarden.rules.subjects import (
     GUESS,
     MULTI_CITY,
     as_evidence,
+    match_owners,
     match_subjects,
     per_passport,
     rule_subjects,
@@ -112,8 +113,8 @@ def newest_first() -> list[Column]:
 
 def newest_hits(facts: DataFrame, rulebook: Rulebook, report: DataFrame | None = None) -> DataFrame:
     """The newest hit per passport and rule, except those in ``report``. Null passports form one group."""
-    subjects = rulebook.subjects() if report is None else not_yet_reported(rulebook.subjects(), report)
-    return first_per_group(match_subjects(newest_evidence(facts, rulebook), subjects), FINDING_KEY, newest_first())
+    hits = match_owners(newest_evidence(facts, rulebook), rulebook.owners, rulebook.staged_blacklist, rulebook.rules)
+    return first_per_group(hits if report is None else not_yet_reported(hits, report), FINDING_KEY, newest_first())
 
 
 def as_report_rows(hits: DataFrame, report_time: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +42,15 @@ def _hit_from(rule: str) -> Column:
 
 
 def rule_subjects(
-    owners: DataFrame, staged_blacklist: DataFrame | None = None, rules: Collection[str] = ALL_RULES
+    owners: DataFrame,
+    staged_blacklist: DataFrame | None = None,
+    rules: Collection[str] = ALL_RULES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per card, owner and applicable rule: ``evidence`` on the card at or after ``hit_from`` is a hit.
 
-    Stating the rules as rows lets all five be judged in a single join with the transactions.
+    Stating the rules as rows lets all five be judged in a single join with the transactions. ``carry`` names more
+    columns to keep.
     """
     if BLACKLISTED_PASSPORT in rules:
         if staged_blacklist is None:
@@ -60,7 +64,7 @@ def rule_subjects(
         )
         for rule in rules
     ]
-    subjects = owners.select("card_num", "passport", "fio", "phone", F.inline(F.array(*terms)))
+    subjects = owners.select("card_num", *carry, "passport", "fio", "phone", F.inline(F.array(*terms)))
     return subjects.where(F.col("hit_from").isNotNull())
 
 
@@ -73,7 +77,19 @@ def as_evidence(facts: DataFrame, kind: str) -> DataFrame:
     return facts.withColumn("kind", F.lit(kind))
 
 
+def _is_hit() -> Column:
+    return (F.col("kind") == F.col("evidence")) & (F.col("trans_date") >= F.col("hit_from"))
+
+
 def match_subjects(evidence: DataFrame, subjects: DataFrame) -> DataFrame:
     """Pair transactions, marked by ``as_evidence``, with every subject for which they are a hit."""
-    is_hit = (F.col("kind") == F.col("evidence")) & (F.col("trans_date") >= F.col("hit_from"))
-    return skew_join(evidence, subjects, "card_num", condition=is_hit).drop("kind", "evidence")
+    return skew_join(evidence, subjects, "card_num", condition=_is_hit()).drop("kind", "evidence")
+
+
+def match_owners(
+    evidence: DataFrame, owners: DataFrame, staged_blacklist: DataFrame | None, rules: Collection[str]
+) -> DataFrame:
+    """``match_subjects`` for a few transactions per card. An owner is shuffled once instead of once per rule."""
+    carry = [name for name in evidence.columns if name != "card_num"]
+    subjects = rule_subjects(skew_join(evidence, owners, "card_num"), staged_blacklist, rules, carry)
+    return subjects.where(_is_hit()).drop("kind", "evidence")

@@ -18,6 +18,7 @@ from cardwarden.sources.paths import Folder
 # Text files up to this size are read whole, which needs no shuffle. Larger ones are split over tasks.
 WHOLE_FILE_LIMIT = 32 << 20
 
+_BYTES_PER_TASK = 8 << 20
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -65,11 +66,17 @@ class FileSet:
         return one_row.select(listed, F.lit(b"").alias("file_bytes"))
 
     def contents(self) -> DataFrame:
-        """``file_path`` and ``file_bytes``."""
+        """``file_path`` and ``file_bytes``.
+
+        Spark counts megabytes for opening any file, so thousands of small ones would make hundreds of tasks, and as
+        many tiny files of whatever is written from them. Here the number of tasks follows the real bytes.
+        """
         if not any(self.sizes.values()):
             return self.empty_files()
         path = relative_path(self.spark, self.folder).alias("file_path")
         filled = self._load(self.spark.read.format("binaryFile")).select(path, F.col("content").alias("file_bytes"))
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(self.sizes.values()) // _BYTES_PER_TASK)
+        filled = filled.coalesce(tasks)
         return filled if all(self.sizes.values()) else filled.unionByName(self.empty_files())
 
     def lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:

@@ -24,6 +24,16 @@ def stored(spark, files):
     return frame(spark, INBOX_FILES, [(path, None, content) for path, content in files.items()])
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"{n}/transactions_01032024.txt": transaction_file([f"{n};;;;;;"]) for n in range(3 * cores)}
+    sizes = {path: len(content) for path, content in files.items()}
+    contents = FileSet(spark, write_folder(tmp_path, files), sizes).contents()
+    assert_same_rows(rows_of(contents), list(files.items()))
+    assert contents.rdd.getNumPartitions() == cores
+
+
 def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
     reordered = '\ufeff"amount";extra;oper_type\r\n\r\n12.5;x;"a;""b"""\r\n1;2\r\nz;;\r\n"";;'
     files = {

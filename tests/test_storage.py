@@ -7,13 +7,23 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cardwarden.plans.loading import BLACKLIST_LOADER, TRANSACTION_LOADER, load_masters
+from cardwarden.plans.loading import BLACKLIST_LOADER, TRANSACTION_LOADER, load_masters, stored_owners
 from cardwarden.plans.sql import LOAD_TRANSACTION_FACTS
 from cardwarden.runtime import work_folder
 from cardwarden.sources import catalog, queries
 from cardwarden.sources.database import Database, too_long
 from cardwarden.sources.warehouse import Warehouse
-from cardwarden.tables import BLACKLIST, CARDS, STAGED_BLACKLIST, STAGED_TRANSACTIONS, TRANSACTIONS, Mode, Table
+from cardwarden.tables import (
+    ACCOUNTS,
+    BLACKLIST,
+    CARDHOLDERS,
+    CARDS,
+    STAGED_BLACKLIST,
+    STAGED_TRANSACTIONS,
+    TRANSACTIONS,
+    Mode,
+    Table,
+)
 from tests.support.builders import frame, read_folder, write_bank
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
@@ -102,6 +112,17 @@ def test_master_data_is_stored_again_only_when_its_files_change(warehouse, tmp_p
     assert len(warehouse.loads(CARDS)) == 2 and rows_of(warehouse.read(CARDS)) == [("new", None, None, None)]
 
 
+def test_owners_are_joined_once_per_change_of_the_master_data(spark, warehouse, tmp_path):
+    masters = {CARDS: [("old", "account")], ACCOUNTS: [("account", None, "client")], CARDHOLDERS: [("client",)]}
+    load_masters(warehouse, write_bank(tmp_path / "masters", masters))
+    owners = stored_owners(warehouse).select("card_num", "client_id")
+    assert rows_of(owners) == [("old", "client")]
+    assert "Join" not in owners._jdf.queryExecution().executedPlan().toString()
+
+    warehouse.publish(CARDS, "corrected", frame(spark, CARDS, [("new", "account")]))
+    assert rows_of(stored_owners(warehouse).select("card_num", "client_id")) == [("new", "client")]
+
+
 def test_work_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
