@@ -17,8 +17,10 @@ from cardwarden.operators.relational import skew_join, union_all
 from cardwarden.runtime import materialize
 
 CROWDED_SETTING = "spark.cardwarden.crowdedRowsPerHour"
+TASK_ROWS_SETTING = "spark.cardwarden.rowsPerTask"
 
 _DEFAULT_ROWS_PER_HOUR = 100_000
+_DEFAULT_ROWS_PER_TASK = 250_000
 _ROWS_TO_PROBE = 100
 
 Step = Callable[[DataFrame], DataFrame]
@@ -28,12 +30,23 @@ def crowded_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_SETTING, str(_DEFAULT_ROWS_PER_HOUR)))
 
 
+def in_bounded_tasks(rows: DataFrame, total_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Partition about ``total_rows`` rows by ``keys``, so that more rows make more tasks instead of larger ones.
+
+    Adaptive execution only merges partitions, and by their compressed size, which says little about what a sort holds.
+    """
+    spark = rows.sparkSession
+    tasks = -(-total_rows // int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_ROWS_PER_TASK))))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
+
+
 @dataclass(frozen=True)
 class Crowd:
-    """A table of the crowded ``values`` of the column ``key``, or None if there are none."""
+    """A table of the crowded ``values`` of the column ``key``, or None if there are none, in about ``total_rows``."""
 
     key: str
     values: DataFrame | None = None
+    total_rows: int = 0
 
     @classmethod
     def among(cls, rows: DataFrame, key: str, time: str) -> Crowd:
@@ -41,8 +54,11 @@ class Crowd:
         limit = crowded_rows(rows.sparkSession)
         probed = min(_ROWS_TO_PROBE, limit)
         probe = rows.select(key, time).dropna().sample(probed / limit, seed=0)
-        hours = probe.groupBy(key, period_number(time, HOUR)).count().where(F.col("count") >= probed)
-        return cls(key, None if hours.isEmpty() else materialize(hours.select(key).distinct(), "crowded_keys"))
+        hours = probe.groupBy(key, period_number(time, HOUR)).count()
+        is_crowded = F.col("count") >= probed
+        crowded, sampled = hours.agg(F.count_if(is_crowded), F.coalesce(F.sum("count"), F.lit(0))).first()
+        values = materialize(hours.where(is_crowded).select(key).distinct(), "crowded_keys") if crowded else None
+        return cls(key, values, sampled * limit // probed)
 
     def route(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Pass every row through one of two equivalent steps."""

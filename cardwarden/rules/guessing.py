@@ -5,14 +5,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import has_card_and_time, is_reject, is_success
-from cardwarden.operators.crowding import Crowd, Step, crowded_rows
+from cardwarden.operators.crowding import Crowd, Step, crowded_rows, in_bounded_tasks
 from cardwarden.operators.ordering import running_across_tasks, running_in_groups
 from cardwarden.operators.relational import union_all, union_labelled
 from cardwarden.operators.time_blocks import split_for_lag, up_to
@@ -45,10 +45,11 @@ MIN_CHAIN_LEN = 3
 
 def _pair_cells(facts: DataFrame, span: timedelta, prune: Step) -> DataFrame:
     """``cell_totals`` of all anchors and followers, after ``prune`` has thinned out the ordinary cards."""
-    cells = Crowd.among(facts, "card_num", "trans_date").route(
+    crowd = Crowd.among(facts, "card_num", "trans_date")
+    cells = crowd.route(
         attempts_in_blocks(facts, span, ["oper_result"]),
-        lambda attempts: cell_totals(number_anchors(prune(attempts), span)),
-        lambda attempts: split_cell_totals(attempts, span),
+        lambda rows: cell_totals(number_anchors(prune(in_bounded_tasks(rows, crowd.total_rows, CARD_BLOCK)), span)),
+        lambda rows: split_cell_totals(rows, span),
     )
     return cells.where(F.col("role") != CANDIDATE)
 
@@ -137,23 +138,30 @@ def chain_steps(facts: DataFrame, span: timedelta = SPAN, min_chain_len: int = M
         "oper_result AS next_result",
     )
 
-    def listed(ranked: DataFrame, running: Callable[..., DataFrame]) -> DataFrame:
-        pairs = ranked.join(followers, [*CARD_BLOCK, "cell", "rank"])
-        order = ["next_time", "next_id", "start_id"]
-        return running(pairs, ["card_num", "start_time"], order, {"step_no": F.lit(1)}).select(
-            *("card_num", "start_time", "step_no", "chain_len"),
-            *("start_id", "start_amount", "next_id", "next_time", "next_amount", "next_result"),
-        )
+    def paired(ranked: DataFrame, count: int) -> DataFrame:
+        # Spark takes the ranks to be no larger than the anchors they come from, and would broadcast all of them.
+        place = [*CARD_BLOCK, "cell", "rank"]
+        return in_bounded_tasks(ranked, count, place).hint("merge").join(followers, place)
 
+    chain, order, step_no = ["card_num", "start_time"], ["next_time", "next_id", "start_id"], {"step_no": F.lit(1)}
     most = crowded_rows(facts.sparkSession)
-    short, long = anchors.where(f"chain_len <= {most}"), anchors.where(f"chain_len > {most}")
-    steps = [listed(short.selectExpr("*", "explode(sequence(1, pairs)) AS rank"), running_in_groups)]
-    if not long.isEmpty():
-        runs = long.selectExpr("*", f"explode(sequence(1, pairs, {most})) AS first")
+    is_long = F.col("chain_len") > most
+    totals = dict(anchors.groupBy(is_long).sum("pairs").collect())
+    in_short, in_long, follower_rows = totals.get(False, 0), totals.get(True, 0), followers.count()
+
+    short = anchors.where(~is_long).selectExpr("*", "explode(sequence(1, pairs)) AS rank")
+    pairs = in_bounded_tasks(paired(short, in_short + follower_rows), in_short, chain)
+    steps = [running_in_groups(pairs, chain, order, step_no)]
+    if in_long:
+        runs = anchors.where(is_long).selectExpr("*", f"explode(sequence(1, pairs, {most})) AS first")
         spread = runs.repartition(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "start_id", "first")
         ranks = f"explode(sequence(first, least(first + {most - 1}, pairs))) AS rank"
-        steps.append(listed(spread.selectExpr("*", ranks), running_across_tasks))
-    return union_all(steps)
+        pairs = paired(spread.selectExpr("*", ranks), in_long + follower_rows)
+        steps.append(running_across_tasks(pairs, chain, order, step_no))
+    return union_all(steps).select(
+        *("card_num", "start_time", "step_no", "chain_len"),
+        *("start_id", "start_amount", "next_id", "next_time", "next_amount", "next_result"),
+    )
 
 
 def threshold_sweep(

@@ -1,6 +1,7 @@
 """The properties of the physical plans that let the jobs run on large, skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -68,6 +69,22 @@ def test_sequence_rules_shuffle_the_transactions_once_by_card_and_block(large_ta
     assert "Join" not in plan
 
 
+def test_no_task_holds_all_steps_of_the_chains(spark, settings):
+    settings({"spark.cardwarden.rowsPerTask": "500"})
+    falling_rejections = spark.range(40 * 30).selectExpr(
+        "string(id) AS trans_id",
+        "string(id div 30) AS card_num",
+        "TIMESTAMP_NTZ '2024-02-01' + INTERVAL 1 SECOND * (id % 30) AS trans_date",
+        "CAST(100 - id % 30 AS decimal(18,2)) AS amt",
+        "'REJECT' AS oper_result",
+    )
+    steps = guessing.chain_steps(falling_rejections).selectExpr("spark_partition_id() AS task", "*")
+    per_task = Counter(steps.toArrow()["task"].to_pylist())
+    assert per_task.total() == 40 * sum(range(3, 30))
+    assert "Broadcast" not in plan_of(steps)
+    assert max(per_task.values()) < 1000
+
+
 def test_no_frame_slides_over_the_transactions(large_tables, skewed_facts):
     plans = plan_of(velocity(skewed_facts)) + plan_of(guessing.guessing_hits(skewed_facts))
     assert set(re.findall(r"RangeFrame, (\w+)", plans)) == {"unboundedpreceding"}
